@@ -1,0 +1,70 @@
+"""The number encodings that Avro and Protobuf share, as SQL over SQL.
+
+Each function takes the text of an expression and returns the text of another. Arguments may be
+evaluated several times, so pass column names or cheap expressions.
+"""
+
+from __future__ import annotations
+
+# In hexadecimal: up to nine bytes with the high bit set, then one without, 64 bits in all.
+_VARINT_HEX = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+
+
+def schema_frame(schema_id: int) -> bytes:
+    """The prefix by which a message names its registered schema: a zero byte and the id."""
+    return b"\x00" + schema_id.to_bytes(4, "big")
+
+
+def bytes_literal(value: bytes) -> str:
+    """Constant bytes."""
+    return f"X'{value.hex()}'"
+
+
+def varint(number: str) -> str:
+    """A bigint, taken as unsigned, in groups of seven bits with the lowest group first."""
+    rest = f"shiftrightunsigned({number}, shift)"
+    groups = f"sequence(0, length(bin({number})) - 1, 7)"
+    byte = f"lpad(hex(({rest} & 127) | if({rest} BETWEEN 0 AND 127, 0, 128)), 2, '0')"
+    several = f"array_join(transform({groups}, shift -> {byte}), '')"
+    return f"unhex(if(({number}) BETWEEN 0 AND 127, hex({number}), {several}))"
+
+
+def varint_hex_at(data: str, position: str) -> str:
+    """The varint that starts at a position of the bytes, in hexadecimal; '' if there is none."""
+    return f"regexp_extract(hex(substring({data}, {position}, 10)), '{_VARINT_HEX}', 0)"
+
+
+def varint_value(digits: str) -> str:
+    """The number that ``varint_hex_at`` found, or null."""
+    group = f"bigint(conv(substring({digits}, 2 * place + 1, 2), 16, 10)) & 127"
+    places = f"sequence(0, int(length({digits}) / 2) - 1)"
+    total = f"aggregate({places}, 0L, (sofar, place) -> sofar | shiftleft({group}, 7 * place))"
+    return f"if({digits} <> '', {total}, NULL)"
+
+
+def zigzag(number: str) -> str:
+    """A signed bigint mapped so that small magnitudes give small unsigned numbers."""
+    return f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
+
+
+def unzigzag(number: str) -> str:
+    """The inverse of ``zigzag``."""
+    return f"(shiftrightunsigned({number}, 1) ^ -({number} & 1))"
+
+
+def _reversed(data: str) -> str:
+    return f"encode(reverse(decode({data}, 'ISO-8859-1')), 'ISO-8859-1')"
+
+
+def double_bytes(number: str) -> str:
+    """The eight IEEE 754 bytes of a double, lowest first."""
+    bits = f"bigint(reflect('java.lang.Double', 'doubleToRawLongBits', {number}))"
+    highest_first = f"unhex(lpad(hex({bits}), 16, '0'))"
+    return f"if({number} IS NULL, NULL, {_reversed(highest_first)})"
+
+
+def double_value(data: str) -> str:
+    """The inverse of ``double_bytes``; null unless there are eight bytes."""
+    bits = f"bigint(conv(hex({_reversed(data)}), 16, -10))"
+    value = f"double(reflect('java.lang.Double', 'longBitsToDouble', {bits}))"
+    return f"if(length({data}) = 8, {value}, NULL)"
