@@ -25,6 +25,11 @@ def with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(text) for name, text in columns.items()})
 
 
+def aggregate(rows: DataFrame, keys: Iterable[ColumnOrName], *measures: str) -> DataFrame:
+    """Group by ``keys`` and compute measures given as SQL text."""
+    return rows.groupBy(*keys).agg(*map(F.expr, measures))
+
+
 def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, even if later filters use it.
 

@@ -62,8 +62,9 @@ def accepted(lines: DataFrame) -> DataFrame:
 
 def rejected(lines: DataFrame, identity: Sequence[str] = ("line_id",)) -> DataFrame:
     """Quarantine records for the lines that have a ``reason`` against them."""
+    description = F.coalesce("raw_line.description", "description").alias("description")
     return lines.where("reason IS NOT NULL").select(
-        *identity, "reason", "customer_id", "stock_code", "description", "raw_line"
+        *identity, "reason", "customer_id", "stock_code", description, "raw_line"
     )
 
 

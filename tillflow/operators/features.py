@@ -13,10 +13,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import name_list, with_sql
-from tillflow.operators.running import Fold, running
+from tillflow.functions.expressions import aggregate, with_sql
+from tillflow.operators.running import Fold, closing_rows, running
 from tillflow.operators.skew import Layout
 from tillflow.schemas import CATEGORIES
 
@@ -34,7 +33,6 @@ _CATEGORY_TOTALS = {
     **{f"total_{c}": Fold("sum", f"if(category = {c}, amount, NULL)") for c in CATEGORIES},
 }
 _TOTALS = {**_AMOUNT_TOTALS, **_CATEGORY_TOTALS}
-TOTAL_COLUMNS = (*_TOTALS, "quantity_canceled")
 
 _AMOUNT_FEATURES = {
     "min_amount": "coalesce(lowest, 0D)",
@@ -79,38 +77,42 @@ def running_totals(
         if before is not None:
             before = before.withColumnRenamed("canceled", "canceled_before")
         previous = {"canceled_before": Fold("last", "canceled", before=True)}
-        entries = running(entries, previous, layout, CUSTOMER_ARTICLE, before)
+        entries = running(entries, previous, layout, CUSTOMER_ARTICLE, before, "ends_article")
         change = "canceled - coalesce(canceled_before, 0)"
     folds = {**_TOTALS, "quantity_canceled": Fold("sum", change), **(extra or {})}
-    return running(entries, folds, layout, CUSTOMER, start.totals)
+    return running(entries, folds, layout, CUSTOMER, start.totals, "ends_customer")
 
 
-def final_state(
-    entries: DataFrame, order: Sequence[str], start: CustomerState = NO_STATE
-) -> CustomerState:
-    """The state after all ``entries``, by aggregation alone: no history is built or sorted.
-
-    ``start`` must hold only customers and articles that occur in ``entries``. The totals carry
-    ``last_entry``, the position and the two times of the customer's last entry.
-    """
-    merges = [F.expr(f"{fold.how}({name}) AS {name}") for name, fold in _TOTALS.items()]
-    merges.append(F.expr("max(last_entry) AS last_entry"))
-    values = {name: fold.value for name, fold in _TOTALS.items()}
-    values["last_entry"] = f"struct({name_list(order)}, invoice_date, feature_ts)"
-    parts = with_sql(entries, {**values, "quantity_canceled": "0L"})
-
+def closing_state(totals: DataFrame, layout: Layout, extra: Sequence[str] = ()) -> CustomerState:
+    """Where ``running_totals`` left the customers and articles that it saw."""
+    columns = ["invoice_date", "feature_ts", *_TOTALS, "quantity_canceled", *extra]
     cancellations = None
+    if "canceled" in totals.columns:
+        cancellations = closing_rows(totals, "ends_article", layout, CUSTOMER_ARTICLE, ["canceled"])
+    return CustomerState(
+        closing_rows(totals, "ends_customer", layout, CUSTOMER, columns), cancellations
+    )
+
+
+def final_totals(entries: DataFrame, row_id: str) -> DataFrame:
+    """Each customer's last row of ``running_totals``, by aggregation alone and without sorting."""
+    last_entry = [
+        f"max({row_id}) AS {row_id}",
+        f"max_by(invoice_date, {row_id}) AS invoice_date",
+        f"max_by(feature_ts, {row_id}) AS feature_ts",
+    ]
+    keys, canceled = [*CUSTOMER, "category"], "0L"
     if "canceled" in entries.columns:
-        newest = F.expr(f"max_by(canceled, struct({name_list(order)})) AS quantity_canceled")
-        parts = parts.groupBy(*CUSTOMER_ARTICLE).agg(*merges, newest)
-        cancellations = parts.selectExpr(*CUSTOMER_ARTICLE, "quantity_canceled AS canceled")
-    if start.totals is not None:
-        parts = parts.unionByName(start.totals, allowMissingColumns=True)
-    if start.cancellations is not None:
-        outdated = start.cancellations.selectExpr("customer_id", "-canceled AS quantity_canceled")
-        parts = parts.unionByName(outdated, allowMissingColumns=True)
-    canceled = F.expr("sum(quantity_canceled) AS quantity_canceled")
-    return CustomerState(parts.groupBy(*CUSTOMER).agg(*merges, canceled), cancellations)
+        keys, canceled = [*CUSTOMER_ARTICLE, "category"], f"max_by(canceled, {row_id})"
+    per_part = [f"{fold.how}({fold.value}) AS {name}" for name, fold in _AMOUNT_TOTALS.items()]
+    per_customer = [
+        *[f"{fold.how}({name}) AS {name}" for name, fold in _AMOUNT_TOTALS.items()],
+        *[f"sum(if(category = {c}, line_count, 0)) AS count_{c}" for c in CATEGORIES],
+        *[f"sum(if(category = {c}, total, NULL)) AS total_{c}" for c in CATEGORIES],
+        "sum(canceled) AS quantity_canceled",
+    ]
+    parts = aggregate(entries, keys, *last_entry, *per_part, f"{canceled} AS canceled")
+    return aggregate(parts, CUSTOMER, *last_entry, *per_customer)
 
 
 def with_features(totals: DataFrame) -> DataFrame:

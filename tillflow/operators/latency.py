@@ -11,7 +11,8 @@ from tillflow.functions.times import iso_instant
 
 LATENCY = "prediction_ts - current_ts"
 
-_LARGEST_EPOCH_MS = (2**63 - 1) // 1000
+# Wider bounds, such as the extremes of a long, are narrowed to what a timestamp can hold.
+_LARGEST_EPOCH_MS = 9 * 10**15
 
 
 def latency_totals(records: DataFrame, *keys: Column | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import name_list, with_sql
-from tillflow.operators.running import Fold, latest, running
+from tillflow.operators.running import Fold, closing_rows, running
 from tillflow.operators.skew import Layout
 
 ITEM = ("customer_id", "stock_code")
@@ -29,23 +29,22 @@ def running_positions(
 
     Both sums only grow, so a closed position can open again. The ``kept`` columns are replaced by
     those of the item's first line, even if that was a cancellation. A line without a quantity
-    changes nothing and keeps its own values. ``start`` comes from ``position_state``.
+    changes nothing. ``start`` comes from ``position_state``.
     """
     folds = {
         "first_line": Fold("first", f"if(quantity IS NULL, NULL, struct({name_list(kept)}))"),
         "bought": Fold("sum", _BOUGHT),
         "canceled": Fold("sum", _CANCELED),
     }
-    columns = {name: f"if(quantity IS NULL, {name}, first_line.{name})" for name in kept}
+    columns = {name: f"first_line.{name}" for name in kept}
     columns["is_open"] = "quantity IS NOT NULL AND bought > canceled"
-    return with_sql(running(lines, folds, layout, item, start), columns).drop("first_line")
+    columns["first_line"] = "if(ends_item, first_line, NULL)"
+    return with_sql(running(lines, folds, layout, item, start, mark_end="ends_item"), columns)
 
 
-def position_state(positions: DataFrame, kept: Sequence[str], order: Sequence[str]) -> DataFrame:
+def position_state(positions: DataFrame, layout: Layout) -> DataFrame:
     """Where ``running_positions`` left each item, closed ones included."""
-    state = [F.struct(*kept).alias("first_line"), "bought", "canceled"]
-    counted = positions.where("quantity IS NOT NULL").select(*ITEM, *order, *state)
-    return latest(counted, ITEM, order).drop(*order)
+    return closing_rows(positions, "ends_item", layout, ITEM, ["first_line", "bought", "canceled"])
 
 
 def final_positions(lines: DataFrame) -> DataFrame:

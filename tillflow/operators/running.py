@@ -29,11 +29,13 @@ def running(
     layout: Layout,
     keys: Sequence[str] | None = None,
     start: DataFrame | None = None,
+    mark_end: str | None = None,
 ) -> DataFrame:
     """Add one column per fold, aggregated over the key's rows up to each row in layout order.
 
     ``keys`` defaults to the layout's keys and must include them. ``start`` has at most one row per
-    key, with the values that the folds had reached before ``rows``.
+    key, with the values that the folds had reached before ``rows``. ``mark_end`` names a column
+    from which ``closing_rows`` can tell where the next call has to start.
 
     A slice of a heavy key is led by an extra row that sums up all slices before it, and saved
     values lead the first slice in the same way. So one ordinary window per slice gives exact
@@ -56,9 +58,19 @@ def running(
         name: _over(fold.how, name, layout.group(keys), layout.order, fold.before)
         for name, fold in folds.items()
     }
+    if mark_end is not None:
+        windows[mark_end] = f"lead(false, 1, true) OVER ({_window(layout.group(keys), layout.order)})"
     return with_sql(values, windows).where(f"{name_list(layout.order[:1])} IS NOT NULL")
 
 
+def closing_rows(
+    rows: DataFrame, mark: str, layout: Layout, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The keys, position and ``columns`` of each key's last row, as marked by ``running``."""
+    ends = rows.where(mark).select(*keys, *layout.order, *columns)
+    return latest(ends, keys, layout.order) if layout.is_split else ends
+
+
 def row_numbers(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
     """Number the rows of each key from 0, in layout order."""
     counted = running(rows, {name: Fold("sum", "1L")}, layout)
@@ -95,9 +107,11 @@ def _total(fold: Fold, name: str, order: Sequence[str]) -> Column:
 
 def _over(function: str, name: str, keys: Sequence[str], order: Sequence[str], before: bool) -> str:
     nulls = " IGNORE NULLS" if function in ("first", "last") else ""
-    partition = f"PARTITION BY {name_list(keys)} " if keys else ""
-    end = "1 PRECEDING" if before else "CURRENT ROW"
-    return (
-        f"{function}(`{name}`){nulls} OVER ({partition}ORDER BY {name_list(order)}"
-        f" ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
-    )
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'1 PRECEDING' if before else 'CURRENT ROW'}"
+    return f"{function}(`{name}`){nulls} OVER ({_window(keys, order)} {frame})"
+
+
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    # Spark sorts on a prefix of the first column alone, and a hash of all keys rarely ties there.
+    partition = f"PARTITION BY xxhash64({name_list(keys)}), {name_list(keys)} " if keys else ""
+    return f"{partition}ORDER BY {name_list(order)}"

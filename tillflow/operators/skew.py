@@ -22,7 +22,8 @@ MIN_SLICE_ROWS_SETTING = "spark.tillflow.minSliceRows"
 _MIN_SLICE_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 _PARTITION_ROWS = (10_000, 4_000_000)
-_SMALL_INPUT_BYTES = 32 << 20
+_SMALL_INPUT_BYTES = 16 << 20
+_SMALL_INPUT_TASKS = 64
 
 # Together these bound the sample at about two million positions, however large the input.
 _MAX_SLICES = 65_536
@@ -123,14 +124,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work.
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so small that the number of stages matters more than their size."""
+    return estimated_bytes(rows) <= _SMALL_INPUT_BYTES
+
+
+def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal a small input out to several ``tasks``, by default one per core, before costly work.
 
     A large input already has many splits and is not shuffled.
     """
-    if estimated_bytes(rows) > _SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = tasks or min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_INPUT_TASKS)
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
 
 
 def _key_hash(keys: Sequence[str]) -> str:

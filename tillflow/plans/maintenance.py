@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import lookup_key
 from tillflow.functions.times import utc_date
 from tillflow.operators.categories import with_training_category
-from tillflow.operators.features import CUSTOMER, final_state
+from tillflow.operators.features import CUSTOMER
 from tillflow.operators.joins import lookup
 from tillflow.operators.skew import plan_layout
 from tillflow.plans.training import (
@@ -80,8 +80,8 @@ def recategorize(
             )
             .where("NOT unchanged")
         )
-        totals = final_state(ledger_entries(ledger), LINE_ORDER).totals
-        changes = affected.join(last_feature_rows(totals, LINE_ORDER), "customer_id", "left")
+        renewed = last_feature_rows(ledger_entries(ledger), "line_id")
+        changes = affected.join(renewed, "customer_id", "left")
         kind = """CASE WHEN line_id IS NULL THEN 'delete' WHEN old_line_count = 0 THEN 'insert'
                        ELSE 'update' END AS change_kind"""
         listed = Table(raw.sparkSession, report)

@@ -16,13 +16,13 @@ from tillflow.functions.amounts import line_amount
 from tillflow.functions.times import convert_timestamp
 from tillflow.operators.categories import with_serving_category
 from tillflow.operators.cleaning import drop_missing, lacks_any
-from tillflow.operators.features import CUSTOMER, CustomerState, final_state, running_totals
+from tillflow.operators.features import CUSTOMER, CustomerState, closing_state, running_totals
 from tillflow.operators.positions import INVOICE_ITEM, running_positions
 from tillflow.operators.running import Fold
 from tillflow.operators.skew import plan_layout
 from tillflow.plans.training import feature_rows, last_feature_rows
 from tillflow.schemas import LIVE_LINES, require_schema
-from tillflow.session import concurrently
+from tillflow.session import cached, concurrently
 from tillflow.sources.tables import Table
 
 EVENT_ORDER = ("event_id",)
@@ -36,11 +36,13 @@ def purchases(live: DataFrame) -> DataFrame:
 def serving_entries(live: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every live line; purchases get an ``amount`` and a ``category``, other lines nulls."""
     counts = ~lacks_any() & (F.col("quantity") > 0)
-    return _with_times(with_serving_category(live, mapping, EVENT_ORDER)).withColumns(
-        {
-            "amount": F.when(counts, line_amount("unit_price", F.expr("quantity * 2BD"))),
-            "category": F.when(counts, F.col("category")),
-        }
+    return _with_times(with_serving_category(live, mapping, EVENT_ORDER)).select(
+        "event_id",
+        "customer_id",
+        "invoice_date",
+        "feature_ts",
+        F.when(counts, line_amount("unit_price", "quantity") * 2).alias("amount"),
+        F.when(counts, F.col("category")).alias("category"),
     )
 
 
@@ -63,8 +65,7 @@ def accumulated_history(live: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def current_serving_features(live: DataFrame, mapping: DataFrame) -> DataFrame:
     """The last row of each customer's ``serving_history``, without building the others."""
-    totals = final_state(serving_entries(purchases(live), mapping), EVENT_ORDER).totals
-    return last_feature_rows(totals, EVENT_ORDER)
+    return last_feature_rows(serving_entries(purchases(live), mapping), "event_id")
 
 
 def backfill_serving_features(live: DataFrame, mapping: DataFrame, output: str) -> Table:
@@ -91,16 +92,9 @@ class ServingFlow:
         entries = serving_entries(live, mapping)
         start = CustomerState(self._totals.before(label, matching=live))
         last_purchase = {"feature_event_id": Fold("max", "if(amount IS NULL, NULL, event_id)")}
-
-        def save() -> None:
-            totals = final_state(entries.where("amount IS NOT NULL"), EVENT_ORDER, start).totals
-            self._totals.upsert(
-                totals.withColumn("feature_event_id", F.col("last_entry.event_id")), label
-            )
-
-        concurrently(
-            self._spark, lambda: emit(running_totals(entries, layout, start, last_purchase)), save
-        )
+        with cached(running_totals(entries, layout, start, last_purchase)) as totals:
+            end = closing_state(totals, layout, list(last_purchase)).totals
+            concurrently(self._spark, lambda: emit(totals), lambda: self._totals.upsert(end, label))
 
 
 def _with_times(live: DataFrame) -> DataFrame:

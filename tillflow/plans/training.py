@@ -8,9 +8,11 @@ was ever bought of it. So ``sum_amount`` is not revenue, and a full cancellation
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions.amounts import line_amount, placeholder_label
 from tillflow.operators import cleaning
@@ -19,12 +21,13 @@ from tillflow.operators.features import (
     CUSTOMER,
     CUSTOMER_ARTICLE,
     CustomerState,
-    final_state,
+    closing_state,
+    final_totals,
     running_totals,
     with_features,
 )
 from tillflow.operators.positions import ITEM, position_state, running_positions
-from tillflow.operators.skew import Layout, plan_layout, spread
+from tillflow.operators.skew import SLICE, Layout, plan_layout, spread
 from tillflow.plans.outputs import Outputs
 from tillflow.schemas import FEATURES, RAW_LINE_BODY, RAW_LINES, require_schema
 from tillflow.session import cached, concurrently
@@ -32,6 +35,7 @@ from tillflow.sources.tables import Table
 
 LINE_ORDER = ("line_id",)
 
+_ARRIVED_LINES = StructType([RAW_LINES["arrived_at"], *RAW_LINE_BODY])
 _FROM_FIRST_LINE = ("description", "unit_price", "invoice_date")
 
 
@@ -42,7 +46,7 @@ def line_positions(
     start: DataFrame | None = None,
 ) -> DataFrame:
     """Every complete line with its position after it. Unparsable ones only carry a ``reason``."""
-    typed = cleaning.type_lines(spread(cleaning.drop_missing(require_schema(raw, RAW_LINE_BODY))))
+    typed = cleaning.type_lines(spread(cleaning.drop_missing(raw), layout.partitions))
     return running_positions(typed, layout, kept, start=start)
 
 
@@ -57,10 +61,17 @@ def training_ledger(
     )
 
 
-def ledger_entries(ledger: DataFrame) -> DataFrame:
+def ledger_entries(ledger: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """The lines of a ledger that count towards the features."""
-    return ledger.where("is_open AND category IS NOT NULL").withColumns(
-        {"amount": line_amount("unit_price", "bought"), "feature_ts": F.col("arrived_at")}
+    return ledger.where("is_open AND category IS NOT NULL").select(
+        *order,
+        SLICE,
+        *CUSTOMER_ARTICLE,
+        "category",
+        "canceled",
+        "invoice_date",
+        F.col("arrived_at").alias("feature_ts"),
+        line_amount("unit_price", "bought").alias("amount"),
     )
 
 
@@ -76,9 +87,9 @@ def feature_rows(totals: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def last_feature_rows(totals: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each customer's last feature record, from the totals of ``final_state``."""
-    rows = feature_rows(totals.select("*", "last_entry.*"), order)
+def last_feature_rows(entries: DataFrame, row_id: str) -> DataFrame:
+    """Each customer's last feature record, without building the earlier ones."""
+    rows = feature_rows(final_totals(entries, row_id), [row_id])
     return rows.selectExpr("customer_id", "* EXCEPT (customer_id)")
 
 
@@ -92,7 +103,7 @@ def training_history(raw: DataFrame, mapping: DataFrame) -> DataFrame:
 def current_training_features(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """The last row of each customer's ``training_history``, without building the others."""
     ledger = training_ledger(raw, mapping, plan_layout(raw, CUSTOMER, LINE_ORDER))
-    return last_feature_rows(final_state(ledger_entries(ledger), LINE_ORDER).totals, LINE_ORDER)
+    return last_feature_rows(ledger_entries(ledger), "line_id")
 
 
 def publish_current_features(raw: DataFrame, mapping: DataFrame, path: str) -> Table:
@@ -109,12 +120,12 @@ def backfill_training_features(
     order: Sequence[str] = LINE_ORDER,
 ) -> Outputs:
     """Replace ``<output>/history``. A strict run fails on what a normal run quarantines."""
-    layout = plan_layout(raw, CUSTOMER, order)
+    layout = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, order)
     with cached(training_ledger(raw, mapping, layout)) as ledger:
         rejects = cleaning.rejected(ledger, order)
         if strict:
             cleaning.fail_on_any(rejects)
-        history = feature_rows(running_totals(ledger_entries(ledger), layout), order)
+        history = feature_rows(running_totals(ledger_entries(ledger, order), layout), order)
         return Outputs(raw.sparkSession, output, "history").replace(history, rejects)
 
 
@@ -148,24 +159,19 @@ class TrainingFlow:
                 self._totals.before(label, matching=entries),
                 self._cancellations.before(label, matching=entries),
             )
-            end = final_state(entries, LINE_ORDER, start)
-
-            def write_history() -> None:
-                history = feature_rows(running_totals(entries, layout, start), LINE_ORDER)
-                self.outputs.result.append(history, label)
-
-            def save_items() -> None:
-                self._items.upsert(position_state(ledger, _FROM_FIRST_LINE, LINE_ORDER), label)
-
-            concurrently(
-                self._spark,
-                *([write_history] if with_history else []),
-                save_items,
-                lambda: self._cancellations.upsert(end.cancellations, label),
-                lambda: self._totals.upsert(end.totals, label),
-                lambda: self.outputs.quarantine.append(rejects, label),
-            )
+            with cached(running_totals(entries, layout, start)) as totals:
+                end = closing_state(totals, layout)
+                writes = [
+                    partial(self._items.upsert, position_state(ledger, layout), label),
+                    partial(self._cancellations.upsert, end.cancellations, label),
+                    partial(self._totals.upsert, end.totals, label),
+                    partial(self.outputs.quarantine.append, rejects, label),
+                ]
+                if with_history:
+                    history = feature_rows(totals, LINE_ORDER)
+                    writes.append(partial(self.outputs.result.append, history, label))
+                concurrently(self._spark, *writes)
 
     def changed_features(self, label: str) -> DataFrame:
         """The new features of the customers that a step gave an entry."""
-        return last_feature_rows(self._totals.written_by(label), LINE_ORDER)
+        return feature_rows(self._totals.written_by(label), LINE_ORDER)

@@ -17,7 +17,7 @@ def category_mapping(winner: str = "DESC") -> str:
            CASE WHEN regexp_full_match(e.category, '[+-]?\d+')
                 THEN try_cast(e.category AS INTEGER) END AS category
     FROM category_entries e WHERE description IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY entry_no {winner}) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY {TRIMMED} ORDER BY entry_no {winner}) = 1"""
 
 
 CATEGORY_MAPPING = category_mapping()

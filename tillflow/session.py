@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,12 +47,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of the block. Lost partitions are recomputed from lineage."""
+    """Compute ``rows`` once and keep them for the length of the block.
+
+    The cache is filled up front, or concurrent readers would each fill it on other executors.
+    Partitions that are lost with an executor are recomputed from lineage.
+    """
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.expressions import name_list
+from tillflow.operators.joins import fits_broadcast
 from tillflow.operators.running import latest
 from tillflow.sources.files import Folder
 
+_MARKERS = "_commits"
 _DELETED = "_deleted"
-_COMPACT_AFTER_UPSERTS = 16
 
 TableSource = DataFrame | str
 
@@ -57,6 +58,7 @@ class Table:
         newest_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         rows_per_file: int = 0,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path
@@ -64,7 +66,8 @@ class Table:
         self._newest_by = list(newest_by)
         self._partition_by = list(partition_by)
         self._rows_per_file = rows_per_file
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._compact_after = compact_after
+        self._markers = Folder(spark, f"{path}/{_MARKERS}")
         self._writer_log: list[_Commit] | None = None
         self._written_here: set[_Commit] = set()
 
@@ -97,12 +100,15 @@ class Table:
             raise ValueError(f"the table at {self.path} needs keys to be upserted")
         flagged = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete)
         self._commit(flagged, "part", label)
-        if len(_live(self._log())) > _COMPACT_AFTER_UPSERTS:
+        if len(_live(self._log())) > self._compact_after:
             self._compact()
         return self
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; of a keyed table optionally just the keys that ``matching`` has."""
+        """The current rows.
+
+        A large keyed table leaves out the keys that ``matching`` lacks, to spare shuffling them.
+        """
         commits = _live(self._log())
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
@@ -145,6 +151,7 @@ class Table:
         self._writer_log = log = self._log()
         if label is not None and self.has(label):
             return
+        self._markers.create()
         attempt = uuid.uuid4().hex[:12]
         commit = _Commit(f"{len(log):09d}", kind, attempt, label or attempt)
         writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
@@ -160,7 +167,7 @@ class Table:
         marker = json.loads(self._markers.read_text(commits[-1].name))
         schema, keys = StructType.fromJson(marker["schema"]), marker["keys"]
         rows = self._scan(commits, schema)
-        if keys and matching is not None:
+        if keys and matching is not None and not fits_broadcast(rows):
             wanted = matching.selectExpr(*[f"`{key}` AS `_{key}`" for key in keys]).distinct()
             same_key = " AND ".join(f"`{key}` <=> `_{key}`" for key in keys)
             rows = rows.join(wanted, F.expr(same_key), "left_semi")
@@ -193,12 +200,13 @@ def read_table(
 ) -> DataFrame:
     """The current rows of a ``Table`` or plain Parquet at a path. A DataFrame passes through.
 
-    A keyed table leaves out the keys that ``matching`` lacks, which spares merging them.
+    ``matching`` is passed on to ``Table.read``.
     """
     if isinstance(source, DataFrame):
         return source
-    table = Table(spark, source)
-    return table.read(matching) if table.exists() else spark.read.parquet(source)
+    if Folder(spark, f"{source}/{_MARKERS}").exists():
+        return Table(spark, source).read(matching)
+    return spark.read.parquet(source)
 
 
 def _live(log: list[_Commit]) -> list[_Commit]:

@@ -46,7 +46,8 @@ class LatencyMonitor:
         with cached(flags) as flagged:
             totals = latency_totals(flagged.where("NOT is_late"), *TOPIC_WINDOW)
             if (earlier := self._windows.before(label, matching=totals)) is not None:
-                totals = merge_latency_totals(totals.unionByName(earlier), *TOPIC_WINDOW)
+                touched = earlier.join(totals, list(TOPIC_WINDOW), "left_semi")
+                totals = merge_latency_totals(totals.unionByName(touched), *TOPIC_WINDOW)
             concurrently(
                 self._spark,
                 lambda: self._windows.upsert(totals, label),

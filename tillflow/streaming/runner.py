@@ -60,7 +60,6 @@ def start_steps(
             return
         # The projection sheds a sort order that Spark 4.1 cannot carry from a batch into the cache.
         with cached(batch.withColumn("_batch", F.lit(batch_id))) as updates:
-            updates.count()
             step(updates.drop("_batch"), label)
 
     writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(apply)
