@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import struct
 from datetime import datetime, timezone
@@ -208,3 +209,30 @@ def protobuf_field(number: int, value: object) -> bytes:
 
 def protobuf_message(*values: object) -> bytes:
     return b"".join(protobuf_field(number, value) for number, value in enumerate(values, 1))
+
+
+def read_protobuf(data: bytes) -> dict[int, bytes] | None:
+    """The length-delimited fields of a message by number, or None if it is cut off."""
+    stream, fields = io.BytesIO(data), {}
+
+    def take(size: int) -> bytes:
+        if stream.tell() + size > len(data):
+            raise EOFError
+        return stream.read(size)
+
+    def number() -> int:
+        byte = take(1)[0]
+        return byte if byte < 128 else byte - 128 + 128 * number()
+
+    try:
+        while stream.tell() < len(data):
+            field, wire_type = divmod(number(), 8)
+            if wire_type == 2:
+                fields[field] = take(number())
+            elif wire_type == 0:
+                number()
+            else:
+                take({1: 8, 5: 4}[wire_type])
+    except (EOFError, KeyError):
+        return None
+    return fields

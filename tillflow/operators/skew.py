@@ -138,6 +138,13 @@ def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
 
 
+def gather(rows: DataFrame) -> DataFrame:
+    """Merge the tiny partitions of a small input before an iterative fit; a large one is left."""
+    if not is_small(rows):
+        return rows
+    return rows.coalesce(1 + estimated_bytes(rows) * _SMALL_INPUT_TASKS // _SMALL_INPUT_BYTES)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({name_list(keys)})" if keys else "0L"
 

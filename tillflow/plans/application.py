@@ -13,10 +13,9 @@ from tillflow.plans.ingest import ingest_folder, load_categories
 from tillflow.plans.training import backfill_training_features
 from tillflow.schemas import FEATURES, LIVE_LINES, require_schema
 from tillflow.session import concurrently
+from tillflow.sources.csv_folder import FILE_ORDER, with_file_order
 from tillflow.sources.tables import Table
 
-_FILE_ORDER = ("modified_us", "file_path", "record_no")
-
 
 def run_application(
     folder: str,
@@ -39,18 +38,17 @@ def run_application(
         lambda: load_categories(category_entries, f"{output}/categories"),
     )
 
-    raw, arrival = ingested.result.read(), F.col("modified_at")
+    raw = ingested.result.read()
     if manifest is not None:
         listed = manifest.selectExpr("file_path", "modified_at AS listed_at")
         raw = lookup(raw, listed, "file_path", ["record_no"])
-        arrival = F.coalesce("listed_at", "modified_at")
-    raw = raw.withColumns({"arrived_at": arrival, "modified_us": F.unix_micros(arrival)})
+        raw = raw.withColumn("modified_at", F.coalesce("listed_at", "modified_at"))
     history = backfill_training_features(
-        raw, categories.read(), f"{output}/features", order=_FILE_ORDER
+        with_file_order(raw), categories.read(), f"{output}/features", order=FILE_ORDER
     ).result
 
     online = Table(spark, f"{output}/online", keys=CUSTOMER)
-    online.upsert(latest(history.read(), CUSTOMER, _FILE_ORDER))
+    online.upsert(latest(history.read(), CUSTOMER, FILE_ORDER))
 
     store = online.read().select(*CUSTOMER, F.lit(True).alias("stored"), *FEATURES)
     predictions = model.predict(join_latest_features(live, store)).selectExpr(

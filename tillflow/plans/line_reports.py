@@ -9,7 +9,7 @@ from tillflow.functions.amounts import line_amount
 from tillflow.functions.text import lookup_key
 from tillflow.functions.times import utc_date
 from tillflow.operators.categories import with_serving_category, with_training_category
-from tillflow.operators.cleaning import accepted, clean_lines, drop_missing, lacks_any
+from tillflow.operators.cleaning import accepted, clean_lines, drop_missing, lacks_any, rejected
 from tillflow.operators.features import CUSTOMER, running_stats
 from tillflow.operators.positions import ITEM, final_positions
 from tillflow.operators.skew import plan_layout, spread
@@ -53,6 +53,16 @@ def line_outcomes(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_lines(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """A dry run of the training flow's quarantine: each line, its reason and the text at fault."""
+    ledger = training_ledger(raw, mapping, plan_layout(raw, ITEM, LINE_ORDER))
+    text = """CASE reason WHEN 'bad_quantity' THEN raw_line.quantity
+                          WHEN 'bad_price' THEN raw_line.unit_price
+                          WHEN 'bad_date' THEN raw_line.invoice_date
+                          ELSE description END AS faulty_text"""
+    return rejected(ledger).selectExpr("line_id", *ITEM, "reason", text)
+
+
 def uncategorized_descriptions(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """The descriptions on which a strict training run would fail, and how much depends on them."""
     ledger = training_ledger(raw, mapping, plan_layout(raw, ITEM, LINE_ORDER))

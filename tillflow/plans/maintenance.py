@@ -50,7 +50,7 @@ def merge_quarter(raw: DataFrame, mapping: DataFrame, quarter: date, output: str
     end = start.replace(year=start.year + start.month // 10, month=(start.month + 3) % 12)
     lines = raw.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
     flow = TrainingFlow(spark, output)
-    flow.advance(lines, mapping, label, with_history=False)
+    flow.advance(lines, mapping, label)
 
     changed, active = flow.changed_features(label), F.lit(1)
     if (stored := features.before(label, matching=changed)) is not None:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.skew import spread
 from tillflow.plans.outputs import Outputs
-from tillflow.schemas import LIVE_LINE_BODY, RAW_LINE_BODY, TOPIC_RECORDS, require_schema
+from tillflow.schemas import (
+    LIVE_LINE_BODY,
+    PREDICTION_RECORD,
+    RAW_LINE_BODY,
+    TOPIC_RECORDS,
+    require_schema,
+)
 from tillflow.session import cached
 from tillflow.sources import avro, json_messages, messages, protobuf
 
@@ -39,6 +45,12 @@ def decode_topic(records: DataFrame, topic: str, decoder: Decoder, output: str)
         return outputs.replace(decoded.drop("payload"), messages.damaged(decoded))
 
 
+def prediction_messages(predictions: DataFrame) -> DataFrame:
+    """Prediction rows as framed Avro. Its schema has no nulls, so missing text is sent as "null"."""
+    value = avro.encode(PREDICTION_RECORD, messages.PREDICTION_AVRO_SCHEMA_ID)
+    return predictions.fillna("null").select("event_id", value.alias("payload"))
+
+
 def sender_audit(records: DataFrame) -> DataFrame:
     """Per sending task: how many iterations it skipped, and how many it sent more than once.
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import concurrently
 from tillflow.sources.tables import Table
 
+# Receives the rows of a step and its label, and must have no effect when given a label again.
+Emit = Callable[[DataFrame, str], object]
+
 
 class Outputs:
     """A job's result table ``<folder>/<name>`` and its ``<folder>/quarantine``."""

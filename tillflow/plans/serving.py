@@ -7,7 +7,7 @@ untrimmed with 0 as the default category. ``accumulated_history`` offers the alt
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tillflow.operators.features import CUSTOMER, CustomerState, closing_state,
 from tillflow.operators.positions import INVOICE_ITEM, running_positions
 from tillflow.operators.running import Fold
 from tillflow.operators.skew import plan_layout
+from tillflow.plans.outputs import Emit
 from tillflow.plans.training import feature_rows, last_feature_rows
 from tillflow.schemas import LIVE_LINES, require_schema
 from tillflow.session import cached, concurrently
@@ -81,9 +82,7 @@ class ServingFlow:
         self._spark = spark
         self._totals = Table(spark, f"{output}/state/totals", keys=CUSTOMER)
 
-    def advance(
-        self, live: DataFrame, mapping: DataFrame, label: str, emit: Callable[[DataFrame], object]
-    ) -> None:
+    def advance(self, live: DataFrame, mapping: DataFrame, label: str, emit: Emit) -> None:
         """Take in the next lines, and pass them to ``emit`` with their customers' running totals.
 
         ``feature_event_id`` names the last purchase that a line's totals include.
@@ -94,7 +93,8 @@ class ServingFlow:
         last_purchase = {"feature_event_id": Fold("max", "if(amount IS NULL, NULL, event_id)")}
         with cached(running_totals(entries, layout, start, last_purchase)) as totals:
             end = closing_state(totals, layout, list(last_purchase)).totals
-            concurrently(self._spark, lambda: emit(totals), lambda: self._totals.upsert(end, label))
+            save = partial(self._totals.upsert, end, label)
+            concurrently(self._spark, partial(emit, totals, label), save)
 
 
 def _with_times(live: DataFrame) -> DataFrame:

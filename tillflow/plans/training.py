@@ -28,7 +28,7 @@ from tillflow.operators.features import (
 )
 from tillflow.operators.positions import ITEM, position_state, running_positions
 from tillflow.operators.skew import SLICE, Layout, plan_layout, spread
-from tillflow.plans.outputs import Outputs
+from tillflow.plans.outputs import Emit, Outputs
 from tillflow.schemas import FEATURES, RAW_LINE_BODY, RAW_LINES, require_schema
 from tillflow.session import cached, concurrently
 from tillflow.sources.tables import Table
@@ -54,7 +54,8 @@ def training_ledger(
     raw: DataFrame, mapping: DataFrame, layout: Layout, start: DataFrame | None = None
 ) -> DataFrame:
     """``line_positions`` with categories. An open position without one is ``uncategorized``."""
-    positions = line_positions(raw, layout, start=start).drop("shard", "invoice_no", "country")
+    lines = raw.select(*layout.order, *_ARRIVED_LINES.names)
+    positions = line_positions(lines, layout, start=start).drop("invoice_no", "country")
     ledger = with_training_category(positions, mapping, layout.order)
     return ledger.withColumn(
         "reason", F.expr("if(is_open AND category IS NULL, 'uncategorized', reason)")
@@ -133,28 +134,37 @@ class TrainingFlow:
     """The flow in steps that each continue where the last one stopped.
 
     Its state lies in keyed tables below ``<output>/state`` and never expires. A step may be a
-    micro-batch or a scheduled batch run, so a stream can take over from a backfill.
+    micro-batch or a scheduled batch run, so a stream can take over from a backfill. Rejected lines
+    go to ``<output>/quarantine``, or fail the step if the flow is ``strict``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, strict: bool = False):
-        self.outputs = Outputs(spark, output, "history")
-        self._spark = spark
-        self._strict = strict
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        strict: bool = False,
+        order: Sequence[str] = LINE_ORDER,
+    ):
+        self._spark, self._strict, self._order = spark, strict, order
+        self._quarantine = Table(spark, f"{output}/quarantine")
         self._items = Table(spark, f"{output}/state/items", keys=ITEM)
         self._cancellations = Table(spark, f"{output}/state/cancellations", keys=CUSTOMER_ARTICLE)
         self._totals = Table(spark, f"{output}/state/totals", keys=CUSTOMER)
 
     def advance(
-        self, raw: DataFrame, mapping: DataFrame, label: str, with_history: bool = True
+        self, raw: DataFrame, mapping: DataFrame, label: str, emit: Emit | None = None
     ) -> None:
-        """Take in the next lines. Repeating a step under its label completes what it left out."""
-        layout = plan_layout(require_schema(raw, RAW_LINES), CUSTOMER, LINE_ORDER)
+        """Take in the next lines and pass their feature records to ``emit``.
+
+        Repeating a step under its label completes what it left out.
+        """
+        layout = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, self._order)
         items = self._items.before(label, matching=raw)
         with cached(training_ledger(raw, mapping, layout, items)) as ledger:
-            rejects = cleaning.rejected(ledger)
+            rejects = cleaning.rejected(ledger, self._order)
             if self._strict:
                 cleaning.fail_on_any(rejects)
-            entries = ledger_entries(ledger)
+            entries = ledger_entries(ledger, self._order)
             start = CustomerState(
                 self._totals.before(label, matching=entries),
                 self._cancellations.before(label, matching=entries),
@@ -165,13 +175,12 @@ class TrainingFlow:
                     partial(self._items.upsert, position_state(ledger, layout), label),
                     partial(self._cancellations.upsert, end.cancellations, label),
                     partial(self._totals.upsert, end.totals, label),
-                    partial(self.outputs.quarantine.append, rejects, label),
+                    partial(self._quarantine.append, rejects, label),
                 ]
-                if with_history:
-                    history = feature_rows(totals, LINE_ORDER)
-                    writes.append(partial(self.outputs.result.append, history, label))
+                if emit is not None:
+                    writes.append(partial(emit, feature_rows(totals, self._order), label))
                 concurrently(self._spark, *writes)
 
     def changed_features(self, label: str) -> DataFrame:
         """The new features of the customers that a step gave an entry."""
-        return feature_rows(self._totals.written_by(label), LINE_ORDER)
+        return feature_rows(self._totals.written_by(label), self._order)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tillflow.sources import archive
 from tillflow.streaming import archive as streams
 from tillflow.streaming.replay import replay
 
+RANGE_START = datetime(2024, 1, 1, 22, 30, tzinfo=timezone.utc)
+RANGE_END = datetime(2024, 1, 2, tzinfo=timezone.utc)
+
 _PUSH_COLUMNS = ("push_id", "shard", "pushed_at", "customer_id", "invoice_date", *STORED_FEATURES)
 
 
@@ -32,10 +36,15 @@ def archive_by_time(
     spark: SparkSession, data_dir: str, buckets: archive.TimeBuckets = streams.INVOICE_BUCKETS
 ) -> DataFrame:
     """The feature stream archived in time buckets of its invoice date."""
-    output = scratch_folder(spark, "time-archive")
-    job = partial(streams.start_time_archive, output=output, buckets=buckets)
-    replay(job, feed(spark, data_dir, "feature_pushes"))
-    rows = streams.read_archive(spark, output, streams.TIMED_PUSHES)
+    return _time_archive(spark, data_dir, buckets).select(*_PUSH_COLUMNS, "bucket_start")
+
+
+def archive_time_range(
+    spark: SparkSession, data_dir: str, start: datetime = RANGE_START, end: datetime = RANGE_END
+) -> DataFrame:
+    """The archived pushes with an invoice date in a range, read from that range's folders alone."""
+    buckets = streams.INVOICE_BUCKETS
+    rows = buckets.between(_time_archive(spark, data_dir, buckets), start, end)
     return rows.select(*_PUSH_COLUMNS, "bucket_start")
 
 
@@ -64,3 +73,10 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before = small.groupBy("shard").agg(files.alias("files_before"))
     return after.join(before, "shard").selectExpr("* EXCEPT (files_after)", "files_after")
+
+
+def _time_archive(spark: SparkSession, data_dir: str, buckets: archive.TimeBuckets) -> DataFrame:
+    output = scratch_folder(spark, "time-archive")
+    job = partial(streams.start_time_archive, output=output, buckets=buckets)
+    replay(job, feed(spark, data_dir, "feature_pushes"))
+    return streams.read_archive(spark, output, streams.TIMED_PUSHES)

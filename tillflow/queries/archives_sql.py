@@ -12,6 +12,12 @@ BUCKETED_PUSHES = f"""
     SELECT *, to_timestamp(floor(epoch(invoice_date) / 10) * 10) AS bucket_start
     FROM ({ARCHIVED_PUSHES})"""
 
+PUSHES_IN_RANGE = f"""
+    SELECT * FROM ({BUCKETED_PUSHES})
+    WHERE invoice_date >= TIMESTAMPTZ '2024-01-01 22:30:00+00'
+      AND invoice_date < TIMESTAMPTZ '2024-01-02 00:00:00+00'
+    """
+
 DATED_LINES = f"""
     SELECT * EXCLUDE (arrived_at, parsed) REPLACE (parsed AS invoice_date)
     FROM (SELECT *, {DASHED_DATE} AS parsed FROM invoice_lines)

@@ -28,6 +28,12 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.backfill_training_features(raw, categories(spark, data_dir), output).result.read()
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the training flow sets aside, with the reason and the text that failed."""
+    raw = load(spark, data_dir, "invoice_lines")
+    return line_reports.quarantined_lines(raw, categories(spark, data_dir))
+
+
 def training_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feature history, built from the invoice lines as a stream."""
     output, mapping = scratch_folder(spark, "training"), categories(spark, data_dir)

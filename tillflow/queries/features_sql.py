@@ -149,3 +149,15 @@ FEATURE_GAPS = f"""
     FROM (SELECT unnest([{_FEATURE_PAIRS}], recursive := true) FROM ({CURRENT_FEATURES}) t
           JOIN ({last_rows(SERVING_HISTORY, "event_id")}) s USING (customer_id))
     GROUP BY feature"""
+
+QUARANTINED_LINES = f"""
+    WITH {ledger()}
+    SELECT line_id, r.customer_id, r.stock_code,
+           CASE WHEN t.quantity IS NULL THEN 'bad_quantity'
+                WHEN t.unit_price IS NULL THEN 'bad_price' ELSE 'bad_date' END AS reason,
+           CASE WHEN t.quantity IS NULL THEN r.quantity
+                WHEN t.unit_price IS NULL THEN r.unit_price ELSE r.invoice_date END AS faulty_text
+    FROM invoice_lines r JOIN typed t USING (line_id) ANTI JOIN clean USING (line_id)
+    UNION ALL
+    SELECT line_id, customer_id, stock_code, 'uncategorized', description
+    FROM ledger WHERE is_open AND category IS NULL"""

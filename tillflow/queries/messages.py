@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,13 @@ from tillflow.functions.text import lower_hex
 from tillflow.operators.skew import spread
 from tillflow.plans import messaging
 from tillflow.queries.inputs import categories, feed, load
+from tillflow.queries.scoring import predict_segments
 from tillflow.schemas import (
     AMOUNT_FEATURES,
     AMOUNT_RECORD,
     FEATURE_PUSHES,
     FEATURE_RECORD,
     LIVE_LINE_BODY,
-    TOPIC_RECORDS,
 )
 from tillflow.session import scratch_folder
 from tillflow.sources import avro, json_messages, protobuf
@@ -25,9 +26,8 @@ from tillflow.sources.database import DatabaseTable, embedded_database
 from tillflow.sources.messages import FEATURE_AVRO_SCHEMA_ID, sender_headers, to_keyed_records
 from tillflow.sources.tables import Table, read_table
 from tillflow.sources.topics import Topic
-from tillflow.streaming import topics
-from tillflow.streaming.archive import read_archive, start_topic_landing
-from tillflow.streaming.features import start_avro_serving_features
+from tillflow.streaming import avro_features, topics
+from tillflow.streaming.archive import read_landed, start_topic_landing
 from tillflow.streaming.replay import replay
 from tillflow.streaming.runner import await_all
 
@@ -80,27 +80,27 @@ def encode_protobuf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_avro_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored live line as the framed Avro message of the prediction topic, in hexadecimal."""
+    messages = _written(messaging.prediction_messages(spread(predict_segments(spark, data_dir))))
+    return messages.select("event_id", lower_hex("payload").alias("framed_hex"))
+
+
 def avro_serving_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving flow from Avro bytes to Avro bytes, decoded again from its output."""
-    output, mapping = scratch_folder(spark, "avro-serving"), categories(spark, data_dir)
-    job = partial(start_avro_serving_features, categories=mapping, output=output)
-    replay(job, feed(spark, data_dir, "topic_records"))
-    return avro.decode(read_table(spark, f"{output}/messages"), FEATURE_RECORD).selectExpr(
-        "message_id",
-        "customer_id",
-        "invoice_date",
-        "line_count",
-        *AMOUNT_FEATURES,
-        "bigint(quantity_canceled) AS quantity_canceled",
-        "churn",
-    )
+    return _avro_features(spark, data_dir, avro_features.start_serving, None)
+
+
+def avro_training_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training flow from Avro bytes to Avro bytes, decoded again from its output."""
+    return _avro_features(spark, data_dir, avro_features.start_training, FEATURE_AVRO_SCHEMA_ID)
 
 
 def topic_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has landed per topic and shard after consuming every message exactly once."""
     output = scratch_folder(spark, "landing")
     replay(partial(start_topic_landing, output=output), feed(spark, data_dir, "topic_records"))
-    return messaging.shard_inventory(read_archive(spark, output, TOPIC_RECORDS))
+    return messaging.shard_inventory(read_landed(spark, output))
 
 
 def source_resume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +137,24 @@ def database_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def _avro_features(
+    spark: SparkSession, data_dir: str, start: Callable, schema_id: int | None
+) -> DataFrame:
+    output, mapping = scratch_folder(spark, "avro-features"), categories(spark, data_dir)
+    job = partial(start, categories=mapping, output=output)
+    replay(job, feed(spark, data_dir, "topic_records"))
+    messages = read_table(spark, f"{output}/messages")
+    return avro.decode(messages, FEATURE_RECORD, schema_id).selectExpr(
+        "message_id",
+        "customer_id",
+        "invoice_date",
+        "line_count",
+        *AMOUNT_FEATURES,
+        "bigint(quantity_canceled) AS quantity_canceled",
+        "churn",
+    )
+
+
 def _decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     records, output = load(spark, data_dir, "topic_records"), scratch_folder(spark, topic)
     return messaging.decode_topic(records, topic, messaging.DECODERS[topic], output).result.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillflow.schemas import FEATURES, MODEL_INPUTS
 from tillflow.session import scratch_folder
 from tillflow.sources.tables import Table, read_table
 from tillflow.streaming import scoring as streams
+from tillflow.streaming.features import start_serving_features
 from tillflow.streaming.replay import Feed, replay
 from tillflow.streaming.segments import start_segment_changes
 
@@ -25,6 +27,15 @@ def online_feature_store_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, f"{output}/store")
 
 
+def serving_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online table that the serving feature stream itself keeps for scoring."""
+    output, mapping = scratch_folder(spark, "serving"), categories(spark, data_dir)
+    store = f"{output}/store"
+    job = partial(start_serving_features, categories=mapping, output=output, store=store)
+    replay(job, feed(spark, data_dir, "live_lines"))
+    return read_table(spark, store)
+
+
 def predict_segments(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
@@ -139,7 +150,7 @@ def _pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "feature_pushes")
 
 
-def _replay_scoring(spark: SparkSession, data_dir: str, start, model_name: str) -> str:
+def _replay_scoring(spark: SparkSession, data_dir: str, start: Callable, model_name: str) -> str:
     model = streams.RegisteredModel(spark, load(spark, data_dir, "segment_centres"), model_name)
     output = scratch_folder(spark, "scoring")
     store = Table(spark, f"{output}/store").replace(latest_pushes(_pushes(spark, data_dir)))

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the scoring queries return."""
 
-from tillflow.queries.features_sql import SERVING_HISTORY
+from tillflow.queries.features_sql import SERVING_HISTORY, last_rows
 from tillflow.schemas import MODEL_INPUTS, STORED_FEATURES
 
 _STORED_OR_ZERO = ", ".join(f"coalesce({name}, 0) AS {name}" for name in STORED_FEATURES)
@@ -23,6 +23,8 @@ ONLINE_STORE = f"""
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY pushed_at DESC, push_id DESC) = 1
     """
 
+SERVING_STORE = last_rows(SERVING_HISTORY, "event_id")
+
 _WITH_LATEST = f"""
     SELECT l.* EXCLUDE (shard) REPLACE (to_timestamp(l.invoice_date) AS invoice_date),
            {_STORED_OR_ZERO}

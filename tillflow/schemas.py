@@ -82,6 +82,13 @@ FEATURE_PUSHES = StructType(
     [*record(push_id=LONG, shard=INT, pushed_at=TIMESTAMP), *FEATURE_RECORD]
 )
 
+PREDICTION_RECORD = record(
+    **{field.name: field.dataType for field in LIVE_LINE_BODY} | {"invoice_date": TIMESTAMP},
+    **{name: FEATURE_RECORD[name].dataType for name in STORED_FEATURES},
+    prediction=DOUBLE,
+    prediction_ts=LONG,
+)
+
 SCORING_TIMES = record(
     record_id=LONG,
     topic=STRING,

@@ -16,6 +16,8 @@ RAW_AVRO_SCHEMA_ID = 21
 RAW_PROTOBUF_SCHEMA_ID = 22
 LIVE_AVRO_SCHEMA_ID = 23
 FEATURE_AVRO_SCHEMA_ID = 31
+PUSH_AVRO_SCHEMA_ID = 32
+PREDICTION_AVRO_SCHEMA_ID = 41
 
 # The headers by which a sender identifies a message, by the column that they fill.
 SENDER_HEADERS = {

@@ -96,3 +96,8 @@ def start_topic_landing(
     """Land each message once and unchanged, in one folder per topic."""
     distinct = each_once(require_schema(records, TOPIC_RECORDS), "message_id")
     return start_archive(distinct, "topic", output, interval)
+
+
+def read_landed(spark: SparkSession, output: str) -> DataFrame:
+    """The messages of all topics. Folder names turn an empty topic into null, which is undone."""
+    return read_archive(spark, output, TOPIC_RECORDS).fillna({"topic": ""})

@@ -105,13 +105,13 @@ def start_features_and_scores(
     spark = live.sparkSession
     flow, predictions = ServingFlow(spark, output), Table(spark, f"{output}/predictions")
 
-    def step(lines: DataFrame, label: str) -> None:
-        def emit(totals: DataFrame) -> None:
-            features = with_features(totals).select(
-                "event_id", "customer_id", "feature_event_id", "line_count", *MODEL_INPUTS
-            )
-            predictions.append(model.predict(features), label)
+    def emit(totals: DataFrame, label: str) -> None:
+        features = with_features(totals).select(
+            "event_id", "customer_id", "feature_event_id", "line_count", *MODEL_INPUTS
+        )
+        predictions.append(model.predict(features), label)
 
+    def step(lines: DataFrame, label: str) -> None:
         flow.advance(lines, read_table(spark, categories), label, emit)
 
     return start_steps(require_schema(live, LIVE_LINES), step, output, interval)

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.schemas import FEATURE_PUSHES, require_schema
 from tillflow.session import cached, concurrently
 from tillflow.sources import avro
+from tillflow.sources.messages import PUSH_AVRO_SCHEMA_ID
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Topic
 from tillflow.streaming.runner import start, start_steps
 
-PUSH_AVRO_SCHEMA_ID = 32
-
 
 def start_push_publisher(
     pushes: DataFrame, topic: Topic, output: str, interval: str | None = None
