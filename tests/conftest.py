@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import data_folder, settings
-from tillflow.operators.skew import MIN_SLICE_ROWS_SETTING
+from tillflow.operators.skew import HEAVY_KEY_SETTING
 from tillflow.session import build_session
 
 
@@ -45,7 +45,7 @@ def output(tmp_path):
 @pytest.fixture
 def as_if_huge(spark):
     """Makes tiny inputs take the paths of huge ones: keys are sliced and nothing is broadcast."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {HEAVY_KEY_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

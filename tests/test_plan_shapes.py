@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import settings
-from tillflow.operators.skew import MIN_SLICE_ROWS_SETTING
+from tillflow.operators.skew import HEAVY_KEY_SETTING
 from tillflow.plans.training import current_training_features, training_history
 from tillflow.queries import inputs, lines, monitoring, scoring, search
 
@@ -29,7 +29,7 @@ def test_the_three_training_windows_share_one_shuffle(training_inputs, capsys):
 
 
 def test_with_a_heavy_customer_every_window_is_bounded_by_slices(spark, training_inputs, capsys):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 100}):
+    with settings(spark, {HEAVY_KEY_SETTING: 100}):
         raw = training_inputs[0].selectExpr("* EXCEPT (customer_id)", "string(shard) customer_id")
         plan = plan_of(training_history(raw.where("shard < 2"), training_inputs[1]), capsys)
     windows = [line for line in plan.splitlines() if "Window [" in line]

@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, dicts, frame, settings
-from tillflow.operators.joins import asof_join, lookup
+from tillflow.operators.joins import asof_join, lookup, might_match
 from tillflow.operators.running import Fold, closing_rows, latest, row_numbers, running
-from tillflow.operators.skew import MIN_SLICE_ROWS_SETTING, plan_layout
+from tillflow.operators.skew import HEAVY_KEY_SETTING, plan_layout
 
 REDUCERS = {"sum": sum, "min": min, "max": max, "first": lambda v: v[0], "last": lambda v: v[-1]}
 FOLDS = {
@@ -48,7 +48,7 @@ def test_running_equals_recomputing_every_prefix(spark, any_size, cells, saved):
 
 def test_a_key_with_a_third_of_the_rows_is_shared_between_tasks(spark):
     rows = spark.range(60_000).selectExpr("if(id < 20000, -1, id % 997) AS key", "id * id AS n")
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 1000}):
+    with settings(spark, {HEAVY_KEY_SETTING: 1000}):
         layout = plan_layout(rows, ["key"], ["n"])
     groups = layout.arrange(rows).groupBy(*layout.group(["key"])).count()
     assert len(layout.hot_hashes) == 1
@@ -61,7 +61,7 @@ def test_a_key_with_a_third_of_the_rows_is_shared_between_tasks(spark):
 
 def test_an_even_input_is_not_sliced(spark):
     rows = spark.range(60_000).selectExpr("id % 997 AS key", "id")
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 1000}):
+    with settings(spark, {HEAVY_KEY_SETTING: 1000}):
         assert not plan_layout(rows, ["key"], ["id"]).is_split
 
 
@@ -91,6 +91,13 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     assert_same_rows(dicts(lookup(rows, table, "key", ["id"], how)), dicts(rows.join(table, "key", how)))
 
 
+def test_might_match_keeps_every_match_and_little_else(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id % 7, 0) AS a", "string(id div 7) AS b", "id")
+    wanted = rows.where("id % 4 = 0")
+    kept = might_match(rows, wanted, ["a", "b"])
+    assert kept.where("id % 4 = 0").count() == 50_000 and kept.count() < 50_100
+
+
 def test_asof_join_equals_searching_all_history(spark, any_size):
     pick = random.Random(1).choice
     keys, times = ["heavy"] * 3 + ["a", "b", None], [at(ms / 1000) for ms in range(-3, 9)]

@@ -18,16 +18,21 @@ from tillflow.functions.expressions import name_list
 
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.tillflow.minSliceRows"
-_MIN_SLICE_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
-_PARTITION_ROWS = (10_000, 4_000_000)
-_SMALL_INPUT_BYTES = 16 << 20
-_SMALL_INPUT_TASKS = 64
+# A key is heavy above this many rows, provided that it would also fill half a partition.
+HEAVY_KEY_SETTING = "spark.tillflow.heavyKeyRows"
+_HEAVY_KEY_ROWS = 50_000
+
+# Slices are much smaller than partitions, so that hashing them to partitions evens out.
+_SLICES_PER_PARTITION = 8
+_SLICES_OF_A_HEAVY_KEY = 4
 
 # Together these bound the sample at about two million positions, however large the input.
-_MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 32
+_MAX_SLICES = 131_072
+_SAMPLES_PER_SLICE = 16
+
+_PARTITION_ROWS = (5_000, 4_000_000)
+_SMALL_INPUT_BYTES = 16 << 20
+_SMALL_INPUT_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -87,18 +92,18 @@ class Layout:
 def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Layout:
     """Measure ``rows`` and decide which keys to cut, and where.
 
-    This runs a count and, for a large input, one scan of the key and order columns. No key below
-    ``spark.tillflow.minSliceRows`` rows is worth cutting.
+    This runs a count and, for a large input, one scan of the key and order columns.
     """
     settings = rows.sparkSession.conf
     total = rows.count()
     partitions = _partition_count(total, int(settings.get("spark.sql.shuffle.partitions")))
     whole = Layout(tuple(keys), tuple(order), partitions)
     slice_rows = max(
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
+        1,
+        int(settings.get(HEAVY_KEY_SETTING, str(_HEAVY_KEY_ROWS))) / _SLICES_OF_A_HEAVY_KEY,
         total / min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES),
     )
-    if total <= slice_rows:
+    if total <= slice_rows * _SLICES_OF_A_HEAVY_KEY:
         return whole
 
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
@@ -107,7 +112,7 @@ def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> L
         positions.sample(stride / slice_rows, seed=0)
         .groupBy("key")
         .agg(F.collect_list("at").alias("at"))
-        .where(f"size(at) > {stride}")
+        .where(f"size(at) > {stride * _SLICES_OF_A_HEAVY_KEY}")
         .selectExpr("collect_list(key) AS keys", "sort_array(flatten(collect_list(at))) AS at")
         .selectExpr("keys", f"filter(at, (position, i) -> i > 0 AND i % {stride} = 0) AS cuts")
         .selectExpr("keys", "to_json(cuts) AS cuts_json", "size(cuts) + 1 AS slices")
@@ -151,4 +156,4 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 def _partition_count(total: int, configured: int) -> int:
     fewest_rows, most_rows = _PARTITION_ROWS
-    return max(1, min(configured, math.ceil(total / fewest_rows)), math.ceil(total / most_rows))
+    return max(2, min(configured, math.ceil(total / fewest_rows)), math.ceil(total / most_rows))

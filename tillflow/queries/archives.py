@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.skew import spread
 from tillflow.queries.inputs import feed, load
 from tillflow.schemas import FEATURE_PUSHES, RAW_LINE_BODY, STORED_FEATURES
 from tillflow.session import scratch_folder
@@ -59,7 +60,8 @@ def archive_with_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard, the rows and file counts of a small-file archive and of its compacted copy."""
     pushes, output = load(spark, data_dir, "feature_pushes"), scratch_folder(spark, "compaction")
-    archive.write_archive(pushes.distinct(), f"{output}/small", "shard", archive.SMALL_FILE_ROWS)
+    distinct = spread(pushes.distinct())
+    archive.write_archive(distinct, f"{output}/small", "shard", archive.SMALL_FILE_ROWS)
     small = spark.read.schema(pushes.schema).parquet(f"{output}/small")
     compacted = archive.compact_archive(small, f"{output}/compacted", order="push_id").read()
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow.models.segments import SegmentModel
 from tillflow.operators.categories import category_mapping
+from tillflow.schemas import CATEGORY_ENTRIES, SEGMENT_CENTRES
 from tillflow.streaming.replay import Feed
 
 CURRENT_MODEL = "current"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def load(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The table stored as ``<data_dir>/<name>.parquet``, by default with its stored schema."""
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", schema)
 
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
@@ -24,9 +28,9 @@ def feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
 
 def categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping that the category file defines."""
-    return category_mapping(load(spark, data_dir, "category_entries"))
+    return category_mapping(load(spark, data_dir, "category_entries", CATEGORY_ENTRIES))
 
 
 def segment_model(spark: SparkSession, data_dir: str, name: str = CURRENT_MODEL) -> SegmentModel:
     """One of the stored segmentation models."""
-    return SegmentModel.named(load(spark, data_dir, "segment_centres"), name)
+    return SegmentModel.named(load(spark, data_dir, "segment_centres", SEGMENT_CENTRES), name)

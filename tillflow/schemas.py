@@ -111,6 +111,9 @@ TOPIC_RECORDS = record(
     headers=ArrayType(record(name=STRING, number=LONG)),
 )
 
+CATEGORY_ENTRIES = record(entry_no=LONG, description=STRING, category=STRING)
+SEGMENT_CENTRES = record(model_name=STRING, segment=INT, **dict.fromkeys(MODEL_INPUTS, DOUBLE))
+
 
 class SchemaError(ValueError):
     """An input lacks a column that the job needs, or holds it with another type."""

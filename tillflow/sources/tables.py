@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.expressions import name_list
-from tillflow.operators.joins import fits_broadcast
+from tillflow.operators.joins import fits_broadcast, might_match
 from tillflow.operators.running import latest
 from tillflow.sources.files import Folder
 
@@ -107,7 +107,7 @@ class Table:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
-        A large keyed table leaves out the keys that ``matching`` lacks, to spare shuffling them.
+        A large keyed table leaves out most keys that ``matching`` lacks, to spare shuffling them.
         """
         commits = _live(self._log())
         if not commits:
@@ -168,9 +168,7 @@ class Table:
         schema, keys = StructType.fromJson(marker["schema"]), marker["keys"]
         rows = self._scan(commits, schema)
         if keys and matching is not None and not fits_broadcast(rows):
-            wanted = matching.selectExpr(*[f"`{key}` AS `_{key}`" for key in keys]).distinct()
-            same_key = " AND ".join(f"`{key}` <=> `_{key}`" for key in keys)
-            rows = rows.join(wanted, F.expr(same_key), "left_semi")
+            rows = might_match(rows, matching, keys)
         if keys and len(commits) > 1:
             rows = latest(rows, keys, [*marker["newest_by"], "commit"])
         if _DELETED in schema.names:
