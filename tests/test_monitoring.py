@@ -102,7 +102,7 @@ def test_alerts_respect_both_ends_of_the_deadline(spark, output):
     missed = [(n, at(sent + 300_000)) for n, (sent, delay) in enumerate(cases) if not delays[delay]]
     alerts = dicts(streams.read_alerts(spark, output), "event_id")
     assert [(row["event_id"], row["deadline"]) for row in alerts] == [*missed, (99, at(3_300_000))]
-    assert runs[-1].lastProgress.stateOperators[0].numRowsTotal <= 3
+    assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_replies_are_decoded_or_marked_unusable(spark):

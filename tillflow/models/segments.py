@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import with_sql
+from tillflow.functions.expressions import name_list, with_sql
 from tillflow.schemas import MODEL_INPUTS
 from tillflow.sources.tables import Table
 
@@ -68,12 +68,17 @@ class SegmentModel:
     ) -> DataFrame:
         """Add each row's segment and, if a name is given for it, its squared distance."""
         squares = ", ".join(_squared_distance(centre.point) for centre in self.centres)
+        # The lambda also keeps this projection out of whole-stage code generation, where all terms
+        # would land in one method that is too large for the JIT and runs twenty times slower.
+        finite = f"forall(array({name_list(MODEL_INPUTS)}), x -> abs(x) < double('inf'))"
+        measured = with_sql(rows, {"_squares": f"array({squares})", "_finite": finite})
+
         segments = ", ".join(str(centre.segment) for centre in self.centres)
         nearest = f"array({segments})[int(array_position(_squares, array_min(_squares))) - 1]"
-        columns = {segment: f"if(array_min(_squares) < double('inf'), {nearest}, 0)"}
+        columns = {segment: f"if(_finite AND array_min(_squares) < double('inf'), {nearest}, 0)"}
         if distance is not None:
             columns[distance] = "array_min(_squares)"
-        return with_sql(with_sql(rows, {"_squares": f"array({squares})"}), columns).drop("_squares")
+        return with_sql(measured, columns).drop("_squares", "_finite")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the segment as the double ``prediction``."""

@@ -51,7 +51,7 @@ def fuzzy_search(
 
 def _matches(texts: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
     """Score the pairs that share enough characters to reach the cutoff. No match is missed."""
-    typed = _by_character(spread(texts), "search_text", "text")
+    typed = _by_character(spread(texts, bytes_per_task=2048), "search_text", "text")
     listed = _by_character(names, "feature_name", "name")
     pair = [name for name in typed.columns + listed.columns if name != "character"]
     ceiling = similarity_ceiling(

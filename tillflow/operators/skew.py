@@ -31,8 +31,8 @@ _MAX_SLICES = 131_072
 _SAMPLES_PER_SLICE = 16
 
 _PARTITION_ROWS = (5_000, 4_000_000)
-_SMALL_INPUT_BYTES = 16 << 20
-_SMALL_INPUT_TASKS = 64
+_SMALL_TASK_BYTES = 128 << 10
+_LARGE_TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -129,25 +129,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is so small that the number of stages matters more than their size."""
-    return estimated_bytes(rows) <= _SMALL_INPUT_BYTES
-
-
-def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a small input out to several ``tasks``, by default one per core, before costly work.
+def spread(rows: DataFrame, bytes_per_task: int = _SMALL_TASK_BYTES) -> DataFrame:
+    """Deal a small input, which is often a single split, out to more cores before costly work.
 
     A large input already has many splits and is not shuffled.
     """
-    tasks = tasks or min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_INPUT_TASKS)
-    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows
+    size = estimated_bytes(rows)
+    tasks = min(size // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _LARGE_TASK_BYTES else rows
 
 
 def gather(rows: DataFrame) -> DataFrame:
-    """Merge the tiny partitions of a small input before an iterative fit; a large one is left."""
-    if not is_small(rows):
-        return rows
-    return rows.coalesce(1 + estimated_bytes(rows) * _SMALL_INPUT_TASKS // _SMALL_INPUT_BYTES)
+    """Merge partitions that are too small to be worth a task each, without a shuffle."""
+    size = estimated_bytes(rows)
+    busy_cores = min(size // _SMALL_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(1, busy_cores, size // _LARGE_TASK_BYTES)
+    return rows.coalesce(tasks) if tasks <= _MAX_SLICES else rows
 
 
 def _key_hash(keys: Sequence[str]) -> str:

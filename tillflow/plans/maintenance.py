@@ -21,7 +21,7 @@ from tillflow.plans.training import (
     training_ledger,
 )
 from tillflow.schemas import FEATURES
-from tillflow.session import cached
+from tillflow.session import cached, scratch_folder
 from tillflow.sources.tables import Table
 
 
@@ -68,8 +68,10 @@ def recategorize(
     Only customers with an open line in a changed category are inserted, updated or deleted. The
     table ``report`` lists them with their new features.
     """
-    layout = plan_layout(raw, CUSTOMER, LINE_ORDER)
-    lines = lookup(raw, _possibly_affected(raw, old, new), "customer_id", LINE_ORDER, "left_semi")
+    spark, layout = raw.sparkSession, plan_layout(raw, CUSTOMER, LINE_ORDER)
+    suspects = Table(spark, scratch_folder(spark, "suspects"))
+    suspects.replace(_possibly_affected(raw, old, new))
+    lines = lookup(raw, suspects.read(), "customer_id", LINE_ORDER, "left_semi")
     open_lines = training_ledger(lines, new, layout).where("is_open").drop("raw_line")
     with cached(with_training_category(open_lines, old, LINE_ORDER, "old_category")) as ledger:
         affected = (
@@ -84,7 +86,7 @@ def recategorize(
         changes = affected.join(renewed, "customer_id", "left")
         kind = """CASE WHEN line_id IS NULL THEN 'delete' WHEN old_line_count = 0 THEN 'insert'
                        ELSE 'update' END AS change_kind"""
-        listed = Table(raw.sparkSession, report)
+        listed = Table(spark, report)
         listed.replace(changes.selectExpr("* EXCEPT (unchanged)", kind))
     rows = listed.read().drop("old_line_count", "change_kind")
     features.upsert(rows, delete=F.col("line_id").isNull())

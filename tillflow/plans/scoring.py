@@ -51,10 +51,8 @@ def model_requests(live: DataFrame, pushes: DataFrame) -> DataFrame:
 
 def replay_predictions(live: DataFrame, pushes: DataFrame, model: Model) -> DataFrame:
     """Each line's segment from the features of its own moment, beside that from today's."""
-    then = (
-        model.predict(join_features_asof(live, pushes, MODEL_INPUTS))
-        .select("event_id", "customer_id", "push_id", F.col("prediction").alias("earlier"))
-    )
+    scored = model.predict(join_features_asof(live, pushes, MODEL_INPUTS))
+    then = scored.selectExpr("event_id", "customer_id", "push_id", "prediction AS earlier")
     now = model.predict(join_latest_features(then, latest_pushes(pushes, MODEL_INPUTS)))
     return now.selectExpr(
         "event_id",

@@ -46,7 +46,7 @@ def line_positions(
     start: DataFrame | None = None,
 ) -> DataFrame:
     """Every complete line with its position after it. Unparsable ones only carry a ``reason``."""
-    typed = cleaning.type_lines(spread(cleaning.drop_missing(raw), layout.partitions))
+    typed = cleaning.type_lines(spread(cleaning.drop_missing(raw)))
     return running_positions(typed, layout, kept, start=start)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import lower_hex
-from tillflow.operators.skew import spread
 from tillflow.plans import messaging
 from tillflow.queries.inputs import categories, feed, load
 from tillflow.queries.scoring import predict_segments
@@ -82,7 +81,7 @@ def encode_protobuf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_avro_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored live line as the framed Avro message of the prediction topic, in hexadecimal."""
-    messages = _written(messaging.prediction_messages(spread(predict_segments(spark, data_dir))))
+    messages = _written(messaging.prediction_messages(predict_segments(spark, data_dir)))
     return messages.select("event_id", lower_hex("payload").alias("framed_hex"))
 
 
@@ -161,7 +160,7 @@ def _decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def _distinct_pushes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "feature_pushes").distinct())
+    return load(spark, data_dir, "feature_pushes").distinct()
 
 
 def _written(messages: DataFrame) -> DataFrame:

@@ -1 +1,8 @@
 """Where rows come from and go to: files, tables, messages, databases and generators."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The codecs run in Python workers. They travel with their tasks, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

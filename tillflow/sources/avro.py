@@ -1,32 +1,36 @@
-"""Flat Avro records without unions, as column expressions that need no extra Spark module."""
+"""Flat Avro records without unions. No extra Spark module is needed."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillflow.functions import binary
-from tillflow.functions.expressions import with_sql
+from tillflow.sources import wire
 from tillflow.sources.messages import with_outcome
 
-# The types that Avro stores as one long: how to get that long, and how to get the value back.
-_AS_LONG = {
-    "bigint": ("{}", "{}"),
-    "int": ("{}", "try_cast({} AS int)"),
-    "timestamp": ("unix_millis({})", "timestamp_micros(try_multiply({}, 1000))"),
+# For each column type: what Avro stores, the SQL that gives that, and the SQL that turns it back.
+_STORAGE = {
+    "string": ("binary", "binary({})", "try_validate_utf8(string({}))"),
+    "double": ("double", "{}", "{}"),
+    "bigint": ("bigint", "{}", "{}"),
+    "int": ("bigint", "{}", "try_cast({} AS int)"),
+    "timestamp": ("bigint", "unix_millis({})", "timestamp_micros(try_multiply({}, 1000))"),
 }
 
 
 def encode(schema: StructType, schema_id: int | None = None) -> Column:
     """The columns of ``schema`` as one record, framed if there is an id; null if any is null."""
-    parts = [binary.bytes_literal(_frame(schema_id)), *map(_encode_field, schema)]
-    return F.expr(f"concat({', '.join(parts)})")
+    frame = wire.schema_frame(schema_id)
 
+    @F.arrow_udf("binary")
+    def to_avro(*columns: pa.Array) -> pa.Array:
+        return wire.joined(frame, *map(_write, columns))
 
-def framed(record: Column, schema_id: int) -> Column:
-    """A plain record with the frame of its schema in front."""
-    return F.concat(F.lit(_frame(schema_id)), record)
+    return to_avro(*[F.expr(_storage(field)[1].format(f"`{field.name}`")) for field in schema])
 
 
 def decode(messages: DataFrame, schema: StructType, schema_id: int | None = None) -> DataFrame:
@@ -35,48 +39,44 @@ def decode(messages: DataFrame, schema: StructType, schema_id: int | None = None
     A message is bad if its frame differs, or if it is cut off or holds invalid UTF-8. Bytes after
     the record are ignored.
     """
-    frame = _frame(schema_id)
-    start = f"if(startswith(payload, {binary.bytes_literal(frame)}), {len(frame) + 1}, NULL)"
-    rows = with_sql(messages, {"_at": start})
-    for field in schema:
-        rows = _decode_field(rows, field)
-    fields = {name: f"_{name}" for name in schema.names}
-    complete = " AND ".join(f"{value} IS NOT NULL" for value in fields.values())
-    return with_outcome(rows, messages.columns, complete, fields)
+    frame, stored = wire.schema_frame(schema_id), {f.name: _storage(f)[0] for f in schema}
 
+    @F.arrow_udf(", ".join(["_sound boolean", *[f"`{n}` {kind}" for n, kind in stored.items()]]))
+    def from_avro(payloads: pa.Array) -> pa.Array:
+        reader = wire.Reader(payloads, frame)
+        columns = [_read(reader, kind) for kind in stored.values()]
+        return pa.StructArray.from_arrays([reader.sound, *columns], ["_sound", *stored])
 
-def _frame(schema_id: int | None) -> bytes:
-    return b"" if schema_id is None else binary.schema_frame(schema_id)
+    fields = {f.name: _storage(f)[2].format(f"_record.`{f.name}`") for f in schema}
+    valid = " AND ".join(["_record._sound", *[f"{value} IS NOT NULL" for value in fields.values()]])
+    records = messages.withColumn("_record", from_avro("payload"))
+    return with_outcome(records, messages.columns, valid, fields)
 
 
-def _kind(field: StructField) -> str:
+def framed(record: Column, schema_id: int) -> Column:
+    """A plain record with the frame of its schema in front."""
+    return F.concat(F.lit(wire.schema_frame(schema_id)), record)
+
+
+def _storage(field: StructField) -> tuple[str, str, str]:
     kind = field.dataType.simpleString()
-    if kind not in ("string", "double", *_AS_LONG):
+    if kind not in _STORAGE:
         raise TypeError(f"the {kind} field {field.name} has no flat Avro encoding")
-    return kind
+    return _STORAGE[kind]
 
 
-def _encode_field(field: StructField) -> str:
-    kind, column = _kind(field), f"`{field.name}`"
-    if kind == "double":
-        return binary.double_bytes(column)
-    if kind == "string":
-        return f"{binary.varint(f'(2L * octet_length({column}))')}, binary({column})"
-    return binary.varint(binary.zigzag(_AS_LONG[kind][0].format(column)))
+def _write(column: pa.Array) -> pa.Array:
+    if pa.types.is_floating(column.type):
+        return wire.double_bytes(column)
+    if pa.types.is_integer(column.type):
+        signed = wire.integers(column)
+        return pc.if_else(column.is_valid(), wire.varints((signed << 1) ^ (signed >> 63)), None)
+    return wire.joined(_write(pc.binary_length(column)), column)
 
 
-def _decode_field(rows: DataFrame, field: StructField) -> DataFrame:
-    """Read one field at byte ``_at`` and move past it. A field that cannot be read is null."""
-    kind, target = _kind(field), f"_{field.name}"
+def _read(reader: wire.Reader, kind: str) -> np.ndarray | pa.Array:
     if kind == "double":
-        value = binary.double_value("substring(payload, _at, 8)")
-        return with_sql(rows, {target: value, "_at": "_at + 8"})
-
-    rows = with_sql(rows, {"_hex": binary.varint_hex_at("payload", "_at")})
-    rows = with_sql(rows, {"_n": binary.varint_value("_hex"), "_at": "_at + int(length(_hex) / 2)"})
-    number = binary.unzigzag("_n")
-    if kind != "string":
-        return with_sql(rows, {target: _AS_LONG[kind][1].format(number)})
-    size = f"if({number} BETWEEN 0 AND length(payload) - _at + 1, int({number}), NULL)"
-    text = f"try_validate_utf8(string(substring(payload, _at, {size})))"
-    return with_sql(rows, {target: text, "_at": f"_at + {size}"})
+        return reader.doubles()
+    zigzag = reader.varints()
+    signed = ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64)
+    return reader.chunks(signed) if kind == "binary" else signed

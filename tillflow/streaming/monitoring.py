@@ -102,13 +102,13 @@ def start_unscored_alerts(
     output: str,
     interval: str | None = None,
     patience: timedelta = PATIENCE,
-    disorder: timedelta = timedelta(0),
+    disorder: timedelta = timedelta(seconds=1),
 ) -> StreamingQuery:
     """Append an alert for each live line whose prediction does not arrive within ``patience``.
 
     Lines and predictions share one watermark, so alerts still come when scoring falls silent, which
-    would stall a stream-to-stream join. ``disorder`` is how far either input may lag the other. An
-    alert follows its deadline by at most half the patience, and then the line's state is released.
+    would stall a stream-to-stream join. ``disorder`` is how far either input may lag the other. Once
+    the watermark passes a deadline, the alert is raised and the line's state is released.
     """
     spark = live.sparkSession
     lines = require_schema(live, LIVE_LINES).selectExpr(
@@ -123,26 +123,20 @@ def start_unscored_alerts(
     ticks = spark.readStream.schema("time timestamp").parquet(f"{output}/clock")
     merged = lines.unionByName(answers, True).unionByName(ticks, True)
 
-    # A window owns the line in its opening stretch and lasts until that line's deadline at least.
-    # The last answer of the opening and the first answer after it then decide the line.
-    opening = patience / 2
-    windowed = (
-        merged.withWatermark("time", _interval(disorder))
-        .withColumn("window", F.window("time", _interval(patience + opening), _interval(opening)))
-        .withColumn("opens", F.col("time") < F.col("window.start") + F.lit(opening))
-        .where("opens OR is_line IS NOT TRUE")
+    # A line's session runs on for as long as its events lie within the patience of each other. So
+    # it holds an answer from the line's time on exactly if one came by the deadline.
+    sessions = merged.withWatermark("time", _interval(disorder)).groupBy(
+        "event_id", F.session_window("time", _interval(patience))
     )
+    deadline = F.timestamp_millis(F.unix_millis("sent") + millis(patience))
     alerts = (
-        windowed.groupBy("event_id", "window")
-        .agg(
+        sessions.agg(
             F.expr("max(customer_id) AS customer_id"),
-            F.expr("max(time) FILTER (WHERE is_line) AS sent"),
-            F.expr("max(time) FILTER (WHERE NOT is_line AND opens) AS early_answer"),
-            F.expr("min(time) FILTER (WHERE NOT is_line AND NOT opens) AS later_answer"),
+            F.expr("max(if(is_line, time, NULL)) AS sent"),
+            F.expr("max(if(is_line, NULL, time)) AS answered"),
         )
-        .withColumn("deadline", F.timestamp_millis(F.unix_millis("sent") + millis(patience)))
-        .where("sent IS NOT NULL AND (early_answer >= sent OR later_answer <= deadline) IS NOT TRUE")
-        .select("event_id", "customer_id", "deadline")
+        .where("sent IS NOT NULL AND (answered IS NULL OR answered < sent)")
+        .select("event_id", "customer_id", deadline.alias("deadline"))
     )
     writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
     return start(spark, writer, output, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.operators.skew import spread
 from tillflow.session import concurrently, scratch_folder
 from tillflow.streaming.runner import await_all
 
@@ -63,5 +64,5 @@ def _deliver(number: int, feed: Feed, cuts: list[int], inbox: str) -> DataFrame:
         rows = rows.where(F.expr(feed.position) > cuts[number - 1])
     if number < len(cuts):
         rows = rows.where(F.expr(feed.position) <= cuts[number])
-    rows.write.parquet(inbox, mode="append")
+    spread(rows, bytes_per_task=1 << 20).write.parquet(inbox, mode="append")
     return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)

@@ -15,12 +15,14 @@ from tillflow.session import cached
 
 Step = Callable[[DataFrame, str], object]
 
-# State that grows with the data belongs on disk. These apply unless the session chooses otherwise.
+# State that grows with the data belongs on disk, and sessions are merged before their shuffle.
+# These apply unless the Spark session chooses otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
