@@ -35,12 +35,15 @@ def test_live_lines_become_features_and_then_scores(spark, output, small_data, r
 
 def test_dropped_files_continue_the_feature_history(spark, output, run, categories):
     Path(output, "drop").mkdir()
+    header = "CustomerID,Description,Quantity,UnitPrice,InvoiceDate"
     for name, price in (("first.csv", 3), ("second.csv", 50)):
-        content = f"CustomerID,Description,Quantity,UnitPrice,InvoiceDate\n1,LAMP,1,{price},1/1/2023 9:00"
-        Path(output, "drop", name).write_text(content)
+        Path(output, "drop", name).write_text(f"{header}\n1,LAMP,1,{price},1/1/2023 9:00")
         run("ingest @drop @ingested --categories @categories")
     history = read_table(spark, f"{output}/ingested/features/history")
-    assert dict(history.select("file_path", "sum_amount").collect()) == {"first.csv": 3, "second.csv": 9}
+    assert dict(history.select("file_path", "sum_amount").collect()) == {
+        "first.csv": 3,
+        "second.csv": 9,
+    }
 
 
 def test_a_monitor_answers_range_requests(spark, output, run, capsys):

@@ -1,6 +1,5 @@
 """The damaged payloads here are made up for the tests."""
 
-import json
 import math
 
 import pytest
@@ -88,7 +87,14 @@ def test_protobuf_tolerates_newer_schemas_but_not_damage(spark):
         start + two + unknown + one + group: ("é", "b"),
         start + one + protobuf_field(1, "last"): ("last", ""),
     }
-    bad = [b"", FRAME, FRAME + b"\1" + one, start + one[:-1], start + b"\x0a\1\xff", start + b"\0\0"]
+    bad = [
+        b"",
+        FRAME,
+        FRAME + b"\1" + one,
+        start + one[:-1],
+        start + b"\x0a\1\xff",
+        start + b"\0\0",
+    ]
     check_decoding(spark, lambda messages: protobuf.decode(messages, TWO_TEXTS, 263), good, bad)
 
 
@@ -103,7 +109,7 @@ def test_json_decoding_converts_nothing(spark):
     bad = [
         *[b"", b" ", b"null", b"[]", b'[{"Quantity": 1}]', b'"text"', b'{"Quantity": 1'],
         *[b"{} x", b"{},{}", b"{}]", b"{'Quantity': 1}", b'{"Country": "\xff"}'],
-        *[b'{"Quantity": %s}' % value for value in (b'"1"', b"1.5", b"1.0", b"1e2", b"true", b"NaN")],
+        *[b'{"Quantity": %s}' % text for text in (b'"1"', b"1.5", b"1.0", b"1e2", b"true", b"NaN")],
         *[b'{"Quantity": 9223372036854775808}', b'{"Country": 5}', b'{"Country": {}}'],
     ]
     schema = record(quantity=LONG, country=STRING)
@@ -121,7 +127,9 @@ def test_keyed_records_number_each_shard_and_survive_decoding(spark, any_size):
     lines = [line | {"shard": n % 4 // 3} for n, line in enumerate(samples.dirty_live_lines(40))]
     live, value = frame(spark, LIVE_LINES, lines), json_messages.encode(LIVE_LINE_BODY)
     messages = to_keyed_records(live, value, "event_id", "customer_id")
-    sent = messages.select("*", messages.record_value.cast("binary").alias("payload"), *sender_headers())
+    sent = messages.select(
+        "*", messages.record_value.cast("binary").alias("payload"), *sender_headers()
+    )
     for n, row in enumerate(dicts(json_messages.decode(sent, LIVE_LINE_BODY), "event_id")):
         assert {name: row[name] for name in lines[n]} == lines[n]
         assert (row["record_key"], row["task_id"]) == (row["customer_id"], row["shard"])
@@ -129,7 +137,8 @@ def test_keyed_records_number_each_shard_and_survive_decoding(spark, any_size):
 
 
 def test_the_key_field_is_optional_but_must_exist(spark):
-    live, value = frame(spark, LIVE_LINES, [samples.live_line(1)]), json_messages.encode(LIVE_LINE_BODY)
+    live = frame(spark, LIVE_LINES, [samples.live_line(1)])
+    value = json_messages.encode(LIVE_LINE_BODY)
     assert to_keyed_records(live, value, "event_id").first().record_key is None
     with pytest.raises(ValueError, match="key field 'shopper'"):
         to_keyed_records(live, value, "event_id", "shopper")
@@ -138,8 +147,14 @@ def test_the_key_field_is_optional_but_must_exist(spark):
 def test_bad_messages_are_quarantined_once_with_their_bytes(spark, output):
     payloads = [(1, b"{}"), (2, b"{"), (2, b"{"), (3, None)]
     rows = [{"message_id": n, "topic": "live_json", "payload": payload} for n, payload in payloads]
-    outputs = decode_topic(frame(spark, TOPIC_RECORDS, rows), "live_json", DECODERS["live_json"], output)
-    assert [row["status"] for row in dicts(outputs.result.read(), "message_id")] == ["ok", "bad", "empty"]
+    outputs = decode_topic(
+        frame(spark, TOPIC_RECORDS, rows), "live_json", DECODERS["live_json"], output
+    )
+    assert [row["status"] for row in dicts(outputs.result.read(), "message_id")] == [
+        "ok",
+        "bad",
+        "empty",
+    ]
     assert dicts(outputs.quarantine.read()) == [{"message_id": 2, "payload": b"{"}]
 
 

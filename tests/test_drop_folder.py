@@ -36,8 +36,9 @@ def tuples(rows, *columns):
 
 
 def test_records_are_found_by_header_and_bad_ones_use_up_their_number(spark, drop, output):
+    records = 'X,1," 9"", É "\r\n\r\nshort\n"open,1,2\n"null",,""'
     files = {
-        "a b+%41.csv": '\r\n"Country",Extra,Description\r\nX,1," 9"", É "\r\n\r\nshort\n"open,1,2\n"null",,""',
+        "a b+%41.csv": '\r\n"Country",Extra,Description\r\n' + records,
         "b_csv": "description,Description\n1,null \n",
         "broken.csv": '"Description\nMUG\n',
         "empty.csv": "",
@@ -80,7 +81,9 @@ def test_the_watcher_loads_each_file_once(spark, drop, output):
         ("a.csv", 2, "2"),
         ("b.csv", 1, "3"),
     ]
-    assert tuples(read_table(spark, f"{output}/quarantine"), "file_path", "record_no") == [("b.csv", 2)]
+    assert tuples(read_table(spark, f"{output}/quarantine"), "file_path", "record_no") == [
+        ("b.csv", 2),
+    ]
 
 
 def test_an_empty_folder_gives_an_empty_table(spark, drop, output):
@@ -127,7 +130,9 @@ def test_the_application_takes_files_oldest_first_and_can_be_rerun(spark, as_if_
     model = SegmentModel([Centre(3, (0,) * 6), Centre(5, (7, 7, 0, 0, 0, 0))])
     for _ in range(2):
         table = run_application(folder, entries, live, model, output)
-    shown = table.read().select("event_id", "has_features", "line_count", "sum_amount", "prediction")
+    shown = table.read().select(
+        "event_id", "has_features", "line_count", "sum_amount", "prediction"
+    )
     assert [tuple(row.values()) for row in dicts(shown, "event_id")] == [
         (1, True, 6, 42, 5),
         (2, False, 0, 0, 3),

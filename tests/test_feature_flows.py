@@ -95,10 +95,14 @@ def test_training_stream_equals_brute_force_across_restarts(spark, any_size, map
 def test_serving_stream_equals_brute_force_across_restarts(spark, any_size, mapping, output):
     job = partial(streams.start_serving_features, categories=mapping, output=output)
     replay(job, Feed(frame(spark, LIVE_LINES, LIVE), "event_id"), deliveries=3)
-    assert_same_rows(history_at(spark, output), brute_force.serving_history(LIVE, samples.CATEGORIES))
+    assert_same_rows(
+        history_at(spark, output), brute_force.serving_history(LIVE, samples.CATEGORIES)
+    )
 
 
-def test_a_batch_that_fails_between_its_writes_is_completed_once(spark, mapping, output, monkeypatch):
+def test_a_batch_that_fails_between_its_writes_is_completed_once(
+    spark, mapping, output, monkeypatch
+):
     upsert = Table.upsert
 
     def fail_on_totals(table, *arguments):
@@ -145,7 +149,13 @@ def test_repeating_a_quarter_changes_nothing(spark, mapping, output):
 
 
 def test_recategorizing_inserts_updates_and_deletes(spark, any_size, mapping, output):
-    bought = [("new", "RUG"), ("gone", "KITE"), ("moved", "MUG "), ("moved", "RUG"), ("same", "LAMP")]
+    bought = [
+        ("new", "RUG"),
+        ("gone", "KITE"),
+        ("moved", "MUG "),
+        ("moved", "RUG"),
+        ("same", "LAMP"),
+    ]
     lines = [
         raw_line(n, customer_id=customer, description=description, stock_code=description)
         for n, (customer, description) in enumerate(bought)
@@ -193,12 +203,21 @@ def test_rejected_lines_are_quarantined_or_fail_a_strict_run(spark, mapping, out
         raw_line(6, customer_id=None, quantity="two"),
     ]
     raw = frame(spark, RAW_LINES, lines)
-    rejects = dicts(training.backfill_training_features(raw, mapping, output).quarantine.read(), "line_id")
-    assert [row["reason"] for row in rejects] == ["bad_quantity", "bad_price", "bad_date", "uncategorized"]
+    rejects = dicts(
+        training.backfill_training_features(raw, mapping, output).quarantine.read(), "line_id"
+    )
+    assert [row["reason"] for row in rejects] == [
+        "bad_quantity",
+        "bad_price",
+        "bad_date",
+        "uncategorized",
+    ]
     assert rejects[1]["raw_line"]["unit_price"] == "3,40"
 
     with pytest.raises(RejectedRowError, match="uncategorized"):
-        training.backfill_training_features(raw.where("line_id > 3"), mapping, f"{output}/2", strict=True)
+        training.backfill_training_features(
+            raw.where("line_id > 3"), mapping, f"{output}/2", strict=True
+        )
     with pytest.raises(RejectedRowError, match="bad_"):
         ingest.write_clean_lines(raw, f"{output}/2", strict=True)
     with pytest.raises(RejectedRowError):
@@ -217,7 +236,9 @@ def test_inputs_are_checked_against_their_schema(spark, mapping, output):
 def test_loading_categories_keeps_keys_that_a_file_does_not_name(spark, output):
     schema = "entry_no long, description string, category string"
     ingest.load_categories(frame(spark, schema, [(8, "MUG", "1"), (9, "LAMP", "2")]), output)
-    second = frame(spark, schema, [(1, "MUG", "3"), (2, " MUG", "3.0"), (3, None, "1"), (4, " ", "+4")])
+    second = frame(
+        spark, schema, [(1, "MUG", "3"), (2, " MUG", "3.0"), (3, None, "1"), (4, " ", "+4")]
+    )
     for _ in range(2):
         table = ingest.load_categories(second, output)
     found = dict(table.read().select("lookup_key", "category").collect())

@@ -28,7 +28,9 @@ def test_grace_period_worked_example(spark, output):
         assert [row.window_rank for row in report] == list(range(1, len(report) + 1))
         return [json.loads(row.body) for row in report]
 
-    assert answer(0, 0) == [{"timestamp": "1970-01-01T00:00:00Z", "count": 3, "sum": 90, "avgTime": 30}]
+    assert answer(0, 0) == [
+        {"timestamp": "1970-01-01T00:00:00Z", "count": 3, "sum": 90, "avgTime": 30},
+    ]
     assert [window["sum"] for window in answer("1", "300000")] == [-4, 10]
     assert len(answer(-(2**63), 2**63 - 1)) == 4
     for bound in (None, "", " ", "noon", "1.5"):
@@ -45,12 +47,16 @@ def test_late_flags_equal_brute_force(spark, any_size):
 def test_the_monitor_is_exact_wherever_batches_are_cut(spark, any_size, output):
     latencies = defaultdict(list)
     for record, flag in zip(RECORDS, FLAGS):
-        if record["topic"] == "predictions" and not flag["is_late"] and record["current_ts"] is not None:
+        counts = not flag["is_late"] and record["current_ts"] is not None
+        if counts and record["topic"] == "predictions":
             latencies[flag["window_start"]].append(record["prediction_ts"] - record["current_ts"])
 
-    job = partial(streams.start_latency_monitor, root=output, job_name="main", topics=["predictions"])
+    job = partial(
+        streams.start_latency_monitor, root=output, job_name="main", topics=["predictions"]
+    )
     replay(job, Feed(frame(spark, SCORING_LOG, RECORDS), "record_id"), deliveries=3)
-    assert [tuple(row.values()) for row in dicts(read_table(spark, f"{output}/main/windows"), "window_start")] == [
+    windows = dicts(read_table(spark, f"{output}/main/windows"), "window_start")
+    assert [tuple(row.values()) for row in windows] == [
         ("predictions", start, len(values), sum(values), sum(values) / len(values))
         for start, values in sorted(latencies.items())
     ]
@@ -107,7 +113,8 @@ def test_alerts_respect_both_ends_of_the_deadline(spark, output):
 
 def test_replies_are_decoded_or_marked_unusable(spark):
     def reply(*values, rest=""):
-        return '{"predictions": [[' + ", ".join([*values, *["0"] * (11 - len(values))]) + f"]{rest}]}}"
+        listed = ", ".join([*values, *["0"] * (11 - len(values))])
+        return f'{{"predictions": [[{listed}]{rest}]}}'
 
     usable = {
         reply("0", "1", "1.0", "10e-1"): (3, 3),
@@ -115,8 +122,22 @@ def test_replies_are_decoded_or_marked_unusable(spark):
         reply(*["0.5"] * 11, "1", '"x"', rest=", null"): (0, 0),
     }
     # Made-up failures of a model server.
-    unusable = [None, "", reply("1")[:-1], reply("1") + "x", reply("null"), reply('"1"'), reply("true")]
-    unusable += [reply("[1]"), reply("NaN"), reply("1").upper(), '{"predictions": [[1]]}', f"[{reply()}]"]
+    unusable = [
+        None,
+        "",
+        reply("1")[:-1],
+        reply("1") + "x",
+        reply("null"),
+        reply('"1"'),
+        reply("true"),
+    ]
+    unusable += [
+        reply("[1]"),
+        reply("NaN"),
+        reply("1").upper(),
+        '{"predictions": [[1]]}',
+        f"[{reply()}]",
+    ]
     unusable += ['{"predictions": [1, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0]}', '{"error": "not ready"}']
     rows = frame(spark, "reply string", [(text,) for text in [*usable, *unusable]])
     assert {row[0]: row[1:] for row in monitoring.decode_replies(rows).collect()} == {

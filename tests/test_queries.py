@@ -2,6 +2,7 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -88,9 +89,18 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, small_data):
+    """The selected queries, run a few at a time: alone, each leaves most cores idle."""
+    tests = [item for item in request.session.items if "runs" in item.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(query, spark, small_data) for query in queries}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), STATED_IN_SQL[query], small_data)
+def test_query_matches_its_sql(runs, small_data, query):
+    assert_matches_sql(runs[query].result(), STATED_IN_SQL[query], small_data)
 
 
 @pytest.mark.parametrize("query", [scoring.predict_segments, scoring.predict_segments_stream])
@@ -223,7 +233,8 @@ def test_encoded_features(spark, small_data):
     pushes = {row["push_id"]: row for row in stored_rows(small_data, "feature_pushes")}
     records = messages.encode_avro_features(spark, small_data).collect()
     protobufs = messages.encode_protobuf_features(spark, small_data).collect()
-    assert sorted(row[0] for row in records) == sorted(row[0] for row in protobufs) == sorted(pushes)
+    for rows in (records, protobufs):
+        assert sorted(row.push_id for row in rows) == sorted(pushes)
     for push_id, plain, framed in records:
         expected = brute_force.avro_record(*map(pushes[push_id].get, FEATURE_RECORD.names)).hex()
         assert (plain, framed) == (expected, "000000001f" + expected)
@@ -235,7 +246,9 @@ def test_encoded_features(spark, small_data):
 def test_encoded_predictions_decode_to_the_prediction_rows(spark, small_data):
     encoded = messages.encode_avro_predictions(spark, small_data)
     payloads = encoded.selectExpr("event_id", "unhex(framed_hex) AS payload")
-    decoded = avro.decode(payloads, PREDICTION_RECORD, 41).drop("payload", "status", "prediction_ts")
+    decoded = avro.decode(payloads, PREDICTION_RECORD, 41).drop(
+        "payload", "status", "prediction_ts"
+    )
     expected = [
         {name: "null" if value is None else value for name, value in row.items()}
         for row in run_sql(scoring_sql.UNTIMED_PREDICTIONS, small_data).to_pylist()

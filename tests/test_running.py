@@ -32,7 +32,9 @@ def test_running_equals_recomputing_every_prefix(spark, any_size, cells, saved):
     rows = [{"key": key, "n": (n - 5) ** 3, "value": value} for n, (key, value) in enumerate(cells)]
     expected = []
     for seen, row in enumerate(rows):
-        earlier = [saved.get(row["key"])] + [r["value"] for r in rows[:seen] if r["key"] == row["key"]]
+        earlier = [saved.get(row["key"])] + [
+            r["value"] for r in rows[:seen] if r["key"] == row["key"]
+        ]
         folded = {}
         for name, fold in FOLDS.items():
             values = [v for v in earlier + ([] if fold.before else [row["value"]]) if v is not None]
@@ -79,7 +81,9 @@ def test_keys_must_include_those_of_the_layout(spark):
 
 
 def test_latest_never_mixes_rows(spark):
-    rows = frame(spark, "key string, n int, value int", [(None, 1, 5), (None, 2, None), ("a", 1, 3)])
+    rows = frame(
+        spark, "key string, n int, value int", [(None, 1, 5), (None, 2, None), ("a", 1, 3)]
+    )
     assert set(map(tuple, latest(rows, ["key"], ["n"]).collect())) == {(None, 2, None), ("a", 1, 3)}
 
 
@@ -88,7 +92,9 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     keys = ["heavy"] * 20 + [None] * 10 + ["absent"] * 10 + ["light", "rare"]
     rows = frame(spark, "id int, key string", list(enumerate(keys)))
     table = frame(spark, "key string, v int", [("heavy", 1), ("heavy", 2), ("light", 3), (None, 4)])
-    assert_same_rows(dicts(lookup(rows, table, "key", ["id"], how)), dicts(rows.join(table, "key", how)))
+    assert_same_rows(
+        dicts(lookup(rows, table, "key", ["id"], how)), dicts(rows.join(table, "key", how))
+    )
 
 
 def test_might_match_keeps_every_match_and_little_else(spark):
@@ -109,7 +115,7 @@ def test_asof_join_equals_searching_all_history(spark, any_size):
         known = [
             (row["since"], row["version"])
             for row in history
-            if row["key"] is not None and row["key"] == event["key"] and row["since"] <= event["time"]
+            if row["key"] and row["key"] == event["key"] and row["since"] <= event["time"]
         ]
         return dict(zip(("since", "version"), max(known, default=(None, None))))
 

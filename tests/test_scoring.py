@@ -34,7 +34,9 @@ def column(rows, name, order="event_id"):
 
 def test_ties_go_to_the_lowest_segment_and_non_finite_rows_to_zero(spark):
     means = [5.0, 5.1, 99.0, math.nan, math.inf, 1e200]
-    pushes = frame(spark, FEATURE_PUSHES, [push(n, mean_amount=mean) for n, mean in enumerate(means)])
+    pushes = frame(
+        spark, FEATURE_PUSHES, [push(n, mean_amount=mean) for n, mean in enumerate(means)]
+    )
     model = by_mean(s9=10, s4=10, s2=0, s1=math.nan)
     assert column(model.assign(pushes), "segment", "push_id") == [2, 4, 4, 0, 0, 0]
 
@@ -93,7 +95,9 @@ def test_a_running_scoring_job_sees_new_features_and_models(spark, output):
 
 def test_the_online_store_ignores_stale_and_repeated_pushes(spark, output):
     arrivals = [push(5, pushed_ms=9), push(4, pushed_ms=9), push(6, pushed_ms=1)]
-    pushes = frame(spark, FEATURE_PUSHES, [row | {"shard": n} for n, row in enumerate(arrivals)] * 2)
+    pushes = frame(
+        spark, FEATURE_PUSHES, [row | {"shard": n} for n, row in enumerate(arrivals)] * 2
+    )
     replay(partial(streams.start_online_store, output=output), Feed(pushes, "shard"), deliveries=3)
     assert column(read_table(spark, f"{output}/store"), "push_id", "push_id") == [5]
 

@@ -13,7 +13,9 @@ def search(spark, texts, names, **options):
     requests = frame(spark, "request_id long, search_text string", list(enumerate(texts)))
     catalog = frame(spark, "feature_no long, feature_name string", list(enumerate(names)))
     found = dicts(fuzzy_search(requests, catalog, **options), "request_id", "match_rank")
-    return [(row["request_id"], row["match_rank"], row["feature_no"], row["score"]) for row in found]
+    return [
+        (row["request_id"], row["match_rank"], row["feature_no"], row["score"]) for row in found
+    ]
 
 
 def test_pruning_loses_no_match(spark, any_size):

@@ -32,13 +32,17 @@ def test_each_kind_of_rule(spark):
     for row in orders:
         assert re.fullmatch(r"Item_[1-9]\d*", row["itemid"]) and 0.1 <= row["orderunits"] < 10
         assert re.fullmatch(r"City_[1-9]*", row["address"]["city"])
-    codes = {(r["code"], r["definition"]) for r in generate(spark, PRESETS["clickstream_codes"].rules)}
+    codes = {
+        (r["code"], r["definition"]) for r in generate(spark, PRESETS["clickstream_codes"].rules)
+    }
     assert len(codes) == 6 and (404, "Not Found") in codes
     assert generate(spark, PRESETS["orders"].rules, seed=43) != orders
 
 
 def test_pools_hold_each_distinct_value_or_give_null(spark, any_size, output):
-    source = frame(spark, "some string, none string", [(text, None) for text in [*"aaaabcd ", None]])
+    source = frame(
+        spark, "some string, none string", [(text, None) for text in [*"aaaabcd ", None]]
+    )
     rules = {name: Pool.of(source, name, f"{output}/{name}") for name in source.columns}
     rows = generate(spark, rules)
     assert {(row["some"], row["none"]) for row in rows} == {(text, None) for text in "abcd "}

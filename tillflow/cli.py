@@ -201,7 +201,7 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     _argument("lines", "Parquet folder that receives the live lines"),
     _OUTPUT,
     _argument("--store", "online feature table", required=True),
-    _argument("--models", "table of named models, or the base URL of a model server", required=True),
+    _argument("--models", "table of named models, or URL of a model server", required=True),
     _MODEL,
     _INTERVAL,
 )

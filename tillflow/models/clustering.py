@@ -45,8 +45,9 @@ def measure_clusters(points: DataFrame, model: SegmentModel) -> dict[int, Cluste
         model.assign(points, distance="squared_distance")
         .groupBy("segment")
         .agg(F.expr("count(*)"), F.expr("sum(squared_distance)"), F.expr(f"array({means})"))
+        .collect()
     )
-    return {segment: Cluster(n, error, tuple(mean)) for segment, n, error, mean in clusters.collect()}
+    return {segment: Cluster(size, error, tuple(mean)) for segment, size, error, mean in clusters}
 
 
 def refine(
@@ -143,5 +144,6 @@ def _seeded(points: DataFrame) -> SegmentModel:
 
 def _worst_served(points: DataFrame, model: SegmentModel, count: int) -> list[tuple[float, ...]]:
     off_centre = model.assign(points, distance="squared_distance").where("squared_distance > 0")
-    ranked = off_centre.select("squared_distance", *MODEL_INPUTS).distinct()
-    return [row[1:] for row in ranked.orderBy(F.desc("squared_distance"), *MODEL_INPUTS).take(count)]
+    distinct = off_centre.select("squared_distance", *MODEL_INPUTS).distinct()
+    farthest = distinct.orderBy(F.desc("squared_distance"), *MODEL_INPUTS).take(count)
+    return [row[1:] for row in farthest]

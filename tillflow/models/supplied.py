@@ -23,7 +23,7 @@ BatchPredictor = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class IndicatorModel:
-    """A column function from the six inputs to eleven indicators, of which a 1 names the segment."""
+    """A column function from the six inputs to eleven indicators, where a 1 names the segment."""
 
     indicators: Callable[[Column], Column]
 

@@ -54,12 +54,10 @@ def running(
         values = values.unionByName(layout.distribute(leaders), allowMissingColumns=True)
 
     # The extra rows have no position, so they sort first and are easy to drop afterwards.
-    windows = {
-        name: _over(fold.how, name, layout.group(keys), layout.order, fold.before)
-        for name, fold in folds.items()
-    }
+    window = _window(layout.group(keys), layout.order)
+    windows = {name: _over(fold.how, name, window, fold.before) for name, fold in folds.items()}
     if mark_end is not None:
-        windows[mark_end] = f"lead(false, 1, true) OVER ({_window(layout.group(keys), layout.order)})"
+        windows[mark_end] = f"lead(false, 1, true) OVER ({window})"
     return with_sql(values, windows).where(f"{name_list(layout.order[:1])} IS NOT NULL")
 
 
@@ -93,8 +91,9 @@ def _earlier_slices(
         .groupBy(*keys, SLICE)
         .agg(*[_total(fold, name, layout.order) for name, fold in folds.items()])
     )
-    before = {name: _over(fold.how, name, keys, [SLICE], True) for name, fold in folds.items()}
-    return with_sql(totals, before)
+    window = _window(keys, [SLICE])
+    earlier = {name: _over(fold.how, name, window, before=True) for name, fold in folds.items()}
+    return with_sql(totals, earlier)
 
 
 def _total(fold: Fold, name: str, order: Sequence[str]) -> Column:
@@ -105,10 +104,10 @@ def _total(fold: Fold, name: str, order: Sequence[str]) -> Column:
     return F.expr(f"{pick}(`{name}`, {position}) AS `{name}`")
 
 
-def _over(function: str, name: str, keys: Sequence[str], order: Sequence[str], before: bool) -> str:
+def _over(function: str, name: str, window: str, before: bool) -> str:
     nulls = " IGNORE NULLS" if function in ("first", "last") else ""
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'1 PRECEDING' if before else 'CURRENT ROW'}"
-    return f"{function}(`{name}`){nulls} OVER ({_window(keys, order)} {frame})"
+    return f"{function}(`{name}`){nulls} OVER ({window} {frame})"
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import with_sql
 from tillflow.functions.times import convert_timestamp, wall_clock_millis

@@ -46,7 +46,7 @@ def decode_topic(records: DataFrame, topic: str, decoder: Decoder, output: str)
 
 
 def prediction_messages(predictions: DataFrame) -> DataFrame:
-    """Prediction rows as framed Avro. Its schema has no nulls, so missing text is sent as "null"."""
+    """Prediction rows as framed Avro. Its schema has no nulls, so null text becomes ``null``."""
     value = avro.encode(PREDICTION_RECORD, messages.PREDICTION_AVRO_SCHEMA_ID)
     return predictions.fillna("null").select("event_id", value.alias("payload"))
 

@@ -110,7 +110,8 @@ def push_segments(pushes: DataFrame, model: SegmentModel) -> DataFrame:
 def segment_transitions(pushes: DataFrame, model: SegmentModel) -> DataFrame:
     """How often, and for how many customers, one push's segment is followed by another."""
     previous = {"from_segment": Fold("last", "segment", before=True)}
-    steps = running(push_segments(pushes, model), previous, plan_layout(pushes, CUSTOMER, PUSH_ORDER))
+    layout = plan_layout(pushes, CUSTOMER, PUSH_ORDER)
+    steps = running(push_segments(pushes, model), previous, layout)
     share = "transitions / sum(transitions) OVER (PARTITION BY from_segment)"
     return (
         steps.where("from_segment IS NOT NULL")

@@ -60,8 +60,8 @@ def accumulated_history(live: DataFrame, mapping: DataFrame) -> DataFrame:
     kept = ("unit_price", "invoice_date")
     positions = running_positions(drop_missing(live), layout, kept, INVOICE_ITEM).where("is_open")
     entries = _with_times(with_serving_category(positions, mapping, EVENT_ORDER))
-    totals = running_totals(entries.withColumn("amount", line_amount("unit_price", "bought")), layout)
-    return feature_rows(totals, EVENT_ORDER)
+    priced = entries.withColumn("amount", line_amount("unit_price", "bought"))
+    return feature_rows(running_totals(priced, layout), EVENT_ORDER)
 
 
 def current_serving_features(live: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ def write_month_end_snapshots(history: DataFrame, path: str) -> Table:
 
 def write_churn_training_set(labels: DataFrame, history: DataFrame, path: str) -> Table:
     """Write each valid churn label with the features that were known when it was given."""
-    valid = labels.where("churn IN (0, 1)").select("label_id", "customer_id", "labelled_at", "churn")
+    wanted = labels.select("label_id", "customer_id", "labelled_at", "churn")
     with cached(history.select("customer_id", "line_id", "feature_ts", *FEATURES)) as versions:
         matched = asof_join(
-            valid.distinct(),
+            wanted.where("churn IN (0, 1)").distinct(),
             versions,
             "customer_id",
             event_time=F.col("labelled_at"),

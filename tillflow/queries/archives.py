@@ -52,7 +52,8 @@ def archive_time_range(
 def archive_with_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line stream archived by shard, with its invoice dates as timestamps."""
     output = scratch_folder(spark, "line-archive")
-    replay(partial(streams.start_line_archive, output=output), feed(spark, data_dir, "invoice_lines"))
+    job = partial(streams.start_line_archive, output=output)
+    replay(job, feed(spark, data_dir, "invoice_lines"))
     rows = streams.read_archive(spark, output, streams.DATED_LINES)
     return rows.select("line_id", "shard", *RAW_LINE_BODY.names)
 

@@ -23,9 +23,9 @@ WARM_START_CUT = datetime(2023, 10, 1, tzinfo=timezone.utc)
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training feature history, backfilled from the stored invoice lines."""
-    raw = load(spark, data_dir, "invoice_lines")
+    raw, mapping = load(spark, data_dir, "invoice_lines"), categories(spark, data_dir)
     output = scratch_folder(spark, "training")
-    return training.backfill_training_features(raw, categories(spark, data_dir), output).result.read()
+    return training.backfill_training_features(raw, mapping, output).result.read()
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def training_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_features_stream(
     spark: SparkSession, data_dir: str, cut: datetime = WARM_START_CUT
 ) -> DataFrame:
-    """The history of the lines from ``cut`` on, streamed on top of a backfill of the earlier ones."""
+    """The history of the lines from ``cut`` on, streamed on top of a backfill of the rest."""
     raw, mapping = load(spark, data_dir, "invoice_lines"), categories(spark, data_dir)
     output, is_past = scratch_folder(spark, "warm-start"), F.col("arrived_at") < cut
     streams.warm_start(raw.where(is_past), mapping, output)
@@ -85,9 +85,8 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output, mapping = scratch_folder(spark, "feature-job"), categories(spark, data_dir)
 
     def job(raw: DataFrame, live: DataFrame):
-        return streams.start_feature_job(
-            streams.Flow(raw, f"{output}/training"), streams.Flow(live, f"{output}/serving"), mapping
-        )
+        flows = streams.Flow(raw, f"{output}/training"), streams.Flow(live, f"{output}/serving")
+        return streams.start_feature_job(*flows, mapping)
 
     def summary(flow: str, row_id: str) -> DataFrame:
         customers = (

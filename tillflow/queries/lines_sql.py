@@ -23,7 +23,9 @@ def category_mapping(winner: str = "DESC") -> str:
 CATEGORY_MAPPING = category_mapping()
 
 
-def ledger(source: str = "invoice_lines", order: str = "line_id", mapping: str = CATEGORY_MAPPING) -> str:
+def ledger(
+    source: str = "invoice_lines", order: str = "line_id", mapping: str = CATEGORY_MAPPING
+) -> str:
     """Common table expressions from raw lines through ``clean`` and ``positions`` to ``ledger``."""
     return rf"""
     mapping AS ({mapping}),

@@ -33,7 +33,8 @@ def latency_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency per minute over all topics, from the lighter watermark monitor."""
     output = scratch_folder(spark, "latency-windows")
-    replay(partial(streams.start_latency_windows, output=output), feed(spark, data_dir, "scoring_log"))
+    job = partial(streams.start_latency_windows, output=output)
+    replay(job, feed(spark, data_dir, "scoring_log"))
     return read_table(spark, f"{output}/windows")
 
 

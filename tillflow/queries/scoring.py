@@ -23,7 +23,8 @@ from tillflow.streaming.segments import start_segment_changes
 def online_feature_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online feature table after all pushes have streamed in."""
     output = scratch_folder(spark, "online")
-    replay(partial(streams.start_online_store, output=output), feed(spark, data_dir, "feature_pushes"))
+    job = partial(streams.start_online_store, output=output)
+    replay(job, feed(spark, data_dir, "feature_pushes"))
     return read_table(spark, f"{output}/store")
 
 

@@ -18,7 +18,8 @@ FEATURE_MATCHES = f"""
     spelled AS (
         SELECT search_text, feature_no, feature_name,
                array_to_string(list_sort(list_distinct(letters)), '') AS used,
-               array_to_string(list_transform(range(1, 128), lambda i: chr(i::INTEGER)), '') AS plain,
+               array_to_string(list_transform(range(1, 128), lambda i: chr(i::INTEGER)), '')
+                   AS plain,
                translate(if(length(a) <= length(b), a, b), used, plain) AS short,
                translate(if(length(a) <= length(b), b, a), used, plain) AS long,
                translate(a_words, used, plain) AS x, translate(b_words, used, plain) AS y

@@ -71,8 +71,8 @@ def compact_archive(
         weighted = archive.selectExpr(folder_column, "1 AS weight").union(
             written.selectExpr(folder_column, "-1")
         )
-        wrong = weighted.groupBy(folder_column).agg(F.sum("weight").alias("lost")).where("lost <> 0")
-        if (example := wrong.first()) is not None:
+        balance = weighted.groupBy(folder_column).agg(F.sum("weight").alias("lost"))
+        if (example := balance.where("lost <> 0").first()) is not None:
             raise ArchiveMismatchError(f"row counts differ after compaction: {example}")
 
     numbered = row_numbers(archive, "_row", plan_layout(archive, [folder_column], [order]))

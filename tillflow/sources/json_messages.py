@@ -31,14 +31,14 @@ def decode(
     Absent fields are null and unknown ones are ignored. Unlike ``from_json``, this converts
     nothing: a number in a text field, or a fraction in an integer field, makes the message bad.
     """
+    keys = [names.get(name, name) for name in schema.names]
     fields, checks = {}, ["_object IS NOT NULL"]
-    for field in schema:
-        kind, member = field.dataType.simpleString(), f"_object.`{names.get(field.name, field.name)}`"
+    for field, key in zip(schema, keys, strict=True):
+        kind, member = field.dataType.simpleString(), f"_object.`{key}`"
         if kind not in _ACCEPTED:
             raise TypeError(f"cannot read the {kind} field {field.name} from JSON")
         fields[field.name] = f"try_cast({member} AS {kind})"
-        checks.append(f"coalesce(schema_of_variant({member}) IN ('VOID', '{_ACCEPTED[kind]}'), true)")
-    keys = [names.get(name, name) for name in schema.names]
+        checks.append(f"nvl(schema_of_variant({member}), 'VOID') IN ('VOID', '{_ACCEPTED[kind]}')")
     texts = messages.withColumn("_text", F.expr("try_validate_utf8(string(payload))"))
     parsed = with_costly(texts, "_object", json_object("_text", keys))
     return with_outcome(parsed, messages.columns, " AND ".join(checks), fields)

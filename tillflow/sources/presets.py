@@ -76,7 +76,7 @@ PRESETS = {
         {
             **_USERS,
             "interests": Choice(
-                (["Garden", "Kitchen"], ["Garden", "Toys"], ["Kitchen", "Linen"], ["Linen", "Toys"]),
+                (["Bath", "Garden"], ["Bath", "Linen"], ["Garden", "Toys"], ["Linen", "Toys"]),
                 "array<string>",
             ),
             "contactinfo": Choice(_CONTACTS, "map<string, string>"),

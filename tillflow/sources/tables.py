@@ -158,7 +158,11 @@ class Table:
         writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by or None)
         if check is not None:
             check(self._scan([commit], rows.schema))
-        marker = {"keys": self._keys, "newest_by": self._newest_by, "schema": rows.schema.jsonValue()}
+        marker = {
+            "keys": self._keys,
+            "newest_by": self._newest_by,
+            "schema": rows.schema.jsonValue(),
+        }
         self._markers.publish_text(commit.name, json.dumps(marker))
         log.append(commit)
         self._written_here.add(commit)

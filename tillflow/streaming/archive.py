@@ -49,7 +49,10 @@ def read_archive(spark: SparkSession, output: str, schema: StructType) -> DataFr
 
 
 def start_shard_archive(
-    pushes: DataFrame, output: str, interval: str | None = None, rows_per_file: int = SMALL_FILE_ROWS
+    pushes: DataFrame,
+    output: str,
+    interval: str | None = None,
+    rows_per_file: int = SMALL_FILE_ROWS,
 ) -> StreamingQuery:
     """Archive each feature push once, by the shard that carried it."""
     distinct = each_once(require_schema(pushes, FEATURE_PUSHES), "push_id")

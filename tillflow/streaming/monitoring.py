@@ -107,8 +107,8 @@ def start_unscored_alerts(
     """Append an alert for each live line whose prediction does not arrive within ``patience``.
 
     Lines and predictions share one watermark, so alerts still come when scoring falls silent, which
-    would stall a stream-to-stream join. ``disorder`` is how far either input may lag the other. Once
-    the watermark passes a deadline, the alert is raised and the line's state is released.
+    would stall a stream-to-stream join. ``disorder`` is how far either input may lag the other.
+    Once the watermark passes a deadline, the alert is raised and the line's state is released.
     """
     spark = live.sparkSession
     lines = require_schema(live, LIVE_LINES).selectExpr(
@@ -121,7 +121,8 @@ def start_unscored_alerts(
     )
     Folder(spark, f"{output}/clock").create()
     ticks = spark.readStream.schema("time timestamp").parquet(f"{output}/clock")
-    merged = lines.unionByName(answers, True).unionByName(ticks, True)
+    events = lines.unionByName(answers, allowMissingColumns=True)
+    merged = events.unionByName(ticks, allowMissingColumns=True)
 
     # A line's session runs on for as long as its events lie within the patience of each other. So
     # it holds an answer from the line's time on exactly if one came by the deadline.

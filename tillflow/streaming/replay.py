@@ -59,10 +59,10 @@ def _cuts(feeds: Sequence[Feed], deliveries: int) -> list[int]:
 
 
 def _deliver(number: int, feed: Feed, cuts: list[int], inbox: str) -> DataFrame:
-    rows = feed.rows
+    rows, position = feed.rows, F.expr(feed.position)
     if number > 0:
-        rows = rows.where(F.expr(feed.position) > cuts[number - 1])
+        rows = rows.where(position > cuts[number - 1])
     if number < len(cuts):
-        rows = rows.where(F.expr(feed.position) <= cuts[number])
+        rows = rows.where((position <= cuts[number]) | position.isNull())
     spread(rows, bytes_per_task=1 << 20).write.parquet(inbox, mode="append")
     return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)

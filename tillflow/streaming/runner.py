@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -25,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Starting a query touches session settings and PySpark's callback set-up, which threads share.
+_STARTING = threading.Lock()
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None = None
@@ -35,8 +39,8 @@ def start(
     arrived so far and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    with _STARTING, _defaults(spark, _STATE_SETTINGS):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
 
 def start_steps(
@@ -64,7 +68,9 @@ def start_steps(
         with cached(batch.withColumn("_batch", F.lit(batch_id))) as updates:
             step(updates.drop("_batch"), label)
 
-    writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(apply)
+    with _STARTING:
+        writer = stream.writeStream.foreachBatch(apply)
+    writer = writer.outputMode("update" if stateful else "append")
     return start(stream.sparkSession, writer.queryName(name) if name else writer, output, interval)
 
 

@@ -139,11 +139,13 @@ def start_fresh_scoring(
             scored = model.predict(join_features_asof(lines, known, MODEL_INPUTS))
             predictions.append(scored.select("event_id", *CUSTOMER, "push_id", "prediction"), label)
 
-        concurrently(spark, score, lambda: store.upsert(latest(arrived, CUSTOMER, PUSH_ORDER), label))
+        newest = latest(arrived, CUSTOMER, PUSH_ORDER)
+        concurrently(spark, score, lambda: store.upsert(newest, label))
 
     updates = require_schema(pushes, FEATURE_PUSHES).select(*_STORE_COLUMNS)
     events = require_schema(live, LIVE_LINES).select(*line_columns)
-    return start_steps(events.unionByName(updates, allowMissingColumns=True), step, output, interval)
+    merged = events.unionByName(updates, allowMissingColumns=True)
+    return start_steps(merged, step, output, interval)
 
 
 def _online_store(spark: SparkSession, output: str) -> Table:

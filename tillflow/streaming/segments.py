@@ -39,12 +39,18 @@ def start_segment_changes(
             plan_layout(batch, CUSTOMER, ["push_id"]),
             start=state.before(label, matching=batch),
         )
-        moves = compared.where("newest IS NULL OR push > newest AND segment <> newest.segment")
+        moves = compared.where("newest IS NULL OR (push > newest AND segment <> newest.segment)")
         moves = moves.selectExpr(
-            "push_id", *CUSTOMER, "pushed_at", "newest.segment AS from_segment", "segment AS to_segment"
+            "push_id",
+            "customer_id",
+            "pushed_at",
+            "newest.segment AS from_segment",
+            "segment AS to_segment",
         )
         newest = segments.groupBy(*CUSTOMER).agg(F.max("push").alias("newest"))
-        concurrently(spark, lambda: changes.append(moves, label), lambda: state.upsert(newest, label))
+        concurrently(
+            spark, lambda: changes.append(moves, label), lambda: state.upsert(newest, label)
+        )
 
     return start_steps(require_schema(pushes, FEATURE_PUSHES), step, output, interval)
 

@@ -39,7 +39,10 @@ def start_push_subscriber(
             sound = decoded.where("status = 'ok'").select(*FEATURE_PUSHES.names).distinct()
             damaged = decoded.where("status = 'bad'").select("payload")
             concurrently(
-                spark, lambda: pushes.upsert(sound, label), lambda: quarantine.append(damaged, label)
+                spark,
+                lambda: pushes.upsert(sound, label),
+                lambda: quarantine.append(damaged, label),
             )
 
-    return start_steps(topic.subscribe(spark).selectExpr("value AS payload"), step, output, interval)
+    payloads = topic.subscribe(spark).selectExpr("value AS payload")
+    return start_steps(payloads, step, output, interval)
