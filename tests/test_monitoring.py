@@ -85,6 +85,7 @@ def test_alerts_respect_both_ends_of_the_deadline(spark, output):
     cases = [(sent, delay) for sent in (600_000, 749_999, 750_000, 2_000_001) for delay in delays]
     lines = [live_line(n, current_ts=sent) for n, (sent, _) in enumerate(cases)]
     lines.append(live_line(99, current_ts=3_000_000, customer_id=None))
+    lines.append(live_line(100, current_ts=-900_000))
     records = [
         scoring_record(n, None, event_id=n, arrived_at=at(sent + delay))
         for n, (sent, delay) in enumerate(cases)
@@ -106,8 +107,9 @@ def test_alerts_respect_both_ends_of_the_deadline(spark, output):
         at_end=lambda: streams.declare_complete(spark, output, 3_600_000),
     )
     missed = [(n, at(sent + 300_000)) for n, (sent, delay) in enumerate(cases) if not delays[delay]]
+    missed += [(99, at(3_300_000)), (100, at(-600_000))]
     alerts = dicts(streams.read_alerts(spark, output), "event_id")
-    assert [(row["event_id"], row["deadline"]) for row in alerts] == [*missed, (99, at(3_300_000))]
+    assert [(row["event_id"], row["deadline"]) for row in alerts] == missed
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 

@@ -25,6 +25,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def retyped(schema: StructType, **fields: DataType) -> StructType:
+    """The schema with the named fields given other types, or appended if they are new."""
+    return record(**{field.name: field.dataType for field in schema} | fields)
+
+
 CATEGORIES = range(5)
 SEGMENT_COUNT = 11
 
@@ -82,8 +87,9 @@ FEATURE_PUSHES = StructType(
     [*record(push_id=LONG, shard=INT, pushed_at=TIMESTAMP), *FEATURE_RECORD]
 )
 
-PREDICTION_RECORD = record(
-    **{field.name: field.dataType for field in LIVE_LINE_BODY} | {"invoice_date": TIMESTAMP},
+PREDICTION_RECORD = retyped(
+    LIVE_LINE_BODY,
+    invoice_date=TIMESTAMP,
     **{name: FEATURE_RECORD[name].dataType for name in STORED_FEATURES},
     prediction=DOUBLE,
     prediction_ts=LONG,

@@ -16,18 +16,16 @@ from tillflow.schemas import (
     RAW_LINES,
     TIMESTAMP,
     TOPIC_RECORDS,
-    record,
     require_schema,
+    retyped,
 )
 from tillflow.sources.archive import LARGE_FILE_ROWS, SMALL_FILE_ROWS, TimeBuckets
 from tillflow.streaming.runner import each_once, start
 
 INVOICE_BUCKETS = TimeBuckets("invoice_date")
 
-TIMED_PUSHES = StructType(
-    [*FEATURE_PUSHES, *record(**{"bucket_start": TIMESTAMP, TimeBuckets.FOLDER_COLUMN: LONG})]
-)
-DATED_LINES = record(**{**{f.name: f.dataType for f in RAW_LINES}, "invoice_date": TIMESTAMP})
+TIMED_PUSHES = retyped(FEATURE_PUSHES, bucket_start=TIMESTAMP, **{TimeBuckets.FOLDER_COLUMN: LONG})
+DATED_LINES = retyped(RAW_LINES, invoice_date=TIMESTAMP)
 
 
 def start_archive(

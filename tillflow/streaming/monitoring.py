@@ -124,10 +124,13 @@ def start_unscored_alerts(
     events = lines.unionByName(answers, allowMissingColumns=True)
     merged = events.unionByName(ticks, allowMissingColumns=True)
 
+    # The watermark starts at 1970, and would silently drop a line that claims an earlier time.
+    clocked = merged.withColumn("clock", F.greatest("time", F.timestamp_millis(F.lit(0))))
+
     # A line's session runs on for as long as its events lie within the patience of each other. So
     # it holds an answer from the line's time on exactly if one came by the deadline.
-    sessions = merged.withWatermark("time", _interval(disorder)).groupBy(
-        "event_id", F.session_window("time", _interval(patience))
+    sessions = clocked.withWatermark("clock", _interval(disorder)).groupBy(
+        "event_id", F.session_window("clock", _interval(patience))
     )
     deadline = F.timestamp_millis(F.unix_millis("sent") + millis(patience))
     alerts = (

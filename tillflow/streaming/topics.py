@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.schemas import FEATURE_PUSHES, require_schema
+from tillflow.schemas import FEATURE_PUSHES, LONG, require_schema, retyped
 from tillflow.session import cached, concurrently
 from tillflow.sources import avro
 from tillflow.sources.messages import PUSH_AVRO_SCHEMA_ID
@@ -13,13 +14,17 @@ from tillflow.sources.tables import Table
 from tillflow.sources.topics import Topic
 from tillflow.streaming.runner import start, start_steps
 
+# Times travel as epoch microseconds, because ``pushed_at`` decides which push is the newest.
+_TIMES = ("pushed_at", "invoice_date")
+_MESSAGE = retyped(FEATURE_PUSHES, **dict.fromkeys(_TIMES, LONG))
+
 
 def start_push_publisher(
     pushes: DataFrame, topic: Topic, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish a stream of pushes. Times are sent in whole milliseconds."""
-    value = avro.encode(FEATURE_PUSHES, PUSH_AVRO_SCHEMA_ID).alias("value")
-    messages = require_schema(pushes, FEATURE_PUSHES).select(value)
+    """Publish a stream of pushes."""
+    sent = require_schema(pushes, FEATURE_PUSHES).withColumns({n: F.unix_micros(n) for n in _TIMES})
+    messages = sent.select(avro.encode(_MESSAGE, PUSH_AVRO_SCHEMA_ID).alias("value"))
     return start(pushes.sparkSession, topic.publisher(messages), output, interval)
 
 
@@ -35,8 +40,9 @@ def start_push_subscriber(
     quarantine = Table(spark, f"{output}/quarantine")
 
     def step(messages: DataFrame, label: str) -> None:
-        with cached(avro.decode(messages, FEATURE_PUSHES, PUSH_AVRO_SCHEMA_ID)) as decoded:
-            sound = decoded.where("status = 'ok'").select(*FEATURE_PUSHES.names).distinct()
+        with cached(avro.decode(messages, _MESSAGE, PUSH_AVRO_SCHEMA_ID)) as decoded:
+            sound = decoded.where("status = 'ok'").select(*_MESSAGE.names).distinct()
+            sound = sound.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
             damaged = decoded.where("status = 'bad'").select("payload")
             concurrently(
                 spark,
