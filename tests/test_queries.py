@@ -48,7 +48,6 @@ STATED_IN_SQL = {
     features.serving_features_accumulated: features_sql.ACCUMULATED_HISTORY,
     features.latest_customer_features: features_sql.CURRENT_FEATURES,
     features.incremental_feature_merge: features_sql.QUARTERLY_FEATURES,
-    features.recategorize_features: features_sql.RECATEGORIZED_CUSTOMERS,
     features.month_end_feature_snapshots: features_sql.MONTH_END_SNAPSHOTS,
     features.churn_training_set: features_sql.CHURN_TRAINING_SET,
     features.training_serving_skew: features_sql.FEATURE_GAPS,
@@ -153,12 +152,6 @@ def test_shard_archive_files_are_small_and_unmixed(spark, small_data):
     assert all(f"/shard={shard}/" in path and size <= 4 for path, shard, size in files)
 
 
-def test_compaction_report(spark, small_data):
-    rows = archives.compact_archive(spark, small_data)
-    assert_matches_sql(rows.drop("files_before"), archives_sql.COMPACTED_SHARDS, small_data)
-    assert all(row.files_before * 100 >= row.pushes for row in rows.collect())
-
-
 def topic_messages(data_dir, topic):
     records = stored_rows(data_dir, "topic_records")
     distinct = {row["message_id"]: row for row in records if row["topic"] == topic}

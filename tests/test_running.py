@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, dicts, frame, settings
 from tillflow.operators.joins import asof_join, lookup, might_match
 from tillflow.operators.running import Fold, closing_rows, latest, row_numbers, running
-from tillflow.operators.skew import HEAVY_KEY_SETTING, plan_layout
+from tillflow.operators.skew import HEAVY_KEY_SETTING, SLICE, Layout, plan_layout
 
 REDUCERS = {"sum": sum, "min": min, "max": max, "first": lambda v: v[0], "last": lambda v: v[-1]}
 FOLDS = {
@@ -52,7 +52,7 @@ def test_a_key_with_a_third_of_the_rows_is_shared_between_tasks(spark):
     rows = spark.range(60_000).selectExpr("if(id < 20000, -1, id % 997) AS key", "id * id AS n")
     with settings(spark, {HEAVY_KEY_SETTING: 1000}):
         layout = plan_layout(rows, ["key"], ["n"])
-    groups = layout.arrange(rows).groupBy(*layout.group(["key"])).count()
+    groups = layout.with_slices(rows).groupBy(*layout.group(["key"])).count()
     assert len(layout.hot_hashes) == 1
     assert groups.agg(F.max("count")).first()[0] < 5_000
 
@@ -61,6 +61,26 @@ def test_a_key_with_a_third_of_the_rows_is_shared_between_tasks(spark):
     assert dict(ends.drop("n").collect()) == dict(rows.groupBy("key").count().collect())
 
 
+def test_the_saved_values_of_a_heavy_key_are_shared_between_tasks_too(spark):
+    rows = spark.range(30_000).selectExpr("'heavy' AS key", "id AS part", "id")
+    with settings(spark, {HEAVY_KEY_SETTING: 1000}):
+        layout = plan_layout(rows, ["key"], ["id"])
+    shuffled = []
+
+    class Watched(Layout):
+        def distribute(self, rows):
+            shuffled.append(rows)
+            return super().distribute(rows)
+
+    start = rows.selectExpr("key", "part", "id AS seen")
+    counted = running(
+        rows, {"seen": Fold("sum", "1L")}, Watched(**vars(layout)), ["key", "part"], start
+    )
+    assert counted.where("seen = id + 1").count() == 30_000
+    for part in shuffled:
+        assert part.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 5_000
+
+
 def test_an_even_input_is_not_sliced(spark):
     rows = spark.range(60_000).selectExpr("id % 997 AS key", "id")
     with settings(spark, {HEAVY_KEY_SETTING: 1000}):

@@ -88,6 +88,18 @@ def test_compaction_keeps_rows_and_labels_and_removes_only_its_own_files(spark,
     assert list(Path(output).glob("*.earlier-run")) and not list(Path(output).glob("*.step-0"))
 
 
+def test_a_few_changes_are_compacted_without_rewriting_a_large_base(spark, output, pairs):
+    base = spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    table = Table(spark, output, keys=["key"], compact_after=2).upsert(base, "base")
+    expected = content(base)
+    gone, _ = expected.popitem()
+    table.upsert(pairs((gone, 0)), delete=F.lit(True))
+    for step in range(3):
+        table.upsert(pairs(("a", step)))
+    assert content(read_table(spark, output)) == expected | {"a": 2}
+    assert not list(Path(output).glob("*.full.*"))
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, output, pairs):
     rows = Table(spark, output, partition_by=["key"]).replace(pairs()).read()
     assert rows.dtypes == pairs().dtypes and rows.isEmpty()

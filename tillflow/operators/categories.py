@@ -12,18 +12,17 @@ from tillflow.functions.text import lookup_key
 from tillflow.operators.joins import lookup
 
 
-def category_mapping(entries: DataFrame, with_corrections: bool = True) -> DataFrame:
+def category_mapping(entries: DataFrame) -> DataFrame:
     """One row per trimmed description of a category file.
 
-    Later entries correct earlier ones, even when their value is unusable; without corrections the
-    first entry stands. ``category`` is null unless ``category_text`` is an integer.
+    Later entries correct earlier ones, even when their value is unusable. ``category`` is null
+    unless ``category_text`` is an integer.
     """
-    pick = F.max_by if with_corrections else F.min_by
     entry = F.struct("entry_no", F.col("category").alias("category_text"))
     return (
         entries.where("description IS NOT NULL")
         .groupBy(lookup_key("description").alias("lookup_key"))
-        .agg(pick(entry, "entry_no").alias("entry"))
+        .agg(F.max_by(entry, "entry_no").alias("entry"))
         .select("lookup_key", "entry.*", parse_int("entry.category_text").alias("category"))
     )
 

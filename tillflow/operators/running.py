@@ -37,20 +37,22 @@ def running(
     key, with the values that the folds had reached before ``rows``. ``mark_end`` names a column
     from which ``closing_rows`` can tell where the next call has to start.
 
-    A slice of a heavy key is led by an extra row that sums up all slices before it, and saved
-    values lead the first slice in the same way. So one ordinary window per slice gives exact
-    results, and there is no join for a heavy key to skew.
+    Each key or slice is led by an extra row that sums up all that came before it: the saved values
+    and the earlier slices. So one ordinary window per slice gives exact results, and there is no
+    join for a heavy key to skew. The result can go into the next call without another shuffle.
     """
     keys = list(layout.keys if keys is None else keys)
     if not set(layout.keys) <= set(keys):
         raise ValueError(f"keys {keys} must include the layout's keys {list(layout.keys)}")
 
-    values = with_sql(layout.arrange(rows), {name: fold.value for name, fold in folds.items()})
-    if start is not None:
-        saved = start.select(*keys, *folds).withColumn(SLICE, F.lit(0))
-        values = values.unionByName(layout.distribute(saved), allowMissingColumns=True)
+    inputs = {name: fold.value for name, fold in folds.items()}
+    is_distributed = SLICE in rows.columns
+    sliced = rows if is_distributed else layout.with_slices(rows)
+    values = with_sql(sliced if is_distributed else layout.distribute(sliced), inputs)
+    leaders = None if start is None else start.select(*keys, *folds, F.lit(0).alias(SLICE))
     if layout.is_split:
-        leaders = _earlier_slices(values, folds, layout, keys)
+        leaders = _slice_leaders(with_sql(sliced, inputs), leaders, folds, layout, keys)
+    if leaders is not None:
         values = values.unionByName(layout.distribute(leaders), allowMissingColumns=True)
 
     # The extra rows have no position, so they sort first and are easy to drop afterwards.
@@ -66,7 +68,10 @@ def closing_rows(
 ) -> DataFrame:
     """The keys, position and ``columns`` of each key's last row, as marked by ``running``."""
     ends = rows.where(mark).select(*keys, *layout.order, *columns)
-    return latest(ends, keys, layout.order) if layout.is_split else ends
+    if not layout.is_split:
+        return ends
+    heavy = latest(ends.where(layout.is_hot()), keys, layout.order)
+    return ends.where(~layout.is_hot()).unionByName(heavy)
 
 
 def row_numbers(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
@@ -82,18 +87,25 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def _earlier_slices(
-    values: DataFrame, folds: Mapping[str, Fold], layout: Layout, keys: Sequence[str]
+def _slice_leaders(
+    values: DataFrame,
+    saved: DataFrame | None,
+    folds: Mapping[str, Fold],
+    layout: Layout,
+    keys: Sequence[str],
 ) -> DataFrame:
-    """For each slice of a heavy key, the folds over all slices before it."""
-    totals = (
-        values.where(layout.is_hot())
-        .groupBy(*keys, SLICE)
-        .agg(*[_total(fold, name, layout.order) for name, fold in folds.items()])
+    """The folds up to the start of each slice. Saved values count as a slice before the first."""
+    heavy = values.where(layout.is_hot())
+    if saved is not None:
+        opening = saved.where(layout.is_hot()).withColumn(SLICE, F.lit(-1))
+        heavy = heavy.unionByName(opening, allowMissingColumns=True)
+    totals = heavy.groupBy(*keys, SLICE).agg(
+        *[_total(fold, name, layout.order) for name, fold in folds.items()]
     )
     window = _window(keys, [SLICE])
     earlier = {name: _over(fold.how, name, window, before=True) for name, fold in folds.items()}
-    return with_sql(totals, earlier)
+    leaders = with_sql(totals, earlier).where(" OR ".join(f"`{n}` IS NOT NULL" for n in folds))
+    return leaders if saved is None else leaders.unionByName(saved.where(~layout.is_hot()))
 
 
 def _total(fold: Fold, name: str, order: Sequence[str]) -> Column:

@@ -61,22 +61,21 @@ class Layout:
 
     def group(self, keys: Sequence[str]) -> list[str]:
         """The columns that identify one slice of one value of ``keys``."""
-        return [*keys, SLICE] if self.is_split or not keys else list(keys)
+        return [*keys, SLICE] if self.is_split else list(keys)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Give each row its slice and shuffle it there, unless that has been done already.
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice. All rows of an ordinary key are in slice 0."""
+        return rows.withColumn(SLICE, self._slice())
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to the task that holds their key and slice.
 
         Every later window whose keys include the layout's keys reuses this one shuffle.
         """
-        if SLICE in rows.columns:
-            return rows
-        return self.distribute(rows.withColumn(SLICE, self._slice()))
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that already have a slice to the task that holds it."""
-        return rows.repartition(self.partitions, *self.group(self.keys))
+        return rows.repartition(self.partitions, *(self.group(self.keys) or [SLICE]))
 
     def _slice(self) -> Column:
+        """The number of cuts at or before a heavy key's row, by binary search."""
         if not self.is_split:
             return F.lit(0)
         position = F.struct(*self.order)

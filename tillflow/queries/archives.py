@@ -1,4 +1,4 @@
-"""Queries that archive streams and compact archives."""
+"""Queries that archive streams and read them back."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillflow.operators.skew import spread
-from tillflow.queries.inputs import feed, load
+from tillflow.queries.inputs import feed
 from tillflow.schemas import FEATURE_PUSHES, RAW_LINE_BODY, STORED_FEATURES
 from tillflow.session import scratch_folder
 from tillflow.sources import archive
@@ -58,26 +56,6 @@ def archive_with_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_id", "shard", *RAW_LINE_BODY.names)
 
 
-def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard, the rows and file counts of a small-file archive and of its compacted copy."""
-    pushes, output = load(spark, data_dir, "feature_pushes"), scratch_folder(spark, "compaction")
-    distinct = spread(pushes.distinct())
-    archive.write_archive(distinct, f"{output}/small", "shard", archive.SMALL_FILE_ROWS)
-    small = spark.read.schema(pushes.schema).parquet(f"{output}/small")
-    compacted = archive.compact_archive(small, f"{output}/compacted", order="push_id").read()
-
-    files = F.count_distinct("_metadata.file_path")
-    after = compacted.groupBy("shard").agg(
-        F.expr("count(*) AS pushes"),
-        F.expr("count(DISTINCT customer_id) AS customers"),
-        F.expr("min(push_id) AS first_id"),
-        F.expr("max(push_id) AS last_id"),
-        files.alias("files_after"),
-    )
-    before = small.groupBy("shard").agg(files.alias("files_before"))
-    return after.join(before, "shard").selectExpr("* EXCEPT (files_after)", "files_after")
-
-
 def _time_archive(spark: SparkSession, data_dir: str, buckets: archive.TimeBuckets) -> DataFrame:
     output = scratch_folder(spark, "time-archive")
     job = partial(streams.start_time_archive, output=output, buckets=buckets)

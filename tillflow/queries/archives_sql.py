@@ -22,9 +22,3 @@ DATED_LINES = f"""
     SELECT * EXCLUDE (arrived_at, parsed) REPLACE (parsed AS invoice_date)
     FROM (SELECT *, {DASHED_DATE} AS parsed FROM invoice_lines)
     WHERE parsed IS NOT NULL OR coalesce(invoice_date, '') IN ('', 'null')"""
-
-COMPACTED_SHARDS = f"""
-    SELECT shard, count(*) AS pushes, count(DISTINCT customer_id) AS customers,
-           min(push_id) AS first_id, max(push_id) AS last_id,
-           ceil(count(*) / 1000000)::BIGINT AS files_after
-    FROM ({ARCHIVED_PUSHES}) GROUP BY shard"""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import name_list
-from tillflow.operators.categories import category_mapping
 from tillflow.plans import line_reports, maintenance, serving, training, training_sets
 from tillflow.queries.inputs import categories, feed, load
 from tillflow.schemas import FEATURES
@@ -110,16 +109,6 @@ def incremental_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_all_quarters(raw, mapping, scratch_folder(spark, "quarters")).read()
 
 
-def recategorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose stored features change once the category file's corrections apply."""
-    raw, entries = load(spark, data_dir, "invoice_lines"), load(spark, data_dir, "category_entries")
-    old, new = category_mapping(entries, with_corrections=False), category_mapping(entries)
-    output = scratch_folder(spark, "recategorize")
-    stored = training.publish_current_features(raw, old, f"{output}/features")
-    changes = maintenance.recategorize(raw, old, new, stored, f"{output}/changes")
-    return changes.read().select("customer_id", "change_kind", "old_line_count", *FEATURES)
-
-
 def month_end_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's features at each month end, with quiet customers carried forward."""
     path = scratch_folder(spark, "snapshots")

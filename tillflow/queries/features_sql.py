@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the feature queries return."""
 
-from tillflow.queries.lines_sql import CATEGORY_MAPPING, MISSING, category_mapping, ledger
+from tillflow.queries.lines_sql import CATEGORY_MAPPING, MISSING, ledger
 from tillflow.schemas import CATEGORIES, FEATURES
 
 FEATURE_LIST = ", ".join(FEATURES)
@@ -29,12 +29,10 @@ def _running_features(row_id: str, order: str) -> str:
     WINDOW w AS (PARTITION BY customer_id ORDER BY {order})"""
 
 
-def training_history(
-    source: str = "invoice_lines", order: str = "line_id", mapping: str = CATEGORY_MAPPING
-) -> str:
+def training_history(source: str = "invoice_lines", order: str = "line_id") -> str:
     """The training history of the raw lines in ``source``, taken in ``order``."""
     return f"""
-    WITH {ledger(source, order, mapping)},
+    WITH {ledger(source, order)},
     entries AS (
         SELECT *, arrived_at AS feature_ts, unit_price::DECIMAL(38, 4) * bought AS amount
         FROM ledger WHERE is_open AND category IS NOT NULL)
@@ -103,17 +101,6 @@ QUARTERLY_FEATURES = f"""
     QUALIFY row_number() OVER (
         PARTITION BY customer_id ORDER BY last_quarter DESC, line_id DESC) = 1"""
 
-RECATEGORIZED_CUSTOMERS = f"""
-    WITH affected AS (
-        WITH {ledger()}
-        SELECT customer_id, count(o.category) AS old_line_count
-        FROM ledger l LEFT JOIN ({category_mapping("ASC")}) o USING (lookup_key) WHERE is_open
-        GROUP BY customer_id HAVING bool_or(o.category IS DISTINCT FROM l.category))
-    SELECT customer_id,
-           CASE WHEN line_id IS NULL THEN 'delete' WHEN old_line_count = 0 THEN 'insert'
-                ELSE 'update' END AS change_kind, old_line_count, {FEATURE_LIST}
-    FROM affected LEFT JOIN ({CURRENT_FEATURES}) USING (customer_id)"""
-
 MONTH_END_SNAPSHOTS = f"""
     WITH closing AS (
         SELECT *, date_trunc('month', feature_ts AT TIME ZONE 'UTC')::DATE AS active,

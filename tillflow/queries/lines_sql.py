@@ -9,26 +9,18 @@ SLASHED_DATE = r"""
     CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?')
          THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') AT TIME ZONE 'UTC' END"""
 
-
-def category_mapping(winner: str = "DESC") -> str:
-    """The lookup table, where the first entry in the given direction wins."""
-    return rf"""
+CATEGORY_MAPPING = rf"""
     SELECT {TRIMMED} AS lookup_key, entry_no, e.category AS category_text,
            CASE WHEN regexp_full_match(e.category, '[+-]?\d+')
                 THEN try_cast(e.category AS INTEGER) END AS category
     FROM category_entries e WHERE description IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY {TRIMMED} ORDER BY entry_no {winner}) = 1"""
-
-
-CATEGORY_MAPPING = category_mapping()
+    QUALIFY row_number() OVER (PARTITION BY {TRIMMED} ORDER BY entry_no DESC) = 1"""
 
 
-def ledger(
-    source: str = "invoice_lines", order: str = "line_id", mapping: str = CATEGORY_MAPPING
-) -> str:
+def ledger(source: str = "invoice_lines", order: str = "line_id") -> str:
     """Common table expressions from raw lines through ``clean`` and ``positions`` to ``ledger``."""
     return rf"""
-    mapping AS ({mapping}),
+    mapping AS ({CATEGORY_MAPPING}),
     typed AS (
         SELECT * REPLACE (
             regexp_replace(invoice_no, '^C', '') AS invoice_no,

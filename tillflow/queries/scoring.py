@@ -154,7 +154,8 @@ def _pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_scoring(spark: SparkSession, data_dir: str, start: Callable, model_name: str) -> str:
     model = streams.RegisteredModel(spark, load(spark, data_dir, "segment_centres"), model_name)
     output = scratch_folder(spark, "scoring")
-    store = Table(spark, f"{output}/store").replace(latest_pushes(_pushes(spark, data_dir)))
+    store = Table(spark, f"{output}/store", keys=["customer_id"])
+    store.replace(latest_pushes(_pushes(spark, data_dir)))
     job = partial(start, store=store.path, model=model, output=output)
     replay(job, feed(spark, data_dir, "live_lines"))
     return output

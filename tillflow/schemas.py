@@ -63,6 +63,9 @@ RAW_LINE_BODY = record(
     country=STRING,
 )
 RAW_LINES = StructType([*record(line_id=LONG, shard=INT, arrived_at=TIMESTAMP), *RAW_LINE_BODY])
+INGESTED_LINES = StructType(
+    [*record(file_path=STRING, record_no=LONG, modified_at=TIMESTAMP), *RAW_LINE_BODY]
+)
 
 LIVE_LINE_BODY = record(
     invoice_no=LONG,

@@ -81,3 +81,17 @@ def compact_archive(
         archive.sparkSession, path, partition_by=[folder_column], rows_per_file=rows_per_file
     )
     return table.replace(files.sortWithinPartitions(folder_column, order).drop("_row"), verify)
+
+
+def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per shard, what a compacted archive of pushes holds, and its file counts then and now."""
+    files = F.count_distinct("_metadata.file_path")
+    content = after.groupBy("shard").agg(
+        F.expr("count(*) AS pushes"),
+        F.expr("count(DISTINCT customer_id) AS customers"),
+        F.expr("min(push_id) AS first_id"),
+        F.expr("max(push_id) AS last_id"),
+        files.alias("files_after"),
+    )
+    earlier = before.groupBy("shard").agg(files.alias("files_before"))
+    return content.join(earlier, "shard").selectExpr("* EXCEPT (files_after)", "files_after")

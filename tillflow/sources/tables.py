@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.expressions import name_list
 from tillflow.operators.joins import fits_broadcast, might_match
 from tillflow.operators.running import latest
+from tillflow.operators.skew import estimated_bytes
 from tillflow.sources.files import Folder
 
 _MARKERS = "_commits"
@@ -168,6 +169,13 @@ class Table:
         self._written_here.add(commit)
 
     def _read(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._merge(commits, matching)
+        if _DELETED in rows.columns:
+            rows = rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED)
+        return rows
+
+    def _merge(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the commits; of each key the one that counts, even if it is a deletion."""
         marker = json.loads(self._markers.read_text(commits[-1].name))
         schema, keys = StructType.fromJson(marker["schema"]), marker["keys"]
         rows = self._scan(commits, schema)
@@ -175,9 +183,7 @@ class Table:
             rows = might_match(rows, matching, keys)
         if keys and len(commits) > 1:
             rows = latest(rows, keys, [*marker["newest_by"], "commit"])
-        if _DELETED in schema.names:
-            rows = rows.where(f"{_DELETED} IS NOT TRUE")
-        return rows.selectExpr(*[name_list([name]) for name in schema.names if name != _DELETED])
+        return rows.selectExpr(*[name_list([name]) for name in schema.names])
 
     def _scan(self, commits: list[_Commit], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
@@ -185,13 +191,18 @@ class Table:
         return reader.option("basePath", self.path).parquet(*folders)
 
     def _compact(self) -> None:
-        """Rewrite the live rows as one commit.
+        """Merge the upserts into one, or into the base if they have grown to a quarter of it.
 
         What that supersedes stays until the next compaction, for running readers and retries.
         Only folders that this object wrote are ever removed.
         """
-        expired = self._written_here.difference(_live(self._log()))
-        self.replace(self.read())
+        base, *upserts = _live(self._log())
+        expired = self._written_here - {base, *upserts}
+        changes = self._merge(upserts)
+        if 4 * estimated_bytes(changes) < estimated_bytes(self._merge([base])):
+            self._commit(changes, "merged", None)
+        else:
+            self.replace(self.read())
         for commit in expired:
             Folder(self.spark, self.path).remove(commit.folder)
         self._written_here -= expired
@@ -212,6 +223,7 @@ def read_table(
 
 
 def _live(log: list[_Commit]) -> list[_Commit]:
-    """The last full commit and all after it."""
-    start = max((i for i, commit in enumerate(log) if commit.kind == "full"), default=0)
-    return log[start:]
+    """The base, which is the last full commit or else the first, and the changes on top of it."""
+    last = {commit.kind: i for i, commit in enumerate(log)}
+    base = last.get("full", 0)
+    return log[base : base + 1] + log[max(base + 1, last.get("merged", 0)) :]
