@@ -98,6 +98,7 @@ def test_a_few_changes_are_compacted_without_rewriting_a_large_base(spark, outpu
         table.upsert(pairs(("a", step)))
     assert content(read_table(spark, output)) == expected | {"a": 2}
     assert not list(Path(output).glob("*.full.*"))
+    assert table.superseded() and not any(path.endswith(".base") for path in table.superseded())
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, output, pairs):

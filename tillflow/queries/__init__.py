@@ -1,4 +1,4 @@
-"""Ready-made runs of every job over a folder of Parquet tables.
+"""Ready-made runs of the jobs over a folder of Parquet tables.
 
 Each query takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write do so in a fresh
 folder under ``spark.checkpoint.dir``, and streaming jobs get their table replayed with a restart

@@ -129,11 +129,14 @@ class Table:
         return self._read([commit for commit in self._log() if commit.label == label])
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
+        """The folders that new readers no longer need, for a retention policy to expire.
+
+        Running readers and a retry of the last step may still use the most recent of them.
+        """
         log = self._log()
-        present = set(Folder(self.spark, self.path).names())
-        outdated = [commit.folder for commit in log[: len(log) - len(_live(log))]]
-        return [f"{self.path}/{folder}" for folder in outdated if folder in present]
+        outdated = {commit.folder for commit in set(log) - set(_live(log))}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name in outdated]
 
     def _log(self) -> list[_Commit]:
         if self._writer_log is not None:
