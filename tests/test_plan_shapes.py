@@ -60,7 +60,7 @@ def test_no_cross_join_no_python_and_no_unchecked_broadcast(spark, small_data, c
 def test_distances_are_not_fused_into_one_generated_method(spark, small_data, capsys):
     pushes = inputs.load(spark, small_data, "feature_pushes")
     plan = plan_of(inputs.segment_model(spark, small_data).predict(pushes), capsys)
-    [distances] = [line for line in plan.splitlines() if "POWER" in line]
+    [distances] = [line for line in plan.splitlines() if "AS _squares" in line]
     assert not re.search(r"\*\(\d+\) Project", distances)
 
 
