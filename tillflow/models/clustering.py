@@ -18,6 +18,7 @@ from tillflow.functions.expressions import name_list
 from tillflow.functions.model_io import all_finite, feature_vector
 from tillflow.models.segments import Centre, SegmentModel, model_registry
 from tillflow.operators.scoring import latest_pushes
+from tillflow.operators.skew import gather
 from tillflow.schemas import MODEL_INPUTS, SEGMENT_COUNT
 from tillflow.session import cached
 from tillflow.sources.tables import Table
@@ -96,7 +97,7 @@ def refresh_model(pushes: DataFrame, model: SegmentModel, output: str, name: str
     """
     spark = pushes.sparkSession
     with cached(customer_points(pushes).select(*MODEL_INPUTS)) as points:
-        refined = refine(points, model)
+        refined = refine(gather(points), model)
         refined.save(model_registry(spark, f"{output}/models"), name)
         fit = (
             refined.assign(points, distance="squared_distance")
@@ -117,7 +118,7 @@ def train_model(
     """
     spark = pushes.sparkSession
     with cached(customer_points(pushes)) as points:
-        model = learn(points, start)
+        model = learn(gather(points), start)
         model.save(model_registry(spark, f"{output}/models"), name)
         centres = model.to_frame(spark).selectExpr(
             "segment", f"array({name_list(MODEL_INPUTS)}) AS centre"

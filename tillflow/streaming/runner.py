@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.session import cached
+from tillflow.session import cached, runs_on_one_machine
 
 Step = Callable[[DataFrame, str], object]
 
@@ -39,7 +39,11 @@ def start(
     arrived so far and stops.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _STARTING, _defaults(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        # Every partition has a state store of its own, so one machine is better off with few.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, _defaults(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
 
