@@ -11,19 +11,25 @@ from datetime import datetime, timezone
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import warc
+from tillflow.llm.decontamination import with_leaks
 from tillflow.llm.exact_dedup import exact_duplicates, without_blanks
+from tillflow.llm.jaccard import similarity_classes
+from tillflow.llm.line_dedup import remove_shared_blocks
 from tillflow.llm.mixing import mix_sources, repeating_weights
+from tillflow.llm.subwords import SubwordModel
 from tillflow.llm.token_counts import token_count
 from tillflow.llm.token_store import read_token_store, write_token_store
+from tillflow.llm.toxicity import fit_toxicity, toxicity_score
 from tillflow.operators.skew import spread
 from tillflow.queries.inputs import load
 from tillflow.session import scratch_folder
 
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
+TOXIC_FROM = 0.3
 CONTEXT_TOKENS = 2048
 
 
@@ -33,6 +39,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.drop("fingerprint")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it shares with an earlier one."""
+    return remove_shared_blocks(load(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the held-out ones."""
+    scored = _texts(spark, data_dir).select(
+        "doc_id",
+        is_held_out("doc_id").alias("held_out"),
+        toxicity_score("text", toxicity_model(spark, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
+    """A model of the stored labels, but for those that are held out."""
+    labels = load(spark, data_dir, "labels").where(~is_held_out("doc_id"))
+    return fit_toxicity(load(spark, data_dir, "documents"), labels)
+
+
+def is_held_out(id_column: str) -> Column:
+    """Whether a row is in the fixed quarter that models are tested on and never trained on."""
+    return F.crc32(F.col(id_column).cast("string")) % 4 == 2
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each record from the bytes that the archive gives back."""
     path = scratch_folder(spark, "web-archive")
@@ -68,12 +100,26 @@ def export_and_describe(documents: DataFrame) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes benchmark items, and which, where and how closely."""
+    searched = with_leaks(
+        load(spark, data_dir, "documents").select("doc_id", "text"),
+        load(spark, data_dir, "benchmark"),
+    )
+    return searched.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "leaks")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the texts that equal it but for white space stays."""
     digest = F.sha2(without_blanks("text"), 256).alias("text_sha256")
     return exact_duplicates(load(spark, data_dir, "documents"), carry=[digest])
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents whose four-word shingles overlap by 85% or more."""
+    return similarity_classes(load(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     counted = _texts(spark, data_dir).select(
