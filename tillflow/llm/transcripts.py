@@ -52,7 +52,7 @@ class TranscriptModel(NamedTuple):
         """The role and content of each turn on the likeliest path."""
         lines = transcript.split("\n")
         numbers, features, marker_ends = _features(lines)
-        path = _viterbi(self.transitions, self.emissions[features].sum(axis=1))
+        path = viterbi(self.transitions, self.emissions[features].sum(axis=1))
         openings = [at for at, state in enumerate(path) if state % 2 == 0]
         ends = [numbers[at] for at in openings[1:]] + [len(lines)]
         return [
@@ -165,16 +165,20 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 
 def _emissions(counts: np.ndarray) -> np.ndarray:
-    """Each state's counts, smoothed towards those of all states that open, or that go on, like it."""
+    """How often opening or continuing lines show a value, times how much it favours each role.
+
+    A value that was never seen, such as a new speaker's name, favours none.
+    """
     tables = []
-    for table in np.split(counts, _FEATURE_STARTS[1:-1]):
-        alike = np.tile(table.reshape(len(table), -1, 2).sum(axis=1), len(ROLES)) + 1 / len(table)
-        smoothed = table + alike / alike.sum(axis=0) * (1 + table.sum(axis=0) / 1000)
-        tables.append(np.log(smoothed / smoothed.sum(axis=0)))
-    return np.concatenate(tables)
+    for table in np.split(counts.reshape(len(counts), len(ROLES), 2), _FEATURE_STARTS[1:-1]):
+        by_value = table.sum(axis=1, keepdims=True)
+        role_shares = (table.sum(axis=0) + 1) / (by_value.sum(axis=0) + len(ROLES))
+        favour = (table / role_shares + 1) / (by_value + 1)
+        tables.append(np.log((by_value + 0.01) / (by_value + 0.01).sum(axis=0) * favour))
+    return np.concatenate(tables).reshape(counts.shape)
 
 
-def _viterbi(transitions: np.ndarray, evidence: np.ndarray) -> list[int]:
+def viterbi(transitions: np.ndarray, evidence: np.ndarray) -> list[int]:
     """The likeliest states of lines whose log-likelihood in each state is ``evidence``."""
     if not len(evidence):
         return []
