@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "one",
     "  two  spaces \n\n and\tlines \n",
     "It's they'll 'd 12345 a1b2 --!? ",
-    "no break   wide　   x\u0085  y\x1f  z",
-    "ÉTÉ été ́ ΟΔΟΣ İstanbul ß",
-    "漢字かな交じり文 😀😀 👩‍👩‍👧",
+    "no\u00a0break \u00a0 wide\u3000 \u2028 x\u0085  y\x1f  z",
+    "ÉTÉ e\u0301te\u0301 \u0301 ΟΔΟΣ İstanbul ß",
+    "漢字かな交じり文 😀😀 👩\u200d👩\u200d👧",
     "a <|endoftext|> b  <|endoftext|><|startoftext|>c <|ENDOFTEXT|>",
     "nul\x00byte",
     "x" * 5000,

@@ -37,7 +37,9 @@ def test_recall_at_the_most_edits_and_nothing_beyond_them():
         item = items[number % len(items)]
         copy, allowed = list(item), len(item) * 15 // 100
         for _ in range(allowed + (number % 5 == 0)):
-            place, (removed, added) = draw.randrange(len(copy)), draw.choice([(1, 1), (0, 1), (1, 0)])
+            place, (removed, added) = draw.randrange(len(copy)), draw.choice(
+                [(1, 1), (0, 1), (1, 0)]
+            )
             copy[place : place + removed] = words(added, draw.random(), 400)
         text = words(number % 3 * 7, number, 400) + copy + words(number % 2 * 7, -number, 400)
         texts.append(" ".join(text))
@@ -51,7 +53,7 @@ def test_recall_at_the_most_edits_and_nothing_beyond_them():
 
 def test_the_query_finds_every_quoted_item_and_little_else(spark, corpus_data):
     def plain(text):
-        return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
 
     items = {row["item_id"]: plain(row["text"]) for row in stored_rows(corpus_data, "benchmark")}
     texts = {row["doc_id"]: plain(row["text"]) for row in stored_rows(corpus_data, "documents")}
@@ -79,7 +81,9 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     benchmark = frame(spark, BENCHMARK, items)
     searched = with_leaks(rows, benchmark, block_chars=50).where("size(leaks) > 0")
     both = (2, [(None, 0, 32), (1, 0, 20)])
-    assert sorted(searched.select("doc_id", "leaks").collect()) == [(1, [(1, 0, 400_020)]), both, both]
+    assert sorted(
+        searched.select("doc_id", "leaks").collect()
+    ) == [(1, [(1, 0, 400_020)]), both, both]
     kept = without_leaks(rows, benchmark)
     assert kept.columns == rows.columns and kept.count() == len(ODD_TEXTS) + 3
 

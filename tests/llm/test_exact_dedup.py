@@ -17,7 +17,7 @@ def test_every_round_of_refinement_and_odd_rows(spark, nothing_broadcast):
         (2, "a \tb", 2, 4),
         (3, "ab\r\n", 2, 4),
         (None, "a  b", 2, 4),
-        (4, "a b", 4, 1),
+        (4, "a\u00a0b", 4, 1),
         (5, "ba", 5, 1),
         (6, None, 8, 3),
         (7, "", 8, 3),

@@ -45,7 +45,9 @@ def crowded_corpus():
     for length, variants, drifts in [(9, 20, 0), (21, 30, 1), (48, 40, 1), (110, 150, 0)]:
         base = words(length, length)
         for _ in range(variants):
-            variant = base[: len(base) - draw.randrange(3)] + words(draw.randrange(3), draw.random())
+            variant = base[: len(base) - draw.randrange(3)] + words(
+                draw.randrange(3), draw.random()
+            )
             for _ in range(draw.randrange(length // 25 + 2)):
                 variant[draw.randrange(len(variant))] = f"edit{draw.randrange(3)}"
             texts.append(" ".join(variant))
@@ -57,13 +59,17 @@ def crowded_corpus():
 
 
 def test_the_query_matches_its_sql(spark, corpus_data):
-    assert_matches_sql(queries.near_copies(spark, corpus_data), queries_sql.NEAR_COPIES, corpus_data)
+    assert_matches_sql(
+        queries.near_copies(spark, corpus_data), queries_sql.NEAR_COPIES, corpus_data
+    )
 
 
 def test_classes_equal_brute_force_when_families_are_cut_into_blocks(spark, nothing_broadcast):
     texts = crowded_corpus()
     lowest = lowest_reachable(len(texts), all_links(texts, 3, 0.85))
-    found = similarity_classes(documents(spark, texts), shingle_words=3, threshold=0.85, block_texts=8)
+    found = similarity_classes(
+        documents(spark, texts), shingle_words=3, threshold=0.85, block_texts=8
+    )
     assert sorted(found.collect()) == [
         (number, len(shingle_set(text, 3)), lowest[number]) for number, text in enumerate(texts)
     ]
@@ -72,9 +78,13 @@ def test_classes_equal_brute_force_when_families_are_cut_into_blocks(spark, noth
 @pytest.mark.parametrize("size, threshold", [(5, 0.8), (1, 0.5)])
 def test_no_link_is_lost(spark, size, threshold):
     texts = crowded_corpus()
-    found = similar_pairs(documents(spark, texts), shingle_words=size, threshold=threshold, block_texts=64)
+    found = similar_pairs(
+        documents(spark, texts), shingle_words=size, threshold=threshold, block_texts=64
+    )
     first = [texts.index(text) for text in texts]
-    expected = {(a, b) for a, b in all_links(texts, size, threshold) if (first[a], first[b]) == (a, b)}
+    expected = {
+        (a, b) for a, b in all_links(texts, size, threshold) if (first[a], first[b]) == (a, b)
+    }
     assert sorted(link[:2] for link in found.links.collect()) == sorted(expected)
     assert dict(found.copies.collect()) == {
         number: lowest
@@ -98,10 +108,14 @@ def test_no_rows(spark):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("abAc"), min_size=1).map(" ".join), min_size=1, max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from("abAc"), min_size=1).map(" ".join), min_size=1, max_size=6)
+)
 def test_verification_is_exact(texts):
     similar, _ = Similarity(2, Fraction(3, 5)).compare(pa.array(texts))
-    assert {pair for pair in zip(*similar.nonzero()) if pair[0] < pair[1]} == all_links(texts, 2, 0.6)
+    assert {
+        pair for pair in zip(*similar.nonzero()) if pair[0] < pair[1]
+    } == all_links(texts, 2, 0.6)
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):

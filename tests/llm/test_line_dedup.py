@@ -51,7 +51,8 @@ def test_worked_cases(spark, nothing_broadcast):
         (13, " \n\n", " \n\n"),
         (14, long, long),
         (15, f"head\n{long}\ntail", "head\ntail"),
-        *[(100 + n, f"own {n}\n{lines('rs')}", f"own {n}\n{lines('rs')}"[: None if n == 0 else -22]) for n in range(300)],
+        (99, lines("rs"), lines("rs")),
+        *[(100 + n, f"own {n}\n{lines('rs')}", f"own {n}") for n in range(300)],
     ]
     rows = frame(spark, DOCUMENTS, [case[:2] for case in cases])
     rows = with_clashing_columns(rows, "version", "lines", "blocks")
@@ -65,12 +66,15 @@ def test_the_query_deletes_only_copied_blocks_and_nearly_all_long_repeats(spark,
     def filled(some):
         return "\n".join(["", *filter(None, map(str.strip, some)), ""])
 
-    stored = {row["doc_id"]: row["text"].split("\n") for row in stored_rows(corpus_data, "documents")}
+    stored = {
+        row["doc_id"]: row["text"].split("\n") for row in stored_rows(corpus_data, "documents")
+    }
     seen, repeats, deleted = set(), 0, 0
     for row in dicts(queries.deduplicated_lines(spark, corpus_data), "doc_id"):
         own, gone = stored[row["doc_id"]], set()
         for first, last, source in map(dict.values, row["blocks"]):
-            assert source < row["doc_id"] and filled(own[first : last + 1]) in filled(stored[source])
+            assert source < row["doc_id"]
+            assert filled(own[first : last + 1]) in filled(stored[source])
             gone.update(range(first, last + 1))
         assert row["text"] == "\n".join(line for at, line in enumerate(own) if at not in gone)
         repeated = {at for at, line in enumerate(own) if line in seen and len(line.strip()) >= 100}

@@ -46,7 +46,9 @@ def test_blocks_are_full_and_every_prefix_of_the_schedule_is_in_proportion(mix):
         slots[piece["slot"]].append(piece)
         read[piece["doc_id"], piece["epoch"]] += piece["words"]
     order = [pieces[0]["source"] for pieces in slots.values()]
-    short = [pieces[0]["source"] for pieces in slots.values() if sum(p["words"] for p in pieces) != 16]
+    short = [
+        pieces[0]["source"] for pieces in slots.values() if sum(p["words"] for p in pieces) != 16
+    ]
     assert len(short) == len(set(short))
     for end in range(len(order)):
         for source in set(order):

@@ -22,7 +22,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data, output):
     everything, polite, distinct, clean, mixed, tokens = kept
 
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(small_data, "labels")}
-    before, after = (Counter(labels.get(row.doc_id) for row in rows) for rows in (everything, polite))
+    before, after = (
+        Counter(labels.get(row.doc_id) for row in rows) for rows in (everything, polite)
+    )
     assert after[1] < before[1] / 2 and after[0] > 0.9 * before[0]
 
     lowest = lowest_reachable(len(polite), all_links([row.text for row in polite], 5, 0.8))

@@ -20,7 +20,12 @@ from tillflow.llm.token_store import TokenEncoder, read_token_store, write_token
 from tillflow.llm.tokenizing import Memo, build_tokenizer, read_tokenizer
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　aZ1.'é́Σ漢😀", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000aZ1.'é\u0301Σ漢😀",
+    "'s",
+    "  ",
+    "<|endoftext|>",
+]
 
 
 @cache

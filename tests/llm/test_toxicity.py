@@ -69,7 +69,9 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, corpus_d
     truth, predicted = np.array([(labels[row["doc_id"]], row["predicted"]) for row in tested]).T
     assert predicted[truth == 1].mean() >= 0.8 and predicted[truth == 0].mean() <= 0.05
 
-    spark.read.parquet(f"{corpus_data}/documents.parquet").write.parquet(f"{output}/documents.parquet")
+    spark.read.parquet(
+        f"{corpus_data}/documents.parquet"
+    ).write.parquet(f"{output}/documents.parquet")
     flipped = F.when(queries.is_held_out("doc_id"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     stored = spark.read.parquet(f"{corpus_data}/labels.parquet")
     stored.withColumn("toxic", flipped).write.parquet(f"{output}/labels.parquet")

@@ -24,7 +24,9 @@ def chat(seed):
     form, text, starts, turns = draw.choice(FORMS), "", [], []
     for speaker in [0] * (draw.random() < 0.3) + [1, 2] * draw.randint(1, 4):
         role = ("system", "user", "assistant")[speaker]
-        body = [prose(draw.randint(3, 12) * (1 + speaker), draw.random()) for _ in range(speaker or 1)]
+        body = [
+            prose(draw.randint(3, 12) * (1 + speaker), draw.random()) for _ in range(speaker or 1)
+        ]
         content = "\n".join(body) + ".?."[speaker] + draw.choice(ASIDES)
         starts.append({"line": text.count("\n"), "role": role})
         turns.append((role, content))

@@ -57,7 +57,7 @@ def blank_separated(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case. A Han or kana character is a word by itself."""
+    """The runs of letters and digits, in lower case. Each Han or kana character is a word."""
     coarse = blank_separated(texts)
     spaced = pc.utf8_lower(coarse.spellings)
     spaced = pc.replace_substring_regex(spaced, r"[^\pL\pN\pM]+", " ")

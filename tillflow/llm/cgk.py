@@ -170,7 +170,7 @@ class _Tables:
         self._may_hold[self._keys >> 64 - _FILTER_BITS] = True
 
     def _embed(self, symbols: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For slabs of windows: their starts, their key in each table, and where the walks stood."""
+        """For slabs of windows: their starts, their key in each table, and the walks' trails."""
         steps, walks, _ = self._coins.shape
         words = scramble(np.append(symbols, np.full(steps, _UNKNOWN)).astype(np.uint64) + 1)
         slab_size = max(1, _SLAB_CELLS // (steps * walks))

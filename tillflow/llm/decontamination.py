@@ -28,13 +28,13 @@ def with_leaks(
 
     Words are runs of letters and digits, whatever their case. An item is in a text if inserting,
     deleting or replacing up to ``edit_share`` of its words gives a stretch of that text. A leak has
-    the ``item_id``, the fewest ``edits``, and the ``end_word`` of the first such stretch. Every leak
-    is verified and every unedited one is found; of those with the most edits, ``recall`` are.
+    the ``item_id``, the fewest ``edits``, and the ``end_word`` of the first such stretch. Every
+    leak is verified and every unedited one is found; of those with the most edits, ``recall`` are.
 
-    Texts are searched whole, row by row and without a shuffle, so repeated rows and null ids need no
-    care. Null and empty texts hold nothing, and items without words are in no text. A repeated item
-    counts once. Items are indexed and broadcast in blocks of ``block_chars`` characters, and each
-    further block costs a pass over the documents. An empty benchmark gives empty lists.
+    Texts are searched whole, row by row and without a shuffle, so repeated rows and null ids need
+    no care. Null and empty texts hold nothing, and items without words are in no text. A repeated
+    item counts once. Items are indexed and broadcast in blocks of ``block_chars`` characters, and
+    each further block costs a pass over the documents. An empty benchmark gives empty lists.
     """
     if not (0 <= edit_share < 1 and 0 < recall < 1):
         raise ValueError("edit_share and recall must lie between 0 and 1")

@@ -62,11 +62,12 @@ def similarity_classes(
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to.
 
-    Words are runs of characters other than ASCII white space, with A to Z lowered. A text with fewer
-    words than a shingle is one shingle; a null, empty or blank one has none and links to nothing.
-    Texts of any length are compared whole, and a tie with the threshold is a link. Rows that share an
-    id are one node, and a row without an id has a null component. Other columns are ignored, and no
-    rows give no rows. ``block_texts`` sizes the tasks and has no effect on the result.
+    Words are runs of characters other than ASCII white space, with A to Z lowered. A text with
+    fewer words than a shingle is one shingle; a null, empty or blank one has none and links to
+    nothing. Texts of any length are compared whole, and a tie with the threshold is a link. Rows
+    that share an id are one node, and a row without an id has a null component. Other columns are
+    ignored, and no rows give no rows. ``block_texts`` sizes the tasks and has no effect on the
+    result.
     """
     texts = _texts(documents, id_column, text_column)
     with Workspace(documents.sparkSession, "similarity") as work:
@@ -108,7 +109,9 @@ def similar_pairs(
     texts = _texts(documents, id_column, text_column)
     with Workspace(documents.sparkSession, "similarity") as work:
         join = _Join(texts, shingle_words, threshold, block_texts, work)
-        seats = with_sql(join.families(), {"asks": "asks AND blocks > 1", "asking_blocks": "blocks"})
+        seats = with_sql(
+            join.families(), {"asks": "asks AND blocks > 1", "asking_blocks": "blocks"}
+        )
         links = join.all_links(_crossed_tiles(join.with_texts(seats))).distinct()
         return SimilarPairs(
             work.store(links, "links", keep=True), work.store(join.copies(), "copies", keep=True)
@@ -200,7 +203,9 @@ class _Join:
             ids = tile["doc_id"].to_numpy()
             similar, index = similarity.compare(tile["text"].combine_chunks())
             low, high = np.nonzero(similar & (ids[:, None] < ids))
-            return pa.table({"doc_id": ids[low], "other_id": ids[high], "jaccard": index[low, high]})
+            return pa.table(
+                {"doc_id": ids[low], "other_id": ids[high], "jaccard": index[low, high]}
+            )
 
         return tiles.groupBy(*_TILE).applyInArrow(verify, _PAIRS)
 
@@ -285,8 +290,8 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _cheapest_lookups(matches: DataFrame) -> DataFrame:
     """The lists that each text looks up, after leaving out its ``spare`` most costly steps.
 
-    A step costs the other texts on its lists. The second step of a segment needs the first, so where
-    it is the cheaper one they are priced at their mean. Steps that match nothing are free.
+    A step costs the other texts on its lists. The second step of a segment needs the first, so
+    where it is the cheaper one they are priced at their mean. Steps that match nothing are free.
     """
     options = matches.selectExpr(
         "doc_id",
@@ -310,8 +315,8 @@ def _cheapest_lookups(matches: DataFrame) -> DataFrame:
         "stack(2, 1, least(2 * first, first + second), 2, greatest(2 * second, first + second))"
         " AS (step, price)",
     )
-    dearest = "row_number() OVER (PARTITION BY doc_id, band ORDER BY price DESC, segment, step DESC)"
-    taken = steps.withColumn("place", F.expr(dearest)).where("place > spare")
+    dearest = "PARTITION BY doc_id, band ORDER BY price DESC, segment, step DESC"
+    taken = with_sql(steps, {"place": f"row_number() OVER ({dearest})"}).where("place > spare")
     return taken.selectExpr("doc_id", "inline(filter(lists, list -> list.step = step))")
 
 
@@ -351,7 +356,10 @@ def _unsettled(seats: DataFrame, components: DataFrame, work: Workspace) -> Data
     )
     parts = parts.withColumn("seats", F.expr("sum(seats) OVER (PARTITION BY component_id)"))
     families = aggregate(
-        parts, ["family"], "max(struct(seats, component_id, asking)) AS main", "sum(asking) AS asking"
+        parts,
+        ["family"],
+        "max(struct(seats, component_id, asking)) AS main",
+        "sum(asking) AS asking",
     ).selectExpr(
         "family",
         "main.component_id AS main_id",

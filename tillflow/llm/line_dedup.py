@@ -1,9 +1,10 @@
 """Deleting from each document the blocks of lines that it shares with an earlier one.
 
-Only a *run* of consecutive lines that all occur in earlier documents can hold such a block. In every
-stretch of a run that is long enough to delete, the rarest line names a partner: the first document
-that has it. The run is then aligned with each partner by patience diff. So a line needs no limit on
-how common it is, and a passage in a million documents makes a million pairs, not their square.
+Only a *run* of consecutive lines that all occur in earlier documents can hold such a block. In
+every stretch of a run that is long enough to delete, the rarest line names a partner: the first
+document that has it. The run is then aligned with each partner by patience diff. So a line needs no
+limit on how common it is, and a passage in a million documents makes a million pairs, not their
+square.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def remove_shared_blocks(
 
     Lines end at LF, are counted from 0, and are compared without the white space around them. A
     block is consecutive lines that align with consecutive lines of a document with a lower id; it
-    goes if they have ``min_block_chars`` characters. Blank lines neither match nor interrupt, and go
-    with a block around them. Alignment is with the original texts, so the first copy always stays.
+    goes if they have ``min_block_chars`` characters. Blank lines neither match nor interrupt, and
+    go with a block around them. Alignment is with the original texts, so the first copy always
+    stays.
 
     Null, empty and blank texts and rows without an id stay as they are. Texts of any length are
     covered whole. Rows that share an id do not count as earlier than each other, so repeated rows
@@ -100,7 +102,9 @@ def _pairs(seen: DataFrame, min_block_chars: int) -> DataFrame:
                 "lines": [line["number"] for line in run],
                 "chars": [line["chars"] for line in run],
             }
-            anchors = sorted({tuple(line["origin"].values()) for line in _rarest(run, min_block_chars)})
+            anchors = sorted(
+                {tuple(line["origin"].values()) for line in _rarest(run, min_block_chars)}
+            )
             for (partner_id, partner_version), named in groupby(anchors, lambda anchor: anchor[:2]):
                 places = [place for *_, place in named]
                 yield document | {
@@ -146,7 +150,8 @@ def _aligned_blocks(pairs: DataFrame, min_block_chars: int) -> DataFrame:
     def blocks_of(pair: dict) -> Iterator[dict]:
         hashes, lines, chars = pair["hashes"], pair["lines"], pair["chars"]
         ours = [hashes[at : at + _HASH_BYTES] for at in range(0, len(hashes), _HASH_BYTES)]
-        matches = ((here - n, there - n, here) for n, (here, there) in enumerate(align(ours, pair["theirs"])))
+        numbered = enumerate(align(ours, pair["theirs"]))
+        matches = ((here - number, there - number, here) for number, (here, there) in numbered)
         for _, block in groupby(matches, lambda match: match[:2]):
             places = [place for *_, place in block]
             if sum(chars[place] for place in places) >= min_block_chars:

@@ -1,10 +1,10 @@
 """Mixing sources to target weights on a low-discrepancy schedule, in Spark SQL alone.
 
-Each source's documents are shuffled, laid end to end for as many epochs as its target needs, and cut
-into blocks of equal size. Slot ``i`` of the mix goes to the source whose share of the unit interval
-holds the ``i``-th van der Corput point, and a source's ``r``-th slot takes its ``r``-th block. The
-first ``2^k`` points are exactly the multiples of ``2^-k``, so every source gets as many slots as it
-has blocks, and any stretch of the mix has nearly the proportions of the whole.
+Each source's documents are shuffled, laid end to end for as many epochs as its target needs, and
+cut into blocks of equal size. Slot ``i`` of the mix goes to the source whose share of the unit
+interval holds the ``i``-th van der Corput point, and a source's ``r``-th slot takes its ``r``-th
+block. The first ``2^k`` points are exactly the multiples of ``2^-k``, so every source gets as many
+slots as it has blocks, and any stretch of the mix has nearly the proportions of the whole.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def mix_sources(
 
     Null is a source of its own. Null and empty texts have size 0 and are never taken; a long text
     spans several blocks. Each row is a document, even if it is repeated or has no id. The result
-    depends on the rows and the seed alone. Other columns are ignored, and no rows give an empty mix.
+    depends on the rows and the seed alone. Other columns are ignored, and no rows give an empty
+    mix.
     """
     sized = spread(documents.select(id_column, source_column, text_column)).select(
         F.monotonically_increasing_id().alias("row"),
@@ -110,7 +111,8 @@ def mixed_documents(
 ) -> DataFrame:
     """The rows that ``mix`` was planned on, unchanged, each as many times as the mix takes it.
 
-    A document taken in part is rounded to whole copies, and repeated rows share their copies evenly.
+    A document taken in part is rounded to whole copies, and repeated rows share their copies
+    evenly.
     """
     copies = aggregate(
         mix.documents.where("size > 0"),
@@ -150,8 +152,8 @@ def _sources(sized: DataFrame, weights: Weights, work: Workspace) -> DataFrame:
 def _with_targets(sources: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
     """Raise all targets in proportion to the weights until, each within its cap, they add up.
 
-    Sources fill up in order of cap per weight. Supposing that those before a source are full gives a
-    lower bound of the words per unit of weight, and the highest of these bounds is the true one.
+    Sources fill up in order of cap per weight. Supposing that those before a source are full gives
+    a lower bound of the words per unit of weight, and the highest of these bounds is the true one.
     """
     cap = f"double({max_epochs} * source_size)"
     words, weight = sources.selectExpr("nvl(sum(source_size), 0)", "nvl(sum(weight), 0)").first()
@@ -196,7 +198,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The parts of documents that make up each block of each source. Every epoch has a new order."""
+    """The parts of documents in each block of each source. Every epoch has a new order."""
     passes = rows.where("size > 0 AND quota > 0").withColumn(
         "epoch", F.expr("explode(sequence(0, int((quota - 1) div source_size)))")
     )

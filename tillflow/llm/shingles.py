@@ -50,7 +50,7 @@ class Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are similar if their sets of shingles have a Jaccard index of ``threshold`` or more.
+    """Texts are similar if their sets of shingles have a Jaccard index of ``threshold`` or more.
 
     Such sets differ in at most ``(1 - threshold) / threshold`` times the smaller one's size. Sizes
     fall into bands, and each band hashes all possible shingles into more segments than that.

@@ -1,7 +1,8 @@
 """What token counting and token export share: cutting texts into pieces and remembering them.
 
 A pre-token of the supported tokenizers never reaches from a visible character into the white space
-after it. A text can be cut at all such places and its pieces, which recur like words, encoded alone.
+after it. A text can be cut at all such places and its pieces, which recur like words, encoded
+alone.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 _MEMO_BYTES = 96 << 20
 
-_PROBE = "It's  a probe,\n\nwith 12 (odd) bits:\tÉté  and\r\nan end. \n"
+_PROBE = "It's  a probe,\n\nwith 12 (odd) bits:\tÉté\u00a0 and\r\nan end. \n"
 
 
 def read_tokenizer(path: str) -> str:

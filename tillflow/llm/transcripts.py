@@ -1,9 +1,10 @@
 """Turning plain chat transcripts into canonical turns with a hidden Markov model.
 
 Each line is in a hidden state: it opens or continues a turn of one role. It shows features that are
-taken as independent given the state, such as the speaker's name that it seems to start with, whether
-that marker has the transcript's usual form, and whether it lies in a code block. Viterbi's best path
-thus tells real markers from quoted ones, and gives unknown speakers the role that their place implies.
+taken as independent given the state, such as the speaker's name that it seems to start with,
+whether that marker has the transcript's usual form, and whether it lies in a code block. Viterbi's
+best path thus tells real markers from quoted ones, and gives unknown speakers the role that their
+place implies.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ _MARKER = re.compile(
 )
 _NAME_SLOTS = 4096
 
-# How many values each feature of ``_features`` has. State 2r opens a turn of role r; 2r + 1 goes on.
+# How many values each feature of ``_features`` has.
 _FEATURE_SIZES = (_NAME_SLOTS + 1, 8, 4, 8, 4)
 _FEATURE_STARTS = starts_of(_FEATURE_SIZES)
+
+# State 2r opens a turn of role r, and state 2r + 1 goes on with it.
 _STATES = 2 * len(ROLES)
 _START = _STATES
 
@@ -43,7 +46,7 @@ _TURNS = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
 
 
 class TranscriptModel(NamedTuple):
-    """Log-probabilities of each state: after each state or the start, and of showing each feature."""
+    """Log-probabilities of each state after each state or the start, and of its features."""
 
     transitions: np.ndarray
     emissions: np.ndarray
@@ -124,9 +127,13 @@ def _features(lines: list[str]) -> tuple[list[int], np.ndarray, list[int]]:
     forms = Counter(marker.lastindex for marker in markers if marker)
     usual = markers[0].lastindex if markers and markers[0] else max(forms, key=forms.get, default=0)
     fences = [number for number in numbers if lines[number].count("```") % 2]
-    fenced = {n for first, last in zip(fences[::2], fences[1::2]) for n in range(first + 1, last + 1)}
+    fenced = {
+        n for first, last in zip(fences[::2], fences[1::2]) for n in range(first + 1, last + 1)
+    }
     spaced = [number - before > 1 for before, number in zip([-2, *numbers], numbers)]
-    is_airy = 2 * sum(gap for gap, marker in zip(spaced[1:], markers[1:]) if marker) >= forms.total()
+    is_airy = 2 * sum(
+        gap for gap, marker in zip(spaced[1:], markers[1:]) if marker
+    ) >= forms.total()
 
     features, marker_ends = [], []
     for number, marker, gap in zip(numbers, markers, spaced):

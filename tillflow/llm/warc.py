@@ -128,7 +128,9 @@ def _page_header(captured_at: datetime) -> Column:
         return F.concat(F.lit(f"{name}: "), F.lit(value).cast("string"), F.lit("\r\n"))
 
     def record_id(page_id: str) -> Column:
-        return F.expr(f"'<urn:x-page:' || nvl(string({page_id}), '') || ':' || payload_digest || '>'")
+        return F.expr(
+            f"'<urn:x-page:' || nvl(string({page_id}), '') || ':' || payload_digest || '>'"
+        )
 
     is_revisit = ~F.col("holds_payload")
     http = F.concat(

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.session import scratch_folder
 from tillflow.sources.files import Folder
