@@ -78,6 +78,21 @@ def test_protobuf_encoding_is_exact(spark):
     assert [row[0] for row in encoded.collect()] == [protobuf_message(*row) for row in rows]
 
 
+def test_protobuf_decodes_every_type(spark):
+    payloads = [protobuf_message(*row) for row in [*EXTREMES, ("x", 1, at(-0.001), 1.0, 1)]]
+    again = decoded(spark, lambda messages: protobuf.decode(messages, EVERY_TYPE), [*payloads, b""])
+    assert again.pop() == ("ok", "", 0, None, 0, 0)
+    assert [protobuf_message(*row[1:]) for row in again] == payloads
+
+
+@pytest.mark.parametrize("value", [2**31, -(2**31) - 1, None])
+def test_avro_refuses_what_its_int_cannot_hold(spark, value):
+    rows = frame(spark, "small long", [(2**31 - 1,), (value,)])
+    assert [row[0] for row in rows.select(avro.fits(record(small=INT))).collect()] == [True, False]
+    with pytest.raises(Exception, match="small is null or out of range"):
+        rows.select(avro.encode(record(small=INT))).collect()
+
+
 def test_protobuf_tolerates_newer_schemas_but_not_damage(spark):
     start, one, two = FRAME + b"\0", protobuf_field(1, "é"), protobuf_field(2, "b")
     unknown = protobuf_field(9, -1) + protobuf_field(300, 1.5) + protobuf_field(10, "later")
@@ -94,6 +109,11 @@ def test_protobuf_tolerates_newer_schemas_but_not_damage(spark):
         start + one[:-1],
         start + b"\x0a\1\xff",
         start + b"\0\0",
+        start + b"\x0a\1\xff" + one,
+        start + b"\x0e",
+        start + group[:-1],
+        start + group[-1:],
+        start + group[:-1] + varint(12 * 8 + 4),
     ]
     check_decoding(spark, lambda messages: protobuf.decode(messages, TWO_TEXTS, 263), good, bad)
 

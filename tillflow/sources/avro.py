@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillflow.schemas import INT
 from tillflow.sources import wire
 from tillflow.sources.messages import with_outcome
 
@@ -22,12 +23,25 @@ _STORAGE = {
 }
 
 
+def fits(schema: StructType) -> Column:
+    """Whether a row can be encoded: no field is null, and no ``int`` field exceeds 32 bits."""
+    values = [f"try_cast(`{field.name}` AS {field.dataType.simpleString()})" for field in schema]
+    return F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
+
+
 def encode(schema: StructType, schema_id: int | None = None) -> Column:
-    """The columns of ``schema`` as one record, framed if there is an id; null if any is null."""
+    """The columns of ``schema`` as one record, framed if there is an id.
+
+    A row that ``fits`` rejects fails the job.
+    """
     frame = wire.schema_frame(schema_id)
 
     @F.arrow_udf("binary")
     def to_avro(*columns: pa.Array) -> pa.Array:
+        for field, column in zip(schema, columns):
+            numbers = wire.integers(column) if field.dataType == INT else np.zeros(0)
+            if column.null_count or (numbers != numbers.astype(np.int32)).any():
+                raise ValueError(f"the Avro field {field.name} is null or out of range")
         return wire.joined(frame, *map(_write, columns))
 
     return to_avro(*[F.expr(_storage(field)[1].format(f"`{field.name}`")) for field in schema])

@@ -6,6 +6,8 @@ projection per field. These helpers work column by column in NumPy and never loo
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -59,9 +61,20 @@ class Reader:
         self._position, self._end = bounds[:-1], bounds[1:]
         self._advance(len(frame))
 
-    def varints(self) -> np.ndarray:
-        """The next varint, as an unsigned 64-bit number."""
-        numbers, unfinished = np.zeros(len(self.sound), np.uint64), self.sound.copy()
+    def has_more(self) -> np.ndarray:
+        """Which payloads are sound and not read to their end."""
+        return self.sound & (self._position < self._end)
+
+    def narrowed(self, chosen: np.ndarray) -> Reader:
+        """A reader that goes on in the chosen payloads only."""
+        rest = copy.copy(self)
+        rest.sound, rest._end = self.sound[chosen], self._end[chosen]
+        rest._position = self._position[chosen]
+        return rest
+
+    def varints(self, where: np.ndarray | bool = True) -> np.ndarray:
+        """The next varint, as an unsigned 64-bit number; 0 except ``where`` one is to be read."""
+        numbers, unfinished = np.zeros(len(self.sound), np.uint64), self.sound & where
         for shift in _SHIFTS:
             if not unfinished.any():
                 break
