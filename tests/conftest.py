@@ -1,8 +1,11 @@
+import os
+
 import pytest
 
 from tests.support import data_folder, settings
 from tillflow.operators.skew import HEAVY_KEY_SETTING
 from tillflow.session import build_session
+from tillflow.sources.keyed import BUCKET_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +40,14 @@ def medium_data():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data():
+    """Tables with nulls and repeated rows."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    return data_folder("odd")
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
@@ -44,8 +55,9 @@ def output(tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes tiny inputs take the paths of huge ones: keys are sliced and nothing is broadcast."""
-    with settings(spark, {HEAVY_KEY_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Makes tiny inputs take the paths of huge ones: slices, buckets and no broadcasts."""
+    limits = {HEAVY_KEY_SETTING: 2, BUCKET_BYTES_SETTING: 8000}
+    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
-from tests.support import at, frame
+import pyarrow.parquet as pq
+
+from tests.support import arrow_table, at, frame
+from tillflow import schemas
 from tillflow.operators.categories import category_mapping
-from tillflow.schemas import AMOUNT_FEATURES
+from tillflow.schemas import AMOUNT_FEATURES, INT, LONG, STRING, TIMESTAMP
 
 CATEGORY_TEXTS = {"MUG": "3", "LAMP": "4", "CRÈME POT": "00", "KITE": "7", "RUG": "nan"}
 CATEGORIES = {"MUG": 3, "LAMP": 4, "CRÈME POT": 0, "KITE": 7, "RUG": None}
@@ -14,6 +18,34 @@ CATEGORIES = {"MUG": 3, "LAMP": 4, "CRÈME POT": 0, "KITE": 7, "RUG": None}
 _CUSTOMERS = ["heavy"] * 8 + ["a", "b", "c", "d", " a", "NULL", None, "", "null"]
 _DESCRIPTIONS = [*CATEGORIES, "MUG", "LAMP", "MUG ", "\tLAMP", "mug", " ", None, "", "null"]
 
+_SCHEMAS = {
+    "invoice_lines": schemas.RAW_LINES,
+    "live_lines": schemas.LIVE_LINES,
+    "scoring_log": schemas.SCORING_LOG,
+    "feature_pushes": schemas.FEATURE_PUSHES,
+    "topic_records": schemas.TOPIC_RECORDS,
+    "category_entries": schemas.CATEGORY_ENTRIES,
+    "segment_centres": schemas.SEGMENT_CENTRES,
+    "churn_labels": schemas.record(
+        label_id=LONG, customer_id=STRING, labelled_at=TIMESTAMP, churn=INT
+    ),
+}
+
+# Two models that look at the mean amount alone. Two centres of the candidate are equal.
+_CENTRES = [
+    (name, segment, mean, 0, 0, 0, 0, 0)
+    for name, means in {"current": (0, 10, 20), "candidate": (0, 30, 30)}.items()
+    for segment, mean in enumerate(means, 1)
+]
+
+
+def write_tables(folder: Path, **tables: list) -> str:
+    """A folder of tables for the queries. Those not given are empty, but for two models."""
+    for name, schema in _SCHEMAS.items():
+        rows = ({"segment_centres": _CENTRES} | tables).get(name, [])
+        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
+    return str(folder)
+
 
 def mapping(spark, texts=CATEGORY_TEXTS):
     entries = [(number, *entry) for number, entry in enumerate(texts.items())]

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -30,8 +33,12 @@ def at(epoch_ms: float) -> datetime:
 def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
     """A DataFrame from tuples or from dicts, whose absent fields are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: StructType, rows: list) -> pa.Table:
     dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(dicts, to_arrow_schema(schema))
 
 
 def dicts(rows: DataFrame, *order: str) -> list[dict]:

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import settings
+from tillflow.operators import running
 from tillflow.operators.skew import HEAVY_KEY_SETTING
 from tillflow.plans.training import current_training_features, training_history
 from tillflow.queries import inputs, lines, monitoring, scoring, search
+from tillflow.session import stored
 
 
 def plan_of(rows, capsys):
@@ -28,12 +31,24 @@ def test_the_three_training_windows_share_one_shuffle(training_inputs, capsys):
     assert "Python" not in plan
 
 
-def test_with_a_heavy_customer_every_window_is_bounded_by_slices(spark, training_inputs, capsys):
+def test_a_heavy_customer_is_sliced_without_doubling_the_plan(
+    spark, training_inputs, capsys, monkeypatch
+):
+    plans = []
+
+    def watched(rows, purpose):
+        plans.append(plan_of(rows, capsys))
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(running, "stored", watched)
+    raw, mapping = training_inputs
+    raw = raw.withColumn("customer_id", F.expr("if(hash(line_id) % 3 = 0, 'heavy', customer_id)"))
     with settings(spark, {HEAVY_KEY_SETTING: 100}):
-        raw = training_inputs[0].selectExpr("* EXCEPT (customer_id)", "string(shard) customer_id")
-        plan = plan_of(training_history(raw.where("shard < 2"), training_inputs[1]), capsys)
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("_slice" in window for window in windows)
+        plans.append(plan_of(training_history(raw, mapping), capsys))
+    steps = [line for plan in plans for line in plan.splitlines()]
+    assert sum("FileScan" in step and "invoice_lines" in step for step in steps) == 2
+    windows = [step.rpartition("], [")[0] for step in steps if "Window [" in step]
+    assert len(windows) == 9 and sum("_slice" not in window for window in windows) == 3
 
 
 def test_current_features_sort_only_for_the_positions(training_inputs, capsys):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, dicts, frame, settings
-from tillflow.operators.joins import asof_join, lookup, might_match
+from tillflow.operators.joins import asof_join, lookup
 from tillflow.operators.running import Fold, closing_rows, latest, row_numbers, running
 from tillflow.operators.skew import HEAVY_KEY_SETTING, SLICE, Layout, plan_layout
 
@@ -117,11 +117,18 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     )
 
 
-def test_might_match_keeps_every_match_and_little_else(spark):
-    rows = spark.range(200_000).selectExpr("nullif(id % 7, 0) AS a", "string(id div 7) AS b", "id")
-    wanted = rows.where("id % 4 = 0")
-    kept = might_match(rows, wanted, ["a", "b"])
-    assert kept.where("id % 4 = 0").count() == 50_000 and kept.count() < 50_100
+def test_each_heavy_key_gets_lanes_for_its_own_size(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 40000, 0, 1) AS key", "id")
+    with settings(spark, {HEAVY_KEY_SETTING: 1000}):
+        layout = plan_layout(rows, ["key"], ["id"])
+    lanes = dict(rows.select("key", layout.lanes()).distinct().collect())
+    assert 1 < lanes[1] < lanes[0] and sum(lanes.values()) <= layout.slices
+
+
+def test_a_row_without_a_place_in_the_order_is_an_error(spark, any_size):
+    rows = spark.range(40).selectExpr("1 AS key", "nullif(id, 7) AS n")
+    with pytest.raises(Exception, match="whose n is null"):
+        row_numbers(rows, "number", plan_layout(rows, ["key"], ["n"])).collect()
 
 
 def test_asof_join_equals_searching_all_history(spark, any_size):

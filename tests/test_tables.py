@@ -3,8 +3,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, settings
 from tillflow.session import scratch_folder
+from tillflow.sources.files import Folder
+from tillflow.sources.keyed import BUCKET_BYTES_SETTING, KeyedTable
 from tillflow.sources.tables import Table, read_table
 
 
@@ -22,10 +24,9 @@ def content(rows):
 def test_replace_hides_but_does_not_delete_the_old_version(spark, output, pairs):
     Table(spark, output).replace(pairs(("a", 1)))
     old = read_table(spark, output)
-    table = Table(spark, output).replace(pairs(("b", 2)))
+    Table(spark, output).replace(pairs(("b", 2)))
     assert content(read_table(spark, output)) == {"b": 2}
     assert content(old) == {"a": 1}
-    assert content(spark.read.parquet(*table.superseded())) == {"a": 1}
 
 
 def test_a_failed_or_vetoed_write_stays_invisible(spark, output, pairs):
@@ -55,7 +56,7 @@ def test_a_label_is_appended_once_across_writers(spark, output, pairs):
 
 
 def test_upserts_update_delete_and_keep_earlier_states(spark, any_size, output, pairs):
-    table = Table(spark, output, keys=["key"])
+    table = KeyedTable(spark, output, ["key"])
     assert table.before("one") is None
     table.upsert(pairs(("a", 1), ("b", 2), (None, 3)), "one")
     table.upsert(pairs(("a", 0), (None, 4), ("c", 5)), "two", delete=F.expr("value = 0"))
@@ -64,45 +65,56 @@ def test_upserts_update_delete_and_keep_earlier_states(spark, any_size, output,
     assert content(table.before("three", matching=pairs((None, 0))))[None] == 4
 
 
-def test_a_large_table_reads_only_the_matching_keys(spark, as_if_huge, output, pairs):
-    table = Table(spark, output, keys=["key"]).upsert(pairs(("a", 1), ("b", 2)))
-    assert content(table.read(matching=pairs(("a", 0), ("a", 0)))) == {"a": 1}
+def test_ten_keys_read_and_rewrite_a_small_part_of_a_large_table(spark, output):
+    everything = spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    ten = everything.where("value < 10").withColumn("value", F.lit(-1))
+    with settings(spark, {BUCKET_BYTES_SETTING: 10_000}):
+        table = KeyedTable(spark, output, ["key"]).upsert(everything, "load")
+        files = set(table.read().inputFiles())
+        wanted = read_table(spark, output, matching=ten)
+        assert len(files) >= 100 and len(wanted.inputFiles()) <= 10
+        assert content(ten).keys() <= content(wanted).keys() and wanted.count() < 2000
+        table.upsert(ten, "step")
+    assert len(files - set(table.read().inputFiles())) <= 10
+    assert content(table.read()) == content(everything) | content(ten)
+    assert content(table.written_by("step")) == content(ten)
+
+
+def test_opening_a_table_costs_little_after_many_commits(spark, output, pairs, monkeypatch):
+    table = Table(spark, output)
+    for _ in range(200):
+        table.adopt(None, pairs().schema)
+    table.append(pairs(("a", 1)), "x").append(pairs(("b", 2)), "y")
+    probes, has = [], Folder.has
+    monkeypatch.setattr(
+        Folder, "has", lambda folder, name: probes.append(name) or has(folder, name)
+    )
+    rows = read_table(spark, output)
+    assert content(rows) == {"a": 1, "b": 2} and len(probes) <= 20
+    assert "(1 paths)" in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_newest_by_beats_the_order_of_writing(spark, output, pairs):
-    table = Table(spark, output, keys=["key"], newest_by=["value"])
+    table = KeyedTable(spark, output, ["key"], newest_by=["value"])
     table.upsert(pairs(("a", 9))).upsert(pairs(("a", 1)))
     assert content(read_table(spark, output)) == {"a": 9}
 
 
-def test_compaction_keeps_rows_and_labels_and_removes_only_its_own_files(spark, output, pairs):
-    Table(spark, output, keys=["key"]).upsert(pairs(("old", 0), ("gone", 0)), "earlier-run")
-    table = Table(spark, output, keys=["key"], compact_after=2)
-    table.upsert(pairs(("gone", 0)), "deletion", delete=F.lit(True))
-    for step in range(5):
-        table.upsert(pairs(("a", step)), f"step-{step}")
-        assert content(table.before(f"step-{step}")).get("a", -1) == step - 1
-    table.upsert(pairs(("a", 0)), "step-0")
+def test_old_labels_are_remembered_and_only_own_old_buckets_are_removed(spark, output, pairs):
+    first = KeyedTable(spark, output, ["key"]).upsert(pairs(("old", 0)), "earlier-run").read()
+    table, files = KeyedTable(spark, output, ["key"]), []
+    for step in range(10):
+        files.append(table.upsert(pairs(("a", step)), f"step-{step}").read().inputFiles()[0])
+    KeyedTable(spark, output, ["key"]).upsert(pairs(("a", 0)), "step-0")
 
-    assert content(read_table(spark, output)) == {"old": 0, "a": 4}
-    assert list(Path(output).glob("*.earlier-run")) and not list(Path(output).glob("*.step-0"))
-
-
-def test_a_few_changes_are_compacted_without_rewriting_a_large_base(spark, output, pairs):
-    base = spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
-    table = Table(spark, output, keys=["key"], compact_after=2).upsert(base, "base")
-    expected = content(base)
-    gone, _ = expected.popitem()
-    table.upsert(pairs((gone, 0)), delete=F.lit(True))
-    for step in range(3):
-        table.upsert(pairs(("a", step)))
-    assert content(read_table(spark, output)) == expected | {"a": 2}
-    assert not list(Path(output).glob("*.full.*"))
-    assert table.superseded() and not any(path.endswith(".base") for path in table.superseded())
+    assert content(read_table(spark, output)) == {"old": 0, "a": 9}
+    assert content(table.before("step-5")) == {"old": 0, "a": 4}
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [False] + [True] * 9
+    assert content(first) == {"old": 0}
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, output, pairs):
-    rows = Table(spark, output, partition_by=["key"]).replace(pairs()).read()
+    rows = Table(spark, output).replace(pairs(), partitionBy="key").read()
     assert rows.dtypes == pairs().dtypes and rows.isEmpty()
 
 
@@ -112,8 +124,8 @@ def test_plain_parquet_can_be_read_too(spark, output, pairs):
 
 
 def test_misuse_is_refused(spark, output, pairs):
-    with pytest.raises(ValueError, match="needs keys"):
-        Table(spark, output).upsert(pairs())
+    with pytest.raises(ValueError, match="no stream"):
+        KeyedTable(spark, f"{output}/keyed", ["key"]).upsert(pairs()).read_stream()
     with pytest.raises(ValueError, match="label"):
         Table(spark, output).append(pairs(), "../elsewhere")
 

@@ -28,22 +28,36 @@ def category_mapping(entries: DataFrame) -> DataFrame:
 
 
 def with_training_category(
-    lines: DataFrame, mapping: DataFrame, row_id: Sequence[str], name: str = "category"
+    lines: DataFrame,
+    mapping: DataFrame,
+    row_id: Sequence[str],
+    name: str = "category",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the category of the trimmed description; null if the mapping has no usable one."""
-    return _with_category(lines, mapping, lookup_key("description"), row_id, name)
+    return _with_category(lines, mapping, lookup_key("description"), row_id, name, like)
 
 
 def with_serving_category(
-    lines: DataFrame, mapping: DataFrame, row_id: Sequence[str], name: str = "category"
+    lines: DataFrame,
+    mapping: DataFrame,
+    row_id: Sequence[str],
+    name: str = "category",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the category of the description exactly as it is written; 0 if there is none."""
-    found = _with_category(lines, mapping, F.col("description"), row_id, name)
+    found = _with_category(lines, mapping, F.col("description"), row_id, name, like)
     return found.fillna({name: 0})
 
 
 def _with_category(
-    lines: DataFrame, mapping: DataFrame, key: Column, row_id: Sequence[str], name: str
+    lines: DataFrame,
+    mapping: DataFrame,
+    key: Column,
+    row_id: Sequence[str],
+    name: str,
+    like: DataFrame | None,
 ) -> DataFrame:
     table = mapping.selectExpr("lookup_key AS _key", f"category AS `{name}`")
-    return lookup(lines.withColumn("_key", key), table, "_key", row_id).drop("_key")
+    like = None if like is None else like.withColumn("_key", key)
+    return lookup(lines.withColumn("_key", key), table, "_key", row_id, like=like).drop("_key")

@@ -60,12 +60,17 @@ def accepted(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NULL").drop("reason", "raw_line")
 
 
+def rejection() -> Column:
+    """What the quarantine keeps of a line, or null if there is no ``reason`` against it."""
+    description = F.coalesce("raw_line.description", "description").alias("description")
+    details = F.struct("reason", "customer_id", "stock_code", description, "raw_line")
+    return F.when(F.col("reason").isNotNull(), details)
+
+
 def rejected(lines: DataFrame, identity: Sequence[str] = ("line_id",)) -> DataFrame:
     """Quarantine records for the lines that have a ``reason`` against them."""
-    description = F.coalesce("raw_line.description", "description").alias("description")
-    return lines.where("reason IS NOT NULL").select(
-        *identity, "reason", "customer_id", "stock_code", description, "raw_line"
-    )
+    marked = lines.where("reason IS NOT NULL").withColumn("rejection", rejection())
+    return marked.select(*identity, "rejection.*")
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

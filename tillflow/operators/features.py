@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillflow.functions.expressions import aggregate, with_sql
-from tillflow.operators.running import Fold, closing_rows, running
+from tillflow.operators.running import Fold, closing_rows, latest, running
 from tillflow.operators.skew import Layout
 from tillflow.schemas import CATEGORIES
 
@@ -46,7 +46,7 @@ _CATEGORY_FEATURES = {
 
 
 class CustomerState(NamedTuple):
-    """What earlier runs left: totals per customer, and ``canceled`` per customer and article."""
+    """What earlier runs left: totals per customer, and ``canceled`` of articles that had any."""
 
     totals: DataFrame | None = None
     cancellations: DataFrame | None = None
@@ -77,18 +77,20 @@ def running_totals(
         if before is not None:
             before = before.withColumnRenamed("canceled", "canceled_before")
         previous = {"canceled_before": Fold("last", "canceled", before=True)}
-        entries = running(entries, previous, layout, CUSTOMER_ARTICLE, before, "ends_article")
+        entries = running(entries, previous, layout, CUSTOMER_ARTICLE, before)
         change = "canceled - coalesce(canceled_before, 0)"
     folds = {**_TOTALS, "quantity_canceled": Fold("sum", change), **(extra or {})}
     return running(entries, folds, layout, CUSTOMER, start.totals, "ends_customer")
 
 
 def closing_state(totals: DataFrame, layout: Layout, extra: Sequence[str] = ()) -> CustomerState:
-    """Where ``running_totals`` left the customers and articles that it saw."""
+    """Where ``running_totals`` left the customers that it saw, and the articles that it changed."""
     columns = ["invoice_date", "feature_ts", *_TOTALS, "quantity_canceled", *extra]
     cancellations = None
     if "canceled" in totals.columns:
-        cancellations = closing_rows(totals, "ends_article", layout, CUSTOMER_ARTICLE, ["canceled"])
+        changes = totals.where("canceled != coalesce(canceled_before, 0)")
+        changes = changes.select(*CUSTOMER_ARTICLE, *layout.order, "canceled")
+        cancellations = latest(changes, CUSTOMER_ARTICLE, layout.order).drop(*layout.order)
     return CustomerState(
         closing_rows(totals, "ends_customer", layout, CUSTOMER, columns), cancellations
     )

@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import aggregate, name_list
+from tillflow.functions.expressions import name_list
 from tillflow.operators.running import Fold, latest, running
 from tillflow.operators.skew import estimated_bytes, plan_layout
 
-# Two million words pass about one stray row in a hundred when they hold ten million keys.
-_FILTER_WORD_BITS = 21
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -22,38 +19,30 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``key``, as an inner, left, semi or anti join.
 
     A small table is broadcast. Otherwise the rows of each heavy key are dealt out by ``row_id``
-    over several tasks, and only the table rows of those keys are copied to all of them.
+    over several tasks, and only the table rows of those keys are copied to all of them. Where
+    ``rows`` is costly to compute, the heavy keys can be measured on cheaper rows ``like`` it.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    layout = plan_layout(rows, [key], row_id)
+    layout = plan_layout(rows if like is None else like, [key], row_id)
     if not layout.is_split:
         return rows.join(table, key, how)
-    lanes = F.when(layout.is_hot(), layout.slices).otherwise(1)
+    lanes = layout.lanes()
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*row_id), lanes))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
-def might_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose keys occur in ``others``, and a few more. ``rows`` is not shuffled.
-
-    The keys of ``others`` are folded into a Bloom filter of a fixed number of 64-bit words, which
-    is safe to broadcast however many keys there are. Null keys match each other.
-    """
-    digest = f"xxhash64({name_list(keys)})"
-    word = f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(4))
-    words = aggregate(others, [F.expr(f"{word} AS _word")], f"bit_or({bits}) AS _bits")
-    present = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(words), present, "left_semi")
-
-
 def asof_join(
     events: DataFrame,
     history: DataFrame,

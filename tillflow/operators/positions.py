@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import name_list, with_sql
+from tillflow.functions.expressions import aggregate, name_list, with_sql
 from tillflow.operators.running import Fold, closing_rows, running
 from tillflow.operators.skew import Layout
 
@@ -57,3 +57,31 @@ def final_positions(lines: DataFrame) -> DataFrame:
         F.expr(f"sum({_CANCELED}) AS canceled"),
         F.expr("max(line_id) AS last_line_id"),
     )
+
+
+def position_totals(lines: DataFrame, kept: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``position_state`` as a plain aggregation of a stream, which Spark keeps in its state store.
+
+    An earlier micro-batch comes first, whatever the order of its lines says.
+    """
+    arrival = F.struct(F.current_timestamp().alias("batch_time"), *order)
+    return aggregate(
+        lines.where("quantity IS NOT NULL").withColumn("_arrival", arrival),
+        ITEM,
+        f"min_by(struct({name_list(kept)}), _arrival) AS first_line",
+        f"sum({_BOUGHT}) AS bought",
+        f"sum({_CANCELED}) AS canceled",
+    )
+
+
+def positions_before(lines: DataFrame, after: DataFrame, base: DataFrame | None) -> DataFrame:
+    """Where the items of ``lines`` started, given their ``position_totals`` with those lines.
+
+    ``base`` is the ``position_state`` of whatever preceded the stream.
+    """
+    undone = lines.selectExpr(*ITEM, f"-{_BOUGHT} AS bought", f"-{_CANCELED} AS canceled")
+    parts = after.withColumn("era", F.lit(1)).unionByName(undone, allowMissingColumns=True)
+    if base is not None:
+        parts = parts.unionByName(base.withColumn("era", F.lit(0)), allowMissingColumns=True)
+    sums = ["sum(bought) AS bought", "sum(canceled) AS canceled"]
+    return aggregate(parts, ITEM, "min_by(first_line, era) AS first_line", *sums)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import name_list, with_sql
 from tillflow.operators.skew import SLICE, Layout
+from tillflow.session import stored
 
 
 class Fold(NamedTuple):
@@ -40,12 +41,18 @@ def running(
     Each key or slice is led by an extra row that sums up all that came before it: the saved values
     and the earlier slices. So one ordinary window per slice gives exact results, and there is no
     join for a heavy key to skew. The result can go into the next call without another shuffle.
+    A row with a null in its order has no place, and fails the job.
     """
     keys = list(layout.keys if keys is None else keys)
     if not set(layout.keys) <= set(keys):
         raise ValueError(f"keys {keys} must include the layout's keys {list(layout.keys)}")
 
+    if layout.staged:
+        rows = stored(rows.drop(SLICE), "heavy-keys")
+    has_place = " AND ".join(f"{name_list([name])} IS NOT NULL" for name in layout.order)
+    unordered = f"raise_error('cannot order a row whose {' or '.join(layout.order)} is null')"
     inputs = {name: fold.value for name, fold in folds.items()}
+    inputs["_is_row"] = f"if({has_place}, true, {unordered})"
     is_distributed = SLICE in rows.columns
     sliced = rows if is_distributed else layout.with_slices(rows)
     values = with_sql(sliced if is_distributed else layout.distribute(sliced), inputs)
@@ -55,12 +62,12 @@ def running(
     if leaders is not None:
         values = values.unionByName(layout.distribute(leaders), allowMissingColumns=True)
 
-    # The extra rows have no position, so they sort first and are easy to drop afterwards.
+    # The extra rows have no position, so they sort first.
     window = _window(layout.group(keys), layout.order)
     windows = {name: _over(fold.how, name, window, fold.before) for name, fold in folds.items()}
     if mark_end is not None:
         windows[mark_end] = f"lead(false, 1, true) OVER ({window})"
-    return with_sql(values, windows).where(f"{name_list(layout.order[:1])} IS NOT NULL")
+    return with_sql(values, windows).where("_is_row").drop("_is_row")
 
 
 def closing_rows(

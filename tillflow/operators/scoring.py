@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillflow.functions.expressions import with_sql
 from tillflow.functions.times import convert_timestamp, wall_clock_millis
@@ -57,7 +57,9 @@ def zero_unknown_features(rows: DataFrame) -> DataFrame:
     return with_sql(rows, {name: f"coalesce({name}, 0)" for name in present})
 
 
-def prediction_rows(lines: DataFrame, store: DataFrame, model: Model) -> DataFrame:
+def prediction_rows(
+    lines: DataFrame, store: DataFrame, model: Model, *carried: str, clock: Column | None = None
+) -> DataFrame:
     """Every live line with its customer's stored features, its segment and the time of scoring."""
     scored = model.predict(join_latest_features(lines, store.select(*CUSTOMER, *STORED_FEATURES)))
     return scored.withColumn("invoice_date", convert_timestamp("invoice_date", "seconds")).select(
@@ -65,5 +67,6 @@ def prediction_rows(lines: DataFrame, store: DataFrame, model: Model) -> DataFra
         *LIVE_LINE_BODY.names,
         *STORED_FEATURES,
         "prediction",
-        wall_clock_millis().alias("prediction_ts"),
+        (wall_clock_millis() if clock is None else clock).alias("prediction_ts"),
+        *carried,
     )

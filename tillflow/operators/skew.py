@@ -8,8 +8,8 @@ chooses where the cuts fall: every row is processed, and any cuts give the same
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +39,18 @@ _LARGE_TASK_BYTES = 16 << 20
 class Layout:
     """How the rows of one input are spread over tasks.
 
-    ``order`` must be non-null and unique within ``keys``. ``hot_hashes`` identifies the heavy keys,
-    and ``cuts`` is a constant array of the positions at which their later slices begin.
+    ``order`` must be non-null and unique within ``keys``. ``hot_hashes`` gives for each heavy key's
+    hash how many slices it would fill, and ``cuts`` is a constant array of the positions at which
+    later slices begin. With ``staged``, each running aggregate first stores its input.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     partitions: int
-    hot_hashes: tuple[int, ...] = ()
+    hot_hashes: Mapping[int, int] = field(default_factory=dict)
     cuts: Column | None = None
     slices: int = 1
+    staged: bool = False
 
     @property
     def is_split(self) -> bool:
@@ -59,6 +61,22 @@ class Layout:
         """Whether a row belongs to a heavy key."""
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
 
+    def lanes(self) -> Column:
+        """Over how many tasks a row's key should be dealt out."""
+        pairs = ", ".join(f"{key}L, {count}" for key, count in self.hot_hashes.items())
+        return F.when(self.is_hot(), F.expr(f"map({pairs})[{_key_hash(self.keys)}]")).otherwise(1)
+
+    def apart(self, rows: DataFrame, flow: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+        """Run a chain of running aggregates on the ordinary and on the heavy keys, and unite them.
+
+        A sliced aggregate reads its input twice, so a chain of them would double its plan with each
+        link. This way ordinary keys share one shuffle, and only heavy ones are stored in between.
+        """
+        if not self.is_split:
+            return flow(rows, self)
+        ordinary = flow(rows.where(~self.is_hot()), Layout(self.keys, self.order, self.partitions))
+        return ordinary.unionByName(flow(rows.where(self.is_hot()), replace(self, staged=True)))
+
     def group(self, keys: Sequence[str]) -> list[str]:
         """The columns that identify one slice of one value of ``keys``."""
         return [*keys, SLICE] if self.is_split else list(keys)
@@ -112,7 +130,10 @@ def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> L
         .groupBy("key")
         .agg(F.collect_list("at").alias("at"))
         .where(f"size(at) > {stride * _SLICES_OF_A_HEAVY_KEY}")
-        .selectExpr("collect_list(key) AS keys", "sort_array(flatten(collect_list(at))) AS at")
+        .selectExpr(
+            f"collect_list(struct(key, size(at) div {stride})) AS keys",
+            "sort_array(flatten(collect_list(at))) AS at",
+        )
         .selectExpr("keys", f"filter(at, (position, i) -> i > 0 AND i % {stride} = 0) AS cuts")
         .selectExpr("keys", "to_json(cuts) AS cuts_json", "size(cuts) + 1 AS slices")
         .first()
@@ -120,7 +141,7 @@ def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> L
     if not hot.keys:
         return whole
     cuts = F.sort_array(F.from_json(F.lit(hot.cuts_json), f"array<{positions.dtypes[1][1]}>"))
-    return Layout(whole.keys, whole.order, partitions, tuple(hot.keys), cuts, hot.slices)
+    return Layout(whole.keys, whole.order, partitions, dict(hot.keys), cuts, hot.slices)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -22,6 +22,7 @@ from tillflow.plans.training import (
 )
 from tillflow.schemas import FEATURES
 from tillflow.session import cached, scratch_folder
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
 
 
@@ -42,7 +43,7 @@ def merge_quarter(raw: DataFrame, mapping: DataFrame, quarter: date, output: str
     if quarter.day != 1 or quarter.month % 3 != 1:
         raise ValueError(f"{quarter} is not the first day of a quarter")
     spark, label = raw.sparkSession, f"quarter-{quarter}"
-    features = Table(spark, f"{output}/features", keys=CUSTOMER)
+    features = KeyedTable(spark, f"{output}/features", CUSTOMER)
     if features.has(label):
         return features
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.session import concurrently
-from tillflow.sources.tables import Table
+from tillflow.sources.files import Folder
+from tillflow.sources.tables import Table, new_name
 
 # Receives the rows of a step and its label, and must have no effect when given a label again.
 Emit = Callable[[DataFrame, str], object]
@@ -17,7 +19,7 @@ class Outputs:
     """A job's result table ``<folder>/<name>`` and its ``<folder>/quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
+        self.spark, self._folder = spark, folder
         self.result = Table(spark, f"{folder}/{name}")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
@@ -28,6 +30,41 @@ class Outputs:
         )
         return self
 
+    def split(
+        self,
+        rows: DataFrame,
+        rejection: str,
+        identity: Sequence[str],
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> Outputs:
+        """Replace both tables in one pass over ``rows``.
+
+        A row with a ``rejection`` struct goes to the quarantine as its ``identity`` and that
+        struct's fields. ``check`` sees those rows and may raise to keep both tables as they were.
+        """
+        results, rejects = rows.drop(rejection), rows.select(*identity, f"{rejection}.*")
+        is_rejected = F.col(rejection).isNotNull()
+        fields = {
+            name: F.when(is_rejected, rows[rejection][name]).otherwise(
+                rows[name] if name in rows.columns else None
+            )
+            for name in rows.schema[rejection].dataType.names
+        }
+        own_name = f"draft-{new_name()}"
+        draft = f"{self._folder}/{own_name}"
+        both = rows.withColumns({**fields, rejection: is_rejected})
+        both.write.parquet(draft, partitionBy=rejection)
+        kept, set_aside = (
+            Folder(self.spark, f"{draft}/{rejection}={side}").create().address()
+            for side in ("false", "true")
+        )
+        if check is not None:
+            check(self.spark.read.schema(rejects.schema).parquet(set_aside))
+        self.quarantine.adopt(set_aside, rejects.schema)
+        self.result.adopt(kept, results.schema)
+        Folder(self.spark, self._folder).remove(own_name)
+        return self
+
     def append(self, rows: DataFrame, rejects: DataFrame, label: str) -> None:
         """Add to both tables, once per label."""
         concurrently(

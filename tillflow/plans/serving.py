@@ -19,11 +19,12 @@ from tillflow.operators.cleaning import drop_missing, lacks_any
 from tillflow.operators.features import CUSTOMER, CustomerState, closing_state, running_totals
 from tillflow.operators.positions import INVOICE_ITEM, running_positions
 from tillflow.operators.running import Fold
-from tillflow.operators.skew import plan_layout
+from tillflow.operators.skew import Layout, plan_layout
 from tillflow.plans.outputs import Emit
 from tillflow.plans.training import feature_rows, last_feature_rows
 from tillflow.schemas import LIVE_LINES, require_schema
 from tillflow.session import cached, concurrently
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
 
 EVENT_ORDER = ("event_id",)
@@ -34,7 +35,7 @@ def purchases(live: DataFrame) -> DataFrame:
     return drop_missing(live).where("quantity > 0")
 
 
-def serving_entries(live: DataFrame, mapping: DataFrame) -> DataFrame:
+def serving_entries(live: DataFrame, mapping: DataFrame, *carried: str) -> DataFrame:
     """Every live line; purchases get an ``amount`` and a ``category``, other lines nulls."""
     counts = ~lacks_any() & (F.col("quantity") > 0)
     return _with_times(with_serving_category(live, mapping, EVENT_ORDER)).select(
@@ -44,6 +45,7 @@ def serving_entries(live: DataFrame, mapping: DataFrame) -> DataFrame:
         "feature_ts",
         F.when(counts, line_amount("unit_price", "quantity") * 2).alias("amount"),
         F.when(counts, F.col("category")).alias("category"),
+        *carried,
     )
 
 
@@ -56,12 +58,15 @@ def serving_history(live: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def accumulated_history(live: DataFrame, mapping: DataFrame) -> DataFrame:
     """Serving features from running positions per invoice and article, without the doubling."""
-    layout = plan_layout(live, CUSTOMER, EVENT_ORDER)
-    kept = ("unit_price", "invoice_date")
-    positions = running_positions(drop_missing(live), layout, kept, INVOICE_ITEM).where("is_open")
-    entries = _with_times(with_serving_category(positions, mapping, EVENT_ORDER))
-    priced = entries.withColumn("amount", line_amount("unit_price", "bought"))
-    return feature_rows(running_totals(priced, layout), EVENT_ORDER)
+
+    def flow(lines: DataFrame, layout: Layout) -> DataFrame:
+        kept = ("unit_price", "invoice_date")
+        held = running_positions(drop_missing(lines), layout, kept, INVOICE_ITEM).where("is_open")
+        entries = _with_times(with_serving_category(held, mapping, EVENT_ORDER, like=lines))
+        priced = entries.withColumn("amount", line_amount("unit_price", "bought"))
+        return feature_rows(running_totals(priced, layout), EVENT_ORDER)
+
+    return plan_layout(live, CUSTOMER, EVENT_ORDER).apart(live, flow)
 
 
 def current_serving_features(live: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ class ServingFlow:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._totals = Table(spark, f"{output}/state/totals", keys=CUSTOMER)
+        self._totals = KeyedTable(spark, f"{output}/state/totals", CUSTOMER)
 
     def advance(self, live: DataFrame, mapping: DataFrame, label: str, emit: Emit) -> None:
         """Take in the next lines, and pass them to ``emit`` with their customers' running totals.
@@ -88,7 +93,7 @@ class ServingFlow:
         ``feature_event_id`` names the last purchase that a line's totals include.
         """
         layout = plan_layout(live, CUSTOMER, EVENT_ORDER)
-        entries = serving_entries(live, mapping)
+        entries = serving_entries(live, mapping, "shard")
         start = CustomerState(self._totals.before(label, matching=live))
         last_purchase = {"feature_event_id": Fold("max", "if(amount IS NULL, NULL, event_id)")}
         with cached(running_totals(entries, layout, start, last_purchase)) as totals:

@@ -7,10 +7,10 @@ was ever bought of it. So ``sum_amount`` is not revenue, and a full cancellation
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,57 +26,49 @@ from tillflow.operators.features import (
     running_totals,
     with_features,
 )
-from tillflow.operators.positions import ITEM, position_state, running_positions
+from tillflow.operators.positions import (
+    ITEM,
+    position_state,
+    position_totals,
+    positions_before,
+    running_positions,
+)
 from tillflow.operators.skew import SLICE, Layout, plan_layout, spread
 from tillflow.plans.outputs import Emit, Outputs
 from tillflow.schemas import FEATURES, RAW_LINE_BODY, RAW_LINES, require_schema
 from tillflow.session import cached, concurrently
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
 
 LINE_ORDER = ("line_id",)
 
 _ARRIVED_LINES = StructType([RAW_LINES["arrived_at"], *RAW_LINE_BODY])
 _FROM_FIRST_LINE = ("description", "unit_price", "invoice_date")
+_COUNTS = "is_open AND category IS NOT NULL"
 
 
-def line_positions(
-    raw: DataFrame,
-    layout: Layout,
-    kept: Sequence[str] = _FROM_FIRST_LINE,
-    start: DataFrame | None = None,
-) -> DataFrame:
-    """Every complete line with its position after it. Unparsable ones only carry a ``reason``."""
-    typed = cleaning.type_lines(spread(cleaning.drop_missing(raw)))
-    return running_positions(typed, layout, kept, start=start)
+def typed_lines(raw: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The complete lines, parsed. Unparsable ones only carry a ``reason``."""
+    complete = cleaning.drop_missing(raw.select(*order, *_ARRIVED_LINES.names))
+    return cleaning.type_lines(complete if raw.isStreaming else spread(complete))
 
 
-def training_ledger(
-    raw: DataFrame, mapping: DataFrame, layout: Layout, start: DataFrame | None = None
-) -> DataFrame:
+def line_positions(raw: DataFrame, layout: Layout, kept: Sequence[str]) -> DataFrame:
+    """The ``typed_lines``, each with its position after it."""
+    return running_positions(typed_lines(raw, layout.order), layout, kept)
+
+
+def training_ledger(raw: DataFrame, mapping: DataFrame, layout: Layout) -> DataFrame:
     """``line_positions`` with categories. An open position without one is ``uncategorized``."""
-    lines = raw.select(*layout.order, *_ARRIVED_LINES.names)
-    positions = line_positions(lines, layout, start=start).drop("invoice_no", "country")
-    ledger = with_training_category(positions, mapping, layout.order)
-    return ledger.withColumn(
-        "reason", F.expr("if(is_open AND category IS NULL, 'uncategorized', reason)")
-    )
+    return _ledger(typed_lines(raw, layout.order), mapping, layout, like=raw)
 
 
 def ledger_entries(ledger: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """The lines of a ledger that count towards the features."""
-    return ledger.where("is_open AND category IS NOT NULL").select(
-        *order,
-        SLICE,
-        *CUSTOMER_ARTICLE,
-        "category",
-        "canceled",
-        "invoice_date",
-        F.col("arrived_at").alias("feature_ts"),
-        line_amount("unit_price", "bought").alias("amount"),
-    )
+    return _entries(ledger.where(_COUNTS), order)
 
 
-def feature_rows(totals: DataFrame, order: Sequence[str]) -> DataFrame:
+def feature_rows(totals: DataFrame, order: Sequence[str], *carried: str) -> DataFrame:
     """Feature records from totals. ``churn`` is a placeholder, not a label."""
     return with_features(totals).select(
         *order,
@@ -85,6 +77,7 @@ def feature_rows(totals: DataFrame, order: Sequence[str]) -> DataFrame:
         "feature_ts",
         *FEATURES,
         placeholder_label(*order).alias("churn"),
+        *carried,
     )
 
 
@@ -95,10 +88,13 @@ def last_feature_rows(entries: DataFrame, row_id: str) -> DataFrame:
 
 
 def training_history(raw: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One feature record per entry, in order of arrival. Nothing is written."""
-    layout = plan_layout(raw, CUSTOMER, LINE_ORDER)
-    entries = ledger_entries(training_ledger(raw, mapping, layout))
-    return feature_rows(running_totals(entries, layout), LINE_ORDER)
+    """One feature record per entry, in order of arrival."""
+
+    def flow(lines: DataFrame, layout: Layout) -> DataFrame:
+        entries = ledger_entries(training_ledger(lines, mapping, layout))
+        return feature_rows(running_totals(entries, layout), LINE_ORDER)
+
+    return plan_layout(raw, CUSTOMER, LINE_ORDER).apart(raw, flow)
 
 
 def current_training_features(raw: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -110,7 +106,7 @@ def current_training_features(raw: DataFrame, mapping: DataFrame) -> DataFrame:
 def publish_current_features(raw: DataFrame, mapping: DataFrame, path: str) -> Table:
     """Upsert every customer's current features into the online table at ``path``."""
     features = current_training_features(require_schema(raw, RAW_LINES), mapping)
-    return Table(raw.sparkSession, path, keys=CUSTOMER).upsert(features)
+    return KeyedTable(raw.sparkSession, path, CUSTOMER).upsert(features)
 
 
 def backfill_training_features(
@@ -121,21 +117,25 @@ def backfill_training_features(
     order: Sequence[str] = LINE_ORDER,
 ) -> Outputs:
     """Replace ``<output>/history``. A strict run fails on what a normal run quarantines."""
-    layout = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, order)
-    with cached(training_ledger(raw, mapping, layout)) as ledger:
-        rejects = cleaning.rejected(ledger, order)
-        if strict:
-            cleaning.fail_on_any(rejects)
-        history = feature_rows(running_totals(ledger_entries(ledger, order), layout), order)
-        return Outputs(raw.sparkSession, output, "history").replace(history, rejects)
+
+    def flow(lines: DataFrame, layout: Layout) -> DataFrame:
+        """Rejected lines ride along without an amount, so that one pass gives both tables."""
+        ledger = training_ledger(lines, mapping, layout).where(f"{_COUNTS} OR reason IS NOT NULL")
+        entries = _entries(ledger, order, cleaning.rejection().alias("rejection"))
+        return feature_rows(running_totals(entries, layout), order, "rejection")
+
+    both = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, order).apart(raw, flow)
+    outputs = Outputs(raw.sparkSession, output, "history")
+    return outputs.split(both, "rejection", order, cleaning.fail_on_any if strict else None)
 
 
 class TrainingFlow:
-    """The flow in steps that each continue where the last one stopped.
+    """The flow in steps that each continue where the last one stopped. No state ever expires.
 
-    Its state lies in keyed tables below ``<output>/state`` and never expires. A step may be a
-    micro-batch or a scheduled batch run, so a stream can take over from a backfill. Rejected lines
-    go to ``<output>/quarantine``, or fail the step if the flow is ``strict``.
+    Totals per customer, and the few articles with cancellations, lie in keyed tables below
+    ``<output>/state``. So do the positions of batch runs, which a stream can take over from; a
+    stream keeps its own in Spark's state store. Rejected lines go to ``<output>/quarantine``, or
+    fail the step if the flow is ``strict``. The ``carried`` columns follow a line to its record.
     """
 
     def __init__(
@@ -144,43 +144,101 @@ class TrainingFlow:
         output: str,
         strict: bool = False,
         order: Sequence[str] = LINE_ORDER,
+        carried: Sequence[str] = (),
     ):
-        self._spark, self._strict, self._order = spark, strict, order
+        self._spark, self._strict, self._order, self._carried = spark, strict, order, carried
         self._quarantine = Table(spark, f"{output}/quarantine")
-        self._items = Table(spark, f"{output}/state/items", keys=ITEM)
-        self._cancellations = Table(spark, f"{output}/state/cancellations", keys=CUSTOMER_ARTICLE)
-        self._totals = Table(spark, f"{output}/state/totals", keys=CUSTOMER)
+        self._items = KeyedTable(spark, f"{output}/state/items", ITEM)
+        self._cancellations = KeyedTable(spark, f"{output}/state/cancellations", CUSTOMER_ARTICLE)
+        self._totals = KeyedTable(spark, f"{output}/state/totals", CUSTOMER)
 
     def advance(
         self, raw: DataFrame, mapping: DataFrame, label: str, emit: Emit | None = None
     ) -> None:
-        """Take in the next lines and pass their feature records to ``emit``.
+        """Take in the next stored lines and pass their feature records to ``emit``.
 
         Repeating a step under its label completes what it left out.
         """
-        layout = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, self._order)
-        items = self._items.before(label, matching=raw)
-        with cached(training_ledger(raw, mapping, layout, items)) as ledger:
-            rejects = cleaning.rejected(ledger, self._order)
-            if self._strict:
-                cleaning.fail_on_any(rejects)
-            entries = ledger_entries(ledger, self._order)
-            start = CustomerState(
-                self._totals.before(label, matching=entries),
-                self._cancellations.before(label, matching=entries),
-            )
-            with cached(running_totals(entries, layout, start)) as totals:
-                end = closing_state(totals, layout)
-                writes = [
-                    partial(self._items.upsert, position_state(ledger, layout), label),
-                    partial(self._cancellations.upsert, end.cancellations, label),
-                    partial(self._totals.upsert, end.totals, label),
-                    partial(self._quarantine.append, rejects, label),
-                ]
-                if emit is not None:
-                    writes.append(partial(emit, feature_rows(totals, self._order), label))
-                concurrently(self._spark, *writes)
+        lines, layout = self._typed(raw), plan_layout(raw, CUSTOMER, self._order)
+        start = self._items.before(label, matching=raw)
+        with cached(_ledger(lines, mapping, layout, raw, start)) as ledger:
+            save = partial(self._items.upsert, position_state(ledger, layout), label)
+            self._count(ledger, layout, label, emit, save)
+
+    def with_positions(self, raw: DataFrame) -> DataFrame:
+        """A stream whose micro-batches have their lines, and their items' totals through them."""
+        lines = self._typed(raw)
+        totals = position_totals(lines, _FROM_FIRST_LINE, self._order)
+        return lines.unionByName(totals, allowMissingColumns=True)
+
+    def advance_stream(self, batch: DataFrame, mapping: DataFrame, label: str, emit: Emit) -> None:
+        """Like ``advance``, for a micro-batch of ``with_positions``."""
+        sums = ("first_line", "bought", "canceled")
+        lines = batch.where("bought IS NULL").drop(*sums)
+        after = batch.where("bought IS NOT NULL").select(*ITEM, *sums)
+        base = self._items.read(matching=after) if self._items.exists() else None
+        start = positions_before(lines, after, base)
+        layout = plan_layout(lines, CUSTOMER, self._order)
+        with cached(_ledger(lines, mapping, layout, lines, start)) as ledger:
+            self._count(ledger, layout, label, emit)
 
     def changed_features(self, label: str) -> DataFrame:
         """The new features of the customers that a step gave an entry."""
         return feature_rows(self._totals.written_by(label), self._order)
+
+    def _typed(self, raw: DataFrame) -> DataFrame:
+        lines = typed_lines(require_schema(raw, _ARRIVED_LINES), [*self._order, *self._carried])
+        return lines.drop("invoice_no", "country")
+
+    def _count(
+        self, ledger: DataFrame, layout: Layout, label: str, emit: Emit | None, *writes: Callable
+    ) -> None:
+        rejects = cleaning.rejected(ledger, self._order)
+        if self._strict:
+            cleaning.fail_on_any(rejects)
+        entries = _entries(ledger.where(_COUNTS), self._order, *self._carried)
+        start = CustomerState(
+            self._totals.before(label, matching=entries),
+            self._cancellations.before(label, matching=entries),
+        )
+        with cached(running_totals(entries, layout, start)) as totals:
+            end = closing_state(totals, layout)
+            if emit is not None:
+                writes += (partial(emit, feature_rows(totals, self._order, *self._carried), label),)
+            concurrently(
+                self._spark,
+                partial(self._cancellations.upsert, end.cancellations, label),
+                partial(self._totals.upsert, end.totals, label),
+                partial(self._quarantine.append, rejects, label),
+                *writes,
+            )
+
+
+def _ledger(
+    lines: DataFrame,
+    mapping: DataFrame,
+    layout: Layout,
+    like: DataFrame,
+    start: DataFrame | None = None,
+) -> DataFrame:
+    lines = lines.drop("invoice_no", "country")
+    positions = running_positions(lines, layout, _FROM_FIRST_LINE, start=start)
+    ledger = with_training_category(positions, mapping, layout.order, like=like)
+    return ledger.withColumn(
+        "reason", F.expr("if(is_open AND category IS NULL, 'uncategorized', reason)")
+    )
+
+
+def _entries(ledger: DataFrame, order: Sequence[str], *carried: Column | str) -> DataFrame:
+    counts = F.expr(_COUNTS)
+    return ledger.select(
+        *order,
+        SLICE,
+        *CUSTOMER_ARTICLE,
+        F.when(counts, F.col("category")).alias("category"),
+        F.when(counts, F.col("canceled")).alias("canceled"),
+        F.when(counts, line_amount("unit_price", "bought")).alias("amount"),
+        "invoice_date",
+        F.col("arrived_at").alias("feature_ts"),
+        *carried,
+    )

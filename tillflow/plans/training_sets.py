@@ -39,20 +39,19 @@ def write_month_end_snapshots(history: DataFrame, path: str) -> Table:
             "if(month_start = active_month, new_rows, 0) AS new_rows",
             *[f"closing.{name}" for name in FEATURES],
         )
-        return Table(history.sparkSession, path, partition_by=["month_start"]).replace(snapshots)
+        return Table(history.sparkSession, path).replace(snapshots, partitionBy="month_start")
 
 
 def write_churn_training_set(labels: DataFrame, history: DataFrame, path: str) -> Table:
     """Write each valid churn label with the features that were known when it was given."""
     wanted = labels.select("label_id", "customer_id", "labelled_at", "churn")
-    with cached(history.select("customer_id", "line_id", "feature_ts", *FEATURES)) as versions:
-        matched = asof_join(
-            wanted.where("churn IN (0, 1)").distinct(),
-            versions,
-            "customer_id",
-            event_time=F.col("labelled_at"),
-            event_id="label_id",
-            history_time="feature_ts",
-            history_id="line_id",
-        )
-        return Table(labels.sparkSession, path).replace(zero_unknown_features(matched))
+    matched = asof_join(
+        wanted.where("churn IN (0, 1)").distinct(),
+        stored(history.select("customer_id", "line_id", "feature_ts", *FEATURES), "history"),
+        "customer_id",
+        event_time=F.col("labelled_at"),
+        event_id="label_id",
+        history_time="feature_ts",
+        history_id="line_id",
+    )
+    return Table(labels.sparkSession, path).replace(zero_unknown_features(matched))

@@ -77,10 +77,12 @@ def compact_archive(
 
     numbered = row_numbers(archive, "_row", plan_layout(archive, [folder_column], [order]))
     files = numbered.repartition(folder_column, F.expr(f"_row div {rows_per_file}"))
-    table = Table(
-        archive.sparkSession, path, partition_by=[folder_column], rows_per_file=rows_per_file
+    return Table(archive.sparkSession, path).replace(
+        files.sortWithinPartitions(folder_column, order).drop("_row"),
+        verify,
+        partitionBy=folder_column,
+        maxRecordsPerFile=rows_per_file,
     )
-    return table.replace(files.sortWithinPartitions(folder_column, order).drop("_row"), verify)
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:

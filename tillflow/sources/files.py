@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,19 +21,25 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._path)
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of this name."""
+        return self._files.exists(self._child(name))
 
-    def create(self) -> None:
+    def create(self) -> Folder:
         """Make the folder, unless it is there."""
         self._files.mkdirs(self._path)
+        return self
 
-    def names(self) -> list[str]:
-        """The sorted names of its entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def highest_number(self) -> int:
+        """The last of the entries named 1, 2, 3 and so on, or 0. The folder is not listed."""
+        beyond = 1
+        while self.has(str(beyond)):
+            beyond *= 2
+        return bisect(range(beyond), False, beyond // 2 + 1, key=lambda n: not self.has(str(n))) - 1
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -40,10 +48,14 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a small new file that appears complete or not at all."""
-        draft = self._child(f"_{name}")
+        draft = self._child(f"_{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        if not self._files.rename(draft, self._child(name)):
+        self.move_in(draft.toString(), name)
+
+    def move_in(self, draft: str, name: str) -> None:
+        """Give something that the caller has just written its place here, in one step."""
+        if self.has(name) or not self._files.rename(self._path_type(draft), self._child(name)):
             raise OSError(f"could not publish {name} in {self.address()}")
 
     def remove(self, name: str) -> None:

@@ -1,8 +1,8 @@
 """Parquet output that stays whole when a job is stopped, retried or run again.
 
-Every write goes to a new subfolder and counts only once its marker exists in ``_commits``. Readers
-therefore never see half a write, and nothing is overwritten. A write may carry a label, such as a
-micro-batch id, and is skipped if that label has been committed. A table has one writer at a time.
+Every write goes to a new folder, and a small numbered file then names the folders that make up the
+table, so nothing is overwritten. A write with a label, such as a micro-batch id, happens once. A
+table has one writer at a time, on a file system that renames atomically, as checkpoints also need.
 """
 
 from __future__ import annotations
@@ -11,222 +11,148 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.expressions import name_list
-from tillflow.operators.joins import fits_broadcast, might_match
-from tillflow.operators.running import latest
-from tillflow.operators.skew import estimated_bytes
 from tillflow.sources.files import Folder
 
-_MARKERS = "_commits"
-_DELETED = "_deleted"
-
 TableSource = DataFrame | str
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.name}"
-
-
 class Table:
-    """A table that can be replaced, appended to or, if it has ``keys``, upserted.
+    """A table that is replaced as a whole or appended to."""
 
-    Of a key's rows the one with the highest ``newest_by`` counts, or else the last one written.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        keys: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        rows_per_file: int = 0,
-        compact_after: int = 16,
-    ):
-        self.spark = spark
-        self.path = path
-        self._keys = list(keys)
-        self._newest_by = list(newest_by)
-        self._partition_by = list(partition_by)
-        self._rows_per_file = rows_per_file
-        self._compact_after = compact_after
-        self._markers = Folder(spark, f"{path}/{_MARKERS}")
-        self._writer_log: list[_Commit] | None = None
-        self._written_here: set[_Commit] = set()
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._log())
+        """Whether anything has been published."""
+        return self._versions.has("1")
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been committed."""
-        return any(commit.label == label for commit in self._log())
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; of a keyed table, only the buckets where ``matching`` has keys."""
+        return self._scan(self._current(), matching)
+
+    def read_stream(self) -> DataFrame:
+        """The rows that are there and all that will be appended."""
+        version = self._current()
+        if version["bucket_by"]:
+            raise ValueError(f"the table at {self.path} is updated in place and is no stream")
+        reader = self.spark.readStream.schema(StructType.fromJson(version["schema"]))
+        return reader.parquet(f"{self.path}/{version['folders'][0]}", recursiveFileLookup=True)
+
+    def create(self, schema: StructType) -> Table:
+        """Publish an empty table unless there is one, so that readers need not wait for rows."""
+        return self if self.exists() else self.adopt(None, schema)
+
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **options
+    ) -> Table:
+        """Make ``rows`` the whole table. ``check`` sees the written rows and may raise to veto.
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> Table:
-        """Make ``rows`` the whole table. ``check`` sees the written rows and may raise to veto."""
-        self._commit(rows, "full", None, check)
+        ``options`` are those of Spark's Parquet writer, such as ``partitionBy``.
+        """
+        self._versions.create()
+        rows.write.save(draft := f"{self.path}/draft-{new_name()}", "parquet", **options)
+        if check is not None:
+            check(self.spark.read.schema(rows.schema).parquet(draft))
+        return self.adopt(draft, rows.schema)
+
+    def adopt(self, draft: str | None, schema: StructType) -> Table:
+        """Make a folder that the caller has just written the whole table."""
+        folder = Folder(self.spark, f"{self.path}/{(name := new_name())}").create()
+        if draft is not None:
+            folder.move_in(draft, f"_part={name}")
+        self._publish(schema, [name])
         return self
 
     def append(self, rows: DataFrame, label: str) -> Table:
         """Add ``rows``, once per label."""
-        self._commit(rows, "part", label)
+        if not self.create(rows.schema).has(label):
+            rows.write.parquet(draft := f"{self.path}/draft-{new_name()}")
+            Folder(self.spark, self._parts()).move_in(draft, f"_part={label}")
         return self
 
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, delete: Column | None = None
-    ) -> Table:
-        """Insert or update one row per key, or remove the keys whose row satisfies ``delete``.
+    def has(self, label: str) -> bool:
+        """Whether the write with this label has been published."""
+        return Folder(self.spark, self._parts()).has(f"_part={checked_label(label)}")
 
-        Only the changes are written. They are merged on reading and compacted from time to time.
-        """
-        if not self._keys:
-            raise ValueError(f"the table at {self.path} needs keys to be upserted")
-        flagged = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete)
-        self._commit(flagged, "part", label)
-        if len(_live(self._log())) > self._compact_after:
-            self._compact()
-        return self
+    def written_by(self, label: str) -> DataFrame:
+        """The rows of one labelled write."""
+        reader = self.spark.read.schema(StructType.fromJson(self._current()["schema"]))
+        return reader.parquet(f"{self._parts()}/_part={label}")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows.
+    def _parts(self) -> str:
+        return f"{self.path}/{self._current()['folders'][0]}"
 
-        A large keyed table leaves out most keys that ``matching`` lacks, to spare shuffling them.
-        """
-        commits = _live(self._log())
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._read(commits, matching)
+    def _current(self) -> dict:
+        if not (number := self._versions.highest_number()):
+            raise FileNotFoundError(f"nothing has been published in {self.path}")
+        return self._version(number)
 
-    def before(self, label: str, matching: DataFrame | None = None) -> DataFrame | None:
-        """Like ``read``, but ignoring the write with this label and all later ones.
+    def _version(self, number: int) -> dict:
+        return json.loads(self._versions.read_text(str(number))) | {"number": number}
 
-        A retried step thus sees the same state as its first attempt. None means no earlier write.
-        """
-        log = self._log()
-        end = next((i for i, commit in enumerate(log) if commit.label == label), len(log))
-        return self._read(_live(log[:end]), matching) if end else None
+    def _publish(self, schema: StructType, folders: list[str | None], **details) -> None:
+        version = {"schema": schema.jsonValue(), "folders": folders, "bucket_by": []} | details
+        self._versions.publish_text(str(self._versions.highest_number() + 1), json.dumps(version))
 
-    def written_by(self, label: str) -> DataFrame:
-        """The rows of one labelled write."""
-        return self._read([commit for commit in self._log() if commit.label == label])
+    def _scan(self, version: dict, matching: DataFrame | None = None) -> DataFrame:
+        folders, schema = version["folders"], StructType.fromJson(version["schema"])
+        if matching is not None:
+            folders = [
+                folders[i] for i in touched_buckets(matching, version["bucket_by"], len(folders))
+            ]
+        return self._load(folders, schema).drop("_part")
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire.
-
-        Running readers and a retry of the last step may still use the most recent of them.
-        """
-        log = self._log()
-        outdated = {commit.folder for commit in set(log) - set(_live(log))}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name in outdated]
-
-    def _log(self) -> list[_Commit]:
-        if self._writer_log is not None:
-            return self._writer_log
-        return [_Commit(*name.split(".")) for name in self._markers.names() if name[0].isdigit()]
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        kind: str,
-        label: str | None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        if label is not None and not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label may hold letters, digits, '_' and '-', unlike {label!r}")
-        self._writer_log = log = self._log()
-        if label is not None and self.has(label):
-            return
-        self._markers.create()
-        attempt = uuid.uuid4().hex[:12]
-        commit = _Commit(f"{len(log):09d}", kind, attempt, label or attempt)
-        writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
-        writer.parquet(f"{self.path}/{commit.folder}", partitionBy=self._partition_by or None)
-        if check is not None:
-            check(self._scan([commit], rows.schema))
-        marker = {
-            "keys": self._keys,
-            "newest_by": self._newest_by,
-            "schema": rows.schema.jsonValue(),
-        }
-        self._markers.publish_text(commit.name, json.dumps(marker))
-        log.append(commit)
-        self._written_here.add(commit)
-
-    def _read(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._merge(commits, matching)
-        if _DELETED in rows.columns:
-            rows = rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED)
-        return rows
-
-    def _merge(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        """The rows of the commits; of each key the one that counts, even if it is a deletion."""
-        marker = json.loads(self._markers.read_text(commits[-1].name))
-        schema, keys = StructType.fromJson(marker["schema"]), marker["keys"]
-        rows = self._scan(commits, schema)
-        if keys and matching is not None and not fits_broadcast(rows):
-            rows = might_match(rows, matching, keys)
-        if keys and len(commits) > 1:
-            rows = latest(rows, keys, [*marker["newest_by"], "commit"])
-        return rows.selectExpr(*[name_list([name]) for name in schema.names])
-
-    def _scan(self, commits: list[_Commit], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def _compact(self) -> None:
-        """Merge the upserts into one, or into the base if they have grown to a quarter of it.
-
-        What that supersedes stays until the next compaction, for running readers and retries.
-        Only folders that this object wrote are ever removed.
-        """
-        base, *upserts = _live(self._log())
-        expired = self._written_here - {base, *upserts}
-        changes = self._merge(upserts)
-        if 4 * estimated_bytes(changes) < estimated_bytes(self._merge([base])):
-            self._commit(changes, "merged", None)
-        else:
-            self.replace(self.read())
-        for commit in expired:
-            Folder(self.spark, self.path).remove(commit.folder)
-        self._written_here -= expired
+    def _load(self, folders: Sequence[str | None], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add("_part", "string"))
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders if folder])
 
 
 def read_table(
     spark: SparkSession, source: TableSource, matching: DataFrame | None = None
 ) -> DataFrame:
-    """The current rows of a ``Table`` or plain Parquet at a path. A DataFrame passes through.
-
-    ``matching`` is passed on to ``Table.read``.
-    """
+    """The rows of a ``Table`` or of plain Parquet at a path. A DataFrame passes through."""
     if isinstance(source, DataFrame):
         return source
-    if Folder(spark, f"{source}/{_MARKERS}").exists():
+    if Folder(spark, source).has("_versions"):
         return Table(spark, source).read(matching)
     return spark.read.parquet(source)
 
 
-def _live(log: list[_Commit]) -> list[_Commit]:
-    """The base, which is the last full commit or else the first, and the changes on top of it."""
-    last = {commit.kind: i for i, commit in enumerate(log)}
-    base = last.get("full", 0)
-    return log[base : base + 1] + log[max(base + 1, last.get("merged", 0)) :]
+def stream_table(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+    """A ``Table`` or a Parquet folder as a stream, with the columns that it really has.
+
+    ``expected`` is assumed only while the folder has no file.
+    """
+    if Folder(spark, path).has("_versions"):
+        return Table(spark, path).read_stream()
+    has_files = spark.read.schema(expected).parquet(path).inputFiles()
+    schema = spark.read.parquet(path).schema if has_files else expected
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def touched_buckets(rows: DataFrame, bucket_by: Sequence[str], count: int) -> list[int]:
+    """Those of ``count`` buckets in which the keys of ``rows`` lie."""
+    return [0] if count == 1 else rows.agg(F.collect_set(bucket_of(bucket_by, count))).first()[0]
+
+
+def bucket_of(bucket_by: Sequence[str], count: int) -> Column:
+    """Which of ``count`` buckets a row's key belongs in."""
+    return F.pmod(F.xxhash64(*bucket_by), F.lit(count))
+
+
+def checked_label(label: str) -> str:
+    """The label, if it can be part of a file name."""
+    if not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"a label may hold letters, digits, '_' and '-', unlike {label!r}")
+    return label
+
+
+def new_name() -> str:
+    """A folder name that no other write has."""
+    return uuid.uuid4().hex[:12]

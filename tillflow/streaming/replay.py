@@ -27,17 +27,21 @@ def replay(
     *feeds: Feed,
     deliveries: int = 2,
     in_step: bool = False,
+    ends: Sequence[int] | None = None,
     at_end: Callable[[], None] | None = None,
 ) -> None:
     """Deliver all rows of the feeds in order, starting ``job`` anew after each delivery.
 
     ``job`` gets one file stream per feed and must stop when it has caught up. Feeds that are
-    ``in_step`` share one scale of positions and are cut at the same places. ``at_end`` is called
-    once everything is delivered, before the job's last run.
+    ``in_step`` share one scale of positions and are cut at the same places, and ``ends`` can fix
+    the last position of every delivery but the last. ``at_end`` is called once everything is
+    delivered, before the job's last run.
     """
     spark = feeds[0].rows.sparkSession
     inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
-    if in_step:
+    if ends is not None:
+        cuts, deliveries = [list(ends)] * len(feeds), len(ends) + 1
+    elif in_step:
         cuts = [_cuts(feeds, deliveries)] * len(feeds)
     else:
         cuts = [_cuts([feed], deliveries) for feed in feeds]

@@ -6,8 +6,6 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillflow.session import cached, runs_on_one_machine
 
 Step = Callable[[DataFrame, str], object]
+Started = StreamingQuery | Sequence[StreamingQuery]
 
 # State that grows with the data belongs on disk, and sessions are merged before their shuffle.
 # These apply unless the Spark session chooses otherwise.
@@ -54,12 +53,14 @@ def start_steps(
     interval: str | None = None,
     *,
     stateful: bool = False,
+    final_rows: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
     """Call ``step`` with each micro-batch and a label that is the same when the batch is retried.
 
-    A ``stateful`` stream yields its updated rows. They are computed exactly once, whatever the step
-    does, because that is what advances Spark's state store.
+    A ``stateful`` stream yields its updated rows or, with ``final_rows``, those that its watermark
+    has closed. They are computed exactly once, whatever the step does, because that is what
+    advances Spark's state store.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -74,13 +75,13 @@ def start_steps(
 
     with _STARTING:
         writer = stream.writeStream.foreachBatch(apply)
-    writer = writer.outputMode("update" if stateful else "append")
+    writer = writer.outputMode("update" if stateful and not final_rows else "append")
     return start(stream.sparkSession, writer.queryName(name) if name else writer, output, interval)
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+def await_all(started: Started) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = [started] if isinstance(started, StreamingQuery) else list(started)
+    running = _listed(started)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -89,19 +90,32 @@ def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def each_once(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redeliveries of an integer ``key``, however late they come.
+def start_chain(interval: str | None, *jobs: Callable[[], Started]) -> list[StreamingQuery]:
+    """Start jobs that each read what those before them write.
 
-    Streaming deduplication has no map-side step, so copies are first thinned out where they are
-    read. A storm of one message then cannot flood the task that owns its key.
+    With an ``interval`` they run side by side; without one, each catches up before the next starts.
     """
+    queries: list[StreamingQuery] = []
+    for job in jobs:
+        if interval is None:
+            await_all(queries)
+        queries += _listed(job())
+    return queries
+
+
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """Drop redeliveries of a ``key``, however late they come."""
+    return stream.dropDuplicates([key])
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream without rows or columns that has a micro-batch at every trigger."""
+    source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return source.load().where("value < 0").select()
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column(key).to_numpy(), return_index=True)
-            yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+def _listed(started: Started) -> list[StreamingQuery]:
+    return [started] if isinstance(started, StreamingQuery) else list(started)
 
 
 @contextmanager

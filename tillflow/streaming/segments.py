@@ -14,6 +14,7 @@ from tillflow.operators.skew import plan_layout
 from tillflow.plans.scoring import push_segments
 from tillflow.schemas import FEATURE_PUSHES, MODEL_INPUTS, require_schema
 from tillflow.session import concurrently
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
 from tillflow.streaming.runner import start_steps
 
@@ -27,7 +28,7 @@ def start_segment_changes(
     """
     spark = pushes.sparkSession
     changes = Table(spark, f"{output}/changes")
-    state = Table(spark, f"{output}/state/newest", keys=CUSTOMER, newest_by=["newest"])
+    state = KeyedTable(spark, f"{output}/state/newest", CUSTOMER, newest_by=["newest"])
 
     def step(batch: DataFrame, label: str) -> None:
         segments = push_segments(batch, model).withColumn(
@@ -72,7 +73,7 @@ def start_segment_updates(
     """
     spark = pushes.sparkSession
     versions = Table(spark, f"{output}/versions")
-    state = Table(spark, f"{output}/state/centres", keys=["segment"])
+    state = KeyedTable(spark, f"{output}/state/centres", ["segment"])
     registry = model_registry(spark, f"{output}/models")
     first_version = model.to_frame(spark).withColumns(
         {"model_name": F.lit(name), "version": F.lit(0), "weight": F.lit(initial_weight)}
