@@ -4,7 +4,8 @@ import pytest
 
 from tests import brute_force
 from tests.support import dicts, frame
-from tillflow.operators.search import fuzzy_search
+from tillflow.operators.search import candidate_pairs, first_table, fuzzy_search
+from tillflow.queries.inputs import load
 
 NAMES = ["sum_amount", "amount sum", "Größe🌿", "categ_0", "categ_1", "x", "__", ""]
 
@@ -43,3 +44,12 @@ def test_limit_and_cutoff(spark):
     assert search(spark, ["categ"], NAMES, cutoff=91) == []
     with pytest.raises(ValueError, match="cutoff"):
         search(spark, [], NAMES, cutoff=0)
+
+
+def test_far_fewer_pairs_are_made_than_there_are(spark, medium_data):
+    texts = load(spark, medium_data, "search_requests").select("search_text").distinct()
+    names = first_table(
+        load(spark, medium_data, "feature_catalog")
+    ).select("feature_no", "feature_name")
+    pairs = candidate_pairs(texts, names, 50).select("search_text", "feature_no").collect()
+    assert len(set(pairs)) == len(pairs) < texts.count() * names.count() / 2

@@ -61,6 +61,12 @@ def numbered_characters(text: Column) -> Column:
     return F.flatten(F.transform(characters, occurrences))
 
 
+def fewest_shared(text: Column, words: Column, cutoff: float) -> Column:
+    """How many numbered characters a text must share with a longer one to score ``cutoff``."""
+    share = F.least(F.length(text) / WHOLE_WEIGHT, F.length(words) / REORDERED_WEIGHT)
+    return F.ceil(share * cutoff - 1e-9).cast("int")
+
+
 def similarity_ceiling(shared: Column, shorter: Column, longer_words: Column) -> Column:
     """A score that two texts cannot exceed, given their ``shared`` numbered characters.
 

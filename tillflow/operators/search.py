@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import with_costly
+from tillflow.functions.expressions import aggregate, with_costly
 from tillflow.functions.similarity import (
+    fewest_shared,
     numbered_characters,
     similarity,
     similarity_ceiling,
@@ -14,6 +15,7 @@ from tillflow.functions.similarity import (
 )
 from tillflow.operators.joins import lookup
 from tillflow.operators.skew import spread
+from tillflow.session import concurrently, stored
 
 LIST_EVERYTHING = "all"
 
@@ -49,28 +51,55 @@ def fuzzy_search(
     return answered.select("request_id", "feature_no", "feature_name", "score", "match_rank")
 
 
-def _matches(texts: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
-    """Score the pairs that share enough characters to reach the cutoff. No match is missed."""
-    typed = _by_character(spread(texts, bytes_per_task=2048), "search_text", "text")
-    listed = _by_character(names, "feature_name", "name")
-    pair = [name for name in typed.columns + listed.columns if name != "character"]
+def candidate_pairs(texts: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
+    """Once each, the pairs that share enough characters to reach the cutoff. No match is missed.
+
+    The shorter of a matching pair can lack only so many of its characters, so the two share one of
+    its rarest few. Only those are joined on, and a pair comes out at the rarest that it shares.
+    """
+    uses = _by_character(names, "feature_name").groupBy("character").count()
+    typed, listed = concurrently(
+        texts.sparkSession,
+        lambda: _with_rarest_first(texts, uses, "search_text", "text"),
+        lambda: _with_rarest_first(names, uses, "feature_name", "name"),
+    )
+
+    def side(rows: DataFrame, name: str, is_shorter: bool) -> DataFrame:
+        characters = F.col(f"{name}_characters")
+        spare = F.size(characters) - fewest_shared(F.col(name), F.col(f"{name}_words"), cutoff)
+        rarest = F.slice(characters, 1, F.greatest(spare + 1, F.lit(0)))
+        return rows.withColumn("character", F.explode(rarest if is_shorter else characters))
+
+    def pairs(text_is_shorter: bool) -> DataFrame:
+        sides = side(typed, "text", text_is_shorter), side(listed, "name", not text_is_shorter)
+        joined = lookup(*sides, "character", ["search_text"], "inner")
+        return joined.where(F.expr("length(text) <= length(name)") == text_is_shorter)
+
+    shared = F.array_intersect("text_characters", "name_characters")
     ceiling = similarity_ceiling(
-        shared=F.col("count"),
+        shared=F.size(shared),
         shorter=F.expr("least(length(text), length(name))"),
         longer_words=F.expr("greatest(length(text_words), length(name_words))"),
     )
-    candidates = (
-        lookup(typed, listed, "character", ["search_text"], "inner")
-        .groupBy(*pair)
-        .count()
-        .where(ceiling >= cutoff)
-    )
+    is_candidate = (F.get(shared, 0) == F.col("character")) & (ceiling >= cutoff)
+    return pairs(True).union(pairs(False)).where(is_candidate)
+
+
+def _matches(texts: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
     score = similarity(*map(F.col, ("text", "name", "text_words", "name_words")))
-    scored = with_costly(candidates, "score", score).where(F.col("score") >= cutoff)
-    return scored.select("search_text", "feature_no", "feature_name", "score")
+    scored = with_costly(candidate_pairs(texts, names, cutoff), "score", score)
+    return scored.where(F.col("score") >= cutoff).select("search_text", *names.columns, "score")
 
 
-def _by_character(rows: DataFrame, source: str, name: str) -> DataFrame:
-    lowered = rows.withColumn(name, F.lower(source))
-    with_words = lowered.withColumn(f"{name}_words", sorted_words(F.col(name)))
-    return with_words.withColumn("character", F.explode(numbered_characters(F.col(name))))
+def _by_character(rows: DataFrame, source: str) -> DataFrame:
+    return rows.withColumn("character", F.explode(numbered_characters(F.lower(source))))
+
+
+def _with_rarest_first(rows: DataFrame, uses: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the text in lower case, its words, and those of its characters that any name has."""
+    counted = lookup(_by_character(rows, source), uses, "character", [source], "inner")
+    characters = "sort_array(collect_list(struct(count, character))).character"
+    ordered = aggregate(counted, rows.columns, f"{characters} AS {name}_characters").withColumns(
+        {name: F.lower(source), f"{name}_words": sorted_words(F.lower(source))}
+    )
+    return spread(stored(ordered, "search"), bytes_per_task=8192)
