@@ -64,9 +64,10 @@ def test_records_are_found_by_header_and_bad_ones_use_up_their_number(spark, dro
     assert all(os.path.exists(f"{folder}/{name}") for name in files)
 
 
-def test_a_large_file_is_numbered_correctly_across_splits(spark, any_size, drop, output):
+@pytest.mark.parametrize("name", ["large.csv", "_large.csv"])
+def test_a_large_file_is_numbered_correctly_across_splits(spark, any_size, drop, output, name):
     body = "".join(f"x,{n}\r\n" + "\n" * (n % 3) for n in range(1, 3001))
-    folder = drop({"large.csv": "\n" * 2500 + "Country,Quantity\n" + body})
+    folder = drop({name: "\n" * 2500 + "Country,Quantity\n" + body})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1999}):
         lines = ingest.ingest_folder(spark, folder, output).result.read()
     assert tuples(lines, "record_no", "quantity") == [(n, str(n)) for n in range(1, 3001)]
@@ -137,3 +138,26 @@ def test_the_application_takes_files_oldest_first_and_can_be_rerun(spark, as_if_
         (1, True, 6, 42, 5),
         (2, False, 0, 0, 3),
     ]
+
+
+UNUSUAL_NAMES = ["_b.csv", ".c.csv", "2023-01-01T10:00.csv", "_day=1.csv", "_metadata.csv"]
+
+
+def test_files_load_whatever_their_names(spark, drop, output):
+    names = ["a.csv", *UNUSUAL_NAMES]
+    exports = ["plain/_b", "plain/.deep/x", "plain/a:b/c", "plain/text.gz", "plain/usual"]
+    drop({"_skipped.txt": "Quantity\n1", "_deep/skipped.csv": "Quantity\n1", "_empty.csv": ""})
+    drop(dict.fromkeys(exports, "1,A,MUG,1,d"))
+    folder = drop(dict.fromkeys(names, "\ufeffQuantity\r\n7"))
+    lines = ingest.ingest_folder(spark, folder, output).result.read()
+    assert tuples(lines, "file_path", "record_no", "quantity") == sorted((n, 1, "7") for n in names)
+    typed = ingest.load_exports(spark, folder, "plain", f"{output}/refused")
+    assert tuples(typed, "file_path") == sorted((name,) for name in exports)
+
+
+def test_the_watcher_takes_files_with_unusual_names_once(spark, drop, output):
+    for names in (UNUSUAL_NAMES[:1], [], ["a.csv", *UNUSUAL_NAMES[1:]]):
+        await_all(start_folder_ingest(spark, drop(dict.fromkeys(names, "Quantity\n7")), output))
+        assert not read_table(spark, f"{output}/lines").isEmpty()
+    lines = read_table(spark, f"{output}/lines")
+    assert tuples(lines, "file_path") == sorted((name,) for name in ["a.csv", *UNUSUAL_NAMES])

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.features import CUSTOMER
-from tillflow.operators.joins import lookup
 from tillflow.operators.running import latest
 from tillflow.operators.scoring import Model, join_latest_features
-from tillflow.plans.ingest import ingest_folder, load_categories
+from tillflow.plans.ingest import ingest_folder, load_categories, with_listed_times
 from tillflow.plans.training import backfill_training_features
 from tillflow.schemas import FEATURES, LIVE_LINES, require_schema
 from tillflow.session import concurrently
 from tillflow.sources.csv_folder import FILE_ORDER, with_file_order
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
 
 
@@ -28,8 +28,7 @@ def run_application(
     """Ingest ``folder``, build features from its files, oldest first, and score ``live`` with them.
 
     Every stage replaces or upserts its own table below ``output``, so the run can be repeated
-    after a stop anywhere. Copying files resets their times; a ``manifest`` of ``file_path`` and
-    ``modified_at`` restores the original order.
+    after a stop anywhere. For ``manifest``, see ``with_listed_times``.
     """
     spark = require_schema(live, LIVE_LINES).sparkSession
     ingested, categories = concurrently(
@@ -38,16 +37,12 @@ def run_application(
         lambda: load_categories(category_entries, f"{output}/categories"),
     )
 
-    raw = ingested.result.read()
-    if manifest is not None:
-        listed = manifest.selectExpr("file_path", "modified_at AS listed_at")
-        raw = lookup(raw, listed, "file_path", ["record_no"])
-        raw = raw.withColumn("modified_at", F.coalesce("listed_at", "modified_at"))
+    raw = with_listed_times(ingested.result.read(), manifest)
     history = backfill_training_features(
         with_file_order(raw), categories.read(), f"{output}/features", order=FILE_ORDER
     ).result
 
-    online = Table(spark, f"{output}/online", keys=CUSTOMER)
+    online = KeyedTable(spark, f"{output}/online", CUSTOMER)
     online.upsert(latest(history.read(), CUSTOMER, FILE_ORDER))
 
     store = online.read().select(*CUSTOMER, F.lit(True).alias("stored"), *FEATURES)
