@@ -113,6 +113,20 @@ def test_alerts_respect_both_ends_of_the_deadline(spark, output):
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_line_that_comes_after_its_deadline_is_listed_as_late(spark, output):
+    arrivals = [(0, 3_600_000), (1, 3_600_001), (2, 1000), (2, 3_500_000)]
+    lines = [live_line(n, shard=batch, current_ts=time) for n, (batch, time) in enumerate(arrivals)]
+    replay(
+        lambda live, log: streams.start_unscored_alerts(live, log, output),
+        Feed(frame(spark, LIVE_LINES, lines), "shard"),
+        Feed(frame(spark, SCORING_LOG, []), "shard"),
+        ends=[0, 1],
+        at_end=lambda: streams.declare_complete(spark, output, 7_200_000),
+    )
+    assert sorted(row.event_id for row in streams.read_alerts(spark, output).collect()) == [0, 1, 3]
+    assert [row.event_id for row in read_table(spark, f"{output}/late_lines").collect()] == [2]
+
+
 def test_replies_are_decoded_or_marked_unusable(spark):
     def reply(*values, rest=""):
         listed = ", ".join([*values, *["0"] * (11 - len(values))])

@@ -14,7 +14,8 @@ from tillflow.operators.scoring import latest_pushes, prediction_rows
 from tillflow.plans import scoring
 from tillflow.queries import scoring as queries
 from tillflow.schemas import FEATURE_PUSHES, LIVE_LINES, MODEL_INPUTS
-from tillflow.sources.tables import Table, read_table
+from tillflow.sources.keyed import KeyedTable
+from tillflow.sources.tables import read_table
 from tillflow.streaming import scoring as streams
 from tillflow.streaming.replay import Feed, replay
 from tillflow.streaming.segments import start_segment_changes
@@ -71,7 +72,7 @@ def test_saving_a_model_replaces_all_of_its_centres(spark, output):
 
 
 def test_a_running_scoring_job_sees_new_features_and_models(spark, output):
-    store = Table(spark, f"{output}/store", keys=["customer_id"])
+    store = KeyedTable(spark, f"{output}/store", ["customer_id"])
     registry = model_registry(spark, f"{output}/models")
 
     def publish_and_send(event_id, mean, model):
@@ -150,3 +151,30 @@ def test_a_remote_model_is_retried_and_its_reply_decoded(spark):
 def test_a_model_with_too_few_outputs_fails_the_job(spark):
     with pytest.raises(Exception, match="fewer than 11"):
         supplied_predictions(spark, supplied.numpy_model(lambda: lambda inputs: inputs * 0))
+
+
+@pytest.mark.parametrize("value", ["null", "true", '"1"', "NaN"])
+def test_a_remote_reply_without_eleven_numbers_fails_the_job(spark, value):
+    # A made-up model server with a fault.
+    def send(request, timeout):
+        answers = [f"[{', '.join([value] * 11)}]"] * len(json.loads(request.data)["instances"])
+        return io.StringIO(f'{{"predictions": [{", ".join(answers)}]}}')
+
+    with pytest.raises(Exception, match="did not return 11 numbers"):
+        supplied_predictions(spark, supplied.remote_model("http://models.example", send=send))
+
+
+def test_a_line_behind_the_pushes_gets_the_push_of_its_own_time(spark, any_size, output):
+    hour = 3_600_000
+    pushes = [push(n, pushed_ms=time) for n, time in enumerate([1000, 2001, 5 * hour], 1)]
+    arrivals = [(1, 2000), (1, 2001), (1, hour), (2, hour - 1), (3, hour - 2), (3, 1500)]
+    lines = [live_line(n, shard=batch, current_ts=time) for n, (batch, time) in enumerate(arrivals)]
+    replay(
+        partial(streams.start_fresh_scoring, model=MODEL, output=output),
+        Feed(frame(spark, LIVE_LINES, lines), "shard"),
+        Feed(frame(spark, FEATURE_PUSHES, pushes * 2), "shard"),
+        ends=[0, 1, 2],
+    )
+    assert column(read_table(spark, f"{output}/predictions"), "push_id") == [1, 2, 2, 2, 2, None]
+    assert column(read_table(spark, f"{output}/late_lines"), "current_ts") == [1500]
+    assert column(read_table(spark, f"{output}/state/pushes"), "push_id", "push_id") == [2, 3]

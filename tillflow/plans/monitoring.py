@@ -22,6 +22,20 @@ TOPIC_WINDOW = ("topic", "window_start")
 UNUSABLE_SEGMENT = -1
 
 
+def as_scoring_times(
+    predictions: DataFrame, order: str, topic: str = PREDICTION_TOPIC
+) -> DataFrame:
+    """Predictions as the records that a monitor reads. Without shards, they share one."""
+    return predictions.select(
+        F.col(order).alias("record_id"),
+        F.lit(topic).alias("topic"),
+        "shard" if "shard" in predictions.columns else F.lit(0).alias("shard"),
+        F.timestamp_millis("prediction_ts").alias("arrived_at"),
+        "current_ts",
+        "prediction_ts",
+    )
+
+
 def write_latency_windows(records: DataFrame, output: str) -> Table:
     """Replay stored records into ``<output>/windows``, exactly as the live monitor counts them."""
     on_time = flag_late(require_schema(records, SCORING_TIMES)).where("NOT is_late")

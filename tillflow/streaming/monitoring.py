@@ -16,13 +16,12 @@ from tillflow.plans.monitoring import PREDICTION_TOPIC, TOPIC_WINDOW
 from tillflow.schemas import LIVE_LINES, SCORING_LOG, SCORING_TIMES, require_schema
 from tillflow.session import cached, concurrently
 from tillflow.sources.files import Folder
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
-from tillflow.streaming.runner import start, start_steps
+from tillflow.streaming.runner import start_steps
 
 PATIENCE = timedelta(minutes=5)
 
-_ALERT = "event_id bigint, customer_id string, deadline timestamp"
-
 
 class LatencyMonitor:
     """Latency per topic and window in ``<output>/windows``, open windows included.
@@ -35,9 +34,9 @@ class LatencyMonitor:
         self, spark: SparkSession, output: str, size: timedelta = MINUTE, grace: timedelta = GRACE
     ):
         self._spark, self._size, self._grace = spark, size, grace
-        self._windows = Table(spark, f"{output}/windows", keys=TOPIC_WINDOW)
-        self._clocks = Table(
-            spark, f"{output}/state/clocks", keys=TOPIC_SHARD, newest_by=["event_ms"]
+        self._windows = KeyedTable(spark, f"{output}/windows", TOPIC_WINDOW)
+        self._clocks = KeyedTable(
+            spark, f"{output}/state/clocks", TOPIC_SHARD, newest_by=["event_ms"]
         )
 
     def advance(self, records: DataFrame, label: str) -> None:
@@ -55,6 +54,27 @@ class LatencyMonitor:
             )
 
 
+class LateLines:
+    """Lists in ``<output>/late_lines`` the lines that lag ``allowance`` or more behind a job."""
+
+    def __init__(self, spark: SparkSession, output: str, allowance: timedelta):
+        self._allowance_ms = millis(allowance)
+        self._lines = Table(spark, f"{output}/late_lines")
+        self._clock = KeyedTable(spark, f"{output}/state/clock", ["job"], ["current_ts"])
+
+    def horizon(self, label: str) -> int:
+        """The epoch milliseconds up to which a line of this step is late."""
+        clock = self._clock.before(label)
+        reached = None if clock is None else clock.first().current_ts
+        return -(2**62) if reached is None else reached - self._allowance_ms
+
+    def advance(self, lines: DataFrame, events: DataFrame, label: str) -> None:
+        """List the late ``lines``, and move on to the highest ``current_ts`` of ``events``."""
+        late = lines.where(F.col("current_ts") <= self.horizon(label))
+        self._lines.append(late.select("event_id", "customer_id", "current_ts"), label)
+        self._clock.upsert(events.selectExpr("0 AS job", "max(current_ts) AS current_ts"), label)
+
+
 def start_latency_monitor(
     records: DataFrame,
     root: str,
@@ -83,7 +103,7 @@ def start_latency_windows(
     This needs no sort. The watermark only moves between batches, so it guarantees the grace period
     but may also count records that come after it.
     """
-    table = Table(records.sparkSession, f"{output}/windows", keys=["window_start"])
+    table = KeyedTable(records.sparkSession, f"{output}/windows", ["window_start"])
     timed = (
         require_schema(records, SCORING_TIMES)
         .where("prediction_ts IS NOT NULL AND current_ts > 0")
@@ -108,7 +128,9 @@ def start_unscored_alerts(
 
     Lines and predictions share one watermark, so alerts still come when scoring falls silent, which
     would stall a stream-to-stream join. ``disorder`` is how far either input may lag the other.
-    Once the watermark passes a deadline, the alert is raised and the line's state is released.
+    Once the watermark passes a deadline, the alert is raised and the line's state is released. A
+    line that comes only after that may find its answer gone, and is listed in
+    ``<output>/late_lines``.
     """
     spark = live.sparkSession
     lines = require_schema(live, LIVE_LINES).selectExpr(
@@ -142,8 +164,23 @@ def start_unscored_alerts(
         .where("sent IS NOT NULL AND (answered IS NULL OR answered < sent)")
         .select("event_id", "customer_id", deadline.alias("deadline"))
     )
-    writer = alerts.writeStream.format("parquet").option("path", f"{output}/alerts")
-    return start(spark, writer, output, interval)
+    raised = Table(spark, f"{output}/alerts").create(alerts.schema)
+    late = LateLines(spark, output, patience + disorder)
+
+    def step(batch: DataFrame, label: str) -> None:
+        concurrently(
+            spark,
+            lambda: raised.append(
+                batch.where("deadline IS NOT NULL").select(*alerts.columns), label
+            ),
+            lambda: late.advance(batch.where("is_line"), batch, label),
+        )
+
+    arrivals = merged.selectExpr(
+        "event_id", "customer_id", "is_line", "unix_millis(time) current_ts"
+    )
+    both = alerts.unionByName(arrivals, allowMissingColumns=True)
+    return start_steps(both, step, output, interval, stateful=True, final_rows=True)
 
 
 def declare_complete(spark: SparkSession, output: str, until_ms: int) -> None:
@@ -154,7 +191,7 @@ def declare_complete(spark: SparkSession, output: str, until_ms: int) -> None:
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that ``start_unscored_alerts`` has raised so far."""
-    return spark.read.schema(_ALERT).parquet(f"{output}/alerts")
+    return Table(spark, f"{output}/alerts").read()
 
 
 def _interval(duration: timedelta) -> str:

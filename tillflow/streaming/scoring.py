@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from tillflow.models.segments import SegmentModel
 from tillflow.operators.features import CUSTOMER, with_features
 from tillflow.operators.running import latest
 from tillflow.operators.scoring import PUSH_ORDER, Model, join_features_asof, prediction_rows
-from tillflow.plans.monitoring import PREDICTION_TOPIC
+from tillflow.plans.monitoring import as_scoring_times
 from tillflow.plans.serving import ServingFlow
 from tillflow.schemas import (
     FEATURE_PUSHES,
@@ -20,11 +22,13 @@ from tillflow.schemas import (
     require_schema,
 )
 from tillflow.session import concurrently
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table, TableSource, read_table
-from tillflow.streaming.monitoring import LatencyMonitor
+from tillflow.streaming.monitoring import LateLines, LatencyMonitor
 from tillflow.streaming.runner import start_steps
 
 _STORE_COLUMNS = ("customer_id", "push_id", "pushed_at", "invoice_date", *STORED_FEATURES)
+_PUSH_INPUTS = ("customer_id", "push_id", "pushed_at", *MODEL_INPUTS)
 
 
 class RegisteredModel:
@@ -47,7 +51,7 @@ def start_online_store(
     pushes: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's newest push in ``<output>/store``, in whatever order pushes arrive."""
-    store = _online_store(pushes.sparkSession, output)
+    store = KeyedTable(pushes.sparkSession, f"{output}/store", CUSTOMER, PUSH_ORDER)
 
     def step(batch: DataFrame, label: str) -> None:
         store.upsert(latest(batch, CUSTOMER, PUSH_ORDER), label)
@@ -83,15 +87,7 @@ def start_measured_scoring(
 
     def step(lines: DataFrame, label: str) -> None:
         scored = predictions.append(_score(lines, store, model), label).written_by(label)
-        records = scored.selectExpr(
-            "event_id AS record_id",
-            f"'{PREDICTION_TOPIC}' AS topic",
-            "0 AS shard",
-            "timestamp_millis(prediction_ts) AS arrived_at",
-            "current_ts",
-            "prediction_ts",
-        )
-        monitor.advance(records, label)
+        monitor.advance(as_scoring_times(scored, "event_id"), label)
 
     taken_in = F.unix_millis(F.current_timestamp())
     stamped = require_schema(live, LIVE_LINES).withColumn("current_ts", taken_in)
@@ -118,39 +114,46 @@ def start_features_and_scores(
 
 
 def start_fresh_scoring(
-    live: DataFrame, pushes: DataFrame, model: Model, output: str, interval: str | None = None
+    live: DataFrame,
+    pushes: DataFrame,
+    model: Model,
+    output: str,
+    interval: str | None = None,
+    disorder: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
-    """Score each live line with the push that was current at its own time.
+    """Score each live line with the push that was current at its own time, if that has arrived.
 
-    The two streams should advance together. A line never sees a later push; if it lags behind its
-    customer's next push by a whole batch, it is scored without features.
+    The pushes may run ahead by any amount: one is dropped only when a newer one lies ``disorder``
+    behind the live lines. A line that lags even further is scored with what is left, and is listed
+    in ``<output>/late_lines``.
     """
     spark = live.sparkSession
-    store, predictions = _online_store(spark, output), Table(spark, f"{output}/predictions")
+    predictions, late = Table(spark, f"{output}/predictions"), LateLines(spark, output, disorder)
+    recent = KeyedTable(spark, f"{output}/state/pushes", [*CUSTOMER, "push_id"], bucket_by=CUSTOMER)
     line_columns = ["event_id", "customer_id", "current_ts"]
 
     def step(batch: DataFrame, label: str) -> None:
         lines = batch.where("event_id IS NOT NULL").select(*line_columns)
-        known = arrived = batch.where("push_id IS NOT NULL").select(*_STORE_COLUMNS)
-        if (stored := store.before(label, matching=lines)) is not None:
-            known = arrived.unionByName(stored)
+        known = batch.where("push_id IS NOT NULL").select(*_PUSH_INPUTS)
+        if (stored := recent.before(label, matching=batch)) is not None:
+            known = known.unionByName(stored)
 
         def score() -> None:
             scored = model.predict(join_features_asof(lines, known, MODEL_INPUTS))
             predictions.append(scored.select("event_id", *CUSTOMER, "push_id", "prediction"), label)
 
-        newest = latest(arrived, CUSTOMER, PUSH_ORDER)
-        concurrently(spark, score, lambda: store.upsert(newest, label))
+        def remember() -> None:
+            is_old = F.unix_millis("pushed_at") < late.horizon(label)
+            needed = latest(known.where(is_old), CUSTOMER, PUSH_ORDER)
+            recent.refill(needed.unionByName(known.where(~is_old).distinct()), batch, label)
+
+        concurrently(spark, score, remember, lambda: late.advance(lines, lines, label))
 
-    updates = require_schema(pushes, FEATURE_PUSHES).select(*_STORE_COLUMNS)
+    updates = require_schema(pushes, FEATURE_PUSHES).select(*_PUSH_INPUTS)
     events = require_schema(live, LIVE_LINES).select(*line_columns)
     merged = events.unionByName(updates, allowMissingColumns=True)
     return start_steps(merged, step, output, interval)
 
 
-def _online_store(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/store", keys=CUSTOMER, newest_by=PUSH_ORDER)
-
-
 def _score(lines: DataFrame, store: TableSource, model: Model) -> DataFrame:
     return prediction_rows(lines, read_table(lines.sparkSession, store, matching=lines), model)
