@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import name_list
 from tillflow.functions.model_io import all_finite, feature_vector
+from tillflow.models.classifiers import has_converged
 from tillflow.models.segments import Centre, SegmentModel, model_registry
 from tillflow.operators.scoring import latest_pushes
 from tillflow.operators.skew import gather
@@ -66,17 +67,18 @@ def refine(
 def learn(
     points: DataFrame,
     start: SegmentModel | None = None,
-    max_iterations: int = 30,
+    max_rounds: int = 30,
     tolerance: float = 0.002,
 ) -> SegmentModel:
     """Fit eleven centres, from ``start`` or else from k-means|| seeding.
 
     Unused segments are moved onto the worst-served points, so all eleven end up in use unless
-    there are fewer distinct points.
+    there are fewer distinct points. The fit ends once a round lowers the error by less than
+    ``tolerance``, or with a warning after ``max_rounds``.
     """
     model = _seeded(points) if start is None else refine(points, start)
     previous_error = math.inf
-    for _ in range(max_iterations):
+    for _ in range(max_rounds):
         clusters = measure_clusters(points, model)
         error = sum(cluster.squared_error for cluster in clusters.values())
         unused = [segment for segment in range(SEGMENT_COUNT) if segment not in clusters]
@@ -87,6 +89,8 @@ def learn(
             outliers = _worst_served(points, model, len(unused))
             model = SegmentModel([*model.centres, *map(Centre, unused, outliers)])
         previous_error = error
+    else:
+        has_converged(max_rounds, max_rounds)
     return model
 
 

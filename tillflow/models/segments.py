@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import name_list, with_sql
 from tillflow.schemas import MODEL_INPUTS
-from tillflow.sources.tables import Table
+from tillflow.sources.keyed import KeyedTable
 
-# The centres become constants of the query plan, so a model has to be small.
 MAX_CENTRES = 256
 
 _CENTRE_SCHEMA = pa.schema([("segment", pa.int32()), *[(n, pa.float64()) for n in MODEL_INPUTS]])
@@ -33,24 +32,25 @@ class Centre(NamedTuple):
 class SegmentModel:
     """Gives a row the segment of the nearest centre, by unscaled Euclidean distance.
 
-    Ties go to the lowest segment. A row with no finite distance gets segment 0.
+    Ties go to the lowest segment. A row with no finite distance gets segment 0. The centres become
+    constants of the query plan, so a model with more than ``max_centres`` is refused, never cut.
     """
 
-    def __init__(self, centres: Iterable[Centre]):
+    def __init__(self, centres: Iterable[Centre], max_centres: int = MAX_CENTRES):
         self.centres = tuple(sorted(centres))
-        if not 0 < len(self.centres) <= MAX_CENTRES:
-            raise ValueError(f"a model needs between 1 and {MAX_CENTRES} centres")
+        if not 0 < len(self.centres) <= max_centres:
+            raise ValueError(f"a model needs between 1 and {max_centres} centres")
 
     @classmethod
-    def named(cls, models: DataFrame, name: str) -> SegmentModel:
+    def named(cls, models: DataFrame, name: str, max_centres: int = MAX_CENTRES) -> SegmentModel:
         """Load a model from a table of ``model_name``, ``segment`` and the six inputs."""
         chosen = models.where(F.col("model_name") == name).select("segment", *MODEL_INPUTS)
-        rows = chosen.take(MAX_CENTRES + 1)
+        rows = chosen.take(max_centres + 1)
         if not rows:
             raise UnknownModelError(f"there is no model named {name!r}")
-        return cls(Centre(segment, tuple(point)) for segment, *point in rows)
+        return cls((Centre(segment, tuple(point)) for segment, *point in rows), max_centres)
 
-    def save(self, registry: Table, name: str, label: str | None = None) -> None:
+    def save(self, registry: KeyedTable, name: str, label: str | None = None) -> None:
         """Publish the model in a ``model_registry``, in place of any other of that name."""
         rows = self.to_frame(registry.spark).withColumn("model_name", F.lit(name))
         dropped = ~F.col("segment").isin([centre.segment for centre in self.centres])
@@ -85,9 +85,9 @@ class SegmentModel:
         return with_sql(self.assign(rows, "prediction"), {"prediction": "double(prediction)"})
 
 
-def model_registry(spark: SparkSession, path: str) -> Table:
+def model_registry(spark: SparkSession, path: str) -> KeyedTable:
     """The table of named models at ``path``."""
-    return Table(spark, path, keys=["model_name", "segment"])
+    return KeyedTable(spark, path, ["model_name", "segment"])
 
 
 def _squared_distance(point: tuple[float, ...]) -> str:

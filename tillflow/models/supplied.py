@@ -69,7 +69,8 @@ def remote_model(
     """A model behind HTTP that answers ``{"instances": ...}`` with ``{"predictions": ...}``.
 
     Rows go out in batches, and server or network errors are retried. JSON cannot carry non-finite
-    numbers, so such rows are not sent and fall into segment 0.
+    numbers, so such rows are not sent and fall into segment 0. An answer that does not start with
+    eleven JSON numbers fails the job.
     """
     all_headers = {"Content-Type": "application/json", **(headers or {})}
 
@@ -79,7 +80,7 @@ def remote_model(
             try:
                 request = urllib.request.Request(url, body, all_headers)
                 with send(request, timeout=timeout_seconds) as response:
-                    return json.load(response)["predictions"]
+                    return json.load(response, parse_constant=str)["predictions"]
             except OSError as error:
                 refused = isinstance(error, urllib.error.HTTPError) and error.code < 500
                 if refused or attempt == attempts:
@@ -87,14 +88,18 @@ def remote_model(
                 time.sleep(0.1 * 2**attempt)
         raise ValueError("a remote model needs at least one attempt")
 
+    def is_usable(answer: object) -> bool:
+        values = answer[:SEGMENT_COUNT] if isinstance(answer, list) else []
+        return sum(type(value) in (int, float) for value in values) == SEGMENT_COUNT
+
     def predict(inputs: np.ndarray) -> np.ndarray:
         sendable = np.isfinite(inputs).all(axis=1)
         indicators = np.zeros((len(inputs), SEGMENT_COUNT))
         if sendable.any():
-            answers = np.array([row[:SEGMENT_COUNT] for row in post(inputs[sendable].tolist())])
-            if answers.shape != indicators[sendable].shape:
-                raise ValueError(f"{url} did not return {SEGMENT_COUNT} values for each instance")
-            indicators[sendable] = answers
+            answers = post(inputs[sendable].tolist())
+            if len(answers) != sendable.sum() or not all(map(is_usable, answers)):
+                raise ValueError(f"{url} did not return {SEGMENT_COUNT} numbers for each instance")
+            indicators[sendable] = [answer[:SEGMENT_COUNT] for answer in answers]
         return indicators
 
     return numpy_model(lambda: predict, batch_size)
