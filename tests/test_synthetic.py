@@ -4,12 +4,14 @@ import time
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.support import dicts, frame, stored_rows
+from tillflow import schemas
 from tillflow.plans.synthesis import write_synthetic_table
 from tillflow.queries import synthetic
 from tillflow.sources.presets import PRESETS
-from tillflow.sources.synthetic import Choice, Pool, Range, fill_rows
-from tillflow.streaming.synthetic import emit_synthetic_rows
+from tillflow.sources.synthetic import Choice, Pool, Range, Sequence, fill_rows
+from tillflow.streaming.synthetic import emit_synthetic_rows, send_generated_messages
 
 
 def generate(spark, rules, rows=200, partitions=1, seed=42):
@@ -25,18 +27,33 @@ def test_presets_are_complete_and_independent_of_partitioning(spark, name):
     assert generate(spark, rules, partitions=7) == rows
 
 
+@pytest.mark.parametrize(
+    "name, schema",
+    [
+        ("category_entries", schemas.CATEGORY_ENTRIES),
+        ("invoice_lines", schemas.RAW_LINES),
+        ("live_lines", schemas.LIVE_LINES),
+        ("feature_pushes", schemas.FEATURE_PUSHES),
+    ],
+)
+def test_presets_can_feed_the_jobs(spark, name, schema):
+    schemas.require_schema(fill_rows(spark.range(1).toDF("row_no"), PRESETS[name].rules, 0), schema)
+
+
 def test_each_kind_of_rule(spark):
-    orders = generate(spark, PRESETS["orders"].rules)
-    assert [row["orderid"] for row in orders] == list(range(200))
-    assert {len(row["itemid"]) for row in orders} == {6, 7, 8}
-    for row in orders:
-        assert re.fullmatch(r"Item_[1-9]\d*", row["itemid"]) and 0.1 <= row["orderunits"] < 10
-        assert re.fullmatch(r"City_[1-9]*", row["address"]["city"])
-    codes = {
-        (r["code"], r["definition"]) for r in generate(spark, PRESETS["clickstream_codes"].rules)
+    lines = generate(spark, PRESETS["quarantined_lines"].rules)
+    assert [row["line_id"] for row in lines] == list(range(200))
+    articles = {row["raw_line"].pop("description") for row in lines}
+    assert all(re.fullmatch(r"ARTICLE [1-9]\d*", article) for article in articles)
+    assert set(map(len, articles)) == {9, 10, 11}
+    assert {(row["reason"], *row["raw_line"].values()) for row in lines} == {
+        ("bad_quantity", "a dozen", "2.50"),
+        ("bad_price", "12", "2,50"),
     }
-    assert len(codes) == 6 and (404, "Not Found") in codes
-    assert generate(spark, PRESETS["orders"].rules, seed=43) != orders
+    pushes = generate(spark, PRESETS["feature_pushes"].rules)
+    assert {row["churn"] for row in pushes} == {0, 1}
+    assert all(0 <= row["mean_amount"] < 200 for row in pushes)
+    assert generate(spark, PRESETS["feature_pushes"].rules, seed=43) != pushes
 
 
 def test_pools_hold_each_distinct_value_or_give_null(spark, any_size, output):
@@ -49,7 +66,7 @@ def test_pools_hold_each_distinct_value_or_give_null(spark, any_size, output):
 
 
 def test_invalid_requests_are_refused(spark, output):
-    for choice in ({}, {"rules": {}, "preset": "users"}, {"preset": "unheard-of"}):
+    for choice in ({}, {"rules": {}, "preset": "live_lines"}, {"preset": "unheard-of"}):
         with pytest.raises(ValueError, match="preset"):
             write_synthetic_table(spark, output, 1, **choice)
     with pytest.raises(ValueError, match="empty"):
@@ -60,11 +77,11 @@ def test_invalid_requests_are_refused(spark, output):
 
 def test_the_stream_continues_after_a_stop_and_ends_at_its_count(spark, output):
     def emit(**options):
-        return emit_synthetic_rows(spark, output, 25, 10, preset="pageviews", **options).read()
+        return emit_synthetic_rows(spark, output, 25, 10, preset="invoice_lines", **options).read()
 
     assert emit(max_batches=1).count() == 10
     assert emit().count() == 25
-    expected = generate(spark, PRESETS["pageviews"].rules, rows=25)
+    expected = generate(spark, PRESETS["invoice_lines"].rules, rows=25)
     assert dicts(emit().drop("current_ts"), "row_no") == expected
 
 
@@ -83,3 +100,49 @@ def test_synthetic_live_lines_resemble_the_real_ones(spark, medium_data):
     stream = dicts(synthetic.synthesize_stream(spark, medium_data), "row_no")
     assert all(began <= row.pop("current_ts") / 1000 <= time.time() for row in stream)
     assert stream == table
+
+
+def test_senders_resume_in_their_next_generation_with_the_same_draws(spark, output):
+    rules = {"number": Sequence(7), "draw": Range(0, 10**9), "name": Choice((None,))}
+
+    def send(folder, **options):
+        table = send_generated_messages(
+            spark, f"{output}/{folder}", rules, tasks=2, messages_per_task=3, **options
+        )
+        return [
+            (
+                {header["name"]: header["number"] for header in row["headers"]},
+                row["record_key"],
+                brute_force.read_avro(row["payload"], 23, [int, int, str]),
+            )
+            for row in dicts(table.read(), "message_id")
+        ]
+
+    assert len(send("stopped", messages_per_batch=2, key_field="name", max_batches=1)) == 4
+    headers, keys, records = zip(*send("stopped", messages_per_batch=5, key_field="name"))
+    assert list(headers) == [
+        {"task.id": task, "task.generation": iteration // 2, "current.iteration": iteration}
+        for iteration in range(3)
+        for task in range(2)
+    ]
+    numbers, draws, names = zip(*records)
+    assert numbers == (7, 7, 8, 8, 9, 9) and len(set(draws)) == 6 and names == keys == ("null",) * 6
+    assert [
+        message[1:] for message in send("whole", messages_per_batch=3)
+    ] == [(None, r) for r in records]
+    with pytest.raises(ValueError, match="key field"):
+        send("refused", messages_per_batch=1, key_field="absent")
+
+
+def test_generated_traffic_has_every_iteration_of_every_task(spark, small_data):
+    each, began = -(-len(stored_rows(small_data, "live_lines")) // 10), time.time()
+    rows = sorted(synthetic.generated_traffic_stream(spark, small_data).collect())
+    assert [row[:3] for row in rows] == [
+        (
+            task, iteration, int(iteration >= each / 2)
+        ) for task in range(10) for iteration in range(each)
+    ]
+    for row in rows:
+        assert row.record_key == row.customer_id
+        assert row.invoice_no == 10_000 + row.current_iteration
+        assert began <= row.current_ts / 1000 <= time.time()

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.plans.messaging import DECODERS
 from tillflow.plans.synthesis import rules_resembling, write_synthetic_table
 from tillflow.queries.inputs import load
+from tillflow.schemas import LIVE_LINE_BODY
 from tillflow.session import scratch_folder
-from tillflow.streaming.synthetic import emit_synthetic_rows
+from tillflow.sources.messages import sender_headers
+from tillflow.streaming.synthetic import emit_synthetic_rows, send_generated_messages
 
 
 def synthesize_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +29,23 @@ def synthesize_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> D
     rules, rows = rules_resembling(live, f"{output}/pools"), live.count()
     rows_per_batch = max(1, math.ceil(rows / batches))
     return emit_synthetic_rows(spark, output, rows, rows_per_batch, rules=rules).read()
+
+
+def generated_traffic_stream(spark: SparkSession, data_dir: str, tasks: int = 10) -> DataFrame:
+    """Keyed Avro live lines from several senders that restart halfway, decoded again."""
+    live, output = load(spark, data_dir, "live_lines"), scratch_folder(spark, "traffic")
+    per_task = math.ceil(live.count() / tasks)
+    send = partial(
+        send_generated_messages,
+        spark,
+        output,
+        rules_resembling(live, f"{output}/pools"),
+        tasks=tasks,
+        messages_per_task=per_task,
+        messages_per_batch=math.ceil(per_task / 2),
+        key_field="customer_id",
+    )
+    send(max_batches=1)
+    task, generation, iteration = sender_headers()
+    decoded = DECODERS["live_avro"](send().read())
+    return decoded.select(task, iteration, generation, "record_key", *LIVE_LINE_BODY.names)

@@ -34,22 +34,28 @@ def to_keyed_records(
 
     The key is the text of ``key_field``, or null if none is chosen.
     """
-    if key_field is not None and key_field not in rows.columns:
-        raise ValueError(f"the key field {key_field!r} is not one of {rows.columns}")
-    key = F.lit(None) if key_field is None else F.col(key_field)
+    key = record_key(key_field, rows.columns)
     numbered = row_numbers(rows, "_iteration", plan_layout(rows, ["shard"], [order]))
-    numbers = ("shard", int(generation), "_iteration")
+    headers = as_headers("shard", str(int(generation)), "_iteration")
+    return numbered.select(order, "shard", key, value.alias("record_value"), headers)
+
+
+def record_key(key_field: str | None, fields: list[str]) -> Column:
+    """The text of one of the ``fields``, or null if none is chosen."""
+    if key_field is not None and key_field not in fields:
+        raise ValueError(f"the key field {key_field!r} is not one of {fields}")
+    return (
+        F.lit(None) if key_field is None else F.col(key_field)
+    ).cast("string").alias("record_key")
+
+
+def as_headers(task: str, generation: str, iteration: str) -> Column:
+    """The three sender headers, from SQL expressions."""
     headers = ", ".join(
         f"named_struct('name', '{name}', 'number', bigint({number}))"
-        for name, number in zip(SENDER_HEADERS.values(), numbers, strict=True)
-    )
-    return numbered.select(
-        order,
-        "shard",
-        key.cast("string").alias("record_key"),
-        value.alias("record_value"),
-        F.expr(f"array({headers}) AS headers"),
+        for name, number in zip(SENDER_HEADERS.values(), (task, generation, iteration), strict=True)
     )
+    return F.expr(f"array({headers}) AS headers")
 
 
 def sender_headers() -> list[Column]:

@@ -1,10 +1,11 @@
-"""Named sets of column rules for synthetic tables. All names and addresses are invented."""
+"""Named sets of column rules for the shop's own records, as input for load tests of its jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from tillflow.schemas import AMOUNT_FEATURES, CATEGORIES
 from tillflow.sources.synthetic import Choice, Digits, Range, Record, Rule, Sequence
 
 
@@ -28,129 +29,74 @@ def live_line_rules(description: Rule, customer_id: Rule, country: Rule) -> dict
     }
 
 
-_MILLIS_IN_2023 = Range(1_672_531_200_000, 1_704_067_200_000)
-_USER = Digits("User_", 0, 1)
-_USERS = {
-    "registertime": _MILLIS_IN_2023,
-    "userid": _USER,
-    "regionid": Digits("Region_", 0, 1),
-    "gender": Choice(("FEMALE", "MALE", "OTHER")),
-}
-_HTTP_STATUSES = {
-    200: "OK",
-    302: "Found",
-    404: "Not Found",
-    405: "Method Not Allowed",
-    406: "Not Acceptable",
-    407: "Proxy Authentication Required",
-}
-_CONTACTS = tuple(
-    {"phone": f"555-010{n}", "city": f"City_{n}", "state": f"State_{n}", "zipcode": f"1000{n}"}
-    for n in range(1, 6)
-)
+# All presets draw from the same customers and articles, so that their tables join.
+_CUSTOMER = Digits("", 4, 5)
+_ARTICLE = Digits("ARTICLE ", 1, 3)
+_COUNTRY = Choice(("Northland", "Eastland", "Southland", "Westland"))
+_SHARD = Range(0, 8, "int")
+_EACH_SECOND_OF_2024 = Sequence(1_704_067_200, type="timestamp")
 
 PRESETS = {
-    "live_lines": Preset(
-        "customer_id",
-        live_line_rules(Digits("ARTICLE ", 4, 4), Digits("1", 4, 4), Digits("Country_", 2, 2)),
-    ),
-    "orders": Preset(
-        "orderid",
-        {
-            "ordertime": _MILLIS_IN_2023,
-            "orderid": Sequence(type="int"),
-            "itemid": Digits("Item_", 1, 3),
-            "orderunits": Range(0.1, 10, "double"),
-            "address": Record(
-                {
-                    "city": Digits("City_", 0, 2, zeros=False),
-                    "state": Digits("State_", 0, 2, zeros=False),
-                    "zipcode": Range(10_000, 99_999),
-                }
-            ),
-        },
-    ),
-    "users": Preset("userid", _USERS),
-    "users_with_contacts": Preset(
-        "userid",
-        {
-            **_USERS,
-            "interests": Choice(
-                (["Bath", "Garden"], ["Bath", "Linen"], ["Garden", "Toys"], ["Linen", "Toys"]),
-                "array<string>",
-            ),
-            "contactinfo": Choice(_CONTACTS, "map<string, string>"),
-        },
-    ),
-    "pageviews": Preset(
-        "viewtime",
-        {"viewtime": Sequence(1, 10), "userid": _USER, "pageid": Digits("Page_", 1, 2)},
-    ),
-    "ratings": Preset(
-        "rating_id",
+    "category_entries": Preset(
+        "description",
         {
-            "rating_id": Sequence(1),
-            "user_id": Range(-1, 20, "int"),
-            "stars": Range(1, 5, "int"),
-            "route_id": Range(1, 9999, "int"),
-            "rating_time": Sequence(1, 12),
-            "channel": Choice(("web", "phone", "tablet", "kiosk", "mail")),
-            "message": Choice(("would order again", "arrived late", "as described", "too dear")),
+            "entry_no": Sequence(),
+            "description": _ARTICLE,
+            "category": Range(0, len(CATEGORIES), "string"),
         },
     ),
-    "stock_trades": Preset(
-        "symbol",
-        {
-            "side": Choice(("BUY", "SELL")),
-            "quantity": Range(1, 5000, "int"),
-            "symbol": Choice(tuple(f"TEST{letter}" for letter in "ABCDEFG")),
-            "price": Range(5, 1000, "int"),
-            "account": Choice(("Account_1", "Account_2", "Account_3")),
-            "userid": _USER,
-        },
-    ),
-    "clickstream": Preset(
-        "ip",
+    "invoice_lines": Preset(
+        "customer_id",
         {
-            "ip": Digits("192.0.2.", 2, 2),
-            "userid": Range(-1, 40, "int"),
-            "remote_user": Choice(("-",)),
-            "time": Sequence(1, 10, "string"),
-            "_time": Sequence(1, 10),
-            "request": Choice(tuple(f"GET /{page} HTTP/1.1" for page in ("", "basket", "login"))),
-            "status": Choice(tuple(map(str, _HTTP_STATUSES))),
-            "bytes": Range(200, 15_000, "string"),
-            "referrer": Choice(("-",)),
-            "agent": Choice(("ExampleBrowser/1.0", "ExampleCrawler/2.0")),
+            "line_id": Sequence(),
+            "shard": _SHARD,
+            "arrived_at": _EACH_SECOND_OF_2024,
+            "invoice_no": Sequence(1, type="string"),
+            "stock_code": Digits("S", 3, 3),
+            "description": _ARTICLE,
+            "quantity": Range(-2, 25, "string"),
+            "invoice_date": Choice(("2024-01-01 00:00:00", "1/1/2024 0:00")),
+            "unit_price": Choice(("0.85", "2.50", "4.95", "12.00", "39.90")),
+            "customer_id": _CUSTOMER,
+            "country": _COUNTRY,
         },
     ),
-    "clickstream_codes": Preset(
-        "code",
+    "live_lines": Preset(
+        "customer_id",
         {
-            "code": Choice(tuple(_HTTP_STATUSES), "int", draw="status"),
-            "definition": Choice(tuple(_HTTP_STATUSES.values()), draw="status"),
+            "event_id": Sequence(),
+            "shard": _SHARD,
+            **live_line_rules(_ARTICLE, _CUSTOMER, _COUNTRY),
+            "current_ts": Sequence(1_704_067_200_000, 1000),
         },
     ),
-    "clickstream_users": Preset(
-        "user_id",
+    "feature_pushes": Preset(
+        "customer_id",
         {
-            "user_id": Sequence(1, type="int"),
-            "username": Digits("shopper", 2, 4),
-            "registered_at": _MILLIS_IN_2023,
-            "first_name": Digits("First_", 1, 2),
-            "last_name": Digits("Last_", 1, 2),
-            "city": Digits("City_", 1, 1),
-            "level": Choice(("Silver", "Gold", "Platinum")),
+            "push_id": Sequence(),
+            "shard": _SHARD,
+            "pushed_at": _EACH_SECOND_OF_2024,
+            "customer_id": _CUSTOMER,
+            "line_count": Range(1, 500),
+            "invoice_date": _EACH_SECOND_OF_2024,
+            **dict.fromkeys(AMOUNT_FEATURES, Range(0, 200, "double")),
+            "quantity_canceled": Range(0, 20, "int"),
+            "churn": Range(0, 2, "int"),
         },
     ),
-    "inventory": Preset("id", {"id": Sequence(), "quantity": Sequence(), "productid": Sequence()}),
-    "product": Preset(
-        "id",
+    "quarantined_lines": Preset(
+        "line_id",
         {
-            "id": Sequence(),
-            "name": Sequence(type="string"),
-            "description": Sequence(type="string"),
-            "price": Sequence(type="double"),
+            "line_id": Sequence(),
+            "reason": Choice(("bad_quantity", "bad_price"), draw="fault"),
+            "customer_id": _CUSTOMER,
+            "raw_line": Record(
+                {
+                    "description": _ARTICLE,
+                    "quantity": Choice(("a dozen", "12"), draw="fault"),
+                    "unit_price": Choice(("2.50", "2,50"), draw="fault"),
+                }
+            ),
         },
     ),
 }

@@ -21,17 +21,20 @@ from tillflow.sources.tables import Table
 
 _FRACTION_BITS = 53
 
+# A column lets several senders draw independently for the same row numbers.
+Seed = int | Column
+
 
 class Rule(Protocol):
     """How to fill one column."""
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         """Add the column ``name`` to rows that have a ``row_no``."""
 
 
-def _draw(seed: int, name: str, below: int) -> Column:
+def _draw(seed: Seed, name: str, below: int) -> Column:
     """A uniform integer from 0 up to ``below``, independent of the draws for other names."""
-    return F.pmod(F.xxhash64(F.lit(f"{seed}:{name}"), "row_no"), F.lit(below))
+    return F.pmod(F.xxhash64(F.concat_ws(":", F.lit(seed), F.lit(name)), "row_no"), F.lit(below))
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class Sequence:
     step: float = 1
     type: str = "bigint"
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         return rows.withColumn(name, (F.col("row_no") * self.step + self.start).cast(self.type))
 
 
@@ -58,7 +61,7 @@ class Range:
         if self.low >= self.high:
             raise ValueError(f"the range from {self.low} to {self.high} is empty")
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         width = self.high - self.low
         if self.type in ("float", "double"):
             offset = _draw(seed, name, 1 << _FRACTION_BITS) * (width / (1 << _FRACTION_BITS))
@@ -83,7 +86,7 @@ class Choice:
         if not self.values:
             raise ValueError("a choice needs at least one value")
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         options = F.from_json(F.lit(json.dumps(self.values)), f"array<{self.type}>")
         position = _draw(seed, self.draw or name, len(self.values)).cast("int")
         return rows.withColumn(name, F.get(options, position))
@@ -104,7 +107,7 @@ class Pool:
         stored = Table(rows.sparkSession, path).replace(numbered).read()
         return cls(stored, stored.count())
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         picks = rows.withColumn("_pick", _draw(seed, name, max(self.size, 1)))
         values = self.values.withColumnRenamed("_value", name)
         return lookup(picks, values, "_pick", ["row_no"]).drop("_pick")
@@ -119,7 +122,7 @@ class Digits:
     most: int
     zeros: bool = True
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         lowest = [int(place == 0 or not self.zeros) for place in range(self.most)]
         digits = [_draw(seed, f"{name}:{i}", 10 - low) + low for i, low in enumerate(lowest)]
         length = _draw(seed, name, self.most - self.fewest + 1).cast("int") + self.fewest
@@ -133,7 +136,7 @@ class Record:
 
     fields: Mapping[str, Rule]
 
-    def add(self, rows: DataFrame, name: str, seed: int) -> DataFrame:
+    def add(self, rows: DataFrame, name: str, seed: Seed) -> DataFrame:
         columns = {field: f"{name}/{field}" for field in self.fields}
         for field, rule in self.fields.items():
             rows = rule.add(rows, columns[field], seed)
@@ -141,8 +144,8 @@ class Record:
         return rows.withColumn(name, nested).drop(*columns.values())
 
 
-def fill_rows(numbers: DataFrame, rules: Mapping[str, Rule], seed: int) -> DataFrame:
+def fill_rows(numbers: DataFrame, rules: Mapping[str, Rule], seed: Seed, *kept: str) -> DataFrame:
     """The row for each ``row_no`` of ``numbers``."""
     for name, rule in rules.items():
         numbers = rule.add(numbers, name, seed)
-    return numbers.select("row_no", *rules)
+    return numbers.select("row_no", *kept, *rules)

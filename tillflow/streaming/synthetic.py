@@ -1,20 +1,24 @@
-"""Synthetic rows as a stream."""
+"""Synthetic rows and messages as streams that end at a set count and continue after a stop."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
-from itertools import count, islice
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.expressions import aggregate
 from tillflow.functions.times import wall_clock_millis
 from tillflow.plans.synthesis import DEFAULT_SEED
+from tillflow.schemas import TOPIC_RECORDS
+from tillflow.sources import avro
+from tillflow.sources.keyed import KeyedTable
+from tillflow.sources.messages import LIVE_AVRO_SCHEMA_ID, as_headers, record_key, sender_headers
 from tillflow.sources.presets import choose_rules
 from tillflow.sources.synthetic import Rule, fill_rows
 from tillflow.sources.tables import Table
-from tillflow.streaming.runner import await_all, start_steps
+from tillflow.streaming.runner import start_steps, ticks
 
 
 def emit_synthetic_rows(
@@ -34,19 +38,114 @@ def emit_synthetic_rows(
     ``max_batches``, another call continues with the next row.
     """
     rules = choose_rules(rules, preset)
-    table, finished = Table(spark, f"{output}/rows"), threading.Event()
-
-    def step(numbers: DataFrame, label: str) -> None:
-        filled = fill_rows(numbers.where(F.col("row_no") < rows), rules, seed)
-        table.append(filled.withColumn("current_ts", wall_clock_millis()), label)
-        if numbers.agg(F.max("row_no")).first()[0] >= rows - 1:
-            finished.set()
-
-    source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
-    counter = source.load().selectExpr("value AS row_no")
-    # The counter never ends, so it is run one batch at a time and no batch is ever interrupted.
-    for _ in islice(count(), max_batches):
-        await_all(start_steps(counter, step, output))
-        if finished.is_set():
-            break
-    return table
+
+    def make(turns: DataFrame) -> DataFrame:
+        return fill_rows(turns, rules, seed).withColumn("current_ts", wall_clock_millis())
+
+    def turns_of(written: DataFrame) -> DataFrame:
+        return written.selectExpr("0L task_id", "0L task_generation", "row_no current_iteration")
+
+    sender = _Sender(Table(spark, f"{output}/rows"), output, make, turns_of)
+    return sender.run(1, rows, rows_per_batch, max_batches)
+
+
+def send_generated_messages(
+    spark: SparkSession,
+    output: str,
+    rules: Mapping[str, Rule],
+    *,
+    tasks: int,
+    messages_per_task: int,
+    messages_per_batch: int,
+    key_field: str | None = None,
+    seed: int = DEFAULT_SEED,
+    topic: str = "live_avro",
+    schema_id: int = LIVE_AVRO_SCHEMA_ID,
+    max_batches: int | None = None,
+) -> Table:
+    """Append keyed, framed Avro messages from several sending tasks to ``<output>/messages``.
+
+    A record has the fields of ``rules``, with ``null`` for a null text, and then its time of
+    emission. Each task has its own draws and shard, and sends ``messages_per_batch`` at a time.
+    Another call continues every task with its next iteration, in its next generation.
+    """
+    key = record_key(key_field, [*rules, "current_ts"])
+
+    def make(turns: DataFrame) -> DataFrame:
+        own_seed = F.concat_ws(":", F.lit(seed), "task_id")
+        lines = fill_rows(turns, rules, own_seed, "task_id", "task_generation").fillna("null")
+        lines = lines.withColumn("current_ts", wall_clock_millis())
+        return lines.select(
+            F.col("row_no") * tasks + F.col("task_id"),
+            F.lit(topic),
+            F.col("task_id").cast("int"),
+            F.timestamp_millis("current_ts"),
+            key,
+            avro.encode(lines.select(*rules, "current_ts").schema, schema_id),
+            as_headers("task_id", "task_generation", "row_no"),
+        ).toDF(*TOPIC_RECORDS.names)
+
+    def turns_of(written: DataFrame) -> DataFrame:
+        return written.select(*sender_headers())
+
+    sender = _Sender(Table(spark, f"{output}/messages"), output, make, turns_of)
+    return sender.run(tasks, messages_per_task, messages_per_batch, max_batches)
+
+
+class _Sender:
+    """Tasks that advance in step. Their positions are saved from the rows that were written."""
+
+    def __init__(self, table: Table, output: str, make: Callable, turns_of: Callable):
+        self._table, self._output, self._make, self._turns_of = table, output, make, turns_of
+        self._positions = KeyedTable(table.spark, f"{output}/state/positions", ["task_id"])
+
+    def run(self, tasks: int, count: int, per_batch: int, max_batches: int | None) -> Table:
+        spark, finished, batches = self._table.spark, threading.Event(), []
+        self._table.create(self._make(self._turns(tasks, 0, 0, 0)).schema)
+
+        def step(_: DataFrame, label: str) -> None:
+            if finished.is_set() or self._positions.has(label):
+                return
+            first, generation = self._next_position(tasks)
+            batches.append(batches[0] if batches else generation)
+            end = min(first + per_batch, count)
+            if first < end or self._table.has(label):
+                self._table.append(self._make(self._turns(tasks, first, end, batches[0])), label)
+                end = self._save_positions(label)
+            if end >= count or len(batches) == max_batches:
+                finished.set()
+
+        query = start_steps(ticks(spark), step, self._output, interval="50 milliseconds")
+        try:
+            while query.isActive and not finished.wait(0.2):
+                pass
+        finally:
+            query.stop()
+        if not finished.is_set():
+            query.awaitTermination()
+        return self._table
+
+    def _turns(self, tasks: int, first: int, end: int, generation: int) -> DataFrame:
+        return self._table.spark.range(first * tasks, end * tasks).selectExpr(
+            f"id % {tasks} AS task_id",
+            f"{generation}L AS task_generation",
+            f"id div {tasks} AS row_no",
+        )
+
+    def _next_position(self, tasks: int) -> tuple[int, int]:
+        if not self._positions.exists():
+            return 0, 0
+        saved = self._positions.read().selectExpr("count(*)", "max(sent)", "max(generation) + 1")
+        known_tasks, *position = saved.first()
+        if known_tasks != tasks:
+            raise ValueError(f"{self._output} was begun with {known_tasks} tasks, not {tasks}")
+        return tuple(position)
+
+    def _save_positions(self, label: str) -> int:
+        reached = aggregate(
+            self._turns_of(self._table.written_by(label)),
+            ["task_id"],
+            "max(current_iteration) + 1 AS sent",
+            "max(task_generation) AS generation",
+        )
+        return self._positions.upsert(reached, label).read().first().sent
