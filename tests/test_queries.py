@@ -7,7 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, dicts, run_sql, stored_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    dicts,
+    run_sql,
+    settings,
+    stored_rows,
+)
 from tillflow.queries import (
     archives,
     archives_sql,
@@ -84,6 +91,8 @@ STATED_IN_SQL = {
     scoring.live_features_and_scores_stream: scoring_sql.LIVE_FEATURES_AND_SCORES,
     scoring.fresh_feature_scoring_stream: scoring_sql.PREDICTIONS_ASOF,
     scoring.segment_changes_stream: scoring_sql.SEGMENT_CHANGES,
+    scoring.feature_drift: scoring_sql.FEATURE_DRIFT,
+    scoring.segment_separation: scoring_sql.SILHOUETTES,
     search.feature_search: search_sql.FEATURE_MATCHES,
 }
 
@@ -102,6 +111,21 @@ def test_query_matches_its_sql(runs, small_data, query):
     assert_matches_sql(runs[query].result(), STATED_IN_SQL[query], small_data)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        features.training_features,
+        features.serving_features_accumulated,
+        scoring.features_asof,
+        scoring.feature_drift,
+        monitoring.flag_late_records,
+    ],
+)
+def test_odd_tables_as_if_they_were_huge(spark, odd_data, as_if_huge, query):
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        assert_matches_sql(query(spark, odd_data), STATED_IN_SQL[query], odd_data)
+
+
 @pytest.mark.parametrize("query", [scoring.predict_segments, scoring.predict_segments_stream])
 def test_predictions_are_stamped_within_the_run(spark, small_data, query):
     began = time.time()
@@ -129,13 +153,16 @@ def test_the_watermark_monitor_counts_at_least_the_timely_records(spark, small_d
     for record in sorted(stored_rows(small_data, "scoring_log"), key=lambda r: r["record_id"]):
         if record["prediction_ts"] is not None and (record["current_ts"] or 0) > 0:
             start = record["current_ts"] // 60_000 * 60_000
-            everything[start] = everything.get(start, 0) + 1
+            everything.setdefault(start, []).append(record["prediction_ts"] - record["current_ts"])
             timely[start] = timely.get(start, 0) + (start + 360_000 > clock)
             clock = max(clock, record["current_ts"])
     windows = dicts(monitoring.latency_windows_stream(spark, small_data))
-    counted = {brute_force.epoch_ms(row["window_start"]): row["records"] for row in windows}
+    counted = {brute_force.epoch_ms(row["window_start"]): row for row in windows}
     assert counted.keys() <= everything.keys()
-    assert all(timely[start] <= counted.get(start, 0) <= everything[start] for start in everything)
+    for start, latencies in everything.items():
+        window = counted.get(start, {"records": 0, "latency_sum": 0})
+        assert timely[start] <= window["records"] <= len(latencies)
+        assert window["latency_sum"] == sum(latencies[: window["records"]])
 
 
 def test_the_scoring_stream_measures_each_of_its_lines(spark, small_data):

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.models.clustering import customer_points
 from tillflow.models.supplied import favourite_category_model
 from tillflow.operators.scoring import Model, join_features_asof, latest_pushes
-from tillflow.plans import profiles, scoring
+from tillflow.plans import model_health, profiles, scoring
 from tillflow.queries.inputs import CURRENT_MODEL, categories, feed, load, segment_model
 from tillflow.schemas import FEATURES, MODEL_INPUTS
 from tillflow.session import scratch_folder
-from tillflow.sources.tables import Table, read_table
+from tillflow.sources.keyed import KeyedTable
+from tillflow.sources.tables import read_table
 from tillflow.streaming import scoring as streams
 from tillflow.streaming.features import start_serving_features
 from tillflow.streaming.replay import Feed, replay
 from tillflow.streaming.segments import start_segment_changes
 
+DRIFT_CUT = datetime(2024, 1, 1, 21, tzinfo=timezone.utc)
+
 
 def online_feature_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online feature table after all pushes have streamed in."""
@@ -147,6 +152,20 @@ def compare_models(spark: SparkSession, data_dir: str, candidate: str = "candida
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str, cut: datetime = DRIFT_CUT) -> DataFrame:
+    """Hour by hour, how far each feature's distribution has moved since before ``cut``."""
+    return model_health.feature_drift(_pushes(spark, data_dir), cut)
+
+
+def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored model separates the stored customers, as silhouettes."""
+    (names,) = load(
+        spark, data_dir, "segment_centres"
+    ).selectExpr("collect_set(model_name)").first()
+    models = {name: segment_model(spark, data_dir, name) for name in names}
+    return model_health.segment_separation(customer_points(_pushes(spark, data_dir)), models)
+
+
 def _pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "feature_pushes")
 
@@ -154,8 +173,8 @@ def _pushes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_scoring(spark: SparkSession, data_dir: str, start: Callable, model_name: str) -> str:
     model = streams.RegisteredModel(spark, load(spark, data_dir, "segment_centres"), model_name)
     output = scratch_folder(spark, "scoring")
-    store = Table(spark, f"{output}/store", keys=["customer_id"])
-    store.replace(latest_pushes(_pushes(spark, data_dir)))
+    store = KeyedTable(spark, f"{output}/store", ["customer_id"])
+    store.upsert(latest_pushes(_pushes(spark, data_dir)))
     job = partial(start, store=store.path, model=model, output=output)
     replay(job, feed(spark, data_dir, "live_lines"))
     return output

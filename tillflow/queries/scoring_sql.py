@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the scoring queries return."""
 
 from tillflow.queries.features_sql import SERVING_HISTORY, last_rows
-from tillflow.schemas import MODEL_INPUTS, STORED_FEATURES
+from tillflow.schemas import FEATURES, MODEL_INPUTS, STORED_FEATURES
 
 _STORED_OR_ZERO = ", ".join(f"coalesce({name}, 0) AS {name}" for name in STORED_FEATURES)
 _INPUTS_OR_ZERO = ", ".join(f"coalesce({name}, 0) AS {name}" for name in MODEL_INPUTS)
@@ -101,3 +101,54 @@ MODEL_COMPARISON = f"""
     FROM (SELECT customer_id, {nearest_segment()} AS current_segment,
                  {nearest_segment("candidate")} AS candidate_segment FROM ({ONLINE_STORE}) f)
     LEFT JOIN live_lines USING (customer_id) GROUP BY ALL"""
+
+_AS_DOUBLES = ", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES)
+
+FEATURE_DRIFT = f"""
+    WITH customers AS (
+        SELECT if(pushed_at < TIMESTAMPTZ '2024-01-01 21:00:00+00', NULL,
+                  to_timestamp(floor(epoch_us(pushed_at) / 3600000000) * 3600)) AS hour_start,
+               {_AS_DOUBLES}
+        FROM feature_pushes
+        QUALIFY row_number() OVER (
+            PARTITION BY hour_start, customer_id ORDER BY pushed_at DESC, push_id DESC) = 1),
+    finite AS (
+        SELECT * FROM (UNPIVOT customers ON {", ".join(FEATURES)} INTO NAME feature VALUE x)
+        WHERE isfinite(x)),
+    pooled AS (
+        SELECT hour_start, feature, x, true AS own FROM finite WHERE hour_start IS NOT NULL
+        UNION ALL
+        SELECT h.hour_start, feature, x, false
+        FROM (SELECT DISTINCT hour_start, feature FROM finite) h JOIN finite b USING (feature)
+        WHERE h.hour_start IS NOT NULL AND b.hour_start IS NULL),
+    gaps AS (
+        SELECT *, count(*) FILTER (own) OVER below / count(*) FILTER (own) OVER whole
+                  - count(*) FILTER (NOT own) OVER below
+                    / nullif(count(*) FILTER (NOT own) OVER whole, 0) AS gap
+        FROM pooled
+        WINDOW whole AS (PARTITION BY hour_start, feature),
+               below AS (PARTITION BY hour_start, feature ORDER BY x))
+    SELECT hour_start, feature, count(*) FILTER (own) AS customers,
+           avg(x) FILTER (own) AS hour_mean, count(*) FILTER (NOT own) AS baseline_customers,
+           avg(x) FILTER (NOT own) AS baseline_mean, max(abs(gap)) AS drift
+    FROM gaps GROUP BY hour_start, feature"""
+
+SILHOUETTES = f"""
+    WITH members AS MATERIALIZED (
+        SELECT f.*, model_name, if(isfinite({_DISTANCE}), segment, 0) AS segment
+        FROM ({ONLINE_STORE}) f, segment_centres c
+        WHERE {" AND ".join(f"isfinite(f.{name})" for name in MODEL_INPUTS)}
+        QUALIFY row_number() OVER (
+            PARTITION BY customer_id, model_name ORDER BY {_DISTANCE}, c.segment) = 1),
+    distances AS (
+        SELECT model_name, f.customer_id, f.segment, c.segment AS other,
+               avg({_DISTANCE}) FILTER (f.customer_id <> c.customer_id) AS distance
+        FROM members f JOIN members c USING (model_name) GROUP BY ALL),
+    points AS (
+        SELECT model_name, segment, min(distance) FILTER (other = segment) AS a,
+               min(distance) FILTER (other <> segment) AS b,
+               coalesce(nullif((b - a) / nullif(greatest(a, b), 0), 'nan'), 0) AS silhouette
+        FROM distances GROUP BY model_name, segment, customer_id)
+    SELECT model_name, segment, count(*) AS customers, avg(silhouette) AS segment_silhouette,
+           sum(sum(silhouette)) OVER model / sum(count(*)) OVER model AS model_silhouette
+    FROM points GROUP BY model_name, segment WINDOW model AS (PARTITION BY model_name)"""
