@@ -6,7 +6,7 @@ import pytest
 from tests.samples import live_line, push, scoring_record
 from tests.support import frame
 from tillflow import cli
-from tillflow.schemas import FEATURE_PUSHES, LIVE_LINES, SCORING_LOG
+from tillflow.schemas import FEATURE_PUSHES, LIVE_LINES, SCORING_LOG, SchemaError
 from tillflow.sources.tables import read_table
 
 
@@ -31,6 +31,49 @@ def test_live_lines_become_features_and_then_scores(spark, output, small_data, r
     run(f"score @live @scored --store @store --models {small_data}/segment_centres.parquet")
     scored = read_table(spark, f"{output}/scored/predictions").collect()
     assert [(row.line_count, row.categ_4) for row in scored] == [(2, 4), (2, 4)]
+    run("monitor @scored/predictions @monitors main")
+    assert [
+        row.records for row in read_table(spark, f"{output}/monitors/main/windows").collect()
+    ] == [2]
+
+
+def test_every_ingested_line_becomes_a_feature_row_or_is_quarantined(
+    spark, output, run, categories
+):
+    Path(output, "drop").mkdir()
+    lines = [f"1,LAMP,{quantity},2,1/1/2023 9:00" for quantity in (1, 2, "x", 3)]
+    header = "CustomerID,Description,Quantity,UnitPrice,InvoiceDate"
+    Path(output, "drop", "a.csv").write_text("\n".join([header, *lines]))
+    run("ingest @drop @ingested")
+    run(
+        "features --no-serving --training-input @ingested/lines --training-output @training"
+        " --categories @categories"
+    )
+    history = read_table(spark, f"{output}/training/history").select("record_no", "sum_amount")
+    assert dict(history.collect()) == {1: 2, 2: 8, 4: 20}
+    assert [
+        row.record_no for row in read_table(spark, f"{output}/training/quarantine").collect()
+    ] == [3]
+
+
+def test_a_backlog_counts_in_id_order_whatever_its_files(spark, output, run, categories):
+    for event_id in (3, 1, 2):
+        line = frame(spark, LIVE_LINES, [live_line(event_id)])
+        line.coalesce(1).write.parquet(f"{output}/live", mode="append")
+    run(
+        "features --no-training --serving-input @live --serving-output @out"
+        " --categories @categories"
+    )
+    history = read_table(spark, f"{output}/out/history")
+    assert dict(history.select("event_id", "line_count").collect()) == {1: 1, 2: 2, 3: 3}
+
+
+def test_files_that_lack_a_column_are_refused(spark, output, run):
+    frame(
+        spark, SCORING_LOG, [scoring_record(1, 5)]
+    ).drop("record_id").write.parquet(f"{output}/log")
+    with pytest.raises(SchemaError, match="record_id should be bigint but is absent"):
+        run("monitor @log @monitors main")
 
 
 def test_dropped_files_continue_the_feature_history(spark, output, run, categories):
@@ -66,9 +109,9 @@ def test_pushes_are_stored_archived_and_compacted(spark, output, run):
 
 def test_queries_and_presets_run_by_name(spark, output, small_data, run):
     run(f"query latency_by_minute {small_data} --table @minutes")
-    run("synthesize users 5 @users")
+    run("synthesize live_lines 5 @made")
     assert "latency_mean" in read_table(spark, f"{output}/minutes").columns
-    assert read_table(spark, f"{output}/users/rows").count() == 5
+    assert read_table(spark, f"{output}/made/rows").count() == 5
 
 
 def test_an_enabled_flow_needs_its_paths(run, capsys):

@@ -18,15 +18,13 @@ from tillflow.plans import application, ingest, monitoring, serving, synthesis,
 from tillflow.session import build_session
 from tillflow.sources.archive import LARGE_FILE_ROWS, compact_archive
 from tillflow.sources.presets import PRESETS
-from tillflow.sources.tables import Table, read_table
+from tillflow.sources.tables import Table, read_table, stream_table
 from tillflow.sources.topics import Topic, as_topic_records
-from tillflow.streaming import archive, avro_features, features, scoring
-from tillflow.streaming.ingest import start_folder_ingest
+from tillflow.streaming import archive, avro_features, avro_scoring, features, scoring
+from tillflow.streaming.ingest import start_files_to_features, start_folder_ingest
 from tillflow.streaming.monitoring import start_latency_monitor
 from tillflow.streaming.runner import await_all
 
-_FILES_PER_BATCH = 10_000
-
 _ARCHIVES = {
     "shard": (archive.start_shard_archive, schemas.FEATURE_PUSHES),
     "time": (archive.start_time_archive, schemas.FEATURE_PUSHES),
@@ -75,11 +73,6 @@ def _command(name: str, *arguments: tuple[str, dict]) -> Callable:
     return register
 
 
-def _stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", _FILES_PER_BATCH)
-    return reader.parquet(folder)
-
-
 _FOLDER = _argument("folder", "drop folder of invoice CSV files")
 _OUTPUT = _argument("output", "folder for the job's tables, state and checkpoint")
 _CATEGORIES = _argument("--categories", "category lookup table", required=True)
@@ -98,7 +91,11 @@ _ROWS_PER_FILE = _argument("--rows-per-file", "file size limit", type=int, defau
 )
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new files of a drop folder to the raw line table."""
-    await_all(start_folder_ingest(spark, args.folder, args.output, args.interval, args.categories))
+    folder, output, interval = args.folder, args.output, args.interval
+    if args.categories:
+        await_all(start_files_to_features(spark, folder, args.categories, output, interval))
+    else:
+        await_all(start_folder_ingest(spark, folder, output, interval))
 
 
 @_command(
@@ -145,7 +142,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         argument
         for flow in ("training", "serving")
         for argument in (
-            _argument(f"--{flow}-input", f"Parquet folder that receives the {flow} lines"),
+            _argument(f"--{flow}-input", f"table or Parquet folder of the {flow} lines"),
             _argument(f"--{flow}-output", f"folder for the {flow} flow"),
             _argument(f"--no-{flow}", f"switch the {flow} flow off", action="store_true"),
         )
@@ -164,7 +161,7 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
         folder, output = getattr(args, f"{name}_input"), getattr(args, f"{name}_output")
         if not (folder and output):
             PARSER.error(f"give --{name}-input and --{name}-output, or --no-{name}")
-        return features.Flow(_stream(spark, folder, schema), output)
+        return features.Flow(stream_table(spark, folder, schema), output)
 
     flows = flow("training", schemas.RAW_LINES), flow("serving", schemas.LIVE_LINES)
     await_all(
@@ -192,7 +189,7 @@ def _kafka_features(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("store", _argument("pushes", "Parquet folder of feature pushes"), _OUTPUT, _INTERVAL)
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the online feature table current from a stream of pushes."""
-    pushes = _stream(spark, args.pushes, schemas.FEATURE_PUSHES)
+    pushes = stream_table(spark, args.pushes, schemas.FEATURE_PUSHES)
     await_all(scoring.start_online_store(pushes, args.output, args.interval))
 
 
@@ -211,13 +208,33 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
         model = remote_model(f"{args.models.rstrip('/')}/v1/models/{args.model}:predict")
     else:
         model = scoring.RegisteredModel(spark, args.models, args.model)
-    lines = _stream(spark, args.lines, schemas.LIVE_LINES)
+    lines = stream_table(spark, args.lines, schemas.LIVE_LINES)
     await_all(scoring.start_scoring(lines, args.store, model, args.output, args.interval))
 
 
+@_command(
+    "live",
+    _argument("messages", "table or Parquet folder of topic records with Avro live lines"),
+    _argument("models", "table of named models"),
+    _OUTPUT,
+    _CATEGORIES,
+    _MODEL,
+    _INTERVAL,
+)
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run features, store loader, scoring and monitor, linked by their messages."""
+    records = stream_table(spark, args.messages, schemas.TOPIC_RECORDS)
+    model = scoring.RegisteredModel(spark, args.models, args.model)
+    await_all(
+        avro_scoring.start_live_application(
+            records, args.categories, model, args.output, args.interval
+        )
+    )
+
+
 @_command(
     "monitor",
-    _argument("records", "Parquet folder that receives the scoring records"),
+    _argument("records", "scoring records, or the predictions or messages of a scoring job"),
     _argument("root", "folder that holds the monitors"),
     _argument("name", "name of this monitor"),
     _argument("--topics", "topics to monitor; by default all", nargs="+"),
@@ -225,7 +242,13 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep scoring latency per topic and minute."""
-    records = _stream(spark, args.records, schemas.SCORING_TIMES)
+    records = stream_table(spark, args.records, schemas.SCORING_TIMES)
+    if "payload" in records.columns:
+        (topic,) = args.topics or [monitoring.PREDICTION_TOPIC]
+        await_all(avro_scoring.start_monitor(records, args.root, args.name, topic, args.interval))
+        return
+    if "prediction" in records.columns:
+        records = monitoring.as_scoring_times(records, "event_id")
     await_all(start_latency_monitor(records, args.root, args.name, args.topics, args.interval))
 
 
@@ -254,7 +277,7 @@ def _latency(spark: SparkSession, args: argparse.Namespace) -> None:
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive a stream as partitioned Parquet."""
     start, schema = _ARCHIVES[args.layout]
-    rows = _stream(spark, args.rows, schema)
+    rows = stream_table(spark, args.rows, schema)
     await_all(start(rows, args.output, args.interval, args.rows_per_file))
 
 

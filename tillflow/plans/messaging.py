@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import spread
+from tillflow.plans.monitoring import PREDICTION_TOPIC
 from tillflow.plans.outputs import Outputs
 from tillflow.schemas import (
+    FEATURE_RECORD,
     LIVE_LINE_BODY,
     PREDICTION_RECORD,
     RAW_LINE_BODY,
@@ -22,6 +24,9 @@ from tillflow.sources import avro, json_messages, messages, protobuf
 
 Decoder = Callable[[DataFrame], DataFrame]
 
+TRAINING_TOPIC = "training_features"
+SERVING_TOPIC = "serving_features"
+
 DECODERS: dict[str, Decoder] = {
     "raw_avro": partial(avro.decode, schema=RAW_LINE_BODY, schema_id=messages.RAW_AVRO_SCHEMA_ID),
     "raw_protobuf": partial(
@@ -31,6 +36,13 @@ DECODERS: dict[str, Decoder] = {
         avro.decode, schema=LIVE_LINE_BODY, schema_id=messages.LIVE_AVRO_SCHEMA_ID
     ),
     "live_json": partial(json_messages.decode, schema=LIVE_LINE_BODY),
+    TRAINING_TOPIC: partial(
+        avro.decode, schema=FEATURE_RECORD, schema_id=messages.FEATURE_AVRO_SCHEMA_ID
+    ),
+    SERVING_TOPIC: partial(avro.decode, schema=FEATURE_RECORD),
+    PREDICTION_TOPIC: partial(
+        avro.decode, schema=PREDICTION_RECORD, schema_id=messages.PREDICTION_AVRO_SCHEMA_ID
+    ),
 }
 
 
@@ -45,10 +57,14 @@ def decode_topic(records: DataFrame, topic: str, decoder: Decoder, output: str)
         return outputs.replace(decoded.drop("payload"), messages.damaged(decoded))
 
 
+def prediction_payload() -> Column:
+    """A prediction row without nulls as framed Avro."""
+    return avro.encode(PREDICTION_RECORD, messages.PREDICTION_AVRO_SCHEMA_ID).alias("payload")
+
+
 def prediction_messages(predictions: DataFrame) -> DataFrame:
     """Prediction rows as framed Avro. Its schema has no nulls, so null text becomes ``null``."""
-    value = avro.encode(PREDICTION_RECORD, messages.PREDICTION_AVRO_SCHEMA_ID)
-    return predictions.fillna("null").select("event_id", value.alias("payload"))
+    return predictions.fillna("null").select("event_id", prediction_payload())
 
 
 def sender_audit(records: DataFrame) -> DataFrame:

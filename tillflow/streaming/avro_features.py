@@ -1,27 +1,36 @@
-"""The feature flows from bytes to bytes: framed Avro lines in, Avro feature records out.
-
-Both jobs take each message once, append their records to ``<output>/messages`` and keep messages
-that do not decode in ``<output>/damaged``. They can also publish the records to a topic, which
-receives a batch again if the job stops just after sending it.
-"""
+"""The feature flows from bytes to bytes, and the consumers of the records that they write."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillflow.plans.messaging import DECODERS, Decoder
-from tillflow.plans.outputs import Emit
+from tillflow.operators.features import CUSTOMER
+from tillflow.operators.running import latest
+from tillflow.plans.messaging import DECODERS, SERVING_TOPIC, TRAINING_TOPIC
 from tillflow.plans.serving import EVENT_ORDER, ServingFlow, purchases
 from tillflow.plans.training import TrainingFlow, feature_rows
-from tillflow.schemas import FEATURE_RECORD, TOPIC_RECORDS, require_schema
+from tillflow.schemas import FEATURE_RECORD, INT, LONG, RAW_LINE_BODY, TIMESTAMP, record
 from tillflow.session import concurrently
 from tillflow.sources import avro
+from tillflow.sources.archive import SMALL_FILE_ROWS, TimeBuckets
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.messages import FEATURE_AVRO_SCHEMA_ID, damaged
 from tillflow.sources.tables import Table, TableSource, read_table
 from tillflow.sources.topics import Topic
-from tillflow.streaming.runner import Step, each_once, start_steps
+from tillflow.streaming.archive import INVOICE_BUCKETS, start_archive
+from tillflow.streaming.features import start_training_flow
+from tillflow.streaming.messaging import Outbox, decoded_once, start_consumer
+from tillflow.streaming.runner import start_chain, start_steps
+
+FEATURE_MESSAGES = StructType([*record(message_id=LONG, shard=INT), *FEATURE_RECORD])
+
+_DECODED_LINES = StructType(
+    [*record(message_id=LONG, shard=INT, arrived_at=TIMESTAMP), *RAW_LINE_BODY]
+)
 
 
 def start_training(
@@ -31,16 +40,32 @@ def start_training(
     interval: str | None = None,
     topic: str = "raw_avro",
     publish_to: Topic | None = None,
-) -> StreamingQuery:
-    """Turn the raw lines of ``topic`` into schema-framed training feature records."""
-    spark = records.sparkSession
-    flow = TrainingFlow(spark, output, order=["message_id"])
-    send = _sender(spark, output, FEATURE_AVRO_SCHEMA_ID, publish_to)
-
-    def step(lines: DataFrame, label: str) -> None:
-        flow.advance(lines, read_table(spark, categories), label, send)
+) -> list[StreamingQuery]:
+    """Turn the raw lines of ``topic`` into schema-framed training feature records.
+
+    A record with more cancellations than its 32-bit field holds goes to ``<output>/unsent``.
+    """
+    spark, decode = records.sparkSession, DECODERS["raw_avro"]
+    lines = Table(spark, f"{output}/decoding/lines").create(_DECODED_LINES)
+    flow = TrainingFlow(spark, output, order=["message_id"], carried=["shard"])
+    outbox = Outbox(spark, output, TRAINING_TOPIC, publish_to)
+    unsent, fits = Table(spark, f"{output}/unsent"), avro.fits(FEATURE_RECORD)
+
+    def emit(features: DataFrame, label: str) -> None:
+        payload = avro.encode(FEATURE_RECORD, FEATURE_AVRO_SCHEMA_ID)
+        concurrently(
+            spark,
+            partial(outbox.send, features.where(fits), payload, label),
+            partial(unsent.append, features.where(~fits), label),
+        )
 
-    return _start(records, topic, DECODERS["raw_avro"], step, output, interval)
+    return start_chain(
+        interval,
+        lambda: start_consumer(
+            records, topic, decode, lines.append, f"{output}/decoding", interval
+        ),
+        lambda: start_training_flow(lines.read_stream(), flow, categories, emit, output, interval),
+    )
 
 
 def start_serving(
@@ -53,43 +78,55 @@ def start_serving(
 ) -> StreamingQuery:
     """Turn the live lines of ``topic`` into the unframed records that an online store takes."""
     spark = records.sparkSession
-    flow, send = ServingFlow(spark, output), _sender(spark, output, None, publish_to)
+    flow, outbox = ServingFlow(spark, output), Outbox(spark, output, SERVING_TOPIC, publish_to)
 
     def emit(totals: DataFrame, label: str) -> None:
-        send(feature_rows(totals, EVENT_ORDER).withColumnRenamed("event_id", "message_id"), label)
+        features = feature_rows(totals, EVENT_ORDER, "shard")
+        payload = avro.encode(FEATURE_RECORD)
+        outbox.send(features.withColumnRenamed("event_id", "message_id"), payload, label)
 
     def step(lines: DataFrame, label: str) -> None:
         live = purchases(lines.withColumnRenamed("message_id", "event_id"))
         flow.advance(live, read_table(spark, categories), label, emit)
 
-    return _start(records, topic, DECODERS["live_avro"], step, output, interval)
+    return start_consumer(records, topic, DECODERS["live_avro"], step, output, interval)
 
 
-def _start(
-    records: DataFrame, topic: str, decode: Decoder, step: Step, output: str, interval: str | None
+def start_store_loader(
+    records: DataFrame, output: str, interval: str | None = None, topic: str = SERVING_TOPIC
 ) -> StreamingQuery:
-    spark = records.sparkSession
-    set_aside = Table(spark, f"{output}/damaged")
+    """Keep each customer's last serving record in ``<output>/store``, which starts out empty.
 
-    def sort_out(decoded: DataFrame, label: str) -> None:
-        concurrently(
-            spark,
-            lambda: set_aside.append(damaged(decoded), label),
-            lambda: step(decoded.where("status = 'ok'"), label),
-        )
+    The last one has counted the most lines, even where a line came in behind higher message ids.
+    """
+    order = ["line_count", "message_id"]
+    store = KeyedTable(records.sparkSession, f"{output}/store", CUSTOMER, order)
+    store.create(FEATURE_MESSAGES)
 
-    wanted = require_schema(records, TOPIC_RECORDS).where(F.col("topic") == topic)
-    messages = each_once(wanted.select("message_id", "arrived_at", "payload"), "message_id")
-    return start_steps(decode(messages), sort_out, output, interval, stateful=True)
+    def step(features: DataFrame, label: str) -> None:
+        store.upsert(latest(features.select(*FEATURE_MESSAGES.names), CUSTOMER, order), label)
 
+    return start_consumer(records, topic, DECODERS[SERVING_TOPIC], step, output, interval)
 
-def _sender(spark: SparkSession, output: str, schema_id: int | None, topic: Topic | None) -> Emit:
-    messages = Table(spark, f"{output}/messages")
 
-    def send(features: DataFrame, label: str) -> None:
-        payload = avro.encode(FEATURE_RECORD, schema_id).alias("payload")
-        messages.append(features.select("message_id", payload), label)
-        if topic is not None:
-            topic.publish(messages.written_by(label).selectExpr("payload AS value"))
-
-    return send
+def start_archives(
+    records: DataFrame,
+    output: str,
+    interval: str | None = None,
+    topic: str = TRAINING_TOPIC,
+    rows_per_file: int = SMALL_FILE_ROWS,
+    buckets: TimeBuckets = INVOICE_BUCKETS,
+) -> list[StreamingQuery]:
+    """Archive each training record once below ``<output>/by_shard`` and ``<output>/by_time``.
+
+    Messages that do not decode go to ``<output>/damaged``. Each of the three resumes by itself.
+    """
+    decoded = decoded_once(records, topic, DECODERS[TRAINING_TOPIC])
+    features = decoded.where("status = 'ok'").select(*FEATURE_MESSAGES.names)
+    set_aside = Table(records.sparkSession, f"{output}/damaged")
+    archive = partial(start_archive, interval=interval, rows_per_file=rows_per_file)
+    return [
+        archive(features, "shard", f"{output}/by_shard"),
+        archive(buckets.assign(features), buckets.FOLDER_COLUMN, f"{output}/by_time"),
+        start_steps(damaged(decoded), set_aside.append, output, interval, stateful=True),
+    ]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.schemas import FEATURE_PUSHES, LONG, require_schema, retyped
 from tillflow.session import cached, concurrently
 from tillflow.sources import avro
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.messages import PUSH_AVRO_SCHEMA_ID
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Topic
@@ -36,7 +37,7 @@ def start_push_subscriber(
     Brokers deliver at least once, so the table is keyed by ``push_id``. Messages that do not decode
     go to ``<output>/quarantine``.
     """
-    pushes = Table(spark, f"{output}/pushes", keys=["push_id"])
+    pushes = KeyedTable(spark, f"{output}/pushes", ["push_id"])
     quarantine = Table(spark, f"{output}/quarantine")
 
     def step(messages: DataFrame, label: str) -> None:
