@@ -10,7 +10,7 @@ from tillflow.functions.times import utc_date
 from tillflow.operators.joins import asof_join
 from tillflow.operators.scoring import zero_unknown_features
 from tillflow.schemas import FEATURES
-from tillflow.session import cached
+from tillflow.session import cached, stored
 from tillflow.sources.tables import Table
 
 
