@@ -51,13 +51,13 @@ def test_recall_at_the_most_edits_and_nothing_beyond_them():
     assert found <= expected and len(found) >= 0.99 * len(expected) > 900
 
 
-def test_the_query_finds_every_quoted_item_and_little_else(spark, corpus_data):
+def test_the_query_finds_every_quoted_item_and_little_else(spark, medium_data):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
 
-    items = {row["item_id"]: plain(row["text"]) for row in stored_rows(corpus_data, "benchmark")}
-    texts = {row["doc_id"]: plain(row["text"]) for row in stored_rows(corpus_data, "documents")}
-    rows = queries.benchmark_leaks(spark, corpus_data).collect()
+    items = {row["item_id"]: plain(row["text"]) for row in stored_rows(medium_data, "benchmark")}
+    texts = {row["doc_id"]: plain(row["text"]) for row in stored_rows(medium_data, "documents")}
+    rows = queries.benchmark_leaks(spark, medium_data).collect()
     assert len(rows) == len(texts) and any(row.contaminated for row in rows)
     for doc_id, contaminated, leaks in rows:
         quoted = {item_id for item_id, item in items.items() if item in texts[doc_id]}

@@ -4,9 +4,9 @@ from tillflow.llm import queries, queries_sql
 from tillflow.llm.exact_dedup import exact_duplicates
 
 
-def test_the_query_matches_its_sql(spark, corpus_data):
-    rows = queries.exact_copies(spark, corpus_data)
-    assert_matches_sql(rows, queries_sql.EXACT_COPIES, corpus_data)
+def test_the_query_matches_its_sql(spark, medium_data):
+    rows = queries.exact_copies(spark, medium_data)
+    assert_matches_sql(rows, queries_sql.EXACT_COPIES, medium_data)
 
 
 def test_every_round_of_refinement_and_odd_rows(spark, nothing_broadcast):

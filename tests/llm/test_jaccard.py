@@ -58,9 +58,9 @@ def crowded_corpus():
     return texts
 
 
-def test_the_query_matches_its_sql(spark, corpus_data):
+def test_the_query_matches_its_sql(spark, medium_data):
     assert_matches_sql(
-        queries.near_copies(spark, corpus_data), queries_sql.NEAR_COPIES, corpus_data
+        queries.near_copies(spark, medium_data), queries_sql.NEAR_COPIES, medium_data
     )
 
 

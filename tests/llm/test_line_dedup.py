@@ -32,6 +32,7 @@ def test_an_alignment_ascends_and_leaves_no_match_in_a_gap(ours, theirs):
 
 def test_worked_cases(spark, nothing_broadcast):
     long = "\n".join(f"line {number}" for number in range(20_000))
+    quoted = [f"the only line of document {number}" for number in range(5000)]
     cases = [
         (1, lines("abcdef"), lines("abcdef")),
         (1, lines("abcdef"), lines("abcdef")),
@@ -51,6 +52,9 @@ def test_worked_cases(spark, nothing_broadcast):
         (13, " \n\n", " \n\n"),
         (14, long, long),
         (15, f"head\n{long}\ntail", "head\ntail"),
+        (16, lines("abcdefabcdef"), ""),
+        *[(1000 + n, line, line) for n, line in enumerate(quoted)],
+        (9000, "\n".join(quoted), ""),
         (99, lines("rs"), lines("rs")),
         *[(100 + n, f"own {n}\n{lines('rs')}", f"own {n}") for n in range(300)],
     ]
@@ -62,15 +66,15 @@ def test_worked_cases(spark, nothing_broadcast):
     assert [row[2:] for row in found if row.doc_id == 7] == [(4, [(0, 1, 2), (2, 3, 1)])]
 
 
-def test_the_query_deletes_only_copied_blocks_and_nearly_all_long_repeats(spark, corpus_data):
+def test_the_query_deletes_only_copied_blocks_and_nearly_all_long_repeats(spark, medium_data):
     def filled(some):
         return "\n".join(["", *filter(None, map(str.strip, some)), ""])
 
     stored = {
-        row["doc_id"]: row["text"].split("\n") for row in stored_rows(corpus_data, "documents")
+        row["doc_id"]: row["text"].split("\n") for row in stored_rows(medium_data, "documents")
     }
     seen, repeats, deleted = set(), 0, 0
-    for row in dicts(queries.deduplicated_lines(spark, corpus_data), "doc_id"):
+    for row in dicts(queries.deduplicated_lines(spark, medium_data), "doc_id"):
         own, gone = stored[row["doc_id"]], set()
         for first, last, source in map(dict.values, row["blocks"]):
             assert source < row["doc_id"]

@@ -61,18 +61,18 @@ def test_without_examples_nothing_is_toxic(spark):
     assert documents(spark, []).select(toxicity_score("text", model)).collect() == []
 
 
-def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, corpus_data, output):
-    labels = {row["doc_id"]: row["toxic"] for row in stored_rows(corpus_data, "labels")}
-    rows = dicts(queries.toxicity_scores(spark, corpus_data), "doc_id")
+def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, medium_data, output):
+    labels = {row["doc_id"]: row["toxic"] for row in stored_rows(medium_data, "labels")}
+    rows = dicts(queries.toxicity_scores(spark, medium_data), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
     tested = [row for row in rows if row["held_out"] and row["doc_id"] in labels]
     truth, predicted = np.array([(labels[row["doc_id"]], row["predicted"]) for row in tested]).T
     assert predicted[truth == 1].mean() >= 0.8 and predicted[truth == 0].mean() <= 0.05
 
     spark.read.parquet(
-        f"{corpus_data}/documents.parquet"
+        f"{medium_data}/documents.parquet"
     ).write.parquet(f"{output}/documents.parquet")
     flipped = F.when(queries.is_held_out("doc_id"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    stored = spark.read.parquet(f"{corpus_data}/labels.parquet")
+    stored = spark.read.parquet(f"{medium_data}/labels.parquet")
     stored.withColumn("toxic", flipped).write.parquet(f"{output}/labels.parquet")
     assert dicts(queries.toxicity_scores(spark, output), "doc_id") == rows

@@ -28,10 +28,10 @@ ROWS = [
 ]
 
 
-def test_the_query_matches_its_sql(spark, corpus_data, output):
+def test_the_query_matches_its_sql(spark, medium_data, output):
     pages = with_clashing_columns(frame(spark, PAGES, ROWS + ROWS[:2]), "payload", "size", "header")
     pages.write.parquet(f"{output}/pages.parquet")
-    for data in (corpus_data, output):
+    for data in (medium_data, output):
         assert_matches_sql(queries.archived_pages(spark, data), queries_sql.ARCHIVED_PAGES, data)
 
 

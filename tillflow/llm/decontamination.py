@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.batches import readable, text_function
 from tillflow.llm.cgk import LEAKS, ItemIndex
-from tillflow.llm.workspace import Workspace
 from tillflow.operators.skew import spread
+from tillflow.session import stored
 
 
 def with_leaks(
@@ -41,16 +41,15 @@ def with_leaks(
     rows = spread(documents).select(
         F.struct("*").alias("document"), F.array().cast(LEAKS).alias("leaks")
     )
-    with Workspace(documents.sparkSession, "leaks") as work:
-        for number, (item_ids, texts) in enumerate(_blocks(benchmark, block_chars)):
-            if number:
-                rows = work.store(rows, "searched", keep=True)
-            index = ItemIndex(item_ids, texts, edit_share, recall, seed)
-            found = _search(index, F.col("document")[text_column])
-            rows = rows.withColumn("leaks", F.concat("leaks", found))
-    kept = [F.col("document")[name].alias(name) for name in documents.columns]
-    others = [column for name, column in zip(documents.columns, kept) if name != leaks_column]
-    return rows.select(*others, F.sort_array("leaks").alias(leaks_column))
+    for number, (item_ids, texts) in enumerate(_blocks(benchmark, block_chars)):
+        if number:
+            rows = stored(rows, "leaks")
+        index = ItemIndex(item_ids, texts, edit_share, recall, seed)
+        found = _search(index, F.col("document")[text_column])
+        rows = rows.withColumn("leaks", F.concat("leaks", found))
+    others = [name for name in documents.columns if name != leaks_column]
+    kept = [F.col("document")[name].alias(name) for name in others]
+    return rows.select(*kept, F.sort_array("leaks").alias(leaks_column))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -9,7 +9,7 @@ square.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -58,14 +58,14 @@ def remove_shared_blocks(
     ).toDF("doc_id", "text")
     texts = texts.withColumn("version", F.xxhash64("text"))
     with Workspace(documents.sparkSession, "line-dedup") as work:
-        outlines = work.store(_outlines(texts), "outlines")
-        lines = outlines.selectExpr(*_DOCUMENT, "posexplode(lines) AS (place, line)")
-        lines = lines.select(*_DOCUMENT, "place", "line.*")
+        outlines = work.store(_outlines(texts), "outlines").withColumn("count", F.size("lines"))
+        lines = outlines.selectExpr(*_DOCUMENT, "count", "posexplode(lines) AS (place, line)")
+        lines = lines.select(*_DOCUMENT, "count", "place", "line.*")
         origins = aggregate(
             lines,
             ["hash"],
             "count(*) AS uses",
-            "min(struct(doc_id, version, place)) AS origin",
+            "min(struct(doc_id, version, place, count)) AS origin",
             "max(doc_id) AS last_id",
         )
         origins = work.store(origins.where("origin.doc_id < last_id").drop("last_id"), "origins")
@@ -91,28 +91,21 @@ def _outlines(texts: DataFrame) -> DataFrame:
 
 
 def _pairs(seen: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each run with each of its partners, and the partner's lines around those that named it."""
+    """The parts of runs to align with each partner, and where to look in the partner."""
 
     def pairs_of(document: dict) -> Iterator[dict]:
         numbered = enumerate(document.pop("seen"))
         for _, group in groupby(numbered, lambda entry: entry[1]["place"] - entry[0]):
             run = [line for _, line in group]
-            outline = {
-                "hashes": b"".join(line["hash"] for line in run),
-                "lines": [line["number"] for line in run],
-                "chars": [line["chars"] for line in run],
-            }
-            anchors = sorted(
-                {tuple(line["origin"].values()) for line in _rarest(run, min_block_chars)}
-            )
-            for (partner_id, partner_version), named in groupby(anchors, lambda anchor: anchor[:2]):
-                places = [place for *_, place in named]
+            for partner, stretch, places in _stretches(run, min_block_chars):
                 yield document | {
-                    "partner_id": partner_id,
-                    "partner_version": partner_version,
-                    "first": max(0, places[0] - len(run)),
-                    "end": places[-1] + len(run),
-                    **outline,
+                    "partner_id": partner[0],
+                    "partner_version": partner[1],
+                    "first": max(0, min(places) - len(stretch)),
+                    "end": max(places) + len(stretch),
+                    "hashes": b"".join(line["hash"] for line in stretch),
+                    "lines": [line["number"] for line in stretch],
+                    "chars": [line["chars"] for line in stretch],
                 }
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +114,29 @@ def _pairs(seen: DataFrame, min_block_chars: int) -> DataFrame:
     return seen.mapInArrow(find, _PAIRS)
 
 
-def _rarest(run: list[dict], min_chars: int) -> Iterator[dict]:
-    """The least used line of each shortest stretch of ``run`` that has ``min_chars`` characters."""
+def _stretches(run: list[dict], min_chars: int) -> Iterator[tuple[tuple, list[dict], list[int]]]:
+    """A partner, a stretch of the run, and the partner's places of the lines that named it there.
+
+    A stretch reaches no further from those lines than the partner does, so a long run that quotes
+    many short documents is not paired whole with each.
+    """
+    reaches = defaultdict(list)
+    for at in set(_rarest(run, min_chars)):
+        doc_id, version, place, count = run[at]["origin"].values()
+        reaches[doc_id, version].append((max(0, at - place), at - place + count, [place]))
+    for partner, spans in reaches.items():
+        (first, end, places), *later = sorted(spans)
+        for next_first, next_end, next_places in later:
+            if next_first >= end:
+                yield partner, run[first:end], places
+                first, places = next_first, []
+            end = max(end, next_end)
+            places += next_places
+        yield partner, run[first:end], places
+
+
+def _rarest(run: list[dict], min_chars: int) -> Iterator[int]:
+    """The least used line of each shortest part of ``run`` with ``min_chars`` characters."""
     rising: deque[int] = deque()
     first = chars = 0
     for last, line in enumerate(run):
@@ -131,7 +145,7 @@ def _rarest(run: list[dict], min_chars: int) -> Iterator[dict]:
         rising.append(last)
         chars += line["chars"]
         while chars >= min_chars and rising:
-            yield run[rising[0]]
+            yield rising[0]
             chars -= run[first]["chars"]
             first += 1
             if rising[0] < first:
