@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_jaccard import all_links, lowest_reachable
 from tests.support import frame, stored_rows
+from tillflow.llm.token_store import read_token_store
 from tillflow.llm.workspace import Workspace
 
 
@@ -44,7 +45,8 @@ def test_a_run_over_empty_tables(spark, small_data, output):
     for table in ("documents", "labels", "benchmark"):
         rows = spark.read.parquet(f"{small_data}/{table}.parquet")
         rows.limit(0).write.parquet(f"{output}/{table}.parquet")
-    tokens = corpus_pipeline.run(spark, output)
+    tokens = corpus_pipeline.run(spark, output, f"{output}/store")
+    assert read_token_store(spark, f"{output}/store").isEmpty()
     assert tokens.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and tokens.isEmpty()
 
 

@@ -84,7 +84,7 @@ def exported_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_and_describe(load(spark, data_dir, "documents"))
 
 
-def export_and_describe(documents: DataFrame) -> DataFrame:
+def export_and_describe(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Write a token store with end id 0, and read each document's place and checksum from it."""
 
     @F.arrow_udf("long")
@@ -93,7 +93,7 @@ def export_and_describe(documents: DataFrame) -> DataFrame:
         spans = pairwise(lists.offsets.to_numpy())
         return pa.array([zlib.crc32(ids[first:end]) for first, end in spans], pa.int64())
 
-    path = scratch_folder(documents.sparkSession, "token-store")
+    path = path or scratch_folder(documents.sparkSession, "token-store")
     write_token_store(documents, path, "byte_bpe_50k.json", end_id=0)
     return read_token_store(documents.sparkSession, path).select(
         "doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32")
