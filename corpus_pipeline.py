@@ -40,9 +40,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mixed_documents(docs, mix_sources(docs, SOURCE_WEIGHTS))
 
 
-def export_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def export_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row's token ids as ORC, and return its place, length and checksum there."""
-    return export_and_describe(docs)
+    return export_and_describe(docs, output)
 
 
 STAGES = [
@@ -54,10 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads the Parquet that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each reads the Parquet that the one before it wrote.
+
+    The token store goes to ``output``, by default a new folder under ``spark.checkpoint.dir``.
+    """
     docs = load(spark, sf_dir, "documents")
+    *filters, (last_name, export) = STAGES
     with Workspace(spark, "corpus") as work:
-        for name, stage in STAGES:
-            docs = work.store(stage(spark, docs, sf_dir), name, keep=stage is export_tokens)
-    return docs
+        for name, stage in filters:
+            docs = work.store(stage(spark, docs, sf_dir), name)
+        return work.store(export(spark, docs, sf_dir, output), last_name, keep=True)
