@@ -31,9 +31,8 @@ def feature_drift(pushes: DataFrame, cut: datetime) -> DataFrame:
     hour = F.unix_millis(window_start(F.unix_millis("pushed_at"), HOUR))
     timed = pushes.withColumn("period", F.when(F.col("pushed_at") < cut, _BASELINE).otherwise(hour))
     customers = latest(timed, ["period", "customer_id"], PUSH_ORDER)
-    values = customers.unpivot(
-        "period", list(FEATURES), "feature", "value"
-    ).where(all_finite("value"))
+    values = customers.unpivot("period", list(FEATURES), "feature", "value")
+    values = values.where(all_finite("value"))
     counts = stored(aggregate(values, ["feature", "period", "value"], "count(*) AS n"), "drift")
     sizes = ["sum(n) AS customers", "sum(value * n) / sum(n) AS mean"]
     groups = stored(aggregate(counts, ["feature", "period"], *sizes), "drift")

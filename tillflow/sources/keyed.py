@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.running import latest
+from tillflow.operators.skew import estimated_bytes
 from tillflow.sources.files import Folder
 from tillflow.sources.tables import Table, bucket_of, checked_label, new_name, touched_buckets
 
@@ -42,6 +43,7 @@ class KeyedTable(Table):
         self._replaced: deque[set[str]] = deque()
 
     def has(self, label: str) -> bool:
+        """Whether the upsert with this label has been published."""
         return self._number_of(label) is not None
 
     def before(self, label: str, matching: DataFrame | None = None) -> DataFrame | None:
@@ -65,7 +67,8 @@ class KeyedTable(Table):
         def merge(stored: list[str | None]) -> DataFrame:
             merged = rows.withColumns({"_part": F.lit(label), "_gone": gone, "_new": F.lit(True)})
             if any(stored):
-                merged = merged.unionByName(self._load(stored, rows.schema), True)
+                old = self._load(stored, rows.schema)
+                merged = merged.unionByName(old, allowMissingColumns=True)
                 merged = latest(merged, self._keys, [*self._newest_by, "_new"])
             return merged.where("_gone IS NOT TRUE").drop("_gone", "_new")
 
@@ -76,17 +79,23 @@ class KeyedTable(Table):
         labelled = rows.withColumn("_part", F.lit(label))
         return self._rewrite(matching, lambda _: labelled, rows.schema, label)
 
-    def _rewrite(self, matching: DataFrame, fill: Callable, schema: StructType, label: str):
+    def _rewrite(
+        self, matching: DataFrame, fill: Callable[[list], DataFrame], schema: StructType, label: str
+    ) -> KeyedTable:
+        """Replace the buckets that ``matching`` touches by what ``fill`` makes of their folders."""
         if self.has(label):
             return self
         earlier = self._current() if self.exists() else {"folders": [None]}
         folders = list(earlier["folders"])
         touched = touched_buckets(matching, self._bucket_by, len(folders))
-        merged = fill([folders[bucket] for bucket in touched])
-        if (growth := self._write(merged, folders, touched)) > 1:
+        written_bytes = self._write(fill([folders[bucket] for bucket in touched]), folders, touched)
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
+        if written_bytes > limit * len(touched):
+            # The whole table decides, since more buckets would not shrink that of one heavy key.
             everything = self._load(folders, schema)
-            folders, touched = folders * growth, range(len(folders) * growth)
-            self._write(everything, folders, touched)
+            if excess := estimated_bytes(everything) // (limit * len(folders)):
+                touched = range(len(folders) << excess.bit_length())
+                self._write(everything, folders := [None] * len(touched), touched)
 
         # The newest version names its own label, so only the one before it needs a note.
         if "label" in earlier and not self._versions.has(note := f"label-{earlier['label']}"):
@@ -103,7 +112,7 @@ class KeyedTable(Table):
         return newest["number"] if newest.get("label") == label else None
 
     def _write(self, rows: DataFrame, folders: list[str | None], buckets: Sequence[int]) -> int:
-        """Write the buckets and enter them in ``folders``. Returns by how much to multiply."""
+        """Write the buckets, enter them in ``folders``, and return their bytes."""
         self._versions.create()
         folder = Folder(self.spark, path := f"{self.path}/{(name := new_name())}")
         if len(folders) == 1:
@@ -115,8 +124,7 @@ class KeyedTable(Table):
             entry = f"_bucket={bucket}"
             folders[bucket] = f"{name}/{entry}" if folder.has(entry) else None
         self._written_here |= {folders[bucket] for bucket in buckets} - {None}
-        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
-        return 1 << (folder.size() // (limit * max(len(buckets), 1))).bit_length()
+        return folder.size()
 
     def _expire(self, current: set[str | None]) -> None:
         """Remove the buckets that this very object wrote and that no recent version has."""

@@ -168,11 +168,10 @@ def start_unscored_alerts(
     late = LateLines(spark, output, patience + disorder)
 
     def step(batch: DataFrame, label: str) -> None:
+        due = batch.where("deadline IS NOT NULL").select(*alerts.columns)
         concurrently(
             spark,
-            lambda: raised.append(
-                batch.where("deadline IS NOT NULL").select(*alerts.columns), label
-            ),
+            lambda: raised.append(due, label),
             lambda: late.advance(batch.where("is_line"), batch, label),
         )
 

@@ -100,19 +100,20 @@ class _Sender:
         self._positions = KeyedTable(table.spark, f"{output}/state/positions", ["task_id"])
 
     def run(self, tasks: int, count: int, per_batch: int, max_batches: int | None) -> Table:
-        spark, finished, batches = self._table.spark, threading.Event(), []
+        spark, finished = self._table.spark, threading.Event()
         self._table.create(self._make(self._turns(tasks, 0, 0, 0)).schema)
+        sent, generation = self._next_position(tasks)
+        batches = 0
 
         def step(_: DataFrame, label: str) -> None:
+            nonlocal sent, batches
             if finished.is_set() or self._positions.has(label):
                 return
-            first, generation = self._next_position(tasks)
-            batches.append(batches[0] if batches else generation)
-            end = min(first + per_batch, count)
-            if first < end or self._table.has(label):
-                self._table.append(self._make(self._turns(tasks, first, end, batches[0])), label)
-                end = self._save_positions(label)
-            if end >= count or len(batches) == max_batches:
+            if sent < count or self._table.has(label):
+                turns = self._turns(tasks, sent, min(sent + per_batch, count), generation)
+                self._table.append(self._make(turns), label)
+                sent, batches = self._save_positions(label), batches + 1
+            if sent >= count or batches == max_batches:
                 finished.set()
 
         query = start_steps(ticks(spark), step, self._output, interval="50 milliseconds")
