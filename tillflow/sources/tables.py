@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.functions.expressions import name_list
 from tillflow.sources.files import Folder
 
 TableSource = DataFrame | str
@@ -106,7 +107,7 @@ class Table:
             folders = [
                 folders[i] for i in touched_buckets(matching, version["bucket_by"], len(folders))
             ]
-        return self._load(folders, schema).drop("_part")
+        return self._load(folders, schema).selectExpr(*[name_list([name]) for name in schema.names])
 
     def _load(self, folders: Sequence[str | None], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("_part", "string"))
