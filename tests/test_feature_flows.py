@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, dicts, frame
 from tillflow.operators.cleaning import RejectedRowError
 from tillflow.plans import ingest, maintenance, serving, training
 from tillflow.schemas import FEATURES, LIVE_LINES, RAW_LINES, SchemaError
+from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table, read_table
 from tillflow.streaming import features as streams
 from tillflow.streaming.replay import Feed, replay
@@ -103,7 +104,7 @@ def test_serving_stream_equals_brute_force_across_restarts(spark, any_size, mapp
 def test_a_batch_that_fails_between_its_writes_is_completed_once(
     spark, mapping, output, monkeypatch
 ):
-    upsert = Table.upsert
+    upsert = KeyedTable.upsert
 
     def fail_on_totals(table, *arguments):
         if table.path.endswith("totals"):
@@ -112,7 +113,7 @@ def test_a_batch_that_fails_between_its_writes_is_completed_once(
 
     def crash_then_resume(raw):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "upsert", fail_on_totals)
+            patch.setattr(KeyedTable, "upsert", fail_on_totals)
             await_all(streams.start_training_features(raw, mapping, output))
         return streams.start_training_features(raw, mapping, output)
 

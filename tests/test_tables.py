@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, settings
-from tillflow.session import scratch_folder
+from tillflow.session import concurrently, scratch_folder, short_lived_scratch, stored
 from tillflow.sources.files import Folder
 from tillflow.sources.keyed import BUCKET_BYTES_SETTING, KeyedTable
 from tillflow.sources.tables import Table, read_table
@@ -134,3 +134,12 @@ def test_scratch_folders_are_fresh_and_shared(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and second.startswith(root)
+
+
+def test_a_step_removes_only_the_scratch_that_it_stored_itself(spark):
+    earlier = stored(spark.range(3), "earlier")
+    with short_lived_scratch(spark):
+        [passing] = concurrently(spark, lambda: stored(earlier, "passing"))
+        file = Path(passing.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 3

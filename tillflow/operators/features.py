@@ -80,7 +80,8 @@ def running_totals(
         entries = running(entries, previous, layout, CUSTOMER_ARTICLE, before)
         change = "canceled - coalesce(canceled_before, 0)"
     folds = {**_TOTALS, "quantity_canceled": Fold("sum", change), **(extra or {})}
-    return running(entries, folds, layout, CUSTOMER, start.totals, "ends_customer")
+    among = "rejection IS NULL" if "rejection" in entries.columns else "true"
+    return running(entries, folds, layout, CUSTOMER, start.totals, "ends_customer", among)
 
 
 def closing_state(totals: DataFrame, layout: Layout, extra: Sequence[str] = ()) -> CustomerState:

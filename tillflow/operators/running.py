@@ -31,12 +31,14 @@ def running(
     keys: Sequence[str] | None = None,
     start: DataFrame | None = None,
     mark_end: str | None = None,
+    among: str = "true",
 ) -> DataFrame:
     """Add one column per fold, aggregated over the key's rows up to each row in layout order.
 
     ``keys`` defaults to the layout's keys and must include them. ``start`` has at most one row per
     key, with the values that the folds had reached before ``rows``. ``mark_end`` names a column
-    from which ``closing_rows`` can tell where the next call has to start.
+    from which ``closing_rows`` can tell where the next call has to start, ``among`` the rows that
+    satisfy that condition.
 
     Each key or slice is led by an extra row that sums up all that came before it: the saved values
     and the earlier slices. So one ordinary window per slice gives exact results, and there is no
@@ -66,7 +68,7 @@ def running(
     window = _window(layout.group(keys), layout.order)
     windows = {name: _over(fold.how, name, window, fold.before) for name, fold in folds.items()}
     if mark_end is not None:
-        windows[mark_end] = f"lead(false, 1, true) OVER ({window})"
+        windows[mark_end] = f"lead(if({among}, 1, NULL)) IGNORE NULLS OVER ({window}) IS NULL"
     return with_sql(values, windows).where("_is_row").drop("_is_row")
 
 

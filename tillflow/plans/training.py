@@ -36,7 +36,7 @@ from tillflow.operators.positions import (
 from tillflow.operators.skew import SLICE, Layout, plan_layout, spread
 from tillflow.plans.outputs import Emit, Outputs
 from tillflow.schemas import FEATURES, RAW_LINE_BODY, RAW_LINES, require_schema
-from tillflow.session import cached, concurrently
+from tillflow.session import cached, concurrently, stored
 from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table
 
@@ -119,9 +119,7 @@ def backfill_training_features(
     """Replace ``<output>/history``. A strict run fails on what a normal run quarantines."""
 
     def flow(lines: DataFrame, layout: Layout) -> DataFrame:
-        """Rejected lines ride along without an amount, so that one pass gives both tables."""
-        ledger = training_ledger(lines, mapping, layout).where(f"{_COUNTS} OR reason IS NOT NULL")
-        entries = _entries(ledger, order, cleaning.rejection().alias("rejection"))
+        entries = _entries_and_rejects(training_ledger(lines, mapping, layout), order)
         return feature_rows(running_totals(entries, layout), order, "rejection")
 
     both = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, order).apart(raw, flow)
@@ -160,10 +158,10 @@ class TrainingFlow:
         Repeating a step under its label completes what it left out.
         """
         lines, layout = self._typed(raw), plan_layout(raw, CUSTOMER, self._order)
-        start = self._items.before(label, matching=raw)
-        with cached(_ledger(lines, mapping, layout, raw, start)) as ledger:
-            save = partial(self._items.upsert, position_state(ledger, layout), label)
-            self._count(ledger, layout, label, emit, save)
+        items = self._items.before(label, matching=raw)
+        ledger = stored(_ledger(lines, mapping, layout, raw, items).drop(SLICE), "ledger")
+        save = partial(self._items.upsert, position_state(ledger, layout), label)
+        self._count(ledger, lambda rows, _: rows, layout, label, emit, save)
 
     def with_positions(self, raw: DataFrame) -> DataFrame:
         """A stream whose micro-batches have their lines, and their items' totals through them."""
@@ -177,10 +175,12 @@ class TrainingFlow:
         lines = batch.where("bought IS NULL").drop(*sums)
         after = batch.where("bought IS NOT NULL").select(*ITEM, *sums)
         base = self._items.read(matching=after) if self._items.exists() else None
-        start = positions_before(lines, after, base)
-        layout = plan_layout(lines, CUSTOMER, self._order)
-        with cached(_ledger(lines, mapping, layout, lines, start)) as ledger:
-            self._count(ledger, layout, label, emit)
+        items = positions_before(lines, after, base)
+
+        def ledger(rows: DataFrame, layout: Layout) -> DataFrame:
+            return _ledger(rows, mapping, layout, rows, items)
+
+        self._count(lines, ledger, plan_layout(lines, CUSTOMER, self._order), label, emit)
 
     def changed_features(self, label: str) -> DataFrame:
         """The new features of the customers that a step gave an entry."""
@@ -191,20 +191,34 @@ class TrainingFlow:
         return lines.drop("invoice_no", "country")
 
     def _count(
-        self, ledger: DataFrame, layout: Layout, label: str, emit: Emit | None, *writes: Callable
+        self,
+        rows: DataFrame,
+        to_ledger: Callable[[DataFrame, Layout], DataFrame],
+        layout: Layout,
+        label: str,
+        emit: Emit | None,
+        *writes: Callable,
     ) -> None:
-        rejects = cleaning.rejected(ledger, self._order)
-        if self._strict:
-            cleaning.fail_on_any(rejects)
-        entries = _entries(ledger.where(_COUNTS), self._order, *self._carried)
-        start = CustomerState(
-            self._totals.before(label, matching=entries),
-            self._cancellations.before(label, matching=entries),
-        )
-        with cached(running_totals(entries, layout, start)) as totals:
-            end = closing_state(totals, layout)
+        """Continue the customers' totals, and make all writes of the step side by side."""
+
+        def flow(part: DataFrame, part_layout: Layout) -> DataFrame:
+            ledger = to_ledger(part, part_layout)
+            entries = _entries_and_rejects(ledger, self._order, *self._carried)
+            start = CustomerState(
+                self._totals.before(label, matching=part),
+                self._cancellations.before(label, matching=ledger),
+            )
+            return running_totals(entries, part_layout, start)
+
+        with cached(layout.apart(rows, flow)) as totals:
+            rejects = totals.where("rejection IS NOT NULL").select(*self._order, "rejection.*")
+            if self._strict:
+                cleaning.fail_on_any(rejects)
+            counted = totals.where("rejection IS NULL")
+            end = closing_state(counted, layout)
             if emit is not None:
-                writes += (partial(emit, feature_rows(totals, self._order, *self._carried), label),)
+                features = feature_rows(counted, self._order, *self._carried)
+                writes += (partial(emit, features, label),)
             concurrently(
                 self._spark,
                 partial(self._cancellations.upsert, end.cancellations, label),
@@ -229,11 +243,17 @@ def _ledger(
     )
 
 
+def _entries_and_rejects(ledger: DataFrame, order: Sequence[str], *carried: str) -> DataFrame:
+    """Rejected lines ride along without an amount, so that one pass also gives the quarantine."""
+    wanted = ledger.where(f"{_COUNTS} OR reason IS NOT NULL")
+    return _entries(wanted, order, *carried, cleaning.rejection().alias("rejection"))
+
+
 def _entries(ledger: DataFrame, order: Sequence[str], *carried: Column | str) -> DataFrame:
     counts = F.expr(_COUNTS)
     return ledger.select(
         *order,
-        SLICE,
+        *{SLICE}.intersection(ledger.columns),
         *CUSTOMER_ARTICLE,
         F.when(counts, F.col("category")).alias("category"),
         F.when(counts, F.col("canceled")).alias("canceled"),

@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.sources.files import Folder
+
 # Results do not depend on these, so the jobs also run in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STORED: ContextVar[list[str]] = ContextVar("stored")
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -48,10 +53,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a scratch folder and read them back, which cuts their lineage."""
     path = scratch_folder(rows.sparkSession, purpose)
+    _STORED.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what was ``stored`` inside it."""
+    token = _STORED.set(paths := [])
+    try:
+        yield
+    finally:
+        _STORED.reset(token)
+        for root, name in (path.rsplit("/", 1) for path in paths):
+            Folder(spark, root).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them for the length of the block.
@@ -72,7 +90,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, wait for all, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

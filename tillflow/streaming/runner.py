@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.session import cached, runs_on_one_machine
+from tillflow.session import cached, runs_on_one_machine, short_lived_scratch
 
 Step = Callable[[DataFrame, str], object]
 Started = StreamingQuery | Sequence[StreamingQuery]
@@ -66,12 +66,13 @@ def start_steps(
     def apply(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id[:8]}-{batch_id}"
-        if not stateful:
-            step(batch, label)
-            return
-        # The projection sheds a sort order that Spark 4.1 cannot carry from a batch into the cache.
-        with cached(batch.withColumn("_batch", F.lit(batch_id))) as updates:
-            step(updates.drop("_batch"), label)
+        with short_lived_scratch(batch.sparkSession):
+            if not stateful:
+                step(batch, label)
+                return
+            # The projection sheds a sort order that Spark 4.1 cannot carry into the cache.
+            with cached(batch.withColumn("_batch", F.lit(batch_id))) as updates:
+                step(updates.drop("_batch"), label)
 
     with _STARTING:
         writer = stream.writeStream.foreachBatch(apply)
