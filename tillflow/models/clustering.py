@@ -67,18 +67,18 @@ def refine(
 def learn(
     points: DataFrame,
     start: SegmentModel | None = None,
-    max_rounds: int = 30,
+    max_iterations: int = 30,
     tolerance: float = 0.002,
 ) -> SegmentModel:
     """Fit eleven centres, from ``start`` or else from k-means|| seeding.
 
     Unused segments are moved onto the worst-served points, so all eleven end up in use unless
-    there are fewer distinct points. The fit ends once a round lowers the error by less than
-    ``tolerance``, or with a warning after ``max_rounds``.
+    there are fewer distinct points. The fit ends once an iteration lowers the error by less than
+    ``tolerance``, or with a warning after ``max_iterations``.
     """
     model = _seeded(points) if start is None else refine(points, start)
     previous_error = math.inf
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         clusters = measure_clusters(points, model)
         error = sum(cluster.squared_error for cluster in clusters.values())
         unused = [segment for segment in range(SEGMENT_COUNT) if segment not in clusters]
@@ -90,7 +90,7 @@ def learn(
             model = SegmentModel([*model.centres, *map(Centre, unused, outliers)])
         previous_error = error
     else:
-        has_converged(max_rounds, max_rounds)
+        has_converged(max_iterations, max_iterations)
     return model
 
 
