@@ -9,7 +9,7 @@ def test_the_query_matches_its_sql(spark, medium_data):
     assert_matches_sql(rows, queries_sql.EXACT_COPIES, medium_data)
 
 
-def test_every_round_of_refinement_and_odd_rows(spark, nothing_broadcast):
+def test_every_step_of_refinement_and_odd_rows(spark, nothing_broadcast):
     long = "ab " * 200_000
     cases = [
         # doc_id, text, keep_id, group_size

@@ -11,7 +11,7 @@ from tillflow.llm.workspace import Workspace
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """For each id in the two columns of ``links``, the lowest id that it is connected to.
 
-    In each round, a node's edge to its lowest neighbour skips ahead to that neighbour's lowest
+    In each pass, a node's edge to its lowest neighbour skips ahead to that neighbour's lowest
     neighbour, and every other edge moves to the lowest neighbours of its ends. Components stay as
     they are, paths halve and edges never multiply, until each component is a star. Ids that are
     linked only to themselves are left out.

@@ -33,7 +33,7 @@ def exact_duplicates(
     compared whole. Repeated rows each count, and are all ``kept`` if their id is the one that
     stays. Other columns are ignored, and no rows give no rows.
 
-    Texts are never shuffled. Only those that still have company after the two cheap rounds are
+    Texts are never shuffled. Only those that still have company after the two cheap steps are
     hashed with SHA-256, unless there are too many to list on every executor: then it is cheaper to
     hash each text where it lies and pick among the digests.
     """
