@@ -29,6 +29,9 @@ _FEWEST_WORDS = 64
 _EMBEDDING_RATE, _WEIGHT_RATE, _BIAS_RATE = 1.0, 0.02, 0.05
 _PRIOR_USES = 50
 
+# Words and n-grams are worked through in slices of this many, to keep temporary arrays small.
+_SLICE = 1 << 14
+
 
 class SubwordModel(NamedTuple):
     """The trained ``rows`` of the embedding table, their ``embeddings``, and the softmax layer."""
@@ -125,15 +128,17 @@ class _Bags:
         At one rate for all, the many rare n-grams would memorise the examples before the few
         telling ones were learnt.
         """
-        uses = np.sort(self._words.codes.astype(np.int64) << 32 | self._words.owners())
-        spelling, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 1 << 32)
+        used = list(map(np.unique, np.split(self._words.codes, self._words.starts[1:])))
+        spelling, label = np.concatenate(used), np.repeat(labels, list(map(len, used[:-1])))
         rates = []
-        for chosen in (labels[text], ~labels[text]):
+        for chosen in (label, ~label):
             if not chosen.any():
                 return np.zeros(1 << _ROW_BITS, np.float32)
             counts = np.bincount(spelling[chosen], minlength=len(self._words.spellings))
-            by_row = np.bincount(self.rows, counts[self._spelling_of], 1 << _ROW_BITS)
-            rates.append(by_row.astype(np.float32) / float(chosen.mean()) + _PRIOR_USES)
+            by_row, counts = np.zeros(1 << _ROW_BITS, np.float32), counts.astype(np.float32)
+            for part in _slices(len(self.rows)):
+                np.add.at(by_row, self.rows[part], counts[self._spelling_of[part]])
+            rates.append(by_row / float(chosen.mean()) + _PRIOR_USES)
         return np.log(rates[0] / rates[1]).clip(0, 3) ** 4
 
     def keep_only(self, rows: np.ndarray) -> None:
@@ -160,9 +165,14 @@ class _Adam:
 
 def _subword_rows(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row of each word and of each n-gram of ``<word>``, and the word that it belongs to."""
+    parts = [_rows_of_slice(spellings[part], part.start) for part in _slices(len(spellings))]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _rows_of_slice(spellings: pa.Array, first: int) -> tuple[np.ndarray, np.ndarray]:
     marked = pc.binary_join_element_wise("<", spellings, ">", "")
     letters = np.frombuffer(utf8_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    numbers = np.arange(len(spellings), dtype=np.int32)
+    numbers = first + np.arange(len(spellings), dtype=np.int32)
     owner = np.repeat(numbers, pc.utf8_length(marked).to_numpy())
     rows, owners = [_row(hash_strings(spellings))], [numbers]
     grams = letters.astype(np.uint64)
@@ -175,6 +185,10 @@ def _subword_rows(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(owners)
 
 
+def _slices(count: int) -> list[slice]:
+    return [slice(first, first + _SLICE) for first in range(0, max(count, 1), _SLICE)]
+
+
 def _row(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _ROW_BITS).astype(np.int32)
 
