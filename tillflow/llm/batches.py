@@ -40,10 +40,6 @@ class Words(NamedTuple):
             codes, starts = np.delete(codes, empty), starts - np.searchsorted(empty, starts)
         return cls(encoded.dictionary, codes, starts)
 
-    def owners(self) -> np.ndarray:
-        """The number of each word's text."""
-        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
-
     def expand(self, parts: pa.ListArray) -> pa.ListArray:
         """Per text, the concatenation of its words' ``parts``, which has a list per spelling."""
         taken = parts.take(self.codes)
@@ -101,12 +97,15 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Consecutive rows with about ``CHUNK_BYTES`` of text, and that text. No text is cut."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Consecutive rows with about ``size`` bytes of text, and that text. No text is cut."""
     lengths = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff(starts_of(lengths)[:-1] // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts_of(lengths)[:-1] // size)) + 1
     for rows in map(slice, [0, *cuts], [*cuts, len(texts)]):
         yield rows, texts[rows].cast(pa.string())
+    # Allocators would keep a worker at its highest use for all its later tasks.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def readable(text: ColumnOrName) -> Column:

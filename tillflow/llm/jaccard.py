@@ -43,6 +43,9 @@ _TILE = ["family", "across", "down"]
 # A block of a family holds about this many shingles, or else ``block_texts`` texts.
 _BLOCK_SHINGLES = 400_000
 
+# Signatures take many times the memory of their text.
+_CHUNK_BYTES = 512 << 10
+
 
 class SimilarPairs(NamedTuple):
     """Links between different texts, each named by its lowest id, and the ids of their copies."""
@@ -220,7 +223,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, chunk in chunks(batch["text"]):
+            for rows, chunk in chunks(batch["text"], _CHUNK_BYTES):
                 for cut in similarity.segments(chunk):
                     firsts = starts_of(cut.counts)
                     yield pa.record_batch(
@@ -269,7 +272,7 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, chunk in chunks(batch["text"]):
+            for rows, chunk in chunks(batch["text"], _CHUNK_BYTES):
                 for cut in similarity.segments(chunk, only=batch["bands"][rows].to_numpy()):
                     segment = np.concatenate([np.arange(len(cut.sums)), cut.homes])
                     text = np.repeat(np.arange(len(cut.rows)), cut.counts)[segment]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.expressions import aggregate
 from tillflow.llm.batches import chunks, per_worker, readable, starts_of, utf8_bytes
 from tillflow.llm.tokenizing import Memo, build_tokenizer, cut_before_spaces, read_tokenizer
-from tillflow.llm.workspace import releasing_shuffles
+from tillflow.llm.workspace import frugal
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, shard_start long"
@@ -81,7 +81,7 @@ def write_token_store(
         "orc.rows.between.memory.checks": index_stride,
         "orc.bloom.filter.columns": "doc_id",
     }
-    with releasing_shuffles(spark):
+    with frugal(spark):
         tokens.write.options(**layout).orc(f"{path}/tokens", compression="zstd")
     _shards(spark.read.schema(_TOKENS).orc(f"{path}/tokens")).write.orc(f"{path}/shards")
 

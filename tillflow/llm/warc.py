@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import aggregate
 from tillflow.llm.batches import CHUNK_BYTES
-from tillflow.llm.workspace import Workspace, releasing_shuffles
+from tillflow.llm.workspace import Workspace, frugal
 
 # Fixed by the WARC 1.1 standard.
 _RECORD_END = b"\r\n\r\n"
@@ -116,7 +116,7 @@ def _write_payloads(payloads: DataFrame, path: str) -> None:
     """Payloads are told apart by their bytes, so two with one digest would both be seen here."""
     spark = payloads.sparkSession
     distinct = payloads.distinct().selectExpr("sha2(payload, 256) AS payload_digest", "payload")
-    with releasing_shuffles(spark):
+    with frugal(spark):
         distinct.write.parquet(f"{path}/payloads", compression="zstd")
     stored = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads")
     if clash := stored.groupBy("payload_digest").count().where("count > 1").first():

@@ -20,7 +20,10 @@ from tillflow.sources.files import Folder
 BROADCAST_IDS_SETTING = "spark.tillflow.broadcastIds"
 _BROADCAST_IDS = 2_000_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 
 
 class Workspace:
@@ -45,20 +48,22 @@ class Workspace:
         table = f"{next(self._numbers):03d}-{name}"
         if not keep:
             self._temporary.append(table)
-        with releasing_shuffles(self._spark):
+        with frugal(self._spark):
             rows.write.parquet(f"{self._path}/{table}", compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(f"{self._path}/{table}")
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at the next garbage collection."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the block's jobs with small batches of text, and free their shuffle files as they end."""
+    earlier = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def can_broadcast(ids: DataFrame) -> bool:
