@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import aggregate, with_costly
 from tillflow.llm.patience import align
-from tillflow.llm.workspace import Workspace, can_broadcast
+from tillflow.llm.workspace import Workspace
 from tillflow.operators.skew import spread
 
 _HASH_BYTES = 16
@@ -189,7 +189,8 @@ def _without_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
         _DOCUMENT,
         "sort_array(collect_set(struct(first_line, last_line, copied_from))) AS blocks",
     )
-    joined = texts.join(F.broadcast(edits) if can_broadcast(blocks) else edits, _DOCUMENT, "left")
+    # The edits grow with the corpus, so they are never broadcast.
+    joined = texts.join(edits.hint("merge"), _DOCUMENT, "left")
     gone = "flatten(transform(blocks, block -> sequence(block.first_line, block.last_line)))"
     parts = F.expr(rf"if(blocks IS NULL, NULL, struct(split(text, '\n') AS lines, {gone} AS gone))")
     left = "array_except(sequence(0L, size(parts.lines) - 1), parts.gone)"
