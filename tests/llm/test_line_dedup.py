@@ -1,4 +1,5 @@
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,7 +67,30 @@ def test_worked_cases(spark, nothing_broadcast):
     assert [row[2:] for row in found if row.doc_id == 7] == [(4, [(0, 1, 2), (2, 3, 1)])]
 
 
-def test_the_query_deletes_only_copied_blocks_and_nearly_all_long_repeats(spark, medium_data):
+def test_moved_blocks_and_blocks_of_common_lines_go_as_by_brute_force(spark):
+    draw = random.Random(3)
+    stock = ["", *(letter * draw.choice([2, 5, 9, 25]) for letter in "abcdefghijklmnop")]
+    texts = [lines(letters) for letters in ("uvwx", "wxuv", "y", "z", "yz", "qyzr")]
+    texts += ["\n".join(draw.choices(stock, k=draw.randrange(15))) for _ in range(300)]
+    earlier, expected = set(), []
+    for text in texts:
+        own = text.split("\n")
+        filled = [at for at, line in enumerate(own) if line]
+        blocks = {
+            (filled[first], filled[end - 1]): tuple(own[at] for at in filled[first:end])
+            for first, end in combinations(range(len(filled) + 1), 2)
+        }
+        copied = [span for span, block in blocks.items() if block in earlier]
+        gone = {at for first, last in copied for at in range(first, last + 1)}
+        expected.append("\n".join(line for at, line in enumerate(own) if at not in gone))
+        earlier.update(block for block in blocks.values() if sum(map(len, block)) >= 20)
+    rows = frame(spark, DOCUMENTS, list(enumerate(texts)))
+    found = dicts(remove_shared_blocks(rows, min_block_chars=20), "doc_id")
+    assert [row["text"] for row in found] == expected
+    assert (expected[1], expected[5]) == ("", lines("qr"))
+
+
+def test_the_query_deletes_only_copied_blocks_and_all_long_repeats(spark, medium_data):
     def filled(some):
         return "\n".join(["", *filter(None, map(str.strip, some)), ""])
 
@@ -84,7 +108,7 @@ def test_the_query_deletes_only_copied_blocks_and_nearly_all_long_repeats(spark,
         repeated = {at for at, line in enumerate(own) if line in seen and len(line.strip()) >= 100}
         repeats, deleted = repeats + len(repeated), deleted + len(repeated & gone)
         seen.update(own)
-    assert deleted >= 0.99 * repeats > 0
+    assert deleted == repeats > 0
 
 
 def test_no_rows(spark):

@@ -5,6 +5,10 @@ every stretch of a run that is long enough to delete, the rarest line names a pa
 document that has it. The run is then aligned with each partner by patience diff. So a line needs no
 limit on how common it is, and a passage in a million documents makes a million pairs, not their
 square.
+
+An alignment overlooks a block that was moved past another, and one whose lines each came first in
+some other document. What it leaves of a run is therefore looked up once more, by the hash of its
+lines together, so that no shared block stays.
 """
 
 from __future__ import annotations
@@ -13,11 +17,14 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import aggregate, with_costly
+from tillflow.llm.batches import starts_of
 from tillflow.llm.patience import align
 from tillflow.llm.workspace import Workspace
 from tillflow.operators.skew import spread
@@ -32,6 +39,7 @@ _PAIRS = (
     " hashes binary, lines array<long>, chars array<long>"
 )
 _BLOCKS = "doc_id long, version long, first_line long, last_line long, copied_from long"
+_PASSAGES = "doc_id long, version long, first_line long, last_line long, digest binary"
 
 
 def remove_shared_blocks(
@@ -44,15 +52,17 @@ def remove_shared_blocks(
     """Per row ``doc_id``, the ``text`` that is left, ``lines_removed``, and the deleted ``blocks``.
 
     Lines end at LF, are counted from 0, and are compared without the white space around them. A
-    block is consecutive lines that align with consecutive lines of a document with a lower id; it
-    goes if they have ``min_block_chars`` characters. Blank lines neither match nor interrupt, and
-    go with a block around them. Alignment is with the original texts, so the first copy always
-    stays.
+    block is consecutive lines that equal consecutive lines of a document with a lower id; every
+    block with ``min_block_chars`` characters goes. Blank lines neither match nor interrupt, and go
+    with a block around them. Alignment is with the original texts, so the first copy always stays.
+    Listed blocks may overlap.
 
     Null, empty and blank texts and rows without an id stay as they are. Texts of any length are
     covered whole. Rows that share an id do not count as earlier than each other, so repeated rows
     give repeated results. Other columns are ignored, and no rows give no rows.
     """
+    if min_block_chars < 1:
+        raise ValueError("a block needs at least one character")
     texts = spread(
         documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column))
     ).toDF("doc_id", "text")
@@ -74,8 +84,14 @@ def remove_shared_blocks(
             _DOCUMENT,
             "sort_array(collect_set(struct(place, number, chars, hash, uses, origin))) AS seen",
         )
+        seen_chars = F.expr("aggregate(seen, 0L, (sum, line) -> sum + line.chars)")
+        seen = work.store(seen.where(seen_chars >= min_block_chars), "seen")
         pairs = _with_partner_lines(_pairs(seen, min_block_chars), outlines)
         blocks = work.store(_aligned_blocks(pairs, min_block_chars), "blocks", keep=True)
+        doubtful = work.store(_passages(_with_gone(seen, blocks), min_block_chars), "doubtful")
+        if not doubtful.isEmpty():
+            overlooked = _held_earlier(doubtful, outlines, min_block_chars, work)
+            blocks = blocks.union(work.store(overlooked, "overlooked", keep=True))
     return _without_blocks(texts, blocks)
 
 
@@ -183,6 +199,82 @@ def _aligned_blocks(pairs: DataFrame, min_block_chars: int) -> DataFrame:
     return pairs.mapInArrow(find, _BLOCKS)
 
 
+def _with_gone(seen: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each document's repeated ``lines``, and the numbers of the lines ``gone`` with its blocks."""
+    numbers = "flatten(collect_list(sequence(first_line, last_line))) AS gone"
+    joined = seen.join(aggregate(blocks, _DOCUMENT, numbers).hint("merge"), _DOCUMENT, "left")
+    return joined.selectExpr(*_DOCUMENT, "seen AS lines", "nvl(gone, array()) AS gone")
+
+
+def _held_earlier(
+    doubtful: DataFrame, outlines: DataFrame, min_chars: int, work: Workspace
+) -> DataFrame:
+    """The ``doubtful`` passages that a document with a lower id has too, as blocks."""
+    whole = outlines.selectExpr(
+        *_DOCUMENT,
+        "transform(lines, (line, place) ->"
+        " struct(place AS place, line.number, line.chars, line.hash)) AS lines",
+        "CAST(array() AS array<long>) AS gone",
+    )
+    digests = work.store(doubtful.select("digest").distinct(), "digests")
+    holders = _passages(whole, min_chars).join(digests, "digest", "left_semi")
+    firsts = work.store(aggregate(holders, ["digest"], "min(doc_id) AS copied_from"), "firsts")
+    copied = doubtful.join(firsts, "digest").where("copied_from < doc_id")
+    return copied.select(*_DOCUMENT, "first_line", "last_line", "copied_from")
+
+
+def _passages(documents: DataFrame, min_chars: int) -> DataFrame:
+    """The shortest passages of ``min_chars`` from and up to each line, unless wholly gone.
+
+    Those that lie inside a block cover it, and they are the same in every document that has it.
+    """
+
+    def positions(lists: pa.Array, values: pa.Array) -> np.ndarray:
+        return lists.value_parent_indices().to_numpy().astype(np.int64) << 32 | values.to_numpy()
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch["lines"].flatten()
+            places = positions(batch["lines"], lines.field("place"))
+            numbers = positions(batch["lines"], lines.field("number"))
+            gone = np.unique(positions(batch["gone"], batch["gone"].flatten()))
+            first, end = _shortest_spans(lines.field("chars").to_numpy(), min_chars)
+            low, high = numbers[first], numbers[end - 1] + 1
+            stays = np.searchsorted(gone, high) - np.searchsorted(gone, low) < high - low
+            chosen = stays & (places[end - 1] - places[first] == end - 1 - first)
+            first, end = first[chosen], end[chosen]
+            hashes = b"".join(lines.field("hash").to_numpy(zero_copy_only=False))
+            spans = map(slice, (first * _HASH_BYTES).tolist(), (end * _HASH_BYTES).tolist())
+            digests = [xxhash.xxh3_128_digest(hashes[span]) for span in spans]
+            row, first_line = np.divmod(numbers[first], 1 << 32)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "version": batch["version"].take(row),
+                    "first_line": first_line,
+                    "last_line": numbers[end - 1] % (1 << 32),
+                    "digest": pa.array(digests, pa.binary()),
+                }
+            )
+
+    return documents.mapInArrow(find, _PASSAGES)
+
+
+def _shortest_spans(chars: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first line and the end of the shortest spans that begin or stop at some line.
+
+    Two neighbours are a span as well if they are long enough, for the blank lines between them.
+    """
+    starts, borders = starts_of(chars), np.arange(len(chars) + 1)
+    before = np.searchsorted(starts, starts - min_chars, side="right") - 1
+    after = np.searchsorted(starts, starts + min_chars)
+    couples = np.flatnonzero(chars[:-1] + chars[1:] >= min_chars)
+    first = np.concatenate([borders, before, couples])
+    end = np.concatenate([after, borders, couples + 2])
+    exists = (first >= 0) & (end <= len(chars))
+    return np.divmod(np.unique(first[exists] << 32 | end[exists]), 1 << 32)
+
+
 def _without_blocks(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     edits = aggregate(
         blocks,
