@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, dicts, frame, settings
+from tillflow.operators import skew
 from tillflow.operators.joins import asof_join, lookup
 from tillflow.operators.running import Fold, closing_rows, latest, row_numbers, running
 from tillflow.operators.skew import HEAVY_KEY_SETTING, SLICE, Layout, plan_layout
@@ -156,3 +157,11 @@ def test_asof_join_equals_searching_all_history(spark, any_size):
         history_id="version",
     )
     assert_same_rows(dicts(joined), [event | match(event) for event in events])
+
+
+def test_a_sample_that_several_tasks_sort_gives_even_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_SAMPLES_PER_TASK", 100)
+    rows = spark.range(300_000).selectExpr("'heavy' AS key", "xxhash64(id) AS position")
+    layout = skew.plan_layout(rows, ["key"], ["position"])
+    sizes = [size for _, size in layout.with_slices(rows).groupBy(skew.SLICE).count().collect()]
+    assert len(sizes) == layout.slices >= 16 and max(sizes) < 3 * 300_000 / len(sizes)

@@ -8,7 +8,7 @@ chooses where the cuts fall: every row is processed, and any cuts give the same
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,7 @@ _SLICES_OF_A_HEAVY_KEY = 4
 _MAX_SLICES = 131_072
 _SAMPLES_PER_SLICE = 16
 
+_SAMPLES_PER_TASK = 50_000
 _PARTITION_ROWS = (5_000, 4_000_000)
 _SMALL_TASK_BYTES = 128 << 10
 _LARGE_TASK_BYTES = 16 << 20
@@ -59,7 +60,7 @@ class Layout:
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a heavy key."""
-        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
+        return F.expr(f"{_key_hash(self.keys)} IN ({_literals(self.hot_hashes)})")
 
     def lanes(self) -> Column:
         """Over how many tasks a row's key should be dealt out."""
@@ -125,23 +126,17 @@ def plan_layout(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> L
 
     stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
     positions = rows.selectExpr(f"{_key_hash(keys)} AS key", f"struct({name_list(order)}) AS at")
-    hot = (
-        positions.sample(stride / slice_rows, seed=0)
-        .groupBy("key")
-        .agg(F.collect_list("at").alias("at"))
-        .where(f"size(at) > {stride * _SLICES_OF_A_HEAVY_KEY}")
-        .selectExpr(
-            f"collect_list(struct(key, size(at) div {stride})) AS keys",
-            "sort_array(flatten(collect_list(at))) AS at",
-        )
-        .selectExpr("keys", f"filter(at, (position, i) -> i > 0 AND i % {stride} = 0) AS cuts")
-        .selectExpr("keys", "to_json(cuts) AS cuts_json", "size(cuts) + 1 AS slices")
-        .first()
-    )
-    if not hot.keys:
-        return whole
-    cuts = F.sort_array(F.from_json(F.lit(hot.cuts_json), f"array<{positions.dtypes[1][1]}>"))
-    return Layout(whole.keys, whole.order, partitions, dict(hot.keys), cuts, hot.slices)
+    sample = positions.sample(stride / slice_rows, seed=0).persist()
+    try:
+        counts = sample.groupBy("key").count().where(f"count > {stride * _SLICES_OF_A_HEAVY_KEY}")
+        if not (sampled := dict(counts.collect())):
+            return whole
+        heavy = sample.where(f"key IN ({_literals(sampled)})").select("at")
+        cuts, slices = _cuts(heavy, sum(sampled.values()), stride)
+    finally:
+        sample.unpersist()
+    hot_hashes = {key: count // stride for key, count in sampled.items()}
+    return replace(whole, hot_hashes=hot_hashes, cuts=cuts, slices=slices)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -167,6 +162,22 @@ def gather(rows: DataFrame) -> DataFrame:
     return rows.coalesce(tasks) if tasks <= _MAX_SLICES else rows
 
 
+def _cuts(sample: DataFrame, size: int, stride: int) -> tuple[Column, int]:
+    """Every ``stride``-th of the sampled positions, and the number of slices that they make.
+
+    The sample is sorted in ranges, side by side, so only the cuts ever come together.
+    """
+    ranges = sample.repartitionByRange(math.ceil(size / _SAMPLES_PER_TASK), "at")
+    is_cut = F.monotonically_increasing_id() % stride == stride - 1
+    chosen = ranges.sortWithinPartitions("at").where(is_cut)
+    listed, count = chosen.selectExpr("to_json(collect_list(at))", "count(*)").first()
+    return F.sort_array(F.from_json(F.lit(listed), f"array<{sample.dtypes[0][1]}>")), count + 1
+
+
+def _literals(hashes: Iterable[int]) -> str:
+    return ", ".join(f"{value}L" for value in hashes)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({name_list(keys)})" if keys else "0L"
 
