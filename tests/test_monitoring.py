@@ -3,6 +3,7 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tests.samples import live_line, scoring_record
@@ -44,6 +45,19 @@ def test_late_flags_equal_brute_force(spark, any_size):
     assert_same_rows(dicts(flagged.select(*FLAGS[0])), FLAGS)
 
 
+@pytest.mark.parametrize("saved, reached", [(None, 900_000), (5, 7)])
+def test_only_an_unseen_shard_moves_its_topic_to_its_arrival(spark, any_size, saved, reached):
+    records = [scoring_record(n, n) | {"shard": 0} for n in range(8)]
+    records[2] |= {"shard": 1, "current_ts": -1}
+    arrival = F.timestamp_millis(F.lit(900_000))
+    log = frame(spark, SCORING_LOG, records).withColumn("arrived_at", arrival)
+    clock = [(records[2]["topic"], 1, saved)]
+    clocks = saved and frame(spark, "topic string, shard int, event_ms long", clock)
+    flags = dicts(flag_late(log, clocks=clocks), "record_id")
+    assert (flags[2]["event_ms"], flags[-1]["stream_ms"]) == (saved or 900_000, reached)
+    assert [flag["is_late"] for flag in flags] == [False] * 3 + [saved is None] * 5
+
+
 def test_the_monitor_is_exact_wherever_batches_are_cut(spark, any_size, output):
     latencies = defaultdict(list)
     for record, flag in zip(RECORDS, FLAGS):

@@ -51,6 +51,14 @@ def test_a_heavy_customer_is_sliced_without_doubling_the_plan(
     assert len(windows) == 9 and sum("_slice" not in window for window in windows) == 3
 
 
+def test_late_flags_sort_the_records_of_a_sliced_topic_only_once(spark, medium_data, capsys):
+    with settings(spark, {HEAVY_KEY_SETTING: 100}):
+        plan = plan_of(monitoring.flag_late_records(spark, medium_data), capsys)
+    windows = [step for step in plan.splitlines() if "Window [" in step and "record_id" in step]
+    assert len(windows) == 2 and all("_slice" in window for window in windows)
+    assert plan.count("FileScan") == 3
+
+
 def test_current_features_sort_only_for_the_positions(training_inputs, capsys):
     assert plan_of(current_training_features(*training_inputs), capsys).count("Window [") == 1
 

@@ -7,15 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import with_sql
+from tillflow.functions.expressions import aggregate, with_sql
 from tillflow.functions.times import MINUTE, millis, window_start
 from tillflow.operators.running import Fold, running
-from tillflow.operators.skew import SLICE, plan_layout
+from tillflow.operators.skew import SLICE, Layout, plan_layout
 
 GRACE = timedelta(minutes=5)
 TOPIC_SHARD = ("topic", "shard")
 
 _STATED = "coalesce(current_ts, unix_millis(arrived_at))"
+_USABLE = f"if({_STATED} < 0, NULL, {_STATED})"
+_OPENING = f"nvl({_USABLE}, unix_millis(arrived_at))"
 
 
 def with_event_time(records: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
@@ -36,8 +38,8 @@ def with_event_time(records: DataFrame, clocks: DataFrame | None = None) -> Data
     # A replaced time never raises the shard's highest time, except on the shard's first record.
     shard_folds = {
         "_seen": Fold("sum", "1L"),
-        "_opening": Fold("first", f"if({_STATED} < 0, unix_millis(arrived_at), {_STATED})"),
-        "_highest": Fold("max", f"if({_STATED} < 0, NULL, {_STATED})"),
+        "_opening": Fold("first", _OPENING),
+        "_highest": Fold("max", _USABLE),
     }
     timed = with_sql(
         running(records, shard_folds, layout, TOPIC_SHARD, shard_start),
@@ -48,7 +50,8 @@ def with_event_time(records: DataFrame, clocks: DataFrame | None = None) -> Data
         },
     ).drop(*shard_folds)
     stream_time = {"stream_ms": Fold("max", "event_ms")}
-    return running(timed, stream_time, layout, start=topic_start).drop(SLICE)
+    peaks = _slice_peaks(records, layout, clocks) if layout.is_split else None
+    return running(timed, stream_time, layout, start=topic_start, summary=peaks).drop(SLICE)
 
 
 def shard_clocks(timed: DataFrame) -> DataFrame:
@@ -75,3 +78,18 @@ def flag_late(
         "window_start", window_start("event_ms", size)
     )
     return windowed.withColumn("is_late", overdue_ms(size) >= millis(grace))
+
+
+def _slice_peaks(records: DataFrame, layout: Layout, clocks: DataFrame | None) -> DataFrame:
+    """How far each shard has moved its topic's time in each slice, without sorting the records."""
+    slices = aggregate(
+        layout.with_slices(records),
+        [*TOPIC_SHARD, SLICE],
+        f"min_by({_OPENING}, record_id) AS opening",
+        f"max({_USABLE}) AS highest",
+    )
+    if clocks is not None:
+        earlier = clocks.selectExpr(*TOPIC_SHARD, f"-1 AS {SLICE}", "event_ms AS opening")
+        slices = slices.unionByName(earlier, allowMissingColumns=True)
+    opening = f"first(opening) OVER (PARTITION BY topic, shard ORDER BY {SLICE})"
+    return slices.selectExpr("topic", SLICE, f"greatest({opening}, highest) AS event_ms")

@@ -32,6 +32,7 @@ def running(
     start: DataFrame | None = None,
     mark_end: str | None = None,
     among: str = "true",
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per fold, aggregated over the key's rows up to each row in layout order.
 
@@ -44,6 +45,9 @@ def running(
     and the earlier slices. So one ordinary window per slice gives exact results, and there is no
     join for a heavy key to skew. The result can go into the next call without another shuffle.
     A row with a null in its order has no place, and fails the job.
+
+    Summing up the slices computes ``rows`` a second time. Where that is costly, ``summary`` can
+    give other rows, with their slices, whose folds reach the same values by the end of each slice.
     """
     keys = list(layout.keys if keys is None else keys)
     if not set(layout.keys) <= set(keys):
@@ -53,14 +57,15 @@ def running(
         rows = stored(rows.drop(SLICE), "heavy-keys")
     has_place = " AND ".join(f"{name_list([name])} IS NOT NULL" for name in layout.order)
     unordered = f"raise_error('cannot order a row whose {' or '.join(layout.order)} is null')"
-    inputs = {name: fold.value for name, fold in folds.items()}
-    inputs["_is_row"] = f"if({has_place}, true, {unordered})"
+    folded = {name: fold.value for name, fold in folds.items()}
+    inputs = folded | {"_is_row": f"if({has_place}, true, {unordered})"}
     is_distributed = SLICE in rows.columns
     sliced = rows if is_distributed else layout.with_slices(rows)
     values = with_sql(sliced if is_distributed else layout.distribute(sliced), inputs)
     leaders = None if start is None else start.select(*keys, *folds, F.lit(0).alias(SLICE))
     if layout.is_split:
-        leaders = _slice_leaders(with_sql(sliced, inputs), leaders, folds, layout, keys)
+        summary = with_sql(sliced if summary is None else summary, folded)
+        leaders = _slice_leaders(summary, leaders, folds, layout, keys)
     if leaders is not None:
         values = values.unionByName(layout.distribute(leaders), allowMissingColumns=True)
 
