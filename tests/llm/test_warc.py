@@ -48,7 +48,28 @@ def test_payloads_are_stored_once_and_exported_files_come_back_unchanged(spark,
 
     warc.export_files(warc.read_archive(spark, first), files)
     warc.archive_files(spark, files, second)
-    assert sorted(row.record for row in warc.read_archive(spark, second).collect()) == records
+    before, after = (sorted(warc.read_archive(spark, path).collect()) for path in (first, second))
+    assert after == before
+
+
+def test_a_foreign_revisit_gets_a_payload_only_if_its_digest_names_one(spark, tmp_path, output):
+    # Made-up records and digests: type, stated digest, block, and the payload to be read back.
+    cases = [
+        (b"response", b"sha1:A", b"page", b"page"),
+        (b"revisit", b"sha1:A", b"", b"page"),
+        (b"response", b"sha1:B", b"one", b"one"),
+        (b"response", b"sha1:B", b"another", b"another"),
+        (b"revisit", b"sha1:B", b"", b""),
+        (b"revisit", b"sha1:C", b"", b""),
+    ]
+    header = b"WARC/1.0\r\nWARC-Type: %b\r\nWARC-Payload-Digest: %b\r\nContent-Length: %d\r\n\r\n"
+    expected = {
+        header % (kind, stated, len(block)) + block + b"\r\n\r\n": payload
+        for kind, stated, block, payload in cases
+    }
+    (tmp_path / "a.warc").write_bytes(b"".join(expected))
+    warc.archive_files(spark, str(tmp_path / "a.warc"), output)
+    assert dict(warc.read_archive(spark, output).select("record", "payload").collect()) == expected
 
 
 def test_foreign_records_keep_their_exact_bytes(spark, tmp_path, output):

@@ -70,20 +70,41 @@ def archive_pages(
 
 
 def archive_files(spark: SparkSession, source: str, path: str) -> None:
-    """Take in ``.warc`` or ``.warc.gz`` files, one task per file. A damaged file raises."""
+    """Take in ``.warc`` or ``.warc.gz`` files, one task per file. A damaged file raises.
+
+    A revisit is linked to the payload of the records that state the same ``WARC-Payload-Digest``,
+    in any algorithm. If there are none, or their bytes differ, its payload stays empty.
+    """
     files = spark.read.format("binaryFile").load(source).select("path", "content")
     records = files.mapInArrow(_split_files, _SPLIT_RECORDS)
     _write_payloads(records.select("payload"), path)
-    records.selectExpr(
-        "header", "sha2(payload, 256) AS payload_digest", "true AS holds_payload"
-    ).write.parquet(f"{path}/headers")
+    is_revisit = header_field(F.col("header"), "WARC-Type").eqNullSafe("revisit")
+    captures = records.select(
+        "header",
+        F.sha2("payload", 256).alias("payload_digest"),
+        header_field(F.col("header"), "WARC-Payload-Digest").alias("stated"),
+        (is_revisit & (F.length("payload") == 0)).alias("is_revisit"),
+    )
+    with Workspace(spark, "captures") as work:
+        captures = work.store(captures, "captures")
+        holders, revisits = captures.where("NOT is_revisit"), captures.where("is_revisit")
+        targets = aggregate(
+            holders, ["stated"], "min(payload_digest) AS target", "max(payload_digest) AS other"
+        )
+        targets = work.store(targets.where("target = other").drop("other"), "targets")
+        linked = revisits.join(targets, "stated", "left")
+        holders.unionByName(linked, allowMissingColumns=True).selectExpr(
+            "header",
+            "nvl(target, payload_digest) AS payload_digest",
+            "target IS NULL AS holds_payload",
+        ).write.parquet(f"{path}/headers")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Per record: its original bytes as ``record``, ``header``, ``payload_digest`` and ``payload``.
 
-    A revisit made by ``archive_pages`` has the payload that it refers to. A payload that is absent
-    or no longer matches its digest fails the read.
+    A revisit has the payload that it refers to. A payload that is absent or no longer matches its
+    digest fails the read.
     """
     headers = spark.read.schema(_HEADERS).parquet(f"{path}/headers")
     payloads = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads")
