@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.expressions import aggregate
 from tillflow.llm.batches import chunks, per_worker, readable, starts_of, utf8_bytes
 from tillflow.llm.tokenizing import Memo, build_tokenizer, cut_before_spaces, read_tokenizer
-from tillflow.llm.workspace import frugal
+from tillflow.llm.workspace import can_broadcast, frugal
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, shard_start long"
@@ -89,10 +89,11 @@ def write_token_store(
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``token_ids``.
 
-    Filters on ``doc_id`` reach the files' indexes. Only the list of files is broadcast.
+    Filters on ``doc_id`` reach the files' indexes. The list of files is broadcast if it is short.
     """
     shards = spark.read.schema(_SHARDS).orc(f"{path}/shards")
-    tokens = spark.read.schema(_TOKENS).orc(f"{path}/tokens").join(F.broadcast(shards), "shard")
+    shards = F.broadcast(shards) if can_broadcast(shards) else shards
+    tokens = spark.read.schema(_TOKENS).orc(f"{path}/tokens").join(shards, "shard")
     return tokens.selectExpr("doc_id", "shard_start + offset AS start", "n_tokens", "token_ids")
 
 
