@@ -8,6 +8,9 @@ rows; the operators' docstrings have the details.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm.decontamination import without_leaks
@@ -15,9 +18,11 @@ from tillflow.llm.jaccard import without_near_copies
 from tillflow.llm.mixing import mix_sources, mixed_documents
 from tillflow.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, export_and_describe, toxicity_model
 from tillflow.llm.toxicity import toxicity_score
-from tillflow.llm.workspace import Workspace
+from tillflow.llm.workspace import Workspace, frugal
 from tillflow.operators.skew import spread
 from tillflow.queries.inputs import load
+from tillflow.session import build_session
+from tillflow.sources.tables import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +61,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, progress: str | None = None
+) -> DataFrame:
     """Apply all stages to ``documents``. Each reads the Parquet that the one before it wrote.
 
-    The token store goes to ``output``, by default a new folder under ``spark.checkpoint.dir``.
+    The token store goes to the new folder ``output``, by default one under
+    ``spark.checkpoint.dir``. With ``progress``, what each stage kept stays in
+    ``<progress>/<stage>``, and a later run over the same tables skips the stages finished there.
     """
     docs = load(spark, sf_dir, "documents")
     *filters, (last_name, export) = STAGES
     with Workspace(spark, "corpus") as work:
         for name, stage in filters:
-            docs = work.store(stage(spark, docs, sf_dir), name)
+            if progress is None:
+                docs = work.store(stage(spark, docs, sf_dir), name)
+                continue
+            if not (kept := Table(spark, f"{progress}/{name}")).exists():
+                with frugal(spark):
+                    kept.replace(stage(spark, docs, sf_dir), compression="zstd")
+            docs = kept.read()
         return work.store(export(spark, docs, sf_dir, output), last_name, keep=True)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token store")
+    parser.add_argument("--progress", help="folder that keeps finished stages, to resume from")
+    options = parser.parse_args(arguments)
+    written = run(build_session("corpus-pipeline"), options.data, options.output, options.progress)
+    documents, tokens = written.selectExpr("count(*)", "nvl(sum(n_tokens), 0)").first()
+    print(f"{documents} documents, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
