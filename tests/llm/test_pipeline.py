@@ -2,6 +2,8 @@ from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_jaccard import all_links, lowest_reachable
@@ -50,6 +52,31 @@ def test_a_run_over_empty_tables(spark, small_data, output):
     assert tokens.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and tokens.isEmpty()
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(
+    spark, small_data, output, monkeypatch, capsys
+):
+    calls = []
+
+    def first_ten(spark, docs, data):
+        calls.append("first_ten")
+        return docs.orderBy("doc_id").limit(10)
+
+    def fails_once(spark, docs, data):
+        calls.append("fails_once")
+        return docs if len(calls) > 2 else docs.where("doc_id = bigint(raise_error('outage'))")
+
+    stages = [("first_ten", first_ten), ("fails_once", fails_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    arguments = [small_data, f"{output}/store", "--progress", f"{output}/progress"]
+    with pytest.raises(Exception, match="outage"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["first_ten", "fails_once", "fails_once"]
+    tokens = sum(row.n_tokens for row in read_token_store(spark, f"{output}/store").collect())
+    assert capsys.readouterr().out == f"10 documents, {tokens} tokens\n"
+
+
 def test_a_workspace_removes_only_what_is_not_kept(spark):
     with Workspace(spark, "test") as work:
         passing = work.store(spark.range(3), "passing")
