@@ -51,6 +51,20 @@ def test_recall_at_the_most_edits_and_nothing_beyond_them():
     assert found <= expected and len(found) >= 0.99 * len(expected) > 900
 
 
+def test_edited_items_are_found_among_thousands_that_use_every_word():
+    items = [words(20 + number % 30, ("item", number), 1000) for number in range(3000)]
+    texts = []
+    for number, item in enumerate(items[:500]):
+        # Edits that lie apart spoil the most pairs of neighbouring words.
+        edited = range(1, 6 * (len(item) * 15 // 100), 6)
+        copy = ["other" if place in edited else word for place, word in enumerate(item)]
+        texts.append(" ".join(words(40, number, 1000) + copy + words(40, -number, 1000)))
+    index = ItemIndex(range(len(items)), list(map(" ".join, items)), 0.15, 0.99, seed=0)
+    found = [[leak["item_id"] for leak in some] for some in index(pa.array(texts)).to_pylist()]
+    assert all(some in ([], [number]) for number, some in enumerate(found))
+    assert sum(map(len, found)) >= 0.99 * len(texts)
+
+
 def test_the_query_finds_every_quoted_item_and_little_else(spark, medium_data):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])

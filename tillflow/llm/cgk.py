@@ -29,7 +29,7 @@ _TRIALS = 2000
 _UNKNOWN = 0
 
 _SLAB_CELLS = 1 << 19
-_FILTER_BITS = 22
+_BITS_PER_HASH = 32
 
 _LEAK = pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("end_word", pa.int64())])
 LEAKS = "array<struct<item_id: long, edits: int, end_word: long>>"
@@ -103,6 +103,21 @@ def best_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
+class _HashSet:
+    """A bit per range of 64-bit hashes, which rules out most of those that were not put in."""
+
+    def __init__(self, hashes: np.ndarray):
+        address_bits = (_BITS_PER_HASH * max(len(hashes), 1 << 12)).bit_length()
+        self._shift = 64 - address_bits
+        is_used = np.zeros(1 << address_bits, bool)
+        is_used[hashes >> self._shift] = True
+        self._bytes = np.packbits(is_used, bitorder="little")
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        bits = (hashes >> self._shift).view(np.int64)
+        return (self._bytes.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+
+
 class _Tables:
     """The hash tables of several random walks, for the items of one window width."""
 
@@ -125,6 +140,7 @@ class _Tables:
         self._margins = np.array([item.max_edits + width for item in items])
         symbols = np.concatenate([item.symbols for item in items])
         self._is_known = np.bincount(symbols, minlength=alphabet) > 0
+        self._known_pairs = _HashSet(_pair_hashes(symbols, np.arange(len(symbols) - 1)))
 
         counts = -(-self._lengths // width)
         self._owners = np.repeat(np.arange(len(items)), counts)
@@ -133,16 +149,10 @@ class _Tables:
         self._fill(symbols, starts_of(self._lengths)[self._owners] + self._offsets)
 
     def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, item, and the stretch of ``symbols`` around windows that share a key with it.
-
-        A window with too many words that are in no item cannot match, and is not embedded.
-        """
-        known = starts_of(np.append(self._is_known[symbols], np.zeros(self._width - 1, bool)))
-        is_worthwhile = known[self._width :] - known[: -self._width]
-        is_worthwhile = is_worthwhile >= self._width - self._max_strangers
+        """Text, item, and the stretch of ``symbols`` around windows that share a key with it."""
         hits = [np.empty(0, np.int64)]
-        for firsts, keys, _ in self._embed(symbols, np.flatnonzero(is_worthwhile)):
-            table, window = np.nonzero(self._may_hold[(keys >> 64 - _FILTER_BITS).view(np.int64)])
+        for firsts, keys, _ in self._embed(symbols, self._worthwhile(symbols)):
+            table, window = np.nonzero(self._known_keys.may_hold(keys))
             low = np.searchsorted(self._keys, keys[table, window])
             found = np.searchsorted(self._keys, keys[table, window], side="right") - low
             pairs = self._windows[ranges(low, found)] << 32 | np.repeat(firsts[window], found)
@@ -155,6 +165,21 @@ class _Tables:
         end = np.minimum(begin + self._lengths[item] + self._margins[item], starts[text + 1])
         return _merged(sorted(zip(text.tolist(), item.tolist(), first.tolist(), end.tolist())))
 
+    def _worthwhile(self, symbols: np.ndarray) -> np.ndarray:
+        """Where the windows start that can match at all, and so are worth embedding.
+
+        An edit brings in at most one word, and two pairs of neighbouring words, that no item has.
+        """
+        width, count = self._width, len(symbols)
+        is_known = np.append(self._is_known[symbols], np.zeros(width, bool))
+        is_pair = is_known[:-1] & is_known[1:]
+        places = np.flatnonzero(is_pair)
+        is_pair[places] = self._known_pairs.may_hold(_pair_hashes(symbols, places))
+        words, pairs = starts_of(is_known), starts_of(is_pair)
+        firsts = np.flatnonzero(words[width:-1] - words[:count] >= width - self._max_strangers)
+        known_pairs = pairs[firsts + width - 1] - pairs[firsts]
+        return firsts[known_pairs >= width - 1 - 2 * self._max_strangers]
+
     def _fill(self, symbols: np.ndarray, firsts: np.ndarray) -> None:
         """Index the items' windows. A key that samples few different words would match too much."""
         keys, windows, done = [], [], 0
@@ -166,8 +191,7 @@ class _Tables:
             done += len(slab)
         order = np.argsort(np.concatenate(keys))
         self._keys, self._windows = np.concatenate(keys)[order], np.concatenate(windows)[order]
-        self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_hold[self._keys >> 64 - _FILTER_BITS] = True
+        self._known_keys = _HashSet(self._keys)
 
     def _embed(self, symbols: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For slabs of windows: their starts, their key in each table, and the walks' trails."""
@@ -187,6 +211,10 @@ class _Tables:
             yield slab, sampled.sum(axis=0), trail.reshape(-1, len(slab))
 
 
+def _pair_hashes(symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return scramble(symbols[firsts].astype(np.uint64) << 32 | symbols[firsts + 1].astype(np.uint64))
+
+
 def _tables_reaching(
     recall: float, items: list[_Item], width: int, alphabet: int, seed: int
 ) -> _Tables:
