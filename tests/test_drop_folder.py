@@ -161,3 +161,18 @@ def test_the_watcher_takes_files_with_unusual_names_once(spark, drop, output):
         assert not read_table(spark, f"{output}/lines").isEmpty()
     lines = read_table(spark, f"{output}/lines")
     assert tuples(lines, "file_path") == sorted((name,) for name in ["a.csv", *UNUSUAL_NAMES])
+
+
+def test_the_watcher_needs_few_tasks_for_many_small_files(spark, drop, output):
+    folder = drop({f"{n}.csv": f"Quantity\n{n}" for n in range(600)})
+    earlier = spark.conf.getAll
+    query = start_folder_ingest(spark, folder, output)
+    assert query.id in [active.id for active in spark.streams.active]
+    await_all(query)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 10
+    assert spark.conf.getAll == earlier
+    lines = read_table(spark, f"{output}/lines")
+    assert tuples(lines, "quantity") == sorted((str(n),) for n in range(600))
