@@ -36,9 +36,7 @@ def running_positions(
         "bought": Fold("sum", _BOUGHT),
         "canceled": Fold("sum", _CANCELED),
     }
-    columns = {name: f"first_line.{name}" for name in kept}
-    columns["is_open"] = "quantity IS NOT NULL AND bought > canceled"
-    columns["first_line"] = "if(ends_item, first_line, NULL)"
+    columns = _position_columns(kept) | {"first_line": "if(ends_item, first_line, NULL)"}
     return with_sql(running(lines, folds, layout, item, start, mark_end="ends_item"), columns)
 
 
@@ -85,3 +83,37 @@ def positions_before(lines: DataFrame, after: DataFrame, base: DataFrame | None)
         parts = parts.unionByName(base.withColumn("era", F.lit(0)), allowMissingColumns=True)
     sums = ["sum(bought) AS bought", "sum(canceled) AS canceled"]
     return aggregate(parts, ITEM, "min_by(first_line, era) AS first_line", *sums)
+
+
+def positions_leading_to(
+    lines: DataFrame, layout: Layout, after: DataFrame, base: DataFrame | None
+) -> DataFrame:
+    """``running_positions`` of ``lines``, from what ``positions_before`` is given.
+
+    An item that lies in one task is wound back to its start by the very window that runs through
+    its lines. Only sliced keys need their starts worked out beforehand.
+    """
+    first_line = after.schema["first_line"].dataType
+    lines = lines.drop(*first_line.names)
+    from_start = Fold("first", f"CAST(NULL AS {first_line.simpleString()})")
+    sums = {"bought": Fold("sum", _BOUGHT), "canceled": Fold("sum", _CANCELED)}
+    folds = {"first_line": from_start, **sums}
+    if layout.is_split:
+        positions = running(lines, folds, layout, ITEM, positions_before(lines, after, base))
+        return with_sql(positions, _position_columns(first_line.names))
+
+    helpers = {f"new_{name}": fold._replace(whole=True) for name, fold in sums.items()}
+    wound_back = {name: f"{name} - new_{name}" for name in sums}
+    start = with_sql(after, dict.fromkeys(helpers, "0L"))
+    if base is not None:
+        base = base.withColumnRenamed("first_line", "base_line")
+        start = start.unionByName(base, allowMissingColumns=True)
+        helpers["base_line"] = from_start
+        wound_back["first_line"] = "coalesce(base_line, first_line)"
+    positions = with_sql(running(lines, folds | helpers, layout, ITEM, start), wound_back)
+    return with_sql(positions.drop(*helpers), _position_columns(first_line.names))
+
+
+def _position_columns(kept: Sequence[str]) -> dict[str, str]:
+    columns = {name: f"first_line.{name}" for name in kept}
+    return columns | {"is_open": "quantity IS NOT NULL AND bought > canceled"}

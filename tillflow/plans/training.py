@@ -30,7 +30,7 @@ from tillflow.operators.positions import (
     ITEM,
     position_state,
     position_totals,
-    positions_before,
+    positions_leading_to,
     running_positions,
 )
 from tillflow.operators.skew import SLICE, Layout, plan_layout, spread
@@ -167,6 +167,7 @@ class TrainingFlow:
         """A stream whose micro-batches have their lines, and their items' totals through them."""
         lines = self._typed(raw)
         totals = position_totals(lines, _FROM_FIRST_LINE, self._order)
+        lines = lines.drop("unit_price", "invoice_date")
         return lines.unionByName(totals, allowMissingColumns=True)
 
     def advance_stream(self, batch: DataFrame, mapping: DataFrame, label: str, emit: Emit) -> None:
@@ -175,10 +176,10 @@ class TrainingFlow:
         lines = batch.where("bought IS NULL").drop(*sums)
         after = batch.where("bought IS NOT NULL").select(*ITEM, *sums)
         base = self._items.read(matching=after) if self._items.exists() else None
-        items = positions_before(lines, after, base)
 
         def ledger(rows: DataFrame, layout: Layout) -> DataFrame:
-            return _ledger(rows, mapping, layout, rows, items)
+            positions = positions_leading_to(rows, layout, after, base)
+            return _with_categories(positions, mapping, layout, rows)
 
         self._count(lines, ledger, plan_layout(lines, CUSTOMER, self._order), label, emit)
 
@@ -237,6 +238,12 @@ def _ledger(
 ) -> DataFrame:
     lines = lines.drop("invoice_no", "country")
     positions = running_positions(lines, layout, _FROM_FIRST_LINE, start=start)
+    return _with_categories(positions, mapping, layout, like)
+
+
+def _with_categories(
+    positions: DataFrame, mapping: DataFrame, layout: Layout, like: DataFrame
+) -> DataFrame:
     ledger = with_training_category(positions, mapping, layout.order, like=like)
     return ledger.withColumn(
         "reason", F.expr("if(is_open AND category IS NULL, 'uncategorized', reason)")
