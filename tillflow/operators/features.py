@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import aggregate, with_sql
 from tillflow.operators.running import Fold, closing_rows, latest, running
@@ -33,6 +34,7 @@ _CATEGORY_TOTALS = {
     **{f"total_{c}": Fold("sum", f"if(category = {c}, amount, NULL)") for c in CATEGORIES},
 }
 _TOTALS = {**_AMOUNT_TOTALS, **_CATEGORY_TOTALS}
+_CHANGES_ARTICLE = "canceled != coalesce(canceled_before, 0)"
 
 _AMOUNT_FEATURES = {
     "min_amount": "coalesce(lowest, 0D)",
@@ -84,12 +86,17 @@ def running_totals(
     return running(entries, folds, layout, CUSTOMER, start.totals, "ends_customer", among)
 
 
+def is_closing() -> Column:
+    """Whether ``closing_state`` needs a row of ``running_totals`` that track cancellations."""
+    return F.expr(f"ends_customer OR {_CHANGES_ARTICLE}")
+
+
 def closing_state(totals: DataFrame, layout: Layout, extra: Sequence[str] = ()) -> CustomerState:
     """Where ``running_totals`` left the customers that it saw, and the articles that it changed."""
     columns = ["invoice_date", "feature_ts", *_TOTALS, "quantity_canceled", *extra]
     cancellations = None
     if "canceled" in totals.columns:
-        changes = totals.where("canceled != coalesce(canceled_before, 0)")
+        changes = totals.where(_CHANGES_ARTICLE)
         changes = changes.select(*CUSTOMER_ARTICLE, *layout.order, "canceled")
         cancellations = latest(changes, CUSTOMER_ARTICLE, layout.order).drop(*layout.order)
     return CustomerState(

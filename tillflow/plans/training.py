@@ -23,6 +23,7 @@ from tillflow.operators.features import (
     CustomerState,
     closing_state,
     final_totals,
+    is_closing,
     running_totals,
     with_features,
 )
@@ -161,7 +162,7 @@ class TrainingFlow:
         items = self._items.before(label, matching=raw)
         ledger = stored(_ledger(lines, mapping, layout, raw, items).drop(SLICE), "ledger")
         save = partial(self._items.upsert, position_state(ledger, layout), label)
-        self._count(ledger, lambda rows, _: rows, layout, label, emit, save)
+        self._count(ledger, lambda rows, _: rows, ledger, layout, label, emit, save)
 
     def with_positions(self, raw: DataFrame) -> DataFrame:
         """A stream whose micro-batches have their lines, and their items' totals through them."""
@@ -176,12 +177,17 @@ class TrainingFlow:
         lines = batch.where("bought IS NULL").drop(*sums)
         after = batch.where("bought IS NOT NULL").select(*ITEM, *sums)
         base = self._items.read(matching=after) if self._items.exists() else None
+        article = (*CUSTOMER, "first_line.description")
+        articles = after.select(*article)
+        if base is not None:
+            customers = after.select(*CUSTOMER).distinct()
+            articles = articles.union(base.select(*article).join(customers, "customer_id", "semi"))
 
         def ledger(rows: DataFrame, layout: Layout) -> DataFrame:
             positions = positions_leading_to(rows, layout, after, base)
             return _with_categories(positions, mapping, layout, rows)
 
-        self._count(lines, ledger, plan_layout(lines, CUSTOMER, self._order), label, emit)
+        self._count(lines, ledger, articles, plan_layout(lines, CUSTOMER, self._order), label, emit)
 
     def changed_features(self, label: str) -> DataFrame:
         """The new features of the customers that a step gave an entry."""
@@ -195,30 +201,41 @@ class TrainingFlow:
         self,
         rows: DataFrame,
         to_ledger: Callable[[DataFrame, Layout], DataFrame],
+        articles: DataFrame,
         layout: Layout,
         label: str,
         emit: Emit | None,
         *writes: Callable,
     ) -> None:
-        """Continue the customers' totals, and make all writes of the step side by side."""
+        """Continue the customers' totals, and make all writes of the step side by side.
+
+        ``articles`` has every customer and description of the entries, and picks the saved state
+        without building the ledger. Exact totals are kept only for the few rows that leave state.
+        """
+        start = CustomerState(
+            self._totals.before(label, matching=rows),
+            self._cancellations.before(label, matching=articles),
+        )
 
         def flow(part: DataFrame, part_layout: Layout) -> DataFrame:
             ledger = to_ledger(part, part_layout)
             entries = _entries_and_rejects(ledger, self._order, *self._carried)
-            start = CustomerState(
-                self._totals.before(label, matching=part),
-                self._cancellations.before(label, matching=ledger),
-            )
-            return running_totals(entries, part_layout, start)
+            totals = running_totals(entries, part_layout, start)
+            leaves_state = F.col("rejection").isNull() & is_closing()
+            state = F.when(leaves_state, F.struct(*totals.drop("rejection").columns))
+            totals = totals.withColumn("_state", state)
+            if emit is not None:
+                return feature_rows(totals, self._order, *self._carried, "rejection", "_state")
+            wanted = totals.where(F.col("rejection").isNotNull() | leaves_state)
+            return wanted.select(*self._order, "rejection", "_state")
 
-        with cached(layout.apart(rows, flow)) as totals:
-            rejects = totals.where("rejection IS NOT NULL").select(*self._order, "rejection.*")
+        with cached(layout.apart(rows, flow)) as results:
+            rejects = results.where("rejection IS NOT NULL").select(*self._order, "rejection.*")
             if self._strict:
                 cleaning.fail_on_any(rejects)
-            counted = totals.where("rejection IS NULL")
-            end = closing_state(counted, layout)
+            end = closing_state(results.where("_state IS NOT NULL").select("_state.*"), layout)
             if emit is not None:
-                features = feature_rows(counted, self._order, *self._carried)
+                features = results.where("rejection IS NULL").drop("rejection", "_state")
                 writes += (partial(emit, features, label),)
             concurrently(
                 self._spark,
