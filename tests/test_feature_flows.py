@@ -14,7 +14,7 @@ from tillflow.sources.keyed import KeyedTable
 from tillflow.sources.tables import Table, read_table
 from tillflow.streaming import features as streams
 from tillflow.streaming.replay import Feed, replay
-from tillflow.streaming.runner import await_all
+from tillflow.streaming.runner import await_all, start_steps
 
 LINES = samples.dirty_raw_lines(260)
 HISTORY = brute_force.training_history(LINES, samples.CATEGORIES)
@@ -244,3 +244,28 @@ def test_loading_categories_keeps_keys_that_a_file_does_not_name(spark, output):
         table = ingest.load_categories(second, output)
     found = dict(table.read().select("lookup_key", "category").collect())
     assert found == {"MUG": None, "LAMP": 2, "": 4}
+
+
+def test_a_large_delivery_from_one_split_can_be_read_by_many_tasks(spark, output):
+    sizes = []
+
+    def step(batch, label):
+        sizes.extend(row["count"] for row in batch.groupBy("file_name").count().collect())
+
+    def job(stream):
+        return start_steps(stream.select("_metadata.file_name"), step, output)
+
+    replay(job, Feed(spark.range(2_500_000, numPartitions=1), "id"), deliveries=1)
+    assert sum(sizes) == 2_500_000 and max(sizes) <= 100_000
+
+
+def test_an_item_that_was_unparsable_in_the_backfill_begins_in_the_stream(
+    spark, any_size, mapping, output
+):
+    # Made-up damage in the item's only line before the stream.
+    lines = [raw_line(0, quantity="two"), *[raw_line(n, unit_price=str(n)) for n in range(1, 21)]]
+    streams.warm_start(frame(spark, RAW_LINES, lines[:1]), mapping, output)
+    job = partial(streams.start_training_features, categories=mapping, output=output)
+    replay(job, Feed(frame(spark, RAW_LINES, lines[1:]), "line_id"))
+    expected = brute_force.training_history(lines, samples.CATEGORIES)
+    assert_same_rows(history_at(spark, output), expected)

@@ -19,6 +19,7 @@ from tillflow.functions.expressions import aggregate, with_sql
 from tillflow.operators.running import Fold, closing_rows, latest, running
 from tillflow.operators.skew import Layout
 from tillflow.schemas import CATEGORIES
+from tillflow.session import stored
 
 CUSTOMER = ("customer_id",)
 CUSTOMER_ARTICLE = ("customer_id", "description")
@@ -125,6 +126,38 @@ def final_totals(entries: DataFrame, row_id: str) -> DataFrame:
     return aggregate(parts, CUSTOMER, *last_entry, *per_customer)
 
 
+def state_after(entries: DataFrame, order: Sequence[str], start: CustomerState) -> CustomerState:
+    """The ``closing_state`` of entries with cancellations, by aggregation alone. It is stored."""
+    # A plain number can be aggregated by hash, whereas a struct needs a sort.
+    is_plain = len(order) == 1
+    entries = entries.withColumn("_at", F.col(order[0]) if is_plain else F.struct(*order))
+    position = F.col("_at").alias(order[0]) if is_plain else "_at.*"
+
+    articles = entries.selectExpr(*CUSTOMER_ARTICLE, "_at", "canceled", "0L AS canceled_before")
+    if start.cancellations is not None:
+        saved = start.cancellations.withColumnRenamed("canceled", "canceled_before")
+        articles = articles.unionByName(saved, allowMissingColumns=True)
+    ends = ["max_by(canceled, _at) AS canceled", "sum(canceled_before) AS canceled_before"]
+    changes = aggregate(articles, CUSTOMER_ARTICLE, *ends).where(_CHANGES_ARTICLE)
+    changes = stored(changes, "cancellations")
+
+    parts = final_totals(entries.drop("canceled"), "_at").unionByName(
+        changes.selectExpr(*CUSTOMER, "canceled - canceled_before AS quantity_canceled"),
+        allowMissingColumns=True,
+    )
+    if start.totals is not None:
+        parts = parts.unionByName(start.totals, allowMissingColumns=True)
+    merged = {
+        **{name: f"max_by({name}, _at)" for name in ("invoice_date", "feature_ts")},
+        **{name: f"{fold.how}({name})" for name, fold in _TOTALS.items()},
+        "quantity_canceled": "sum(quantity_canceled)",
+    }
+    measures = [f"{value} AS {name}" for name, value in merged.items()]
+    totals = aggregate(parts, CUSTOMER, "max(_at) AS _at", *measures).where("_at IS NOT NULL")
+    totals = stored(totals.select(*CUSTOMER, position, *merged), "totals")
+    return CustomerState(totals, changes.drop("canceled_before"))
+
+
 def with_features(totals: DataFrame) -> DataFrame:
     """Add the eleven features to rows that hold totals. What was never seen counts as 0."""
     return with_sql(totals, {**_AMOUNT_FEATURES, **_CATEGORY_FEATURES})

@@ -80,7 +80,9 @@ def positions_before(lines: DataFrame, after: DataFrame, base: DataFrame | None)
     undone = lines.selectExpr(*ITEM, f"-{_BOUGHT} AS bought", f"-{_CANCELED} AS canceled")
     parts = after.withColumn("era", F.lit(1)).unionByName(undone, allowMissingColumns=True)
     if base is not None:
-        parts = parts.unionByName(base.withColumn("era", F.lit(0)), allowMissingColumns=True)
+        # An item that had only unparsable lines has not begun yet.
+        begun = base.where("first_line IS NOT NULL").withColumn("era", F.lit(0))
+        parts = parts.unionByName(begun, allowMissingColumns=True)
     sums = ["sum(bought) AS bought", "sum(canceled) AS canceled"]
     return aggregate(parts, ITEM, "min_by(first_line, era) AS first_line", *sums)
 

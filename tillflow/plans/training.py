@@ -25,6 +25,7 @@ from tillflow.operators.features import (
     final_totals,
     is_closing,
     running_totals,
+    state_after,
     with_features,
 )
 from tillflow.operators.positions import (
@@ -156,13 +157,19 @@ class TrainingFlow:
     ) -> None:
         """Take in the next stored lines and pass their feature records to ``emit``.
 
+        Without ``emit`` only the state is needed, and the records in between are not built.
         Repeating a step under its label completes what it left out.
         """
         lines, layout = self._typed(raw), plan_layout(raw, CUSTOMER, self._order)
         items = self._items.before(label, matching=raw)
         ledger = stored(_ledger(lines, mapping, layout, raw, items).drop(SLICE), "ledger")
         save = partial(self._items.upsert, position_state(ledger, layout), label)
-        self._count(ledger, lambda rows, _: rows, ledger, layout, label, emit, save)
+        start = self._saved(label, ledger)
+        if emit is not None:
+            self._count(ledger, lambda rows, _: rows, start, layout, label, emit, save)
+        else:
+            end = state_after(ledger_entries(ledger, self._order), self._order, start)
+            self._save(end, cleaning.rejected(ledger, self._order), label, save)
 
     def with_positions(self, raw: DataFrame) -> DataFrame:
         """A stream whose micro-batches have their lines, and their items' totals through them."""
@@ -187,7 +194,8 @@ class TrainingFlow:
             positions = positions_leading_to(rows, layout, after, base)
             return _with_categories(positions, mapping, layout, rows)
 
-        self._count(lines, ledger, articles, plan_layout(lines, CUSTOMER, self._order), label, emit)
+        layout = plan_layout(lines, CUSTOMER, self._order)
+        self._count(lines, ledger, self._saved(label, articles), layout, label, emit)
 
     def changed_features(self, label: str) -> DataFrame:
         """The new features of the customers that a step gave an entry."""
@@ -197,25 +205,24 @@ class TrainingFlow:
         lines = typed_lines(require_schema(raw, _ARRIVED_LINES), [*self._order, *self._carried])
         return lines.drop("invoice_no", "country")
 
+    def _saved(self, label: str, articles: DataFrame) -> CustomerState:
+        """The state before a step, for at least these customers and descriptions."""
+        return CustomerState(
+            self._totals.before(label, matching=articles),
+            self._cancellations.before(label, matching=articles),
+        )
+
     def _count(
         self,
         rows: DataFrame,
         to_ledger: Callable[[DataFrame, Layout], DataFrame],
-        articles: DataFrame,
+        start: CustomerState,
         layout: Layout,
         label: str,
-        emit: Emit | None,
+        emit: Emit,
         *writes: Callable,
     ) -> None:
-        """Continue the customers' totals, and make all writes of the step side by side.
-
-        ``articles`` has every customer and description of the entries, and picks the saved state
-        without building the ledger. Exact totals are kept only for the few rows that leave state.
-        """
-        start = CustomerState(
-            self._totals.before(label, matching=rows),
-            self._cancellations.before(label, matching=articles),
-        )
+        """Emit a record per entry. Exact totals are kept only for the few rows that leave state."""
 
         def flow(part: DataFrame, part_layout: Layout) -> DataFrame:
             ledger = to_ledger(part, part_layout)
@@ -224,26 +231,25 @@ class TrainingFlow:
             leaves_state = F.col("rejection").isNull() & is_closing()
             state = F.when(leaves_state, F.struct(*totals.drop("rejection").columns))
             totals = totals.withColumn("_state", state)
-            if emit is not None:
-                return feature_rows(totals, self._order, *self._carried, "rejection", "_state")
-            wanted = totals.where(F.col("rejection").isNotNull() | leaves_state)
-            return wanted.select(*self._order, "rejection", "_state")
+            return feature_rows(totals, self._order, *self._carried, "rejection", "_state")
 
         with cached(layout.apart(rows, flow)) as results:
             rejects = results.where("rejection IS NOT NULL").select(*self._order, "rejection.*")
-            if self._strict:
-                cleaning.fail_on_any(rejects)
             end = closing_state(results.where("_state IS NOT NULL").select("_state.*"), layout)
-            if emit is not None:
-                features = results.where("rejection IS NULL").drop("rejection", "_state")
-                writes += (partial(emit, features, label),)
-            concurrently(
-                self._spark,
-                partial(self._cancellations.upsert, end.cancellations, label),
-                partial(self._totals.upsert, end.totals, label),
-                partial(self._quarantine.append, rejects, label),
-                *writes,
-            )
+            features = results.where("rejection IS NULL").drop("rejection", "_state")
+            self._save(end, rejects, label, partial(emit, features, label), *writes)
+
+    def _save(self, end: CustomerState, rejects: DataFrame, label: str, *writes: Callable) -> None:
+        """Make all writes of the step side by side."""
+        if self._strict:
+            cleaning.fail_on_any(rejects)
+        concurrently(
+            self._spark,
+            partial(self._cancellations.upsert, end.cancellations, label),
+            partial(self._totals.upsert, end.totals, label),
+            partial(self._quarantine.append, rejects, label),
+            *writes,
+        )
 
 
 def _ledger(

@@ -14,6 +14,9 @@ from tillflow.operators.skew import spread
 from tillflow.session import concurrently, scratch_folder
 from tillflow.streaming.runner import await_all
 
+# A delivery may come from a few splits of its table. Small files let all cores read it even so.
+_ROWS_PER_FILE = 100_000
+
 
 class Feed(NamedTuple):
     """A table, and the integer SQL expression that gives its order of arrival."""
@@ -68,5 +71,6 @@ def _deliver(number: int, feed: Feed, cuts: list[int], inbox: str) -> DataFrame:
         rows = rows.where(position > cuts[number - 1])
     if number < len(cuts):
         rows = rows.where((position <= cuts[number]) | position.isNull())
-    spread(rows, bytes_per_task=1 << 20).write.parquet(inbox, mode="append")
+    writer = spread(rows, bytes_per_task=1 << 20).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.parquet(inbox, mode="append")
     return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
