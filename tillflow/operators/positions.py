@@ -45,6 +45,17 @@ def position_state(positions: DataFrame, layout: Layout) -> DataFrame:
     return closing_rows(positions, "ends_item", layout, ITEM, ["first_line", "bought", "canceled"])
 
 
+def updated_positions(saved: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """Two ``position_state`` tables as one. Of the ``changed`` items only the keys are shuffled."""
+    if saved is None:
+        return changed
+    old, new = [F.col(name) for name in ITEM], [F.col(f"new_{name}") for name in ITEM]
+    keys = changed.selectExpr(*[f"{name} AS new_{name}" for name in ITEM])
+    # The hash comes first because Spark sorts on a prefix of the first key alone.
+    same_item = [F.xxhash64(*old) == F.xxhash64(*new), *map(F.equal_null, old, new)]
+    return changed.unionByName(saved.join(keys.hint("merge"), same_item, "anti"))
+
+
 def final_positions(lines: DataFrame) -> DataFrame:
     """One row per item of typed ``lines``. As a plain aggregation it also works on a stream."""
     return lines.groupBy(*ITEM).agg(

@@ -34,6 +34,7 @@ from tillflow.operators.positions import (
     position_totals,
     positions_leading_to,
     running_positions,
+    updated_positions,
 )
 from tillflow.operators.skew import SLICE, Layout, plan_layout, spread
 from tillflow.plans.outputs import Emit, Outputs
@@ -49,9 +50,15 @@ _FROM_FIRST_LINE = ("description", "unit_price", "invoice_date")
 _COUNTS = "is_open AND category IS NOT NULL"
 
 
-def typed_lines(raw: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The complete lines, parsed. Unparsable ones only carry a ``reason``."""
+def typed_lines(raw: DataFrame, order: Sequence[str], layout: Layout | None = None) -> DataFrame:
+    """The complete lines, parsed. Unparsable ones only carry a ``reason``.
+
+    With a ``layout`` they are parsed after its shuffle, and so on all cores even if they come from
+    a few splits of a table, as the lines of one period do.
+    """
     complete = cleaning.drop_missing(raw.select(*order, *_ARRIVED_LINES.names))
+    if layout is not None:
+        return cleaning.type_lines(layout.distribute(layout.with_slices(complete)))
     return cleaning.type_lines(complete if raw.isStreaming else spread(complete))
 
 
@@ -160,10 +167,11 @@ class TrainingFlow:
         Without ``emit`` only the state is needed, and the records in between are not built.
         Repeating a step under its label completes what it left out.
         """
-        lines, layout = self._typed(raw), plan_layout(raw, CUSTOMER, self._order)
-        items = self._items.before(label, matching=raw)
+        layout = plan_layout(require_schema(raw, _ARRIVED_LINES), CUSTOMER, self._order)
+        lines, items = self._typed(raw, layout), self._items.before(label, matching=raw)
         ledger = stored(_ledger(lines, mapping, layout, raw, items).drop(SLICE), "ledger")
-        save = partial(self._items.upsert, position_state(ledger, layout), label)
+        items = updated_positions(items, position_state(ledger, layout))
+        save = partial(self._items.refill, items, raw, label)
         start = self._saved(label, ledger)
         if emit is not None:
             self._count(ledger, lambda rows, _: rows, start, layout, label, emit, save)
@@ -201,8 +209,9 @@ class TrainingFlow:
         """The new features of the customers that a step gave an entry."""
         return feature_rows(self._totals.written_by(label), self._order)
 
-    def _typed(self, raw: DataFrame) -> DataFrame:
-        lines = typed_lines(require_schema(raw, _ARRIVED_LINES), [*self._order, *self._carried])
+    def _typed(self, raw: DataFrame, layout: Layout | None = None) -> DataFrame:
+        columns = [*self._order, *self._carried]
+        lines = typed_lines(require_schema(raw, _ARRIVED_LINES), columns, layout)
         return lines.drop("invoice_no", "country")
 
     def _saved(self, label: str, articles: DataFrame) -> CustomerState:
