@@ -2,6 +2,7 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -124,3 +125,23 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     with Workspace(spark, "test") as work:
         found = dict(connected_components(frame(spark, "a long, b long", links), work).collect())
     assert found == dict.fromkeys(path, 0) | dict.fromkeys([99, *range(50, 60)], 50)
+
+
+def test_signatures_are_counted_in_shares_and_freed_before_texts_are_stored(spark, monkeypatch):
+    files, shares, left, store = [], [], [], Workspace.store
+
+    def watched(work, rows, name, **options):
+        if "text" in rows.columns:
+            left.append([file for file in files if file.exists()])
+        rows = store(work, rows, name, **options)
+        if "signatures" in rows.columns:
+            files.extend(Path(file.removeprefix("file:")) for file in rows.inputFiles())
+        if "private" in rows.columns:
+            shares.append(rows.selectExpr("sum(private)").first()[0])
+        return rows
+
+    monkeypatch.setattr(Workspace, "store", watched)
+    texts = [(n, " ".join(words(200, n))) for n in range(30)]
+    assert without_near_copies(frame(spark, "doc_id long, text string", texts)).count() == 30
+    assert files and left == [[]]
+    assert max(shares) < sum(shares) / 3

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ _SKETCHES = (
 )
 _POSTINGS = "doc_id long, rank long, spare long, segment long, is_cut boolean, signature long"
 _PAIRS = "doc_id long, other_id long, jaccard double"
+_IS_NAMED = "doc_id IS NOT NULL AND size > 0"
 _TILE = ["family", "across", "down"]
 
 # A block of a family holds about this many shingles, or else ``block_texts`` texts.
@@ -46,6 +48,9 @@ _BLOCK_SHINGLES = 400_000
 # Signatures take many times the memory of their text.
 _CHUNK_BYTES = 512 << 10
 
+# A shuffle of all signatures would outweigh the texts, so they are counted one share at a time.
+_SIGNATURE_SHARES = 4
+
 
 class SimilarPairs(NamedTuple):
     """Links between different texts, each named by its lowest id, and the ids of their copies."""
@@ -135,8 +140,14 @@ class _Join:
         self._similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator())
         self._least_weight = _BLOCK_SHINGLES // block_texts
         self._work = work
-        self.sketches = work.store(_sketches(texts, self._similarity), "sketches")
-        self._named = self.sketches.where("doc_id IS NOT NULL AND size > 0")
+        with Workspace(texts.sparkSession, "signatures") as passing:
+            signed = passing.store(_sketches(texts, self._similarity), "signatures")
+            self.sketches = work.store(signed.drop("signatures"), "sketches")
+            private = [
+                work.store(_private_segments(signed.where(_IS_NAMED), share), "private")
+                for share in range(_SIGNATURE_SHARES)
+            ]
+        self._named = self.sketches.where(_IS_NAMED)
         originals = aggregate(
             self._named,
             ["digest", "is_own_band", "band", "size", "needed", "segments"],
@@ -144,7 +155,8 @@ class _Join:
             "count(*) AS copies",
         )
         self._originals = work.store(originals, "originals")
-        self._suspects = work.store(_suspects(self._named, self._originals), "suspects")
+        suspects = _suspects(reduce(DataFrame.union, private), self._originals)
+        self._suspects = work.store(suspects, "suspects")
         wanted = F.broadcast(self._suspects) if can_broadcast(self._suspects) else self._suspects
         self._texts = work.store(texts.join(wanted, "doc_id").distinct(), "texts")
 
@@ -242,15 +254,21 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(sketch, _SKETCHES)
 
 
-def _suspects(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+def _private_segments(sketches: DataFrame, share: int) -> DataFrame:
+    """Of one share of the signatures, how many each id is the first of ``copies`` holders of."""
+    holders = sketches.select("doc_id", F.explode("signatures").alias("signature"))
+    holders = holders.where(f"pmod(xxhash64(signature), {_SIGNATURE_SHARES}) = {share}")
+    holders = aggregate(holders, ["signature"], "min(doc_id) AS doc_id", "count(*) AS copies")
+    band = F.expr(f"signature & {BAND_MASK} AS band")
+    return aggregate(holders, ["doc_id", band, "copies"], "count(*) AS private")
+
+
+def _suspects(shares: DataFrame, originals: DataFrame) -> DataFrame:
     """The texts that may have a partner, with those ``bands`` as bits. Copies count as one text.
 
     The fewer segments a text has to itself, the lower its ``rank``.
     """
-    holders = sketches.select("doc_id", F.explode("signatures").alias("signature"))
-    holders = aggregate(holders, ["signature"], "min(doc_id) AS doc_id", "count(*) AS copies")
-    band = F.expr(f"signature & {BAND_MASK} AS band")
-    private = aggregate(holders, ["doc_id", band, "copies"], "count(*) AS private")
+    private = aggregate(shares, ["doc_id", "band", "copies"], "sum(private) AS private")
     counted = originals.join(private, ["doc_id", "band", "copies"], "left").fillna(0, "private")
     # The counts of different texts under one id cannot be told apart, so they prove nothing.
     in_doubt = "bit_or(if(private < needed, shiftleft(1L, band), 0L))"
